@@ -53,10 +53,13 @@ _ODD_PAIRS = {
     r"\p{IsLatin}[\p{L}&&\P{IsLatin}]|[\p{L}&&\P{IsLatin}]\p{IsLatin}": 1e-3,
     r"[\p{S}\p{No}&&\P{ASCII}]\p{L}|[\p{L}\p{S}][\p{S}\p{No}&&\P{ASCII}]": 1e-3,
     r"\p{Ll}\p{Lu}": 1e-2,
-    r"[\p{IsLatin}&&\P{ASCII}]{2}|[｡-ﾟ]": 1e-1,
+    r"[\p{IsLatin}&&\P{ASCII}]{2}|[\uff61-\uff9f]": 1e-1,
     r"\p{Lu}{2}": 0.5,
 }
-_LARGE_ALPHABET = r"[\p{IsHan}\p{IsHangul}]"
+
+# The chance of a character without an example: one of some 30 letters, or of some 5,000 signs.
+_LETTER_CHANCE, _SIGN_CHANCE = 1 / 30, 1 / 5_000
+_SIGNS = r"[\p{IsHan}\p{IsHangul}]"
 
 _NON_ASCII_RUN = re.compile(r"[^\x00-\x7f]+")
 
@@ -123,8 +126,8 @@ def _log_chances(pairs: DataFrame, examples: DataFrame) -> DataFrame:
 
     oddness = " ".join(f"WHEN pair RLIKE r'{odd}' THEN {rarity}D" for odd, rarity in _ODD_PAIRS.items())
     alone = (
-        "if(ascii(after) < 128, 0.03D, 0.8D * seen_after / (all_seen + 50) "
-        f"+ if(after RLIKE r'{_LARGE_ALPHABET}', 1e-4, 1e-2))"
+        f"if(ascii(after) < 128, {_LETTER_CHANCE}D, 0.8D * seen_after / (all_seen + 50) "
+        f"+ if(after RLIKE r'{_SIGNS}', {_SIGN_CHANCE}D, {_LETTER_CHANCE}D))"
     )
     chance = f"(seen / (seen_before + 5) + {alone}) / 2 * CASE {oddness} ELSE 1D END"
     return (

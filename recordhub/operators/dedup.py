@@ -39,9 +39,11 @@ def deduplicate(records: DataFrame, order: Sequence[Column | str] = ()) -> DataF
     return first_per_key(records, order=order, totals=[F.expr("count(*) AS n_rows")])
 
 
-def newest_per_key(master: DataFrame, totals: Sequence[Column] = ()) -> DataFrame:
-    """Each key's most recently loaded row. Ties go to the smallest values in column order."""
-    newest_first = [F.isnull(INGESTED_AT), -F.unix_micros(INGESTED_AT)]
+def newest_per_key(
+    master: DataFrame, totals: Sequence[Column] = (), ties: Sequence[str] = ()
+) -> DataFrame:
+    """Each key's most recently loaded row; then the smallest by ``ties`` and in column order."""
+    newest_first = [F.isnull(INGESTED_AT), -F.unix_micros(INGESTED_AT), *ties]
     return first_per_key(master, order=newest_first, totals=totals)
 
 

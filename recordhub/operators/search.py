@@ -96,9 +96,10 @@ def get_record(master: DataFrame, key: str) -> DataFrame:
     return newest_per_key(master.where(F.col(KEY) == key))
 
 
-def newest_records(master: DataFrame, keys: DataFrame) -> DataFrame:
+def newest_records(master: DataFrame, keys: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """The newest record of each key that occurs in the ``canonical_key`` column of ``keys``."""
-    return newest_per_key(lookup_join(master, keys.select(KEY).distinct(), KEY, "left_semi"))
+    wanted = lookup_join(master, keys.select(KEY).distinct(), KEY, "left_semi")
+    return newest_per_key(wanted, ties=ties)
 
 
 def lookup_keys(master: DataFrame, keys: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordhub.functions.headers import ALIASES
@@ -209,10 +209,9 @@ def _publish(
     rejects: Mapping[str, DataFrame] | None = None,
     name: str = MASTER,
 ) -> Consolidation:
-    counts = Observation()
-    figures = F.expr("count(*) AS final"), F.expr("coalesce(sum(n_rows), 0) AS loaded")
-    dataset = checkpoint(distinct.select("record", "n_rows").observe(counts, *figures))
-    result = Consolidation(dataset, **counts.get)
+    dataset = checkpoint(distinct.select("record", "n_rows"))
+    loaded, final = dataset.selectExpr("coalesce(sum(n_rows), 0)", "count(*)").first()
+    result = Consolidation(dataset, loaded, final)
     tables = {name: dataset.select("record.*")} if result.final else {}
     output.commit(replace={**tables, **(rejects or {})})
     log.info(

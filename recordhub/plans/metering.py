@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordhub.functions.calls import LOOKUP, SEARCH, STANDARD_TARIFF, Tariff
-from recordhub.functions.identity import KEY
+from recordhub.functions.identity import KEY, KEY_COLUMNS
 from recordhub.operators import ledger, matching, paging, search
 from recordhub.operators import requests as request_rules
 from recordhub.operators.accounts import Accounts, topup_entries
@@ -92,7 +92,8 @@ def serve_lookups(
     """
     outcomes = _settle(of_endpoint(requests, LOOKUP), read_accounts(store), tariff)
     paid = outcomes.where("status = 'ok'")
-    records = search.newest_records(master, paid).selectExpr(KEY, "struct(*) AS record")
+    newest = search.newest_records(master, paid, ties=KEY_COLUMNS)
+    records = newest.selectExpr(KEY, "struct(*) AS record")
     served = checkpoint(
         lookup_join(paid, records, KEY).withColumns(
             {
@@ -155,7 +156,7 @@ def _settle(
 
 
 def _page_size() -> Column:
-    return F.expr("greatest(least(total_records - effective_offset, effective_limit), 0)")
+    return F.expr("least(greatest(total_records - effective_offset, 0), effective_limit)")
 
 
 def _query_params() -> Column:

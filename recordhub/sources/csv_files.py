@@ -56,15 +56,16 @@ def read_units(raw: RawFolder) -> DataFrame:
 def parse_blocks(blocks: DataFrame) -> DataFrame:
     """The units of CSV blocks. Short rows are padded; long and unclosed ones are corrupt."""
     rows = F.regexp_extract_all(F.concat("lead", "text"), _pattern(_ROW), 0)
+    row = F.col("row")
+    never_closes = row.contains('"') & ~F.rlike(row, _pattern(rf"\A{_CELLS}\n?\z"))
     lines = (
-        blocks.withColumn("headers", _header_cells())
-        .where("delimiter IS NOT NULL OR lead = ''")
-        .select("file_name", "delimiter", "headers", F.posexplode_outer(rows))
-        .where(r"pos IS NULL OR pos > 0 AND col NOT IN ('', '\n', '\r\n')")
-        .withColumn("line", _without_line_end(F.col("col")))
+        blocks.where("delimiter IS NOT NULL OR lead = ''")
+        .withColumn("headers", _header_cells())
+        .select("file_name", "delimiter", "headers", F.posexplode_outer(rows).alias("place", "row"))
+        .where(F.expr(r"row IS NULL OR place > 0 AND row NOT IN ('', '\n', '\r\n')") | never_closes)
+        .withColumn("line", _without_line_end(row))
         .withColumn("cells", _cells(F.col("line")))
     )
-    never_closes = F.col("line").contains('"') & ~F.rlike("line", _pattern(rf"\A{_CELLS}\z"))
     reason = (
         F.when(F.isnull("delimiter"), REJECTED)
         .when(never_closes, "unclosed_quote")

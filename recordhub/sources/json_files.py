@@ -142,4 +142,4 @@ def _as_written(value: object) -> str:
 
 def _storable(text: str) -> str:
     """Escapes can spell half of a surrogate pair, which UTF-8 cannot hold."""
-    return _SURROGATE.sub("�", text)
+    return _SURROGATE.sub("\ufffd", text)

@@ -124,7 +124,7 @@ def _float_text(number: np.floating) -> str:
 
 def _cell(value: object) -> str:
     plain = _json_value(value)
-    if plain is None or plain == []:
+    if plain in (None, [], {}):
         return ""
     return plain if isinstance(plain, str) else units.json_text(plain)
 
