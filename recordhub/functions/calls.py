@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 SEARCH = "/query"
 LOOKUP = "/record/{canonical_key}"
 
+# The columns that a search can filter on, and the parameters that it does so with.
+SEARCHED_COLUMNS = ("name", "email")
+FILTER_COLUMNS = ("name_like", "email_like")
+
 # The page size of a search that names none, and the number of records in one priced unit.
 DEFAULT_LIMIT = 100
 RECORDS_PER_UNIT = 100

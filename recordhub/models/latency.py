@@ -13,8 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordhub.functions.calls import LOOKUP, SEARCH, count_param, text_param
-from recordhub.operators.matching import FILTER_COLUMNS
+from recordhub.functions.calls import FILTER_COLUMNS, LOOKUP, SEARCH, count_param, text_param
 from recordhub.scratch import checkpoint
 
 _WORK_MEASURES = (

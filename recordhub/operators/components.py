@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordhub.operators.joins import lookup_join
-from recordhub.scratch import checkpoint
+from recordhub.scratch import stage
 
 # Once contraction has left no more edges than this, one task finishes them in well under a second.
 FINISHING_EDGES = 200_000
@@ -24,13 +24,14 @@ FINISHING_EDGES = 200_000
 
 def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
     """One row (node, component) per node of the edges (a, b). A member names each component."""
-    edges = checkpoint(_simple(edges))
+    # A checkpoint would inherit its joins' size estimate, whose digits then multiply in every pass.
+    edges = stage(_simple(edges))
     joins = []
     for seed in count():
-        joins.append(checkpoint(_leaders(edges, seed)))
+        joins.append(stage(_leaders(edges, seed)))
         for end in "ab":
             edges = lookup_join(edges, joins[-1].toDF(end, f"{end}_leader"), end, "inner")
-        edges = checkpoint(_simple(edges.selectExpr("a_leader AS a", "b_leader AS b")))
+        edges = stage(_simple(edges.selectExpr("a_leader AS a", "b_leader AS b")))
         if edges.count() <= finishing_edges:
             break
 

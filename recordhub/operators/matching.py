@@ -1,9 +1,7 @@
-"""Matching a whole table of search filters against the master table with one equi-join.
+"""Matching a whole table of search filters against the master table.
 
-Testing every filter on every record costs filters x records. But a record can only match a filter
-if it contains every literal fragment of it. So each filter is *anchored* on its rarest short
-fragment, each record is cut into its fragments of the same lengths, and only the pairs that meet
-on a fragment are tested in full. No match is lost, whichever anchor is chosen.
+Testing every filter on every record would cost filters x records. Here ``candidates`` proposes the
+few pairs that can match, and only those are tested in full.
 """
 
 from __future__ import annotations
@@ -14,37 +12,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordhub.functions import wildcards
+from recordhub.functions.calls import FILTER_COLUMNS, SEARCHED_COLUMNS
 from recordhub.functions.text import or_empty
-from recordhub.operators.joins import lookup_join, spread
+from recordhub.operators import candidates
+from recordhub.operators.joins import spread
 from recordhub.scratch import checkpoint
 
-SEARCHED_COLUMNS = ("name", "email")
-FILTER_COLUMNS = ("name_like", "email_like")
-
-# A literal is anchored on a fragment of the greatest of these lengths that it reaches. A filter
-# without literals, which matches nearly everything, has the empty fragment.
-FRAGMENT_LENGTHS = (1, 2, 3, 5, 8)
-
-# Filters are broadcast up to this measured size. Beyond it, both sides are shuffled by fragment.
+# Distinct filters are broadcast up to this measured size, about half a million ordinary ones.
+# Beyond it, filters and records are both shuffled.
 BROADCAST_BYTES = 256 << 20
-
-# About this many records are looked at to judge which fragments are rare. It affects only speed.
-_RARITY_ROWS = 200_000
+_BYTES_PER_FILTER = 100
+_BYTES_PER_CHARACTER = 40
 
 # With this many sampled records, an estimate is off by more than both 20% of the count and 0.2% of
 # the table with a probability below 1e-15 (Chernoff bound; the worst case is a 1% filter).
 ESTIMATE_ROWS = 200_000
 
-_ROW_OVERHEAD_BYTES = 160
-
 
 @dataclass(frozen=True)
 class FilterIndex:
-    """Distinct filters, each with a ``filter_id`` and its anchor, ready to be matched."""
+    """Distinct ``filters``, each with a ``filter_id``, ready to be matched."""
 
-    anchors: DataFrame
-    shapes: tuple[tuple[int, int], ...]
-    fits_broadcast: bool
+    filters: DataFrame
+    propose: candidates.Proposer
 
     @classmethod
     def build(
@@ -54,87 +44,27 @@ class FilterIndex:
         filters = checkpoint(
             searches.select(*(or_empty(name).alias(name) for name in FILTER_COLUMNS))
             .distinct()
-            .withColumns({"filter_id": F.monotonically_increasing_id(), "options": _options()})
-        )
-        options = filters.selectExpr("filter_id", *FILTER_COLUMNS, "inline(options)")
-        sizes = (
-            options.groupBy("field", F.length("fragment"))
-            .agg(F.sum(F.octet_length(F.concat(*FILTER_COLUMNS)) * 2 + _ROW_OVERHEAD_BYTES))
-            .collect()
+            .withColumn("filter_id", F.monotonically_increasing_id())
         )
-        unanchored = cls(
-            options.select("field", "fragment").distinct(),
-            shapes=tuple(sorted((field, length) for field, length, _ in sizes)) or ((0, 0),),
-            fits_broadcast=sum(size for _, _, size in sizes) <= broadcast_bytes,
-        )
-
-        share = min(0.2, _RARITY_ROWS / max(master.count(), 1))
-        looked_at = master.select(*SEARCHED_COLUMNS).sample(share, seed=1)
-        frequencies = unanchored._meet(looked_at).groupBy("field", "fragment").count()
-        rarest = F.expr("min(struct(coalesce(count, 0), -length(fragment), field, fragment))")
-        anchors = (
-            lookup_join(options, frequencies, ["field", "fragment"])
-            .groupBy("filter_id", *FILTER_COLUMNS)
-            .agg(rarest.alias("anchor"))
-            .select("filter_id", *FILTER_COLUMNS, "anchor.field", "anchor.fragment")
-            .withColumns({f"{name}_regex": _regex(f"{name}_like") for name in SEARCHED_COLUMNS})
-        )
-        return replace(unanchored, anchors=checkpoint(anchors))
-
-    @property
-    def filters(self) -> DataFrame:
-        return self.anchors.select("filter_id", *FILTER_COLUMNS)
+        size = F.length(F.concat(*FILTER_COLUMNS)).cast("bigint") * _BYTES_PER_CHARACTER
+        [total_bytes] = filters.select(F.sum(size + _BYTES_PER_FILTER)).first()
+        if (total_bytes or 0) <= broadcast_bytes:
+            return cls(filters, candidates.by_automaton(filters))
+        return cls(filters, candidates.by_fragments(filters, master))
 
     def restrict(self, wanted: DataFrame) -> FilterIndex:
         """Only the filters in ``wanted``, one narrow row per ``filter_id``, with its columns."""
-        return replace(self, anchors=self.anchors.join(wanted, "filter_id"))
+        return replace(self, filters=self.filters.join(wanted, "filter_id"))
 
     def matches(self, records: DataFrame) -> DataFrame:
         """One row per filter and record that matches it, with the columns of both."""
+        regexes = {f"{name}_regex": _regex(f"{name}_like") for name in SEARCHED_COLUMNS}
         tests = (
             f"if({name}_regex IS NULL, contains({name}, {name}_like), {name} RLIKE {name}_regex)"
             for name in SEARCHED_COLUMNS
         )
-        return self._meet(records).where(" AND ".join(tests))
-
-    def _meet(self, records: DataFrame) -> DataFrame:
-        """Join records to the anchors that they contain, once however often an anchor recurs."""
-        shapes = ", ".join(f"({field}, {length})" for field, length in self.shapes)
-        value = f"elt(field + 1, {', '.join(SEARCHED_COLUMNS)})"
-        fragments = (
-            spread(records)
-            .selectExpr("*", f"inline(array({shapes})) AS (field, width)")
-            .where(f"length({value}) >= width")
-            .selectExpr(
-                "*", f"explode(sequence(1, if(width = 0, 1, length({value}) - width + 1))) AS start"
-            )
-            .selectExpr("*", f"substring({value}, start, width) AS fragment")
-        )
-        anchors = self.anchors.hint("broadcast" if self.fits_broadcast else "merge")
-        return fragments.join(anchors, ["field", "fragment"]).where(
-            f"width = 0 OR instr({value}, fragment) = start"
-        )
-
-
-def _options() -> Column:
-    """Every (field, fragment) that a filter could be anchored on."""
-    options = F.concat(*(_fragments(field, name) for field, name in enumerate(FILTER_COLUMNS)))
-    everything = F.expr("array(struct(0 AS field, '' AS fragment))")
-    return F.coalesce(F.nullif(options, F.array()), everything)
-
-
-def _fragments(field: int, term: str) -> Column:
-    def windows(literal: Column) -> Column:
-        length = F.length(literal)
-        width = F.array_max(F.filter(F.lit(list(FRAGMENT_LENGTHS)), lambda size: size <= length))
-        return F.transform(
-            F.sequence(F.lit(1), length - width + 1),
-            lambda start: F.struct(
-                F.lit(field).alias("field"), F.substr(literal, start, width).alias("fragment")
-            ),
-        )
-
-    return F.flatten(F.transform(wildcards.literals(term), windows))
+        proposed = self.propose(spread(records), self.filters.withColumns(regexes))
+        return proposed.where(" AND ".join(tests))
 
 
 def _regex(term: str) -> Column:

@@ -13,15 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordhub.functions.calls import FILTER_COLUMNS, SEARCHED_COLUMNS
 from recordhub.functions.identity import KEY
 from recordhub.functions.text import quoted
 from recordhub.operators.joins import lookup_join
-from recordhub.operators.matching import (
-    BROADCAST_BYTES,
-    FILTER_COLUMNS,
-    SEARCHED_COLUMNS,
-    FilterIndex,
-)
+from recordhub.operators.matching import BROADCAST_BYTES, FilterIndex
 from recordhub.operators.ordering import total_before
 from recordhub.operators.search import page_order
 from recordhub.scratch import checkpoint, stage

@@ -73,6 +73,9 @@ def _deletions(names: DataFrame) -> DataFrame:
         names.selectExpr("*", "explode(sequence(1, length(name) + 1)) AS i")
         .selectExpr("*", "explode(sequence(i + 1, greatest(i, length(name)) + 1)) AS j")
         .selectExpr(f"xxhash64(dob, {remainder}) AS signature", "dob", "name")
+        # Repeated letters leave one remainder many times. The join reuses this shuffle.
+        .repartition("signature", "dob")
+        .distinct()
     )
 
 

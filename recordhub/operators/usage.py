@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recordhub.functions import times
 from recordhub.functions.calls import (
+    FILTER_COLUMNS,
     LOOKUP,
     SEARCH,
     STANDARD_TARIFF,
@@ -19,7 +20,6 @@ from recordhub.functions.calls import (
 from recordhub.functions.identity import INGESTED_AT, KEY
 from recordhub.operators.accounts import balance_report
 from recordhub.operators.joins import lookup_join
-from recordhub.operators.matching import FILTER_COLUMNS
 from recordhub.operators.requests import of_endpoint
 from recordhub.operators.search import newest_records
 

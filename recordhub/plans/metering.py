@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordhub.functions.calls import LOOKUP, SEARCH, STANDARD_TARIFF, Tariff
+from recordhub.functions.calls import FILTER_COLUMNS, LOOKUP, SEARCH, STANDARD_TARIFF, Tariff
 from recordhub.functions.identity import KEY, KEY_COLUMNS
 from recordhub.operators import ledger, matching, paging, search
 from recordhub.operators import requests as request_rules
@@ -126,7 +126,7 @@ def settle_period(
 
     searches = request_rules.as_searches(paid)
     totals = matching.count_matches(searches, master)
-    searches = lookup_join(searches, totals, matching.FILTER_COLUMNS)
+    searches = lookup_join(searches, totals, FILTER_COLUMNS)
     lookups = of_endpoint(paid, LOOKUP)
     known = lookup_join(master.select(KEY), lookups.select(KEY).distinct(), KEY, "left_semi")
     lookups = lookup_join(lookups, known.distinct().selectExpr(KEY, "1L AS total_records"), KEY)
