@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The two charged endpoints, as they are written in requests and in the usage log.
@@ -50,24 +51,33 @@ def key_hash(api_key: Column | str) -> Column:
     return F.sha2(F.nullif(api_key, F.lit("")), 256)
 
 
-def _member(params: Column | str, name: str, data_type: str) -> Column:
+def _members(params: Column | str, names: Sequence[str], data_type: str) -> Column:
     # Spark's parser stops after the first value. Wrapped in an outer object, text with anything
     # trailing fails to parse, as it should.
     wrapped = F.concat(F.lit('{"params":'), params, F.lit(',"closed":true}'))
-    schema = f"params STRUCT<`{name}`: {data_type}>, closed BOOLEAN"
-    return F.from_json(wrapped, schema, _STRICT_JSON)["params"][name]
+    members = ", ".join(f"`{name}`: {data_type}" for name in names)
+    return F.from_json(wrapped, f"params STRUCT<{members}>, closed BOOLEAN", _STRICT_JSON)["params"]
 
 
-def text_param(params: Column | str, name: str) -> Column:
-    """The top-level string member ``name`` of a JSON object; null for anything else."""
-    as_json = F.to_json(_member(params, name, "VARIANT"))
-    return F.try_parse_json(F.regexp_extract(as_json, r'(?s)\A".*', 0)).cast("string")
+def with_params(logs: DataFrame, *names: str) -> DataFrame:
+    """Add top-level members of the JSON ``query_params`` as columns, parsing each row once.
 
-
-def count_param(params: Column | str, name: str) -> Column:
-    """The top-level member ``name`` if it is a JSON integer that is not negative; else null.
-
-    The result is a double, because JSON integers have no largest value.
+    ``limit`` and ``offset`` must be JSON integers that are not negative; they become doubles, as
+    JSON has no largest integer. Other members must be strings. Anything else gives null.
     """
-    written = _member(params, name, "STRING")
-    return F.when(written.rlike(r"\A[0-9]+\z"), _member(params, name, "DOUBLE"))
+
+    def value(name: str) -> Column:
+        member = F.col("_params")[name]
+        kind = F.schema_of_variant(member)
+        if name not in ("limit", "offset"):
+            return F.when(kind == "STRING", member.cast("string"))
+        # A variant does not tell 100.0 from a huge integer, so those are checked as written.
+        in_digits = _members("query_params", [name], "STRING")[name].rlike(r"\A[0-9]+\z")
+        number = member.try_cast("double")
+        is_integer = (kind == "BIGINT") | (kind != "STRING") & in_digits
+        return F.when(number >= 0, F.when(is_integer, number))
+
+    # Out of a generator, the values are not copied into later filters and computed again there.
+    values = F.inline(F.array(F.struct(*(value(name).alias(name) for name in names))))
+    parsed = logs.withColumn("_params", _members("query_params", names, "VARIANT"))
+    return parsed.select("*", values).drop("_params")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordhub.functions.calls import count_param, text_param
+from recordhub.functions.calls import with_params
 from recordhub.operators.usage import timed_calls
 from recordhub.scratch import checkpoint
 
@@ -58,11 +58,11 @@ def score_accounts(logs: DataFrame, users: DataFrame, threshold: float = 2.5) ->
 
 def _profiles(calls: DataFrame) -> DataFrame:
     """``surge`` compares an account's busiest day with the mean of its other active days."""
-    days = calls.groupBy("user_id", F.to_date("created_at")).agg(
+    days = with_params(calls, "offset", "key").groupBy("user_id", F.to_date("created_at")).agg(
         F.expr("count(*) AS calls"),
         F.expr("sum(greatest(records_returned, 0)) AS records"),
-        F.max(count_param("query_params", "offset")).alias("depth"),
-        F.count_distinct(text_param("query_params", "key")).alias("keys"),
+        F.max("offset").alias("depth"),
+        F.count_distinct("key").alias("keys"),
         F.count_if(F.hour("created_at").isin(_quiet_hours(calls))).alias("quiet_calls"),
     )
     return days.groupBy("user_id").agg(

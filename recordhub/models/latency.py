@@ -13,15 +13,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordhub.functions.calls import FILTER_COLUMNS, LOOKUP, SEARCH, count_param, text_param
+from recordhub.functions.calls import FILTER_COLUMNS, LOOKUP, SEARCH, with_params
 from recordhub.scratch import checkpoint
 
 _WORK_MEASURES = (
-    f"endpoint = '{SEARCH}' OR endpoint IS NULL AND page_limit IS NOT NULL",
+    f"endpoint = '{SEARCH}' OR endpoint IS NULL AND `limit` IS NOT NULL",
     f"endpoint = '{LOOKUP}'",
     *(f"{name} != ''" for name in FILTER_COLUMNS),
-    "least(coalesce(page_offset, 0), 1e10)",
-    "least(coalesce(page_limit, 0), 1e10)",
+    "least(coalesce(`offset`, 0), 1e10)",
+    "least(coalesce(`limit`, 0), 1e10)",
     "greatest(records_returned, 0)",
 )
 
@@ -92,9 +92,7 @@ def _fit(calls: DataFrame, previous: LatencyModel, typical: Column) -> LatencyMo
 
 
 def _with_work(logs: DataFrame) -> DataFrame:
-    parameters = {name: text_param("query_params", name) for name in FILTER_COLUMNS}
-    parameters |= {f"page_{name}": count_param("query_params", name) for name in ("limit", "offset")}
     work = ", ".join(f"coalesce(double({measure}), 0D)" for measure in _WORK_MEASURES)
-    return logs.withColumns(parameters).selectExpr(
+    return with_params(logs, *FILTER_COLUMNS, "limit", "offset").selectExpr(
         *logs.columns, f"array({work}) AS work", "hour(created_at) AS hour"
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -34,12 +35,13 @@ _RARITY_ROWS = 1_000_000
 def by_automaton(filters: DataFrame) -> Proposer:
     """For filters that are small enough to broadcast: one scan of the records and no shuffle."""
     columns = (wildcards.literals(name).alias(name) for name in FILTER_COLUMNS)
-    index = _LiteralIndex(*filters.select("filter_id", *columns).toArrow().to_pydict().values())
-    shared = filters.sparkSession.sparkContext.broadcast(index)
+    index = _LiteralIndex.of(*filters.select("filter_id", *columns).toArrow().to_pydict().values())
+    # Sent as a plain tuple, since a broadcast would name its class and executors may not have it.
+    shared = filters.sparkSession.sparkContext.broadcast(tuple(index))
 
     @F.arrow_udf("ARRAY<BIGINT>")
     def proposed(name: pa.Array, email: pa.Array) -> pa.Array:
-        return shared.value.propose(name, email)
+        return _LiteralIndex(*shared.value).propose(name, email)
 
     def propose(records: DataFrame, wanted: DataFrame) -> DataFrame:
         pairs = records.withColumn("filter_id", F.explode(proposed(*SEARCHED_COLUMNS)))
@@ -48,25 +50,35 @@ def by_automaton(filters: DataFrame) -> Proposer:
     return propose
 
 
-class _LiteralIndex:
-    """An Aho-Corasick automaton per column, which finds all literals in one pass over a text."""
+class _LiteralIndex(NamedTuple):
+    """An Aho-Corasick automaton per column, which finds all literals in one pass over a text.
 
-    # Literal 0 stands for the empty one, which every record contains.
-    def __init__(self, filter_ids: list[int], *literals_by_column: list[list[str]]) -> None:
-        self.automata = [ahocorasick.Automaton(ahocorasick.STORE_INTS) for _ in literals_by_column]
-        self.n_literals, per_filter = 1, [[] for _ in filter_ids]
-        for automaton, column in zip(self.automata, literals_by_column):
+    Literals are numbered, and a filter's are those from its entry in ``starts`` on in ``literals``.
+    Number 0 is the empty literal, which every record contains.
+    """
+
+    automata: list[ahocorasick.Automaton]
+    n_literals: int
+    filter_ids: np.ndarray
+    literals: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, filter_ids: list[int], *literals_by_column: list[list[str]]) -> _LiteralIndex:
+        automata = [ahocorasick.Automaton(ahocorasick.STORE_INTS) for _ in literals_by_column]
+        n_literals, per_filter = 1, [[] for _ in filter_ids]
+        for automaton, column in zip(automata, literals_by_column):
             for numbers, literals in zip(per_filter, column):
                 for literal in literals:
                     if literal not in automaton:
-                        automaton.add_word(literal, self.n_literals)
-                        self.n_literals += 1
+                        automaton.add_word(literal, n_literals)
+                        n_literals += 1
                     numbers.append(automaton.get(literal))
             automaton.make_automaton()
         per_filter = [numbers or [0] for numbers in per_filter]
-        self.filter_ids = np.array(filter_ids, np.int64)
-        self.literals = np.fromiter(chain.from_iterable(per_filter), np.int64)
-        self.starts = _starts([len(numbers) for numbers in per_filter])
+        flat = np.fromiter(chain.from_iterable(per_filter), np.int64)
+        starts = _starts([len(numbers) for numbers in per_filter])
+        return cls(automata, n_literals, np.array(filter_ids, np.int64), flat, starts)
 
     def propose(self, *columns: pa.Array) -> pa.Array:
         """For each record, the filters whose rarest literal, within this batch, it contains."""

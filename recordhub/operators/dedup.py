@@ -34,9 +34,11 @@ def first_per_key(
     )
 
 
-def deduplicate(records: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
+def deduplicate(
+    records: DataFrame, order: Sequence[Column | str] = (), totals: Sequence[Column] = ()
+) -> DataFrame:
     """One record per identity hash, with ``n_rows``: how many records it stands for."""
-    return first_per_key(records, order=order, totals=[F.expr("count(*) AS n_rows")])
+    return first_per_key(records, order=order, totals=[F.expr("count(*) AS n_rows"), *totals])
 
 
 def newest_per_key(
@@ -45,10 +47,3 @@ def newest_per_key(
     """Each key's most recently loaded row; then the smallest by ``ties`` and in column order."""
     newest_first = [F.isnull(INGESTED_AT), -F.unix_micros(INGESTED_AT), *ties]
     return first_per_key(master, order=newest_first, totals=totals)
-
-
-def deduplicate_sources(records: DataFrame, order: Sequence[str], source: str) -> DataFrame:
-    """Like ``deduplicate``, and ``n_sources`` counts the key's distinct values of ``source``."""
-    per_source = first_per_key(records, [KEY, source], order, [F.expr("count(*) AS _rows")])
-    totals = [F.expr("sum(_rows) AS n_rows"), F.count(source).alias("n_sources")]
-    return first_per_key(per_source, order=order, totals=totals).drop("_rows")

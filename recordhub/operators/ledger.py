@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from recordhub.operators.ordering import PLACE, SLICE, slice_count, sorted_slices
+from recordhub.operators.ordering import SLICE, slice_count, sorted_slices
 
 Balance = int | None
 

@@ -13,47 +13,61 @@ from recordhub.scratch import checkpoint
 MERGED_COLUMNS = ("name", "email", "phone", "dob", "company", "city")
 
 
-def cluster_rows(feed: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
-    """Each distinct ``row_id`` with its ``cluster_id``, the cluster's lowest id, and its size.
+def link_rows(feed: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+    """The feed's distinct rows, normalized, each with the ``component`` that it is linked into.
 
     An email links if it has an ``@``, and a phone if it is ten or more digits. The graph's nodes
     are those *values*, and each row is at most one edge, from its email to its phone. So a value
     that a billion rows share is one node, and rows are never paired with each other.
     """
-    links = normalize_identity(feed.select("row_id", "email", "phone")).selectExpr(
-        "row_id",
-        "if(contains(email, '@'), email, NULL) AS a",
-        r"if(phone RLIKE r'\A[0-9]{10,}\z', phone, NULL) AS b",
-    )
-    components = connected_components(links.select("a", "b"), finishing_edges)
-    rows = links.selectExpr("row_id", "coalesce(a, b, 'row ' || row_id) AS node").distinct()
-    members = checkpoint(
-        lookup_join(rows, components, "node").selectExpr(
-            "row_id", "coalesce(component, node) AS component"
+    rows = checkpoint(
+        normalize_identity(feed.distinct()).selectExpr(
+            "*",
+            "if(contains(email, '@'), email, NULL) AS a",
+            r"if(phone RLIKE r'\A[0-9]{10,}\z', phone, NULL) AS b",
         )
     )
+    components = connected_components(rows.select("a", "b"), finishing_edges)
+    placed = rows.withColumn("node", F.expr("coalesce(a, b, 'row ' || row_id)"))
+    return lookup_join(placed, components, "node").selectExpr(
+        *feed.columns, "coalesce(component, node) AS component"
+    )
+
+
+def name_clusters(linked: DataFrame) -> DataFrame:
+    """Each ``row_id`` of stored linked rows with its cluster's lowest id and its size."""
+    members = linked.select("row_id", "component")
     clusters = members.groupBy("component").agg(
         F.expr("min(row_id) AS cluster_id"), F.expr("count(*) AS cluster_size")
     )
     return lookup_join(members, clusters, "component", "inner").drop("component")
 
 
-def merge_clusters(feed: DataFrame, clusters: DataFrame) -> DataFrame:
+def cluster_rows(feed: DataFrame) -> DataFrame:
+    """One row (row_id, cluster_id, cluster_size) per distinct feed row."""
+    return name_clusters(checkpoint(link_rows(feed.select("row_id", "email", "phone"))))
+
+
+def merge_clusters(linked: DataFrame) -> DataFrame:
     """One record per cluster: each field's most frequent value, the latest row breaking ties."""
     fields = (*MERGED_COLUMNS, "source_name")
-    rows = normalize_identity(feed.select("row_id", *fields)).distinct()
+    values = f"posexplode(array({', '.join(fields)})) AS (field, value)"
     votes = (
-        rows.join(clusters.select("row_id", "cluster_id"), "row_id")
-        .selectExpr("cluster_id", "row_id", f"posexplode(array({', '.join(fields)})) AS (field, value)")
+        linked.selectExpr("component", "row_id", values)
         .where(f"value != '' OR field = {fields.index('source_name')}")
-        .groupBy("cluster_id", "field", "value")
-        .agg(F.expr("count(*) AS votes"), F.expr("max(row_id) AS latest"))
+        .groupBy("component", "field", "value")
+        .agg(
+            F.expr("count(*) AS votes"),
+            F.expr("min(row_id) AS earliest"),
+            F.expr("max(row_id) AS latest"),
+        )
     )
 
     def of(name: str) -> str:
         return f"FILTER (WHERE field = {fields.index(name)})"
 
-    return votes.groupBy("cluster_id").agg(
+    merged = votes.groupBy("component").agg(
+        F.expr("min(earliest) AS cluster_id"),
         *(
             F.expr(f"coalesce(max_by(value, (votes, latest)) {of(name)}, '') AS {name}")
             for name in MERGED_COLUMNS
@@ -61,3 +75,4 @@ def merge_clusters(feed: DataFrame, clusters: DataFrame) -> DataFrame:
         F.expr(f"sum(votes) {of('source_name')} AS n_rows"),
         F.expr(f"count(*) {of('source_name')} AS n_sources"),
     )
+    return merged.drop("component")

@@ -5,7 +5,7 @@ For a whole table of searches, see ``matching`` and ``paging``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,34 +27,44 @@ def page_order(master: DataFrame) -> list[str]:
     return list(dict.fromkeys([KEY, INGESTED_AT, *master.columns]))
 
 
-def filter_records(master: DataFrame, terms: Mapping[str, object]) -> DataFrame:
-    """The records that satisfy all terms, with exact case.
+def filter_records(
+    master: DataFrame, terms: Mapping[str, str | None], ignore_case: bool = False
+) -> DataFrame:
+    """The records that satisfy all terms.
 
     ``<column>_like`` asks for a substring, which may hold wildcards; any other name asks for
-    equality. Terms that are ``None`` or ``''`` are ignored. An unknown column is an error.
+    equality. Terms that are ``None`` or ``''`` are ignored. An unknown column is an error. Stored
+    names and emails are lower case, so a capitalized substring only matches with ``ignore_case``.
     """
     for term, value in terms.items():
         name = term.removesuffix("_like")
         if name not in master.columns:
             raise ValueError(f"cannot filter on unknown column {name!r}")
-        if value is not None and value != "":
-            column = F.col(quoted(name))
-            master = master.where(column == value if name == term else contains_term(column, value))
+        if value is None or value == "":
+            continue
+        column = F.col(quoted(name))
+        if name == term:
+            master = master.where(column == value)
+        elif ignore_case:
+            master = master.where(contains_term(F.lower(column), value.lower()))
+        else:
+            master = master.where(contains_term(column, value))
     return master
 
 
 def search_page(
     master: DataFrame,
-    terms: Mapping[str, object],
+    terms: Mapping[str, str | None],
     limit: int = DEFAULT_LIMIT,
     offset: int = 0,
     max_limit: int = STANDARD_TARIFF.max_limit,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """One page of matches, each with its ``match_no`` from 1 and the ``total_records`` of all."""
     if limit < 1 or offset < 0:
         raise ValueError("the limit must be at least 1 and the offset must not be negative")
     limit = min(limit, max_limit)
-    matches = filter_records(master, terms)
+    matches = filter_records(master, terms, ignore_case)
     if offset + limit <= TOP_K_ROWS:
         order = [quoted(name) for name in page_order(master)]
         place = F.row_number().over(Window.orderBy(*order)).cast("bigint")

@@ -14,8 +14,7 @@ from recordhub.functions.calls import (
     SEARCH,
     STANDARD_TARIFF,
     Tariff,
-    count_param,
-    text_param,
+    with_params,
 )
 from recordhub.functions.identity import INGESTED_AT, KEY
 from recordhub.operators.accounts import balance_report
@@ -41,9 +40,8 @@ def timed_calls(logs: DataFrame) -> DataFrame:
 
 def lookups(logs: DataFrame) -> DataFrame:
     """The logged lookups, with the ``canonical_key`` that each asked for."""
-    # Exploded, the key cannot be copied into the filter, which would parse the JSON twice.
-    key = F.explode(F.array(text_param("query_params", "key")))
-    return of_endpoint(logs, LOOKUP).withColumn(KEY, key).where(F.isnotnull(KEY))
+    asked = with_params(of_endpoint(logs, LOOKUP), "key")
+    return asked.where("key IS NOT NULL").withColumnRenamed("key", KEY)
 
 
 def daily_summary(logs: DataFrame) -> DataFrame:
@@ -84,9 +82,7 @@ def most_recent(logs: DataFrame, users: DataFrame, limit: int = 50) -> DataFrame
 
 def audit_billing(logs: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """The calls whose charge is not what their logged parameters cost, with a ``finding``."""
-    limit = F.when(F.col("endpoint") == LOOKUP, 1).when(
-        F.col("endpoint") == SEARCH, count_param("query_params", "limit")
-    )
+    limit = F.expr(f"CASE endpoint WHEN '{LOOKUP}' THEN 1 WHEN '{SEARCH}' THEN nullif(limit, 0) END")
     finding = (
         "CASE WHEN expected_credits IS NULL THEN 'unpriceable' "
         "WHEN credits_used IS NULL THEN 'unbilled' "
@@ -94,8 +90,8 @@ def audit_billing(logs: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFram
         "WHEN credits_used < expected_credits THEN 'undercharged' END AS finding"
     )
     return (
-        logs.withColumn("page_limit", F.explode(F.array(limit)))
-        .withColumn("expected_credits", tariff.cost(F.nullifzero("page_limit")))
+        with_params(logs, "limit")
+        .withColumn("expected_credits", tariff.cost(limit))
         .selectExpr("id AS log_id", "user_id", "credits_used", "expected_credits", finding)
         .where("finding IS NOT NULL")
     )
@@ -103,15 +99,11 @@ def audit_billing(logs: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFram
 
 def top_search_terms(logs: DataFrame, top: int = 100) -> DataFrame:
     """The most used terms of each filter, with their users, empty results and credits."""
-    terms = (
-        F.struct(F.lit(name).alias("filter_name"), text_param("query_params", name).alias("term"))
-        for name in FILTER_COLUMNS
-    )
     # Spark keeps only each task's top terms before the shuffle, as the rank has a literal bound.
     by_use = Window.partitionBy("filter_name").orderBy(F.desc("n_searches"), "term")
     return (
-        of_endpoint(logs, SEARCH)
-        .select("user_id", "records_returned", "credits_used", F.inline(F.array(*terms)))
+        with_params(of_endpoint(logs, SEARCH), *FILTER_COLUMNS)
+        .unpivot(["user_id", "records_returned", "credits_used"], FILTER_COLUMNS, "filter_name", "term")
         .where("term != ''")
         .groupBy("filter_name", "term")
         .agg(

@@ -43,7 +43,7 @@ STANDARD_RULES = IdentityRules()
 
 @dataclass(frozen=True)
 class Consolidation:
-    """A published ``dataset``, whose ``n_rows`` tell how many records each row stands for."""
+    """A published ``dataset``, with the records that were ``loaded`` and the ``final`` number."""
 
     dataset: DataFrame
     loaded: int
@@ -53,6 +53,9 @@ class Consolidation:
     def removed(self) -> int:
         return self.loaded - self.final
 
+    def __str__(self) -> str:
+        return f"{self.loaded} records loaded, {self.removed} duplicates removed, {self.final} kept"
+
 
 class FolderContents:
     """Everything in a drop folder. The files are parsed once, when this is created."""
@@ -66,27 +69,27 @@ class FolderContents:
 
     @cached_property
     def layouts(self) -> DataFrame:
-        return stage(file_columns.file_layouts(self.records, self.rules.aliases))
-
-    @cached_property
-    def extra_columns(self) -> list[str]:
-        return file_columns.extra_columns(self.layouts)
+        return stage(file_columns.record_layouts(self.records, self.rules.aliases))
 
-    def named(self, records: DataFrame | None = None) -> DataFrame:
-        """The folder's records, or further records of its files, under resolved column names."""
-        return file_columns.name_cells(self.records if records is None else records, self.layouts)
+    def named(self) -> DataFrame:
+        """The records under their resolved column names."""
+        return file_columns.name_cells(self.records, self.layouts)
 
-    def keyed(self, records: DataFrame | None = None) -> DataFrame:
-        return file_columns.key_records(self.named(records), self.rules.key_columns)
+    def keyed(self, further: DataFrame | None = None) -> DataFrame:
+        """The records with their keys; or ``further`` records, keyed as if they were in the files."""
+        if further is None:
+            return file_columns.key_records(self.records, self.layouts, self.rules.key_columns)
+        layouts = file_columns.record_layouts(further, self.rules.aliases, basis=self.layouts)
+        return file_columns.key_records(further, layouts, self.rules.key_columns)
 
-    def distinct(self, records: DataFrame | None = None, as_of: datetime | None = None) -> DataFrame:
-        """One stamped master row per key, as ``record``, with its ``n_rows``.
+    def distinct(self, further: DataFrame | None = None, as_of: datetime | None = None) -> DataFrame:
+        """One stamped master row per key of ``keyed``, as ``record``, with its ``n_rows``.
 
         The first file by name supplies the row. Rows are deduplicated while they are still narrow
         lists of cells, and only the survivors are spread over all the folder's columns.
         """
-        survivors = deduplicate(self.keyed(records))
-        return survivors.select(file_columns.master_row(self.extra_columns, as_of), "n_rows")
+        record = file_columns.master_row(file_columns.extra_columns(self.layouts), as_of)
+        return deduplicate(self.keyed(further)).select(KEY, record, "n_rows")
 
     def report(self) -> DataFrame:
         """Records, corrupt rows, distinct keys and duplicates for each file and for the run."""
@@ -128,12 +131,19 @@ def consolidate_folder(
     """
     contents = FolderContents(raw, rules)
     has_identity = F.arrays_overlap("file_columns", F.lit(list(rules.key_columns)))
-    rejects = {
+    tables = {
         "skipped_files": contents.skipped_files,
         "quarantine": contents.corrupt_rows,
         "keyless_records": contents.named().where(~has_identity).drop("file_columns"),
     }
-    return _publish(contents.distinct(as_of=as_of), output, rejects)
+    dataset = contents.distinct(as_of=as_of).select("record.*")
+    if loaded := contents.records.count():
+        tables[MASTER] = dataset
+    output.commit(replace=tables)
+    dataset = output.read(MASTER) if loaded else dataset
+    result = Consolidation(dataset, loaded, dataset.count())
+    log.info("%s: %s", MASTER, result)
+    return result
 
 
 def reingest_repaired(
@@ -149,9 +159,7 @@ def reingest_repaired(
     contents = FolderContents(raw, rules)
     repaired = repair.repair_json(contents.corrupt_rows).where("recovered")
     parsed = json_files.parse_texts(repaired.withColumnRenamed("repaired_text", "text"))
-    candidates = checkpoint(
-        contents.distinct(units.records(parsed), as_of).withColumn(KEY, F.col(f"record.{KEY}"))
-    )
+    candidates = stage(contents.distinct(stage(units.records(parsed)), as_of))
     return _publish(not_yet_in(candidates, contents.keyed(), KEY), output, name="gained")
 
 
@@ -187,13 +195,10 @@ def consolidate_validated(
 
 def merge_identities(feed: DataFrame, output: TableStore) -> DataFrame:
     """Publish and return one ``merged`` record per cluster, with each row's cluster as ``members``."""
-    clusters = linking.cluster_rows(feed)
-    output.commit(
-        replace={
-            "merged": linking.merge_clusters(feed, clusters),
-            "members": clusters.select("row_id", "cluster_id"),
-        }
-    )
+    columns = ("row_id", "source_name", *linking.MERGED_COLUMNS)
+    linked = checkpoint(linking.link_rows(feed.select(*columns)))
+    members = linking.name_clusters(linked).drop("cluster_size")
+    output.commit(replace={"merged": linking.merge_clusters(linked), "members": members})
     return output.read("merged")
 
 
@@ -209,16 +214,11 @@ def _publish(
     rejects: Mapping[str, DataFrame] | None = None,
     name: str = MASTER,
 ) -> Consolidation:
+    """Publish each ``record``. The returned dataset keeps ``n_rows``, its number of copies, too."""
     dataset = checkpoint(distinct.select("record", "n_rows"))
     loaded, final = dataset.selectExpr("coalesce(sum(n_rows), 0)", "count(*)").first()
     result = Consolidation(dataset, loaded, final)
     tables = {name: dataset.select("record.*")} if result.final else {}
     output.commit(replace={**tables, **(rejects or {})})
-    log.info(
-        "%s: %d records loaded, %d duplicates removed, %d kept",
-        name,
-        result.loaded,
-        result.removed,
-        result.final,
-    )
+    log.info("%s: %s", name, result)
     return result

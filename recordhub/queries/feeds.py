@@ -99,7 +99,9 @@ def dedup_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest feed row of each identity, with the rows and sources that it stands for."""
     keyed = shaping.key_records(_feed(spark, data_dir))
     rows = keyed.select(KEY, *KEY_COLUMNS, "row_id", "source_name", "company", "city")
-    return dedup.deduplicate_sources(rows, order=["row_id"], source="source_name")
+    # The set holds one name per source system, however many rows the key has.
+    n_sources = F.expr("bigint(size(collect_set(source_name))) AS n_sources")
+    return dedup.deduplicate(rows, order=["row_id"], totals=[n_sources])
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def file_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the folder's master dataset, and return the person columns of its rows."""
     result = ingestion.consolidate_folder(drop_folder(spark, data_dir), empty_store(spark))
-    return result.dataset.select("record.*").select(KEY, *PERSON_COLUMNS)
+    return result.dataset.select(KEY, *PERSON_COLUMNS)
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:

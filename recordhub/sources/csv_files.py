@@ -24,9 +24,11 @@ WHY_REJECTED = "the first line has no comma, semicolon or tab"
 
 # In these patterns ~ stands for the file's delimiter. A quote opens only at the start of a cell.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf'(?:(?:{_QUOTED}|(?!"))[^~\n]*+)?+'
+_CELL = rf'(?:(?:{_QUOTED}|(?!"))[^~\r\n]*+(?:\r(?!\n)[^~\r\n]*+)*+)?+'
 _CELLS = rf"{_CELL}(?:~{_CELL})*+"
-_ROW = rf'{_CELLS}(?:\n|(?s:.*))'
+_LINE_END = r"\r?\n"
+_UNCLOSED = rf'"(?s:.*?)(?=(?:{_LINE_END})?\z)'
+_ROW = rf"(?!\z)({_CELLS}(?:{_UNCLOSED})?)(?:{_LINE_END}|\z)"
 _QUOTED_HEADER = re.compile(rf'(?<![^{DELIMITERS}]){_QUOTED}?')
 
 
@@ -55,20 +57,24 @@ def read_units(raw: RawFolder) -> DataFrame:
 
 def parse_blocks(blocks: DataFrame) -> DataFrame:
     """The units of CSV blocks. Short rows are padded; long and unclosed ones are corrupt."""
-    rows = F.regexp_extract_all(F.concat("lead", "text"), _pattern(_ROW), 0)
-    row = F.col("row")
-    never_closes = row.contains('"') & ~F.rlike(row, _pattern(rf"\A{_CELLS}\n?\z"))
+    rows = F.regexp_extract_all(F.concat("lead", "text"), _pattern(_ROW))
+    # An open quote takes in the rest of the text, so only the last row can have one.
+    ends_closed = F.rlike(F.element_at("rows", -1), _pattern(rf"\A{_CELLS}\z"))
     lines = (
         blocks.where("delimiter IS NOT NULL OR lead = ''")
-        .withColumn("headers", _header_cells())
-        .select("file_name", "delimiter", "headers", F.posexplode_outer(rows).alias("place", "row"))
-        .where(F.expr(r"row IS NULL OR place > 0 AND row NOT IN ('', '\n', '\r\n')") | never_closes)
-        .withColumn("line", _without_line_end(row))
+        .select("file_name", "delimiter", rows.alias("rows"))
+        .select(
+            "*",
+            _cells(F.get("rows", 0)).alias("headers"),
+            F.when(~ends_closed, F.size("rows") - 1).alias("open_place"),
+        )
+        .selectExpr("* EXCEPT (rows)", "posexplode_outer(rows) AS (place, line)")
+        .where("line IS NULL OR place > 0 AND line != '' OR place = open_place")
         .withColumn("cells", _cells(F.col("line")))
     )
     reason = (
         F.when(F.isnull("delimiter"), REJECTED)
-        .when(never_closes, "unclosed_quote")
+        .when(F.expr("place = open_place"), "unclosed_quote")
         .when(F.size("cells") > F.size("headers"), "too_many_cells")
     )
     return lines.withColumn("reason", reason).selectExpr(
@@ -87,14 +93,17 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
 def file_headers(blocks: DataFrame) -> DataFrame:
     """The header cells (file_name, headers) of each accepted file, even one without data rows."""
     first_blocks = blocks.where("delimiter IS NOT NULL AND lead = ''")
-    return first_blocks.select("file_name", _header_cells().alias("headers"))
+    first_row = F.get(F.regexp_extract_all("text", _pattern(rf"\A{_ROW}")), 0)
+    return first_blocks.withColumn("line", first_row).select(
+        "file_name", _cells(F.col("line")).alias("headers")
+    )
 
 
 def rejected_lines(blocks: DataFrame) -> DataFrame:
     """The non-empty lines (file_name, raw_text) of the rejected files."""
     return (
         blocks.where("delimiter IS NULL")
-        .select("file_name", F.explode(F.split("text", r"\r?\n")).alias("raw_text"))
+        .select("file_name", F.explode(F.split("text", _LINE_END)).alias("raw_text"))
         .where("raw_text != ''")
     )
 
@@ -103,22 +112,13 @@ def _grammar(first_lines: str) -> Grammar:
     delimiter = sniff_delimiter(first_lines.partition("\n")[0])
     if delimiter is None:
         return Grammar(r"[^\n]*+", "\n")
-    return Grammar(_CELLS.replace("~", delimiter), "\n", openers=('"',))
+    return Grammar(_CELLS.replace("~", delimiter), _LINE_END, openers=('"',))
 
 
 def _pattern(template: str) -> Column:
     return F.replace(F.lit(template), F.lit("~"), "delimiter")
 
 
-def _without_line_end(row: Column) -> Column:
-    return F.regexp_replace(row, r"\r?\n\z", "")
-
-
-def _header_cells() -> Column:
-    first_row = F.regexp_substr(F.concat("lead", "text"), _pattern(_ROW))
-    return _cells(_without_line_end(first_row))
-
-
 def _cells(line: Column) -> Column:
     written = F.regexp_extract_all(F.concat(line, "delimiter"), _pattern(rf"\G({_CELL})~"), 1)
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(

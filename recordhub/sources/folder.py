@@ -100,7 +100,8 @@ class RawFolder:
         cores = work_list.sparkSession.sparkContext.defaultParallelism
         needed = math.ceil(work_bytes / max(self.split_bytes, _SMALLEST_TASK_BYTES))
         useful = min(cores, math.ceil(work_bytes / _SMALLEST_TASK_BYTES))
-        return work_list.repartition(max(1, needed, useful))
+        tasks = max(needed, useful)
+        return work_list.repartition(tasks) if tasks > 1 else work_list.coalesce(1)
 
     @cached_property
     def _totals(self) -> dict[str, Row]:

@@ -1,3 +1,5 @@
+from contextlib import chdir
+
 import pytest
 
 from recordhub.session import build_session
@@ -7,19 +9,20 @@ from tests.support import sample_data
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone has daylight saving and an odd offset, which must change nothing."""
+    """A session in conditions that must not matter.
+
+    Its time zone has daylight saving and an odd offset, and it starts in a folder from which its
+    Python workers cannot import the package.
+    """
     home = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.checkpoint.dir": str(home / "shared"),
-            "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.checkpoint.dir": str(home / "shared"),
+        "spark.driver.memory": "6g",
+    }
+    with chdir(home):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -107,6 +107,8 @@ def test_terms_are_combined_and_empty_ones_ignored(stored, records):
     terms = {"name_like": "a_", "n.b": "7", "email_like": "", "email": None}
     assert_rows(search.filter_records(stored, terms), [r for r in records if r[4] == "7"])
     assert search.filter_records(stored, {"name_like": "A"}).isEmpty()
+    any_case = search.filter_records(stored, {"name_like": "Aé"}, ignore_case=True)
+    assert_rows(any_case, matches_of(records, "aÉ", ""))
     assert search.filter_records(stored, {}).count() == len(records)
 
 
