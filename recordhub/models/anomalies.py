@@ -71,7 +71,9 @@ def _profiles(calls: DataFrame) -> DataFrame:
         F.expr("max(records) AS peak_records"),
         F.expr("bigint(least(coalesce(max(depth), 0), 1e18)) AS deepest_offset"),
         F.expr("max(keys) AS peak_keys"),
-        F.expr("coalesce(try_divide(max(calls) * (count(*) - 1), sum(calls) - max(calls)), 1) AS surge"),
+        F.expr(
+            "coalesce(try_divide(max(calls) * (count(*) - 1), sum(calls) - max(calls)), 1) AS surge"
+        ),
         F.expr("max(quiet_calls) AS peak_quiet_calls"),
     )
 

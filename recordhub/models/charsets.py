@@ -124,7 +124,9 @@ def _log_chances(pairs: DataFrame, examples: DataFrame) -> DataFrame:
         pairs = lookup_join(pairs.withColumn(side, halves[side]), totals, side)
     all_seen = known.where("ascii(after) > 127").selectExpr("coalesce(sum(seen), 0)").scalar()
 
-    oddness = " ".join(f"WHEN pair RLIKE r'{odd}' THEN {rarity}D" for odd, rarity in _ODD_PAIRS.items())
+    oddness = " ".join(
+        f"WHEN pair RLIKE r'{odd}' THEN {rarity}D" for odd, rarity in _ODD_PAIRS.items()
+    )
     alone = (
         f"if(ascii(after) < 128, {_LETTER_CHANCE}D, 0.8D * seen_after / (all_seen + 50) "
         f"+ if(after RLIKE r'{_SIGNS}', {_SIGN_CHANCE}D, {_LETTER_CHANCE}D))"

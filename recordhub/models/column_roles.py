@@ -24,7 +24,8 @@ _CELL_MEASURES = (
     "regexp_count(cell, '[0-9]') / length(cell)",
     r"regexp_count(cell, r'\p{L}+')",
     "int(contains(cell, '@'))",
-    r"int(cell RLIKE r'\A\D{0,4}(\d[ ().-]{0,2}){7,13}\s*\z' AND cell NOT RLIKE r'\b\d\d[-/.]\d\d\b')",
+    r"int(cell RLIKE r'\A\D{0,4}(\d[ ().-]{0,2}){7,13}\s*\z'"
+    r" AND cell NOT RLIKE r'\b\d\d[-/.]\d\d\b')",
     r"int(cell RLIKE r'\b\d{2,4}[-/.]\d\d[-/.]\d{2,4}\b')",
     r"int(cell RLIKE r'\b19\d\d\b')",
     r"int(cell RLIKE r'\A\s*\p{L}\S*\s+\p{L}\S*\s*\z')",
@@ -59,7 +60,9 @@ def train(columns: DataFrame) -> DecisionTreeClassificationModel:
     """Fit on described columns. Without any, the model calls everything ``other``."""
     width = len(_CELL_MEASURES) + 1
     label = F.array_position(F.lit(list(ROLES)), F.col("header_role")) - 1
-    blank = columns.sparkSession.range(1, numPartitions=1).selectExpr("id", f"array_repeat(0D, {width})")
+    blank = columns.sparkSession.range(1, numPartitions=1).selectExpr(
+        "id", f"array_repeat(0D, {width})"
+    )
     examples = (
         columns.select(label.alias("label"), "features")
         .union(blank)
@@ -68,7 +71,8 @@ def train(columns: DataFrame) -> DecisionTreeClassificationModel:
             array_to_vector("features").alias("features"),
         )
     )
-    return DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=2, minInfoGain=0.01, seed=1).fit(examples)
+    tree = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=2, minInfoGain=0.01, seed=1)
+    return tree.fit(examples)
 
 
 def predict(model: DecisionTreeClassificationModel, columns: DataFrame) -> DataFrame:

@@ -61,7 +61,9 @@ def train(logs: DataFrame) -> LatencyModel:
     The first fit minimizes relative errors, which a stalled call cannot dominate. The second
     leaves out the outliers that the first one reveals.
     """
-    calls = checkpoint(_with_work(logs).selectExpr("work", "hour", "double(response_time_ms) AS ms"))
+    calls = checkpoint(
+        _with_work(logs).selectExpr("work", "hour", "double(response_time_ms) AS ms")
+    )
     observed = F.col("ms")
     rough = _fit(calls, LatencyModel(), typical=observed)
     expected = rough._expected()

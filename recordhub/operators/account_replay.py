@@ -44,7 +44,9 @@ def replay(requests: DataFrame, accounts: Accounts) -> Accounts:
         f"{_AT} AS opened_at",
     )
     survivors = originals.where("deleted_at IS NULL")
-    living = checkpoint(_finish(requests, survivors.unionByName(newcomers, allowMissingColumns=True)))
+    living = checkpoint(
+        _finish(requests, survivors.unionByName(newcomers, allowMissingColumns=True))
+    )
 
     deleted = originals.where("deleted_at IS NOT NULL").select("user_id")
     kept_keys = lookup_join(accounts.api_keys, deleted, "user_id", "left_anti")
@@ -79,7 +81,9 @@ def _opened(requests: DataFrame, accounts: Accounts, originals: DataFrame) -> Da
     """The first valid signup for each email at a time when no account held it."""
     holders = originals.selectExpr("user_email", "true AS was_held", "deleted_at")
     valid = signups(requests).where(IS_VALID_SIGNUP)
-    free = lookup_join(valid, holders, "user_email").where(f"was_held IS NULL OR {_AT} > deleted_at")
+    free = lookup_join(valid, holders, "user_email").where(
+        f"was_held IS NULL OR {_AT} > deleted_at"
+    )
     first = first_per_key(free.select(*valid.columns), ["user_email"], TIME_ORDER)
     return assign_ids(first, accounts, TIME_ORDER)
 
@@ -119,7 +123,9 @@ def _finish(requests: DataFrame, living: DataFrame) -> DataFrame:
                 "is_admin": F.expr("is_admin OR promoted IS TRUE"),
                 "has_row": F.expr("has_row IS TRUE OR added IS NOT NULL"),
                 "credits_balance": F.expr(balance),
-                "updated_at": F.expr("coalesce(greatest(applied_set.at.ts, last_topup_ts), updated_at)"),
+                "updated_at": F.expr(
+                    "coalesce(greatest(applied_set.at.ts, last_topup_ts), updated_at)"
+                ),
             }
         )
         .select(*living.columns)

@@ -7,7 +7,6 @@ by a third of them costs no more than any other. A request that is delivered twi
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -213,18 +212,19 @@ def balance_report(users: DataFrame, credits: DataFrame) -> DataFrame:
 def audit_constraints(accounts: Accounts, usage_logs: DataFrame, requests: DataFrame) -> DataFrame:
     """One row (table_name, row_id, rule_name) per rule that a relational schema would enforce."""
     user_ids = accounts.users.selectExpr("id AS user_id")
-    dependents = (
-        ("api_keys", accounts.api_keys, "id"),
-        ("credits", accounts.credits, "user_id"),
-        ("usage_logs", usage_logs, "id"),
-    )
-    orphans = (
-        lookup_join(table.where("user_id IS NOT NULL"), user_ids, "user_id", "left_anti").selectExpr(
+
+    def orphans(name: str, table: DataFrame, row_id: str) -> DataFrame:
+        owned = table.where("user_id IS NOT NULL")
+        return lookup_join(owned, user_ids, "user_id", "left_anti").selectExpr(
             f"'{name}' AS table_name", f"{row_id} AS row_id", "'unknown_user' AS rule_name"
         )
-        for name, table, row_id in dependents
+
+    return (
+        _audit_signups(accounts, requests)
+        .union(orphans("api_keys", accounts.api_keys, "id"))
+        .union(orphans("credits", accounts.credits, "user_id"))
+        .union(orphans("usage_logs", usage_logs, "id"))
     )
-    return reduce(DataFrame.unionByName, orphans, _audit_signups(accounts, requests))
 
 
 def _audit_signups(accounts: Accounts, requests: DataFrame) -> DataFrame:

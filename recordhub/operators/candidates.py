@@ -89,14 +89,16 @@ class _LiteralIndex(NamedTuple):
 
         by_rarity = counts[self.literals] * self.n_literals + self.literals
         sizes, anchors = np.divmod(np.minimum.reduceat(by_rarity, self.starts), self.n_literals)
-        rows = rows[np.repeat(_starts(counts)[anchors] - _starts(sizes), sizes) + np.arange(sizes.sum())]
+        rows = rows[
+            np.repeat(_starts(counts)[anchors] - _starts(sizes), sizes) + np.arange(sizes.sum())
+        ]
         filter_ids = np.repeat(self.filter_ids, sizes)[np.argsort(rows, kind="stable")]
         offsets = _starts(np.bincount(rows, minlength=n_rows + 1))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), filter_ids)
 
     @staticmethod
     def _hits(automaton: ahocorasick.Automaton, column: pa.Array) -> np.ndarray:
-        """``literal * n_rows + row`` for each occurrence. One that spans two values does no harm."""
+        """``literal * n_rows + row`` per occurrence. One that spans two values does no harm."""
         values = column.fill_null("").to_numpy(zero_copy_only=False)
         hits = np.fromiter(chain.from_iterable(automaton.iter("\n".join(values))), np.int64)
         row_starts = _starts([len(value) + 1 for value in values])

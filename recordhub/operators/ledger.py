@@ -71,7 +71,9 @@ def settle(entries: DataFrame, credits: DataFrame, order: Sequence[str]) -> Data
                 batch = batch.append_column("_applied", pa.array(applied, pa.bool_()))
                 yield batch.append_column("balance_after", pa.array(balances, pa.int64()))
 
-    schema = StructType([*slices.schema, *StructType.fromDDL("_applied BOOLEAN, balance_after LONG")])
+    schema = StructType(
+        [*slices.schema, *StructType.fromDDL("_applied BOOLEAN, balance_after LONG")]
+    )
     status = F.expr(
         "CASE WHEN _applied THEN 'ok' WHEN balance_after IS NULL THEN 'no_credit_row' "
         "ELSE 'insufficient_credits' END AS status"
@@ -162,7 +164,9 @@ def _carried_balances(slices: DataFrame) -> dict[int, tuple[int, Balance]]:
     closings = {run.number: run.closing for run in runs}
     if long_histories := [history for history in histories if len(history) > 1]:
         closings |= _middle_closings(slices, long_histories)
-    return {after.number: (run.last_user, closings[run.number]) for run, after in zip(runs, runs[1:])}
+    return {
+        after.number: (run.last_user, closings[run.number]) for run, after in zip(runs, runs[1:])
+    }
 
 
 def _middle_closings(slices: DataFrame, histories: list[list[Row]]) -> dict[int, Balance]:

@@ -20,7 +20,7 @@ def compact(master: DataFrame) -> DataFrame:
 
 
 def upsert(master: DataFrame, dataset: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """One row (``record``, ``outcome``) per key of either side; the dataset's keys must be distinct.
+    """One row (``record``, ``outcome``) per key of either side. The dataset repeats no key.
 
     The dataset's values win over those of the key's newest row, except where they are null. The
     outcome is ``inserted``, ``updated``, ``unchanged`` or, for keys outside the dataset,

@@ -95,7 +95,9 @@ def run_searches(
         .selectExpr(
             "*", "explode(sequence(greatest(low, page_low), least(high, page_high) - 1)) AS place"
         )
-        .selectExpr("search_id", *SEARCH_COLUMNS, "int(place - page_offset + 1) AS row_no", "record")
+        .selectExpr(
+            "search_id", *SEARCH_COLUMNS, "int(place - page_offset + 1) AS row_no", "record"
+        )
     )
     return SearchResults(searches.drop("filter_id"), rows)
 
@@ -135,7 +137,7 @@ def _touched_buckets(buckets: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _rank(index: FilterIndex, records: DataFrame, touched: DataFrame) -> DataFrame:
-    """The distinct matching records in touched buckets, each with the places that its copies take."""
+    """Each distinct match in the touched buckets, with the places that its copies take."""
     reach = touched.groupBy("filter_id").agg(
         F.min("bucket").alias("first_bucket"), F.max("bucket").alias("last_bucket")
     )

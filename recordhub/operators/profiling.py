@@ -64,10 +64,10 @@ def source_overlap(keyed: DataFrame) -> DataFrame:
 
 
 def estimate_people(keyed: DataFrame) -> DataFrame:
-    """Exact rows and estimated distinct identities per source and in total, shuffling only sketches.
+    """Exact rows and estimated distinct identities per source and in total.
 
-    A theta sketch keeps the smallest hashes that it sees, so neither row order nor repeated rows
-    can change an estimate.
+    Only sketches are shuffled. A theta sketch keeps the smallest hashes that it sees, so neither
+    row order nor repeated rows can change an estimate.
     """
     per_source = keyed.groupBy("source_name").agg(
         F.expr("count(*) AS n_rows"), F.theta_sketch_agg(KEY, _SKETCH_BITS).alias("sketch")

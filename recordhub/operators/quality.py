@@ -19,17 +19,17 @@ def check_required(frame: DataFrame, required: Sequence[str] | None = None) -> D
     has no such column.
     """
     types = {field.name: field.dataType for field in frame.schema}
-    missing = [
-        F.when(_is_blank(F.col(text.quoted(name)), types[name]), name) if name in types else F.lit(name)
-        for name in required or ()
-    ]
-    return frame.withColumn(
-        "missing_fields", F.array_compact(F.array(*missing).cast("array<string>"))
-    ).withColumn("is_valid", F.size("missing_fields") == 0)
+    missing = (F.when(_is_blank(name, types.get(name)), name) for name in required or ())
+    listed = F.array_compact(F.array(*missing).cast("array<string>"))
+    checked = frame.withColumn("missing_fields", listed)
+    return checked.withColumn("is_valid", F.size("missing_fields") == 0)
 
 
-def _is_blank(value: Column, data_type: T.DataType) -> Column:
+def _is_blank(name: str, data_type: T.DataType | None) -> Column:
+    value = F.col(text.quoted(name))
     match data_type:
+        case None:
+            return F.lit(True)
         case T.StringType() | T.BinaryType():
             empty = F.length(value) == 0
         case T.NumericType():

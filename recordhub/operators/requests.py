@@ -22,7 +22,7 @@ def of_endpoint(calls: DataFrame, *endpoints: str) -> DataFrame:
 
 
 def hide_keys(requests: DataFrame) -> DataFrame:
-    """Replace the plain ``api_key`` by its ``key_hash``, so that no secret is shuffled or stored."""
+    """Replace the plain ``api_key`` by its ``key_hash``, so no secret is shuffled or stored."""
     return requests.withColumn("key_hash", key_hash("api_key")).drop("api_key")
 
 
@@ -70,12 +70,14 @@ def as_searches(priced: DataFrame) -> DataFrame:
         of_endpoint(priced, SEARCH)
         .where("is_valid")
         .fillna("", ["name_like", "email_like"])
-        .withColumns({"page_limit": F.col("effective_limit"), "page_offset": F.col("effective_offset")})
+        .withColumns(
+            {"page_limit": F.col("effective_limit"), "page_offset": F.col("effective_offset")}
+        )
     )
 
 
 def admit(requests: DataFrame, accounts: Accounts, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """Each distinct search and lookup, attributed and priced. Those with status ``ok`` are payable."""
+    """Each distinct search and lookup, attributed and priced. Status ``ok`` means payable."""
     attributed = attribute(of_endpoint(requests, SEARCH, LOOKUP), accounts.api_keys, accounts.users)
     status = F.expr("if(status = 'ok' AND NOT is_valid, 'invalid_request', status)")
     return price(attributed.drop("key_id", "email"), tariff).withColumn("status", status)

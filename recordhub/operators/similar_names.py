@@ -59,7 +59,9 @@ def _signatures(names: DataFrame, places: list[tuple[int, int, int]]) -> DataFra
     start, end = "size * segment div 3", "size * (segment + 1) div 3"
     text = f"substring(name, int({start} + shift + 1), int({end} - {start}))"
     return (
-        names.selectExpr("*", f"inline(array({', '.join(map(str, places))})) AS (longer, segment, shift)")
+        names.selectExpr(
+            "*", f"inline(array({', '.join(map(str, places))})) AS (longer, segment, shift)"
+        )
         .withColumn("size", F.expr("length(name) - longer"))
         .where("size > 0")
         .selectExpr(f"xxhash64(dob, size, segment, {text}) AS signature", "dob", "name")

@@ -82,7 +82,9 @@ def most_recent(logs: DataFrame, users: DataFrame, limit: int = 50) -> DataFrame
 
 def audit_billing(logs: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """The calls whose charge is not what their logged parameters cost, with a ``finding``."""
-    limit = F.expr(f"CASE endpoint WHEN '{LOOKUP}' THEN 1 WHEN '{SEARCH}' THEN nullif(limit, 0) END")
+    limit = F.expr(
+        f"CASE endpoint WHEN '{LOOKUP}' THEN 1 WHEN '{SEARCH}' THEN nullif(limit, 0) END"
+    )
     finding = (
         "CASE WHEN expected_credits IS NULL THEN 'unpriceable' "
         "WHEN credits_used IS NULL THEN 'unbilled' "
@@ -103,7 +105,9 @@ def top_search_terms(logs: DataFrame, top: int = 100) -> DataFrame:
     by_use = Window.partitionBy("filter_name").orderBy(F.desc("n_searches"), "term")
     return (
         with_params(of_endpoint(logs, SEARCH), *FILTER_COLUMNS)
-        .unpivot(["user_id", "records_returned", "credits_used"], FILTER_COLUMNS, "filter_name", "term")
+        .unpivot(
+            ["user_id", "records_returned", "credits_used"], FILTER_COLUMNS, "filter_name", "term"
+        )
         .where("term != ''")
         .groupBy("filter_name", "term")
         .agg(
@@ -114,7 +118,9 @@ def top_search_terms(logs: DataFrame, top: int = 100) -> DataFrame:
         )
         .withColumn("term_rank", F.row_number().over(by_use))
         .where(F.col("term_rank") <= top)
-        .select("filter_name", "term", "term_rank", "n_searches", "n_users", "n_empty", "credits_used")
+        .select(
+            "filter_name", "term", "term_rank", "n_searches", "n_users", "n_empty", "credits_used"
+        )
     )
 
 
@@ -217,7 +223,9 @@ def signup_cohorts(users: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
-def credit_runway(users: DataFrame, credits: DataFrame, logs: DataFrame, days: int = 30) -> DataFrame:
+def credit_runway(
+    users: DataFrame, credits: DataFrame, logs: DataFrame, days: int = 30
+) -> DataFrame:
     """How many days each balance lasts at the user's rate over the log's last ``days`` days."""
     day_before = logs.select(F.date_sub(F.to_date(F.max("created_at")), days)).scalar()
     spending = (

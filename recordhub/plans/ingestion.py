@@ -76,13 +76,15 @@ class FolderContents:
         return file_columns.name_cells(self.records, self.layouts)
 
     def keyed(self, further: DataFrame | None = None) -> DataFrame:
-        """The records with their keys; or ``further`` records, keyed as if they were in the files."""
+        """The records with their keys; or ``further`` records, keyed as their files' are."""
         if further is None:
             return file_columns.key_records(self.records, self.layouts, self.rules.key_columns)
         layouts = file_columns.record_layouts(further, self.rules.aliases, basis=self.layouts)
         return file_columns.key_records(further, layouts, self.rules.key_columns)
 
-    def distinct(self, further: DataFrame | None = None, as_of: datetime | None = None) -> DataFrame:
+    def distinct(
+        self, further: DataFrame | None = None, as_of: datetime | None = None
+    ) -> DataFrame:
         """One stamped master row per key of ``keyed``, as ``record``, with its ``n_rows``.
 
         The first file by name supplies the row. Rows are deduplicated while they are still narrow
@@ -169,7 +171,7 @@ def consolidate_feeds(
     rules: IdentityRules = STANDARD_RULES,
     as_of: datetime | None = None,
 ) -> Consolidation:
-    """Publish ``master`` from tables of any shape, each keyed by the identity columns that it has."""
+    """Publish ``master`` from tables of any shape, each keyed by its own identity columns."""
     keyed = (
         shaping.add_key(shaping.harmonize(feed, rules.aliases), rules.key_columns) for feed in feeds
     )
@@ -183,7 +185,7 @@ def consolidate_validated(
     rules: IdentityRules = STANDARD_RULES,
     as_of: datetime | None = None,
 ) -> Consolidation:
-    """Publish ``master`` from a feed after cleaning all its text, and incomplete rows as ``rejected``.
+    """Publish ``master`` from a cleaned feed, and its incomplete rows as ``rejected``.
 
     Cleaning comes before hashing, so stray tabs and doubled spaces no longer split an identity.
     """
@@ -194,7 +196,7 @@ def consolidate_validated(
 
 
 def merge_identities(feed: DataFrame, output: TableStore) -> DataFrame:
-    """Publish and return one ``merged`` record per cluster, with each row's cluster as ``members``."""
+    """Publish and return one ``merged`` record per cluster; ``members`` maps rows to them."""
     columns = ("row_id", "source_name", *linking.MERGED_COLUMNS)
     linked = checkpoint(linking.link_rows(feed.select(*columns)))
     members = linking.name_clusters(linked).drop("cluster_size")

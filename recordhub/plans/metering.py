@@ -58,7 +58,9 @@ def serve_searches(
     )
     answers = found.searches.join(key_ranges, "search_id", "left")
     served = checkpoint(
-        lookup_join(paid, answers, paging.SEARCH_COLUMNS).withColumn("records_returned", _page_size())
+        lookup_join(paid, answers, paging.SEARCH_COLUMNS).withColumn(
+            "records_returned", _page_size()
+        )
     )
     results = served.unionByName(outcomes.where("status != 'ok'"), allowMissingColumns=True).select(
         "request_id",

@@ -52,7 +52,9 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_with(spark, data_dir, *id_columns)
     jobs.delete_users(_requests(spark, data_dir), store)
     return union_by_name(
-        store.read(name).selectExpr(f"'{name}' AS table_name", f"{row} AS row_id", f"{user} AS user_id")
+        store.read(name).selectExpr(
+            f"'{name}' AS table_name", f"{row} AS row_id", f"{user} AS user_id"
+        )
         for name, (row, user) in id_columns.items()
     )
 
@@ -77,7 +79,9 @@ def balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keys_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key records that were asked for."""
-    return accounts.keys_for_users(read_table(spark, data_dir, "api_keys"), _requests(spark, data_dir))
+    return accounts.keys_for_users(
+        read_table(spark, data_dir, "api_keys"), _requests(spark, data_dir)
+    )
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

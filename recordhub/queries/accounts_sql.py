@@ -17,10 +17,12 @@ WITH signups AS (
                        ELSE 'ok' END AS status
         FROM signups
     ),
-    ids AS (SELECT id FROM users UNION SELECT user_id FROM api_keys UNION SELECT user_id FROM credits)
+    ids AS (SELECT id FROM users UNION SELECT user_id FROM api_keys
+            UNION SELECT user_id FROM credits)
 SELECT request_id, user_email, status,
        if(status = 'ok', (SELECT coalesce(max(id), 0) FROM ids)
-                         + row_number() OVER (PARTITION BY status ORDER BY {order}), NULL) AS user_id
+                         + row_number() OVER (PARTITION BY status ORDER BY {order}),
+          NULL) AS user_id
 FROM decided
 """
 
@@ -86,7 +88,8 @@ WHERE user_id IN (SELECT user_id FROM account_requests WHERE request_type = 'lis
 
 CONSTRAINT_AUDIT = """
 WITH signups AS (
-        SELECT *, count(*) AS copies FROM account_requests WHERE request_type = 'signup' GROUP BY ALL
+        SELECT *, count(*) AS copies FROM account_requests
+        WHERE request_type = 'signup' GROUP BY ALL
     ),
     checks AS (
         SELECT request_id, copies > 1 AS id_repeated, user_name IS NULL AS name_null,

@@ -44,7 +44,9 @@ def require_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's free text without control characters and with single spaces."""
-    return quality.clean_columns(_feed(spark, data_dir).select("row_id", "name", "company", "notes"))
+    return quality.clean_columns(
+        _feed(spark, data_dir).select("row_id", "name", "company", "notes")
+    )
 
 
 def sanitize_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """DuckDB SQL that restates the queries of ``feeds``."""
 
+_CONTROL = r"\x00-\x08\x0B\x0C\x0E-\x1F\x7F"
 _SPACE = r"\t-\r\x{85}\p{Z}"
 
 
@@ -8,7 +9,7 @@ def _folded(value: str) -> str:
 
 
 def _cleaned(value: str) -> str:
-    printable = rf"regexp_replace(coalesce({value}, ''), '[\x00-\x08\x0B\x0C\x0E-\x1F\x7F]', '', 'g')"
+    printable = f"regexp_replace(coalesce({value}, ''), '[{_CONTROL}]', '', 'g')"
     return f"trim(regexp_replace({printable}, '[{_SPACE}]+', ' ', 'g'), ' ')"
 
 

@@ -82,7 +82,7 @@ def export_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest page of the people with "ra" in their name and a postbox address, from the 11th."""
+    """A full page of people with "ra" in their name and a postbox address, after the first 10."""
     terms = {"name_like": "ra", "email_like": "@postbox."}
     return search.search_page(_master(spark, data_dir), terms, limit=5_000, offset=10)
 

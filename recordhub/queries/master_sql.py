@@ -91,7 +91,8 @@ FROM ({FILTER_MATCHES}) GROUP BY ALL
 
 SEARCH_RESULT_PAGES = f"""
 WITH searches AS (
-        SELECT DISTINCT coalesce(name_like, '') AS name_like, coalesce(email_like, '') AS email_like,
+        SELECT DISTINCT coalesce(name_like, '') AS name_like,
+               coalesce(email_like, '') AS email_like,
                least(coalesce(page_limit, 100), 1000) AS page_limit,
                coalesce(page_offset, 0) AS page_offset
         FROM api_requests WHERE endpoint = '/query'

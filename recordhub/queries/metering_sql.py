@@ -102,8 +102,10 @@ SELECT request_id, user_id, endpoint,
                        'name_like', nullif(name_like, ''), 'email_like', nullif(email_like, '')),
            json_object('key', canonical_key)))::VARCHAR AS query_params,
        if({_SEARCH}, greatest(0, least(effective_limit, total_records - effective_offset)),
-          if(canonical_key IN (SELECT canonical_key FROM master_records), 1, 0)) AS records_returned,
+          if(canonical_key IN (SELECT canonical_key FROM master_records), 1, 0)
+       ) AS records_returned,
        cost AS credits_used, response_time_ms, ts AS created_at
 FROM ({_CALLS}) LEFT JOIN ({COUNT_MATCHES}) USING (name_like, email_like)
-WHERE request_id IN (SELECT request_id FROM ({CREDIT_LEDGER}) WHERE kind = 'charge' AND status = 'ok')
+WHERE request_id IN (SELECT request_id FROM ({CREDIT_LEDGER})
+                     WHERE kind = 'charge' AND status = 'ok')
 """

@@ -19,7 +19,9 @@ HELD_OUT_CALLS = "created_at >= TIMESTAMP_NTZ '2025-03-01 00:00:00'"
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the judged pairs that are not held out, save the model and score every pair."""
     pairs, feed = read_tables(spark, data_dir, "match_reviews", "contact_feed")
-    pairs = pairs.selectExpr("* EXCEPT (same_person)", "if(held_out, NULL, same_person) AS same_person")
+    pairs = pairs.selectExpr(
+        "* EXCEPT (same_person)", "if(held_out, NULL, same_person) AS same_person"
+    )
     featured = checkpoint(duplicates.pair_features(pairs, feed))
     model = duplicates.train(featured.where("same_person IS NOT NULL"))
     model.save(scratch_path(spark, "duplicate-model"))
@@ -38,7 +40,9 @@ def column_role_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     columns = checkpoint(described.join(files, "file_name"))
     predicted = column_roles.predict(column_roles.train(columns.where("NOT held_out")), columns)
-    empty_store(spark).commit(replace={"suggested_aliases": column_roles.suggest_aliases(predicted)})
+    empty_store(spark).commit(
+        replace={"suggested_aliases": column_roles.suggest_aliases(predicted)}
+    )
     return predicted.select("file_name", "header_no", "header_role", "held_out", "predicted_role")
 
 

@@ -29,10 +29,9 @@ _ARRIVAL_ORDER = {
 
 def _replay[Sink: (TableStore, ServingTable)](
     data_dir: str, name: str, stream: Callable[[DataFrame, Sink], DataStreamWriter], sink: Sink
-) -> Sink:
+) -> None:
     table, work_path = read_table(sink.spark, data_dir, name), scratch_path(sink.spark, "stream")
     runner.replay(table, _ARRIVAL_ORDER[name], lambda rows: stream(rows, sink), work_path)
-    return sink
 
 
 def stream_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +50,9 @@ def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sightings that the serving table gains from the contact feed."""
     with serving_table(spark, data_dir) as table:
         table.ensure_columns(read_table(spark, data_dir, "contact_feed").columns)
-        loaded = _replay(data_dir, "contact_feed", loading.load_feed, table).read()
-        return loaded.where("row_id != ''").selectExpr(
+        _replay(data_dir, "contact_feed", loading.load_feed, table)
+        appended = table.read().where("row_id != ''")
+        return appended.selectExpr(
             KEY, "bigint(row_id) AS row_id", "source_name", *KEY_COLUMNS, "company", "city"
         )
 
@@ -60,29 +60,34 @@ def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charge's outcome when charges are settled as they arrive."""
     store = store_with(spark, data_dir, *ACCOUNT_TABLES)
-    return _replay(data_dir, "api_requests", accounts.meter_requests, store).read("charges").drop("ts")
+    _replay(data_dir, "api_requests", accounts.meter_requests, store)
+    return store.read("charges").drop("ts")
 
 
 def stream_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signup's outcome when signups are decided as they arrive."""
     store = store_with(spark, data_dir, *ACCOUNT_TABLES)
-    return _replay(data_dir, "account_requests", accounts.register_signups, store).read("signups")
+    _replay(data_dir, "account_requests", accounts.register_signups, store)
+    return store.read("signups")
 
 
 def stream_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log as landed: each request once, by day, without plain keys."""
-    store = _replay(data_dir, "api_requests", monitoring.land_requests, empty_store(spark))
+    store = empty_store(spark)
+    _replay(data_dir, "api_requests", monitoring.land_requests, store)
     leading = ("request_id", "ts", "request_date", "key_hash")
     return store.read("requests").selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
 
 
 def stream_usage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly figures per endpoint once the whole usage log has streamed by."""
-    store = _replay(data_dir, "usage_logs", monitoring.track_hourly_usage, empty_store(spark))
+    store = empty_store(spark)
+    _replay(data_dir, "usage_logs", monitoring.track_hourly_usage, store)
     return store.read("hourly_usage")
 
 
 def stream_auth_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid keys that were tried at least five times within a ten-minute window."""
     store = store_with(spark, data_dir, "api_keys", "users")
-    return _replay(data_dir, "api_requests", monitoring.alert_on_auth_failures, store).read("alerts")
+    _replay(data_dir, "api_requests", monitoring.alert_on_auth_failures, store)
+    return store.read("alerts")

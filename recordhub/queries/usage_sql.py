@@ -68,7 +68,8 @@ GROUP BY user_id HAVING n_over > 0
 
 USAGE_SESSIONS = f"""
 WITH gaps AS (
-        SELECT *, created_at - lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) AS gap
+        SELECT *,
+               created_at - lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) AS gap
         FROM ({_TIMED})
     ),
     placed AS (

@@ -42,7 +42,7 @@ def store_with(spark: SparkSession, data_dir: str, *names: str) -> TableStore:
 def serving_table(spark: SparkSession, data_dir: str, copy: bool = True) -> Iterator[ServingTable]:
     """A catalog table that starts as ``master_records``; frames read from it stay usable after.
 
-    Without ``copy`` the table stands on the original files, and may be replaced but not appended to.
+    Without ``copy`` it stands on the original files, and may be replaced but not appended to.
     """
     master = read_table(spark, data_dir, "master_records")
     location = table_path(data_dir, "master_records")

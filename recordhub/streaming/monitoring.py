@@ -38,10 +38,12 @@ def land_requests(requests: DataFrame, store: TableStore) -> DataStreamWriter:
 
 
 def track_hourly_usage(logs: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep ``hourly_usage`` current. The state is one row per hour and endpoint, so it never expires."""
+    """Keep ``hourly_usage`` current. One row of state per hour and endpoint needs no expiry."""
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        figures = _upsert(checkpoint(changed), store.refresh(), "hourly_usage", ["hour_start", "endpoint"])
+        figures = _upsert(
+            checkpoint(changed), store.refresh(), "hourly_usage", ["hour_start", "endpoint"]
+        )
         store.commit(replace={"hourly_usage": figures})
 
     return usage.hourly_summary(logs).writeStream.outputMode("update").foreachBatch(publish)
@@ -81,12 +83,15 @@ def alert_on_auth_failures(
 
     window_start = times.floor_minutes("ts", window_minutes).alias("window_start")
     attempts = hide_keys(requests).where("key_hash IS NOT NULL")
-    return attempts.select("key_hash", window_start, "request_id", "ts").writeStream.foreachBatch(check)
+    attempts = attempts.select("key_hash", window_start, "request_id", "ts")
+    return attempts.writeStream.foreachBatch(check)
 
 
 def _upsert(changed: DataFrame, store: TableStore, name: str, keys: Sequence[str]) -> DataFrame:
     """The stored table with ``changed`` in place of the rows that have the same keys."""
     if name not in store:
         return changed
-    both = changed.selectExpr("*", "0 AS _age").unionByName(store.read(name).selectExpr("*", "1 AS _age"))
+    both = changed.selectExpr("*", "0 AS _age").unionByName(
+        store.read(name).selectExpr("*", "1 AS _age")
+    )
     return first_per_key(both, keys, ["_age"]).drop("_age")

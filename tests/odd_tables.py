@@ -18,7 +18,9 @@ NAMES = ["ra", "rae_", "ra%", "a\\b", "a\nb", "📇a", "📇", "a.b", "zoë", "z
 EMAILS = ["a@postbox.example", "b@postbox.example", "a@@x", "a..b@x", "@x", "none", ""]
 PHONES = ["0000000000", "0123456789", "01234567890", "123", "０１２３４５６７８９", ""]
 DATES = ["1900-01-01", "2024-02-29", "2023-02-29", "1900-1-1", " 1900-01-01", "1900-01-01\n", ""]
-TERMS = [None, "", "a", "ra", "%", "___", "a_b", "\\%", "\\_", "a\\", "\\\\", "📇_", "_a", "a.b", "RA"]
+TERMS = [
+    None, "", "a", "ra", "%", "___", "a_b", "\\%", "\\_", "a\\", "\\\\", "📇_", "_a", "a.b", "RA"
+]
 RECORD_KEYS = [sha256(str(number)) for number in range(12)]
 
 
@@ -32,7 +34,9 @@ def odd_tables(seed):
 
     def dirty(values):
         value = pick(values)
-        return pick([value, value, value.upper(), f" {value} ", f"{value}\t", f"\x1f\xa0{value}", None])
+        return pick(
+            [value, value, value.upper(), f" {value} ", f"{value}\t", f"\x1f\xa0{value}", None]
+        )
 
     def user():
         return pick([1, 1, 1, None, *range(1, 11)])
@@ -77,7 +81,8 @@ def odd_tables(seed):
         ),
         "contact_feed": with_copies(
             [
-                (n, pick("abcé"), None, *map(dirty, (NAMES, EMAILS, PHONES, DATES, "ab", "ab", NAMES)))
+                (n, pick("abcé"), None)
+                + tuple(map(dirty, (NAMES, EMAILS, PHONES, DATES, "ab", "ab", NAMES)))
                 for n in range(-3, 150)
             ]
         ),
@@ -90,7 +95,8 @@ def odd_tables(seed):
             [
                 (n, moment(), plain_key(), endpoint())
                 + (pick([None, 1, 3, 101, 2**31 - 1, 0]), pick([None, 0, 2, 50, 2**31 - 1, -1]))
-                + (pick(TERMS), pick([None, None, "@%.", "x"]), pick([None, *RECORD_KEYS]), number())
+                + (pick(TERMS), pick([None, None, "@%.", "x"]))
+                + (pick([None, *RECORD_KEYS]), number())
                 for n in range(500)
             ]
         ),

@@ -17,7 +17,9 @@ from xml.parsers.expat import ExpatError
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+WHITE_SPACE = "".join(
+    c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"
+)
 PERSON = ("name", "first_name", "last_name", "email", "phone", "dob")
 ALIASES_BY_TARGET = {
     "first_name": ["fname"],
@@ -96,7 +98,8 @@ def decode(content):
     if content.startswith(b"\xef\xbb\xbf"):
         return "utf-8-sig", content[3:].decode("utf-8", "replace")
     if content[:2] in (b"\xff\xfe", b"\xfe\xff"):
-        return "utf-16-le" if content[0] == 0xFF else "utf-16-be", content.decode("utf-16", "replace")
+        name = "utf-16-le" if content[0] == 0xFF else "utf-16-be"
+        return name, content.decode("utf-16", "replace")
     if content.decode("utf-8", "ignore").encode() == content:
         return "utf-8", content.decode()
     name = "latin-1" if set(content) & {0x81, 0x8D, 0x8F, 0x90, 0x9D} else "windows-1252"
@@ -277,7 +280,9 @@ def _read_workbook(file):
         return "".join(map(_leading_text, node.getElementsByTagName(tag)))
 
     shared = [inner(item, "t") for item in elements("sharedStrings.xml", "si")]
-    formats = [xf.getAttribute("numFmtId") for xf in _children(elements("styles.xml", "cellXfs")[0])]
+    formats = [
+        xf.getAttribute("numFmtId") for xf in _children(elements("styles.xml", "cellXfs")[0])
+    ]
 
     def text(cell):
         kind, value = cell.getAttribute("t"), inner(cell, "v")
@@ -295,7 +300,9 @@ def _read_workbook(file):
             for row in elements(f"worksheets/sheet{number}.xml", "row")
         ]
         for row in rows[1:]:
-            headers, cells = ([r.get(n, "") for n in range(max(rows[0]) + 1)] for r in (rows[0], row))
+            headers, cells = (
+                [r.get(n, "") for n in range(max(rows[0]) + 1)] for r in (rows[0], row)
+            )
             if any(row.values()):
                 file.records.append((sheet.getAttribute("name"), headers, cells))
 

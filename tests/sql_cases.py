@@ -19,7 +19,9 @@ from recordhub.queries import (
 
 
 def _same_named(queries, restated):
-    names = (name for name in vars(restated) if name[0].isupper() and hasattr(queries, name.lower()))
+    names = (
+        name for name in vars(restated) if name[0].isupper() and hasattr(queries, name.lower())
+    )
     return {getattr(queries, name.lower()): getattr(restated, name) for name in names}
 
 

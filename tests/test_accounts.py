@@ -40,7 +40,9 @@ def replayed_one_by_one(data_dir):
     requests = {(r["ts"], r["request_id"]): r for r in table_rows(data_dir, "account_requests")}
     for _, request in sorted(requests.items()):
         email, name, amount = request["user_email"], request["user_name"], request["amount"]
-        named = [a for a in living.values() if a["id"] is not None and a["id"] == request["user_id"]]
+        named = [
+            a for a in living.values() if a["id"] is not None and a["id"] == request["user_id"]
+        ]
         match request["request_type"]:
             case "signup" if None not in (email, name, request["api_key_hash"]):
                 if max(len(email), len(name)) <= 255:
@@ -58,7 +60,9 @@ def replayed_one_by_one(data_dir):
 
 
 def test_replay_of_the_sample_requests(spark, data_dir):
-    assert_rows(account_queries.replay_account_requests(spark, data_dir), replayed_one_by_one(data_dir))
+    assert_rows(
+        account_queries.replay_account_requests(spark, data_dir), replayed_one_by_one(data_dir)
+    )
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -71,7 +75,9 @@ def test_replay_of_odd_requests(spark, tmp_path, seed):
 def test_an_account_is_in_all_three_tables_or_in_none(spark, odd_dir, store, job):
     def ids():
         columns = {"users": "id", "api_keys": "user_id", "credits": "user_id"}
-        return [{row[column] for row in dicts(store.read(name))} for name, column in columns.items()]
+        return [
+            {row[column] for row in dicts(store.read(name))} for name, column in columns.items()
+        ]
 
     before, version = ids(), store.version
     job(read_table(spark, odd_dir, "account_requests"), store)
@@ -86,7 +92,12 @@ def test_an_account_is_in_all_three_tables_or_in_none(spark, odd_dir, store, job
 
 @pytest.mark.parametrize(
     "job",
-    [accounts.register_users, accounts.promote_admins, accounts.set_balances, accounts.delete_users],
+    [
+        accounts.register_users,
+        accounts.promote_admins,
+        accounts.set_balances,
+        accounts.delete_users,
+    ],
 )
 def test_a_second_run_changes_nothing_more(spark, odd_dir, store, job):
     states = [[bag(store.read(name)) for name in TABLES]]
@@ -133,7 +144,9 @@ def test_each_served_request_finds_its_own_page(spark, odd_dir, store):
          AND p.page_limit = effective_limit AND p.page_offset = effective_offset
         WHERE status = 'ok'"""
     served = metering.served_records(store)
-    places = served.select("request_id", "row_no", "record.canonical_key", "record.ingest_timestamp")
+    places = served.select(
+        "request_id", "row_no", "record.canonical_key", "record.ingest_timestamp"
+    )
     assert_rows(places, run_sql(odd_dir, expected))
     master = read_table(spark, odd_dir, "master_records")
     assert bag(served.select("record.*").select(*master.columns)).keys() <= bag(master).keys()

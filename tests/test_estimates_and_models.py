@@ -32,7 +32,9 @@ def test_people_per_source(spark, data_dir):
 
 
 def test_repeated_rows_do_not_move_a_large_estimate(spark):
-    keyed = spark.range(200_000).selectExpr("string(id % 3) source_name", "string(id) canonical_key")
+    keyed = spark.range(200_000).selectExpr(
+        "string(id % 3) source_name", "string(id) canonical_key"
+    )
     repeated = keyed.union(keyed.where("canonical_key LIKE '%7'")).repartition(5)
     once, again = (bag(profiling.estimate_people(k).drop("n_rows")) for k in (keyed, repeated))
     assert once == again
@@ -51,7 +53,9 @@ def test_latency_percentiles_have_nearly_the_right_rank(spark, data_dir):
     for group, (n_calls, *percentiles) in estimates.items():
         assert n_calls == len(exact[group])
         for share, value in zip((0.5, 0.95, 0.99), percentiles):
-            places = range(bisect_left(exact[group], value) + 1, bisect_right(exact[group], value) + 1)
+            places = range(
+                bisect_left(exact[group], value) + 1, bisect_right(exact[group], value) + 1
+            )
             assert any(abs(place - share * n_calls) <= 0.005 * n_calls + 1 for place in places)
 
 
@@ -100,7 +104,9 @@ def test_column_roles_are_recognized_in_later_files(spark, data_dir):
 
 
 def test_the_latency_model_beats_the_median_without_seeing_the_answers(spark, data_dir, tmp_path):
-    logs = [r for r in table_rows(data_dir, "usage_logs") if r["created_at"] and r["response_time_ms"]]
+    logs = [
+        r for r in table_rows(data_dir, "usage_logs") if r["created_at"] and r["response_time_ms"]
+    ]
     early = [row for row in logs if row["created_at"] < datetime(2025, 3, 1)]
     typical = median(row["response_time_ms"] for row in early)
     predicted = models.latency_model(spark, data_dir)
@@ -130,7 +136,8 @@ def test_planted_abuse_is_flagged_and_normal_use_is_not(spark, tmp_path):
 
     for user in range(100):
         for _ in range(rng.randrange(5, 30)):
-            call(user, rng.randrange(1, 20), rng.randrange(8, 18), SEARCH, rng.randrange(100), offset=0)
+            day, hour = rng.randrange(1, 20), rng.randrange(8, 18)
+            call(user, day, hour, SEARCH, rng.randrange(100), offset=0)
     for page in range(12):
         call(1, 5, 9, SEARCH, 1_000, offset=page * 1_000)
     for number in range(200):
@@ -146,9 +153,15 @@ def test_planted_abuse_is_flagged_and_normal_use_is_not(spark, tmp_path):
 
 # Made-up lists of names and places.
 WORDS_BY_CHARSETS = {
-    ("windows-1252", "cp850", "mac-roman"): "José Müller Zoë François Peña Søren Köln Málaga Genève",
-    ("windows-1250", "iso-8859-2"): "Łukasz Dvořák Šimon Wiśniewski Gdańsk Plzeň Győr Dąbrowa Žilina",
-    ("windows-1251", "koi8-r", "cp866", "iso-8859-5"): "Иван Петрова Москва Ольга Сергей Казань Юрий",
+    ("windows-1252", "cp850", "mac-roman"): (
+        "José Müller Zoë François Peña Søren Köln Málaga Genève"
+    ),
+    ("windows-1250", "iso-8859-2"): (
+        "Łukasz Dvořák Šimon Wiśniewski Gdańsk Plzeň Győr Dąbrowa Žilina"
+    ),
+    ("windows-1251", "koi8-r", "cp866", "iso-8859-5"): (
+        "Иван Петрова Москва Ольга Сергей Казань Юрий"
+    ),
     ("windows-1253",): "Γιώργος Μαρία Αθήνα Νίκος Ελένη Πάτρα Δημήτρης",
     ("windows-1254",): "Ayşe Yılmaz İzmir Doğan Şahin Çağla Muğla",
     ("windows-1255",): "דוד שרה חיפה משה רחל ירושלים",

@@ -32,7 +32,9 @@ def table(spark, tmp_path):
 
 
 def test_a_folder_becomes_one_wide_dataset_with_its_rejects(spark, tmp_path, store):
-    result = ingestion.consolidate_folder(folder_of(spark, tmp_path / "in", FILES), store, as_of=NOW)
+    result = ingestion.consolidate_folder(
+        folder_of(spark, tmp_path / "in", FILES), store, as_of=NOW
+    )
     assert (result.loaded, result.removed, result.final) == (6, 2, 4)
     master = store.read("master")
     assert master.columns == [*CORE, "home_city", "n_rows"]
@@ -78,7 +80,9 @@ def test_each_run_replaces_the_dataset_and_appends_to_the_table(spark, tmp_path,
 
 
 def test_the_table_is_created_and_grows_by_name(spark, tmp_path, table):
-    dataset = frame(spark, [(3, "k", None)], "`Loyalty-Points x` INT, canonical_key STRING, dob DATE")
+    dataset = frame(
+        spark, [(3, "k", None)], "`Loyalty-Points x` INT, canonical_key STRING, dob DATE"
+    )
     dataset.write.parquet(str(tmp_path / "dataset"))
     table.append(frame(spark, [("j", NOW)], "canonical_key STRING, ingest_timestamp TIMESTAMP"))
     assert table.read().columns == CORE
@@ -101,10 +105,14 @@ def test_a_failed_load_raises_and_adds_nothing(spark, table):
 
 
 def test_each_file_of_a_load_covers_its_own_range_of_keys(spark, table):
-    rows = spark.range(2_000).selectExpr("md5(string(id)) AS canonical_key", "now() ingest_timestamp")
+    rows = spark.range(2_000).selectExpr(
+        "md5(string(id)) AS canonical_key", "now() ingest_timestamp"
+    )
     with settings(spark, AS_IF_LARGE):
         table.append(rows)
-    files = sorted(table.read().selectExpr("_metadata.file_name", "_metadata.row_index", "*").collect())
+    files = sorted(
+        table.read().selectExpr("_metadata.file_name", "_metadata.row_index", "*").collect()
+    )
     keys = [row["canonical_key"] for row in files]
     assert keys == sorted(keys) and len({row["file_name"] for row in files}) > 1
 
@@ -112,7 +120,9 @@ def test_each_file_of_a_load_covers_its_own_range_of_keys(spark, table):
 def test_upserting_twice_and_compacting_change_nothing_more(spark, tmp_path, table):
     schema = "canonical_key STRING, ingest_timestamp TIMESTAMP, name STRING, email STRING"
     table.append(frame(spark, [("a", NOW, "ann", "a@x"), ("b", NOW, "bob", "")] * 2, schema))
-    dataset = frame(spark, [("a", NOW, "", None, 1), ("c", None, None, "c@x", None)], f"{schema}, n INT")
+    dataset = frame(
+        spark, [("a", NOW, "", None, 1), ("c", None, None, "c@x", None)], f"{schema}, n INT"
+    )
 
     first = loading.upsert_dataset(dataset, table, str(tmp_path / "v2"))
     assert bag(first.select("outcome")) == bag([("updated",), ("untouched",), ("inserted",)])
@@ -129,9 +139,15 @@ def test_upserting_twice_and_compacting_change_nothing_more(spark, tmp_path, tab
 
 def test_validation_cleans_before_hashing_and_keeps_the_rejects(spark, store):
     rows = [("Ann\xa0 Lee\t", "a@x", " x\x00 "), ("ann lee", "A@X", "y"), ("\t", None, "z")]
-    ingestion.consolidate_validated(frame(spark, rows, "name STRING, email STRING, notes STRING"), store)
-    assert_rows(store.read("master").select("canonical_key", "notes"), [(sha256("ann lee||a@x"), "x")])
-    assert_rows(store.read("rejected").select("notes", "missing_fields"), [("z", ["name", "email"])])
+    ingestion.consolidate_validated(
+        frame(spark, rows, "name STRING, email STRING, notes STRING"), store
+    )
+    assert_rows(
+        store.read("master").select("canonical_key", "notes"), [(sha256("ann lee||a@x"), "x")]
+    )
+    assert_rows(
+        store.read("rejected").select("notes", "missing_fields"), [("z", ["name", "email"])]
+    )
 
 
 def test_consolidated_feeds_keep_one_whole_input_row_per_key(spark, data_dir):

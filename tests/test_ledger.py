@@ -102,7 +102,9 @@ def test_only_applied_entries_change_the_credits_table(spark):
     )
     entries = [(1, 1, True, 3, first), (1, 2, True, 3, second), (2, 3, True, 1, first)]
     entries += [(3, 4, False, -2, first), (4, 5, False, 0, second)]
-    settled = ledger.settle(frame(spark, entries, f"{ENTRIES}, ts TIMESTAMP_NTZ"), credits, ["place"])
+    settled = ledger.settle(
+        frame(spark, entries, f"{ENTRIES}, ts TIMESTAMP_NTZ"), credits, ["place"]
+    )
     expected = [(1, 2, first), (2, None, old), (3, -2, first), (4, 0, second)]
     assert_rows(ledger.apply_to_credits(credits, settled), expected)
 

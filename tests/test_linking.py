@@ -23,7 +23,9 @@ def test_components_of_chains_stars_and_rings(spark, finishing_edges):
     chain, star, ring, pair = nodes[:800], nodes[800:1_400], nodes[1_400:1_498], nodes[1_498:]
     edges = [*pairwise(chain), *((star[0], node) for node in star), *pairwise(ring + ring), pair]
     with settings(spark, AS_IF_LARGE):
-        labels = components.connected_components(frame(spark, edges, "a INT, b INT"), finishing_edges)
+        labels = components.connected_components(
+            frame(spark, edges, "a INT, b INT"), finishing_edges
+        )
         found = defaultdict(list)
         for node, component in labels.collect():
             found[component].append(node)

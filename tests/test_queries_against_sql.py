@@ -9,7 +9,9 @@ each_query = pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: qu
 
 @pytest.fixture(scope="module")
 def odd_dir(spark, data_dir, tmp_path_factory):
-    return write_tables(empty_tables(data_dir, tmp_path_factory.mktemp("odd")), **odd_tables(seed=1))
+    return write_tables(
+        empty_tables(data_dir, tmp_path_factory.mktemp("odd")), **odd_tables(seed=1)
+    )
 
 
 @each_query

@@ -90,12 +90,16 @@ def test_pages_equal_sorting_all_matches(
 
 def test_estimates_from_a_sample_stay_within_their_bound(spark):
     size = 3 * matching.ESTIMATE_ROWS
-    master = spark.range(size).selectExpr("concat('<', id % 100, '>') AS name", "string(id) AS email")
+    master = spark.range(size).selectExpr(
+        "concat('<', id % 100, '>') AS name", "string(id) AS email"
+    )
     truth = {("", ""): size, ("<7>", ""): size / 100, ("<1", ""): size * 0.11, ("", "123456"): 1}
     estimates = matching.estimate_matches(frame(spark, truth, SEARCHES), master)
     found = {(name, email): estimate for name, email, estimate in estimates.collect()}
     assert found["", ""] == size
-    assert all(abs(found[f] - count) <= max(0.2 * count, 0.002 * size) for f, count in truth.items())
+    assert all(
+        abs(found[f] - count) <= max(0.2 * count, 0.002 * size) for f, count in truth.items()
+    )
 
 
 def test_a_term_full_of_wildcards_does_not_stall(spark):

@@ -28,7 +28,9 @@ def test_every_header_gets_a_name_of_its_own(raw):
 
 def test_the_first_alias_wins_across_all_lists_of_a_file():
     assert headers.resolve([["E-Mail", "mobile", "phone_number"]]) == [["email", "mobile", "phone"]]
-    assert headers.resolve([["mobile", "fname"], ["Phone"]]) == [["mobile", "first_name"], ["phone"]]
+    assert headers.resolve([["mobile", "fname"], ["Phone"]]) == [
+        ["mobile", "first_name"], ["phone"]
+    ]
     assert headers.resolve([["Tel"]], {"tel": "mobile", "mobile": "phone"}) == [["phone"]]
 
 
@@ -82,7 +84,8 @@ def test_harmonized_profiles(spark, data_dir):
         folded = {name: value.lower().strip(" ") for name, value in plain.items()}
         names = [folded[name] for name in ("full_name", "fname", "lname", "email_address")]
         contact = plain["e_mail"], folded["phone_number"], plain["mobile"], plain["birth_date"]
-        return row["profile_id"], *names, *contact, plain["score"], plain["visits"], folded["opted_in"]
+        details = plain["score"], plain["visits"], folded["opted_in"]
+        return row["profile_id"], *names, *contact, *details
 
     harmonized = feeds.harmonize_profiles(spark, data_dir)
     profiles = table_rows(data_dir, "member_profiles")
@@ -102,16 +105,21 @@ def test_load_times_are_read_as_utc_or_not_at_all(spark):
 def test_cleaning_and_cutting_work_on_code_points(spark):
     # Deliberately corrupted text, made up for the test.
     every_odd_character = "x".join(map(chr, [*range(0xA1), 0x180E, 0x200B, 0x2028, 0x3000, 0xFEFF]))
-    values = [every_odd_character, "a \x00 b\x0bc", "📇" * 10_001, " " * 9_999 + "ab", "a" + " " * 9_000 + "b"]
+    values = [every_odd_character, "a \x00 b\x0bc", "📇" * 10_001]
+    values += [" " * 9_999 + "ab", "a" + " " * 9_000 + "b"]
     table = frame(spark, zip(values), "v STRING")
     assert_rows(quality.clean_columns(table), [(plain_readers.clean(v),) for v in values])
-    assert_rows(quality.sanitize_columns(table), [(plain_readers.clean(v[:10_000]),) for v in values])
+    assert_rows(
+        quality.sanitize_columns(table), [(plain_readers.clean(v[:10_000]),) for v in values]
+    )
     stripped = table.select(text.strip("v", text.WHITE_SPACE_OR_SEPARATOR))
     assert_rows(stripped, [(value.strip(),) for value in values])
 
 
 def test_required_fields_must_be_truthy(spark):
-    rows = [(None,) * 4, ("", -0.0, False, []), ("0", float("nan"), True, [None]), (" ", 1, True, [1])]
+    rows = [
+        (None,) * 4, ("", -0.0, False, []), ("0", float("nan"), True, [None]), (" ", 1, True, [1])
+    ]
     table = frame(spark, rows, "s STRING, n DOUBLE, b BOOLEAN, l ARRAY<INT>")
     valid, rejected = quality.split_valid(table, ["l", "s", "n", "b"])
     assert_rows(valid.select("s"), [("0",), (" ",)])

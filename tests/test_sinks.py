@@ -74,7 +74,9 @@ def test_a_database_table_grows_and_reads_back_every_key(spark, embedded):
     embedded.append(frame(spark, [("0a", NOW, " Zoë 📇 "), ("", None, "")], ROWS), batch_rows=1)
     embedded.append(frame(spark, [("Z", NOW, "x", "7")], f"{ROWS}, `select` STRING"))
     expected = [("0a", NOW, " Zoë 📇 ", ""), ("", None, "", ""), ("Z", NOW, "x", "7")]
-    assert_rows(embedded.read().select("canonical_key", "ingest_timestamp", "name", "select"), expected)
+    assert_rows(
+        embedded.read().select("canonical_key", "ingest_timestamp", "name", "select"), expected
+    )
 
 
 def test_a_failed_batch_fails_the_load_and_adds_nothing(spark, embedded):

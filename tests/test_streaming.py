@@ -42,7 +42,12 @@ def run_with_a_crash(table, conditions, stream, tmp_path):
         ("api_requests", accounts.meter_requests, "charges", streams_sql.CHARGES_ON_ARRIVAL),
         ("account_requests", accounts.register_signups, "signups", streams_sql.SIGNUPS_ON_ARRIVAL),
         ("api_requests", monitoring.land_requests, "requests", streams_sql.LANDED_REQUESTS),
-        ("api_requests", monitoring.alert_on_auth_failures, "alerts", streams_sql.AUTH_FAILURE_ALERTS),
+        (
+            "api_requests",
+            monitoring.alert_on_auth_failures,
+            "alerts",
+            streams_sql.AUTH_FAILURE_ALERTS,
+        ),
     ],
     ids=["metering", "signups", "request_log", "auth_failures"],
 )

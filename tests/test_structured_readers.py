@@ -21,6 +21,10 @@ def parquet_bytes(columns, **options):
     return sink.getvalue()
 
 
+def declared(encoding, body):
+    return f'<?xml version="1.0" encoding="{encoding}"?>{body}'.encode(encoding)
+
+
 def workbook_bytes(sheets, properties=""):
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -152,8 +156,8 @@ def test_xml_records_are_found_without_knowing_their_tags(spark, tmp_path):
         "<d><t>é</t><t><![CDATA[<2>]]></t></d>tail</a><a/></r>",
         "flat.xml": "<r>top<n>A</n><e>a@x</e></r>",
         "repeated.xml": "<r>" + "<n>A</n>" * 5_000 + "</r>",
-        "sjis.xml": '<?xml version="1.0" encoding="Shift_JIS"?><r><n>山田</n></r>'.encode("shift_jis"),
-        "wide.xml": '<?xml version="1.0" encoding="UTF-16"?><r><n>Zoë</n></r>'.encode("utf-16"),
+        "sjis.xml": declared("Shift_JIS", "<r><n>山田</n></r>"),
+        "wide.xml": declared("UTF-16", "<r><n>Zoë</n></r>"),
         "cut.xml": "<r><a><n>A</n></a><a>",
         "external.xml": '<!DOCTYPE r [<!ENTITY x SYSTEM "file:///etc/hostname">]><r><n>&x;</n></r>',
         "empty.xml": "",
@@ -211,6 +215,8 @@ def test_workbook_cells_are_placed_by_column_and_become_text(spark, tmp_path):
             ("mac", ["name"], ["1904-01-02"]),
         ],
     )
-    explanations = {row["file_name"]: row["explanation"] for row in dicts(units.skipped_files(parsed))}
+    explanations = {
+        row["file_name"]: row["explanation"] for row in dicts(units.skipped_files(parsed))
+    }
     assert explanations.keys() == {"broken_sheet.xlsx", "legacy.xls"}
     assert "legacy .xls" in explanations["legacy.xls"]

@@ -20,7 +20,8 @@ ENCODERS = {
 
 def test_csv_cells_and_corrupt_rows(spark, tmp_path):
     contents = {
-        "a.csv": 'id,"note, long"\r\n007," a ""b""\r\nc "\r\n\r\nx\\y,5" disk\nshort\n1,2,3\n9,"open\nrest\n',
+        "a.csv": 'id,"note, long"\r\n007," a ""b""\r\nc "\r\n\r\n'
+        'x\\y,5" disk\nshort\n1,2,3\n9,"open\nrest\n',
         "b.CSV": '"a,b,c";d\n1;2',
         "c.csv": 'a,"never closed\n1,2\n',
     }
@@ -136,7 +137,9 @@ def random_dump(rng):
         values = [[rng.choice([literal(), "NULL", "-1"]) for _ in range(n)] for n in (1, 2, 3)]
         tuples = ",\n".join(f"({', '.join(row)})" for row in rng.sample(values, 2))
         insert = f"INSERT INTO t (a, `b;\n'`) VALUES {tuples};"
-        return rng.choice([insert, insert, f"INSERT INTO t VALUES {tuples};", "-- it's;", "/* ';\n\n\"; */"])
+        return rng.choice(
+            [insert, insert, f"INSERT INTO t VALUES {tuples};", "-- it's;", "/* ';\n\n\"; */"]
+        )
 
     text = "\n".join(statement() for _ in range(6))
     return text[: rng.choice([None, rng.randrange(len(text))])]
