@@ -7,9 +7,7 @@ import importlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from recordhub import schemas
 from recordhub.functions.calls import DEFAULT_LIMIT, STANDARD_TARIFF, Tariff
 from recordhub.operators import search
 from recordhub.plans import accounts, ingestion, loading, metering
@@ -17,7 +15,7 @@ from recordhub.session import build_session
 from recordhub.sinks.serving_table import ServingTable
 from recordhub.sinks.store import TableStore
 from recordhub.sources.folder import RawFolder
-from recordhub.sources.tables import table_path
+from recordhub.sources.tables import declared_tables
 from recordhub.streaming import runner
 from recordhub.streaming.loading import load_folder
 
@@ -60,23 +58,20 @@ def get(spark: SparkSession, given: Arguments) -> None:
 
 def import_accounts(spark: SparkSession, given: Arguments) -> None:
     """Start an account store from exported users, api_keys, credits and usage_logs tables."""
-    TableStore(spark, given.store).attach(
-        {
-            name: (table_path(given.data_dir, name), StructType.fromDDL(schemas.BY_TABLE[name]))
-            for name in ("users", *accounts.USER_OWNED_TABLES)
-        }
-    )
+    tables = declared_tables(spark, given.data_dir, "users", *accounts.USER_OWNED_TABLES)
+    TableStore(spark, given.store).attach(tables)
 
 
 def update_accounts(spark: SparkSession, given: Arguments) -> None:
     """Apply signups, top-ups, promotions, balance changes and deletions in time order."""
-    accounts.replay_requests(spark.read.parquet(given.requests), TableStore(spark, given.store))
+    store = TableStore(spark, given.store, given.run)
+    accounts.replay_requests(spark.read.parquet(given.requests), store)
 
 
 def serve(spark: SparkSession, given: Arguments) -> None:
     """Charge, answer and log a table of search or lookup requests."""
     job = {"searches": metering.serve_searches, "lookups": metering.serve_lookups}[given.kind]
-    requests, store = spark.read.parquet(given.requests), TableStore(spark, given.store)
+    requests, store = spark.read.parquet(given.requests), TableStore(spark, given.store, given.run)
     results = job(requests, _table(spark, given).read(), store, Tariff(given.rate, given.max_limit))
     _print(results.groupBy("status").count().orderBy("status"))
 
@@ -130,8 +125,10 @@ def _parser() -> argparse.ArgumentParser:
     finding.add_argument("--any-case", action="store_true")
     add(get, "key", uses_table=True)
     add(import_accounts, "data_dir", "store")
-    add(update_accounts, "requests", "store")
+    updating = add(update_accounts, "requests", "store")
     serving = add(serve, "requests", "store", uses_table=True)
+    for command in (updating, serving):
+        command.add_argument("--run", help="a name for this run, which then cannot apply twice")
     serving.add_argument("--kind", choices=("searches", "lookups"), required=True)
     serving.add_argument("--rate", type=int, default=STANDARD_TARIFF.rate)
     serving.add_argument("--max-limit", type=int, default=STANDARD_TARIFF.max_limit)

@@ -14,6 +14,7 @@ from recordhub.functions.calls import (
     key_hash,
 )
 from recordhub.operators.accounts import Accounts
+from recordhub.operators.dedup import first_per_key
 from recordhub.operators.joins import lookup_join
 
 
@@ -27,9 +28,13 @@ def hide_keys(requests: DataFrame) -> DataFrame:
 
 
 def key_owners(api_keys: DataFrame, users: DataFrame) -> DataFrame:
-    """The valid keys (key_hash, key_id, user_id, email): those whose user still exists."""
+    """The valid keys (key_hash, key_id, user_id, email): those whose user still exists.
+
+    Nothing stops two signups from bringing the same hash. It then belongs to the older key.
+    """
     keys = api_keys.selectExpr("api_key AS key_hash", "id AS key_id", "user_id")
-    return lookup_join(keys, users.selectExpr("id AS user_id", "email"), "user_id", "inner")
+    owned = lookup_join(keys, users.selectExpr("id AS user_id", "email"), "user_id", "inner")
+    return first_per_key(owned, ["key_hash"], order=["key_id"])
 
 
 def attribute(requests: DataFrame, api_keys: DataFrame, users: DataFrame) -> DataFrame:

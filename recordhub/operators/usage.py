@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -257,18 +255,15 @@ def latency_percentiles(logs: DataFrame) -> DataFrame:
 def frequent_lookup_keys(logs: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The keys that draw at least ``min_share`` of all lookups, without shuffling all keys.
 
-    A first pass with a fixed number of counters finds candidates, among which are all such keys.
+    A first pass finds at most ``2 / min_share`` candidates, among which are all such keys.
     The second counts the candidates, and everything else as a single group.
     """
     keys = lookups(logs).selectExpr(f"{KEY} AS lookup_key")
-    [candidates] = keys.freqItems(["lookup_key"], min_share / 2).first()
-    # One array literal is far cheaper to build than hundreds of single ones.
-    listed = F.from_json(F.lit(json.dumps(candidates)), "ARRAY<STRING>")
-    flags = keys.sparkSession.range(1).select(
-        F.explode(listed).alias("lookup_key"), F.lit(True).alias("is_candidate")
+    candidates = keys.freqItems(["lookup_key"], min_share / 2).selectExpr(
+        "explode(lookup_key_freqItems) AS lookup_key", "true AS is_candidate"
     )
     return (
-        keys.join(F.broadcast(flags), "lookup_key", "left")
+        keys.join(F.broadcast(candidates), "lookup_key", "left")
         .groupBy(F.expr("if(is_candidate, lookup_key, NULL) AS lookup_key"))
         .agg(F.expr("count(*) AS approx_lookups"))
         .withColumn("total_lookups", F.expr("sum(approx_lookups) OVER ()"))

@@ -7,13 +7,14 @@ _SEARCH = "endpoint = '/query'"
 _LOOKUP = "endpoint = '/record/{canonical_key}'"
 
 ATTRIBUTE_REQUESTS = """
-SELECT DISTINCT request_id,
+SELECT DISTINCT ON (request_id) request_id,
        CASE WHEN coalesce(r.api_key, '') = '' THEN 'missing_key'
             WHEN users.id IS NULL THEN 'invalid_key' ELSE 'ok' END AS status,
        api_keys.id AS key_id, users.id AS user_id, email
 FROM api_requests r
 LEFT JOIN (api_keys JOIN users ON users.id = api_keys.user_id)
     ON api_keys.api_key = sha256(nullif(r.api_key, ''))
+ORDER BY key_id
 """
 
 PRICE_REQUESTS = f"""

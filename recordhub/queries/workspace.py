@@ -7,14 +7,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
-from recordhub import schemas
 from recordhub.scratch import scratch_path
 from recordhub.sinks.serving_table import ServingTable
 from recordhub.sinks.store import TableStore
 from recordhub.sources.folder import RawFolder, unpack_files
-from recordhub.sources.tables import read_table, table_path
+from recordhub.sources.tables import declared_tables, read_table, table_path
 from recordhub.storage import qualified
 
 
@@ -32,9 +30,7 @@ def empty_store(spark: SparkSession) -> TableStore:
 def store_with(spark: SparkSession, data_dir: str, *names: str) -> TableStore:
     """A store that starts with the named tables of the data folder."""
     store = empty_store(spark)
-    store.attach(
-        {n: (table_path(data_dir, n), StructType.fromDDL(schemas.BY_TABLE[n])) for n in names}
-    )
+    store.attach(declared_tables(spark, data_dir, *names))
     return store
 
 

@@ -27,19 +27,29 @@ class ConcurrentCommit(RuntimeError):
     """Another writer published a version after this store was opened."""
 
 
+class AlreadyCommitted(RuntimeError):
+    """A run of this name has been committed before."""
+
+
 class TableStore:
-    """The tables under ``root``. All reads see one version, until a commit or a refresh."""
+    """The tables under ``root``. All reads see one version, until a commit or a refresh.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root.rstrip("/")
-        self._versions = Folder.at(spark, f"{self.root}/_versions")
-        self.version, self._tables = 0, {}
-        self.refresh()
+    A ``run`` name, such as a billing period, can be committed only once. That makes it safe to
+    retry a job that adds or charges credits without knowing how its last attempt ended.
+    """
 
-    def refresh(self) -> TableStore:
-        """Move on to the newest version, which another job may have published."""
-        if (newest := self._newest_version()) != self.version:
-            self.version, self._tables = newest, json.loads(self._versions.read(f"{newest}.json"))
+    def __init__(self, spark: SparkSession, root: str, run: str | None = None) -> None:
+        self.spark, self.root, self.run = spark, root.rstrip("/"), run
+        self._versions = Folder.at(spark, f"{self.root}/_versions")
+        self.version, self._tables, self._runs = 0, {}, []
+        self.refresh()._check_run()
+
+    def refresh(self, version: int | None = None) -> TableStore:
+        """Move to an older ``version``, or to the newest, which another job may have published."""
+        version = version or self._newest_version()
+        if version != self.version:
+            state = json.loads(self._versions.read(f"{version}.json"))
+            self.version, self._tables, self._runs = version, state["tables"], state["runs"]
         return self
 
     def __contains__(self, name: str) -> bool:
@@ -60,6 +70,8 @@ class TableStore:
 
     def attach(self, tables: Mapping[str, tuple[str, StructType]]) -> None:
         """Start tables from existing Parquet data, given as (path, schema), without copying it."""
+        if taken := sorted(self._tables.keys() & tables.keys()):
+            raise ValueError(f"{self.root} already has the tables {taken}")
         self._publish({name: _entry(schema, [path]) for name, (path, schema) in tables.items()})
 
     def commit(
@@ -82,17 +94,23 @@ class TableStore:
         changes += [(name, rows, self._tables.get(name)) for name, rows in (append or {}).items()]
         with ThreadPoolExecutor() as pool:
             writes = {
-                change[0]: pool.submit(inheritable_thread_target(self.spark)(write), *change)
-                for change in changes
+                name: pool.submit(inheritable_thread_target(self.spark)(write), name, *change)
+                for name, *change in changes
             }
         self._publish({name: written.result() for name, written in writes.items()})
 
     def _publish(self, changed: Mapping[str, dict]) -> None:
+        self._check_run()
         if self._newest_version() != self.version:
             raise ConcurrentCommit(f"{self.root} has changed since version {self.version}")
-        tables = {**self._tables, **changed}
-        self._versions.create().write(f"{self.version + 1}.json", [json.dumps(tables).encode()])
-        self._tables, self.version = tables, self.version + 1
+        runs = [*self._runs, self.run] if self.run else self._runs
+        state = json.dumps({"tables": {**self._tables, **changed}, "runs": runs})
+        self._versions.create().write(f"{self.version + 1}.json", [state.encode()])
+        self.refresh(self.version + 1)
+
+    def _check_run(self) -> None:
+        if self.run in self._runs:
+            raise AlreadyCommitted(f"{self.root} already has the run {self.run!r}")
 
     def _newest_version(self) -> int:
         names = self._versions.sizes() if self._versions.exists() else ()

@@ -12,21 +12,19 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from recordhub.scratch import checkpoint
 from recordhub.sources import encoding
 from recordhub.sources.folder import RawFolder
+from recordhub.sources.outline import Outline, even_step
 from recordhub.sources.tasks import flat_map
 from recordhub.storage import Folder
 
-_SEARCH_BYTES = 1 << 16
-
 _PROBE_SCHEMA = (
     "file_name STRING, start BIGINT, end BIGINT, encodings ARRAY<STRING>, "
     "first_boundary ARRAY<BIGINT>, open_at_end ARRAY<INT>"
@@ -66,25 +64,37 @@ class Block:
 def text_blocks(
     raw: RawFolder, format_name: str, grammar_for: Callable[[str], Grammar | None]
 ) -> DataFrame:
-    """One row (file_name, span) per block to read; ``span`` is null for a whole file.
+    """One row (file_name, span) per block to read; ``span`` is null for a whole file."""
+    blocks = whole_files(raw, format_name)
+    if raw.bytes_in_large_files(format_name):
+        blocks = blocks.union(large_blocks(raw, format_name, grammar_for))
+    return blocks
+
+
+def whole_files(raw: RawFolder, format_name: str) -> DataFrame:
+    """The files that are small enough to be a single block."""
+    no_span = F.lit(None).cast(from_arrow_schema(_BLOCK_SCHEMA)["span"].dataType)
+    small = raw.files(format_name).where(F.col("size_bytes") <= raw.split_bytes)
+    return small.select("file_name", no_span.alias("span"))
+
+
+def large_blocks(
+    raw: RawFolder, format_name: str, grammar_for: Callable[[str], Grammar | None]
+) -> DataFrame:
+    """The blocks of the other files.
 
-    ``grammar_for`` gets the first lines of a large file, and returns ``None`` to keep it whole.
+    ``grammar_for`` is shown the beginning of a file, and returns ``None`` to keep it whole.
     """
-    files = raw.files(format_name)
-    whole = F.lit(None).cast(from_arrow_schema(_BLOCK_SCHEMA)["span"].dataType).alias("span")
+    large = raw.files(format_name).where(F.col("size_bytes") > raw.split_bytes)
     large_bytes = raw.bytes_in_large_files(format_name)
-    if not large_bytes:
-        return files.select("file_name", whole)
-
-    location, step = raw.location, raw.split_bytes + raw.split_bytes % 2
-    is_large = F.col("size_bytes") > raw.split_bytes
-    ranges = files.where(is_large).selectExpr(
-        "file_name", "size_bytes", f"explode(sequence(0L, size_bytes - 1, {step}L)) AS offset"
+    location, step = raw.location, even_step(raw.split_bytes)
+    ranges = large.selectExpr(
+        "file_name", f"explode(sequence(0L, size_bytes - 1, {step}L)) AS offset"
     )
 
-    def probe(file_name: str, size_bytes: int, offset: int) -> Iterator[tuple]:
+    def probe(file_name: str, offset: int) -> Iterator[tuple]:
         with location.open(file_name) as stream:
-            for found in _probe(_Lines(stream, size_bytes), offset, offset + step, grammar_for):
+            for found in _probe(Outline(stream), offset, offset + step, grammar_for):
                 yield file_name, *found
 
     spans = (
@@ -92,7 +102,7 @@ def text_blocks(
         .groupBy("file_name")
         .applyInArrow(_spans, from_arrow_schema(_BLOCK_SCHEMA))
     )
-    return files.where(~is_large).select("file_name", whole).union(raw.deal(spans, large_bytes))
+    return checkpoint(raw.deal(spans, large_bytes))
 
 
 def read_block(location: Folder, file_name: str, span: dict | None) -> Block:
@@ -109,65 +119,31 @@ def read_block(location: Folder, file_name: str, span: dict | None) -> Block:
     return Block(lead, text(span["start"], span["end"]), is_whole_file=False)
 
 
-class _Lines:
-    """A text file seen as one character per code unit, so that offsets in it are byte offsets."""
-
-    def __init__(self, stream: BinaryIO, size: int) -> None:
-        self.stream, self.size = stream, size
-        self.marked = encoding.by_mark(stream.read(encoding.LONGEST_MARK))
-        self.origin = encoding.mark_length(self.marked)
-        self.unit = np.dtype({"utf-16-le": "<u2", "utf-16-be": ">u2"}.get(self.marked, "u1"))
-
-    def read(self, start: int, end: int) -> bytes:
-        self.stream.seek(start)
-        return self.stream.read(end - start)
-
-    def outline(self, content: bytes) -> str:
-        """The content with its ASCII characters intact, which is all that a grammar looks at."""
-        units = np.frombuffer(content, self.unit, len(content) // self.unit.itemsize)
-        return np.minimum(units, 0xFF).astype("u1").tobytes().decode("latin-1")
-
-    def line_start(self, low: int, high: int) -> int | None:
-        """The first offset from ``low`` up to, not including, ``high`` at which a line starts."""
-        width, high = self.unit.itemsize, min(high, self.size)
-        if low <= self.origin:
-            return self.origin if self.origin < high else None
-        for at in range(low - width, high - width, _SEARCH_BYTES):
-            found = self.outline(self.read(at, at + _SEARCH_BYTES)).find("\n")
-            if found >= 0:
-                start = at + (found + 1) * width
-                return start if start < high else None
-        return None
-
-    def up_to_line_start(self, start: int, low: int) -> bytes:
-        return self.read(start, self.line_start(low, self.size) or self.size)
-
-
 def _probe(
-    lines: _Lines, low: int, high: int, grammar_for: Callable[[str], Grammar | None]
+    file: Outline, low: int, high: int, grammar_for: Callable[[str], Grammar | None]
 ) -> Iterator[tuple]:
     """Describe the lines that start in a byte range; nothing if none does."""
-    start = lines.line_start(low, high)
+    start = file.line_start(low, high)
     if start is None:
         return
-    grammar = grammar_for(lines.outline(lines.up_to_line_start(lines.origin, _SEARCH_BYTES)))
+    grammar = grammar_for(file.of(file.head()))
     if grammar is None:
         yield start, None, None, None, None
         return
 
-    content = lines.up_to_line_start(start, high)
-    outline = lines.outline(content)
+    content = file.read(start, file.line_start(high, file.size) or file.size)
+    outline = file.of(content)
     one = re.compile(f"(?:{grammar.body}){grammar.terminator}")
     every = re.compile(f"(?:{one.pattern})*+(?:{grammar.body})")
     first_boundary, open_at_end = [], []
     for opener in ("", *grammar.openers):
         text = opener + outline
         first, stop = one.match(text), every.match(text).end()
-        first_boundary.append(first and start + (first.end() - len(opener)) * lines.unit.itemsize)
+        first_boundary.append(first and start + (first.end() - len(opener)) * file.width)
         still_open = (n for n, mark in enumerate(grammar.openers, 1) if text.startswith(mark, stop))
         open_at_end.append(next(still_open, 0))
     fitting = (name for name in encoding.UNMARKED if encoding.fits([content], name))
-    encodings = [lines.marked] if lines.marked else list(fitting)
+    encodings = [file.marked] if file.marked else list(fitting)
     yield start, start + len(content), encodings, first_boundary, open_at_end
 
 

@@ -108,8 +108,11 @@ def rejected_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _grammar(first_lines: str) -> Grammar:
-    delimiter = sniff_delimiter(first_lines.partition("\n")[0])
+def _grammar(head: str) -> Grammar | None:
+    first_line, line_end, _ = head.partition("\n")
+    if not line_end:
+        return None
+    delimiter = sniff_delimiter(first_line)
     if delimiter is None:
         return Grammar(r"[^\n]*+", "\n")
     return Grammar(_CELLS.replace("~", delimiter), _LINE_END, openers=('"',))

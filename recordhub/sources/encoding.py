@@ -44,9 +44,13 @@ def fits(chunks: Iterable[bytes], encoding: str) -> bool:
     return True
 
 
+def by_content(content: bytes) -> str:
+    return next(name for name in UNMARKED if fits([content], name))
+
+
 def decode(content: bytes) -> str:
     """The text of a whole file without its mark. Damage after a mark becomes U+FFFD."""
-    encoding = by_mark(content) or next(name for name in UNMARKED if fits([content], name))
+    encoding = by_mark(content) or by_content(content)
     return content[mark_length(encoding) :].decode(codec(encoding), "replace")
 
 

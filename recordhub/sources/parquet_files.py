@@ -17,13 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from recordhub.operators.joins import lookup_join
-from recordhub.scratch import stage
 from recordhub.sources import units
 from recordhub.sources.folder import RawFolder
-from recordhub.sources.tasks import flat_map
+from recordhub.sources.parts import PartedFormat
 from recordhub.storage import Folder
 
 REJECTED = "unreadable"
@@ -34,37 +31,12 @@ _LISTS = (pa.ListType, pa.LargeListType, pa.FixedSizeListType)
 
 def read_units(raw: RawFolder) -> DataFrame:
     """The units of all Parquet files. Damage anywhere in a file skips all of it."""
-    location, split_bytes = raw.location, raw.split_bytes
-
-    def read(file_name: str, row_groups: list[int] | None = None) -> Iterator[tuple]:
-        return units.all_or_nothing(
-            file_name, lambda: read_records(location, file_name, row_groups), REJECTED
-        )
-
-    def split(file_name: str) -> Iterator[tuple]:
-        for row_groups in _row_group_runs(location, file_name, split_bytes):
-            yield file_name, row_groups
-
-    files, is_large = raw.files("parquet"), F.col("size_bytes") > split_bytes
-    small = flat_map(files.where(~is_large).select("file_name"), read, units.SCHEMA)
-    large_bytes = raw.bytes_in_large_files("parquet")
-    if not large_bytes:
-        return small
-
-    runs = flat_map(
-        files.where(is_large).select("file_name"), split, "file_name STRING, row_groups ARRAY<INT>"
-    )
-    large = stage(flat_map(raw.deal(runs, large_bytes), read, units.SCHEMA))
-    damaged = large.where("kind = 'skipped'").dropDuplicates(["file_name"])
-    sound = lookup_join(large, damaged.select("file_name"), "file_name", "left_anti")
-    return small.unionByName(sound).unionByName(damaged)
-
-
-def read_records(
-    location: Folder, file_name: str, row_groups: list[int] | None = None
-) -> Iterator[tuple]:
+    return PartedFormat("parquet", REJECTED, read_records, _row_group_cuts).read_units(raw)
+
+
+def read_records(location: Folder, file_name: str, part: range | None = None) -> Iterator[tuple]:
     with location.open(file_name) as stream:
-        batches = pq.ParquetFile(stream).iter_batches(_BATCH_ROWS, row_groups, use_threads=False)
+        batches = pq.ParquetFile(stream).iter_batches(_BATCH_ROWS, part, use_threads=False)
         for batch in batches:
             columns = zip(batch.schema.names, batch.columns)
             leaves = [leaf for name, values in columns for leaf in _leaves(name, values)]
@@ -73,19 +45,17 @@ def read_records(
                 yield units.record(file_name, headers, cells)
 
 
-def _row_group_runs(location: Folder, file_name: str, run_bytes: int) -> list[list[int] | None]:
-    """Consecutive row groups of about ``run_bytes`` each; the whole file if its footer is bad."""
+def _row_group_cuts(location: Folder, file_name: str, split_bytes: int) -> Iterator[int]:
+    """The bounds of runs of row groups that hold about ``split_bytes`` each."""
     with location.open(file_name) as stream:
-        try:
-            footer = pq.read_metadata(stream)
-        except (pa.ArrowException, OSError):
-            return [None]
-    runs: dict[int, list[int]] = {}
-    bytes_before = 0
+        footer = pq.read_metadata(stream)
+    run_bytes = split_bytes
     for number in range(footer.num_row_groups):
-        runs.setdefault(bytes_before // run_bytes, []).append(number)
-        bytes_before += footer.row_group(number).total_byte_size
-    return list(runs.values())
+        if run_bytes >= split_bytes:
+            yield number
+            run_bytes = 0
+        run_bytes += footer.row_group(number).total_byte_size
+    yield footer.num_row_groups
 
 
 def _leaves(name: str, values: pa.Array) -> Iterator[tuple[str, pa.Array]]:

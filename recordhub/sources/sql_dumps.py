@@ -56,7 +56,7 @@ def read_units(raw: RawFolder) -> DataFrame:
     def fetch(file_name: str, span: dict | None) -> Iterator[tuple]:
         yield file_name, read_block(location, file_name, span).text
 
-    spans = text_blocks(raw, "sql", lambda first_lines: _GRAMMAR)
+    spans = text_blocks(raw, "sql", lambda head: _GRAMMAR)
     blocks = flat_map(spans, fetch, "file_name STRING, text STRING", batch_rows=4)
 
     statement = F.col("statement")

@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from recordhub import schemas
+from recordhub.storage import qualified
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def declared_tables(
+    spark: SparkSession, data_dir: str, *names: str
+) -> dict[str, tuple[str, StructType]]:
+    """The absolute location and the declared schema of tables, for ``TableStore.attach``."""
+    folder = qualified(spark, str(data_dir))
+    return {n: (table_path(folder, n), StructType.fromDDL(schemas.BY_TABLE[n])) for n in names}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, with its declared schema if it has one."""
     reader = spark.read

@@ -51,6 +51,10 @@ def skipped(file_name: str, status: str, explanation: str) -> tuple:
     return file_name, "skipped", None, None, None, status, explanation
 
 
+def is_record(unit: tuple) -> bool:
+    return unit[1] == "record"
+
+
 def json_text(value: object) -> str:
     """Compact JSON with non-ASCII characters as they are: how a list is kept in one cell."""
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))

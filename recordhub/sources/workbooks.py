@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from recordhub.sources import units
 from recordhub.sources.folder import RawFolder
-from recordhub.sources.tasks import flat_map
+from recordhub.sources.parts import PartedFormat
 from recordhub.sources.xml_files import local_name
 from recordhub.storage import Folder
 
@@ -30,22 +30,18 @@ _ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 def read_units(raw: RawFolder) -> DataFrame:
     """The units of all workbooks. Legacy and broken ones are skipped with the reason."""
-    location = raw.location
+    return PartedFormat("excel", REJECTED, read_records, _sheet_cuts).read_units(raw)
 
-    def read(file_name: str) -> Iterator[tuple]:
-        return units.all_or_nothing(file_name, lambda: read_records(location, file_name), REJECTED)
 
-    return flat_map(raw.files("excel").select("file_name"), read, units.SCHEMA)
-
-
-def read_records(location: Folder, file_name: str) -> Iterator[tuple]:
+def read_records(location: Folder, file_name: str, part: range | None = None) -> Iterator[tuple]:
     """The non-empty rows of each sheet, under that sheet's first row as the header."""
     with location.open(file_name) as stream:
         if stream.peek().startswith(_LEGACY_SIGNATURE):
             raise ValueError("legacy .xls workbooks are not supported; save the file as .xlsx")
         book = _Workbook(ZipFile(stream))
-        for sheet_name, part in book.sheets:
-            rows = book.rows(part)
+        sheets = book.sheets if part is None else book.sheets[part.start : part.stop]
+        for sheet_name, member in sheets:
+            rows = book.rows(member)
             first = next(rows, {})
             places = range(max(first, default=-1) + 1)
             headers = [first.get(place, "") for place in places]
@@ -55,6 +51,12 @@ def read_records(location: Folder, file_name: str) -> Iterator[tuple]:
                     yield units.record(file_name, headers, cells, sheet_name)
 
 
+def _sheet_cuts(location: Folder, file_name: str, split_bytes: int) -> range:
+    """One part per sheet, which the format limits to about a million rows."""
+    with location.open(file_name) as stream:
+        return range(len(_Workbook(ZipFile(stream)).sheets) + 1)
+
+
 class _Workbook:
     """The parts of a workbook that give its cells their meaning."""
 
@@ -63,8 +65,8 @@ class _Workbook:
         main = fromstring(archive.read("xl/workbook.xml"))
         by_id, by_role = {}, {}
         for link in fromstring(archive.read("xl/_rels/workbook.xml.rels")):
-            part = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
-            by_id[link.get("Id")] = by_role[posixpath.basename(link.get("Type"))] = part
+            member = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
+            by_id[link.get("Id")] = by_role[posixpath.basename(link.get("Type"))] = member
         self.sheets = [
             (sheet.get("name"), by_id[value])
             for sheet in main.iterfind("{*}sheets/{*}sheet")
@@ -77,25 +79,25 @@ class _Workbook:
             option.get("date1904") in ("1", "true") for option in main.iterfind("{*}workbookPr")
         )
 
-    def rows(self, part: str) -> Iterator[dict[int, str]]:
+    def rows(self, member: str) -> Iterator[dict[int, str]]:
         """Each row of a sheet, as the text of its cells by column number."""
-        for row in self._elements(part, "row"):
+        for row in self._elements(member, "row"):
             cells, place = {}, -1
             for cell in row.iterfind("{*}c"):
                 place = _column_number(cell.get("r")) if cell.get("r") else place + 1
                 cells[place] = self._text(cell)
             yield cells
 
-    def _elements(self, part: str | None, name: str) -> Iterator[Element]:
-        if part is not None:
-            for _, element in iterparse(self.archive.open(part)):
+    def _elements(self, member: str | None, name: str) -> Iterator[Element]:
+        if member is not None:
+            for _, element in iterparse(self.archive.open(member)):
                 if local_name(element) == name:
                     yield element
                     element.clear()
 
-    def _date_styles(self, part: str | None) -> Iterator[str]:
+    def _date_styles(self, member: str | None) -> Iterator[str]:
         shows_date = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True)
-        for styles in self._elements(part, "styleSheet"):
+        for styles in self._elements(member, "styleSheet"):
             for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
                 code = _FORMAT_LITERALS.sub("", custom.get("formatCode", "")).lower()
                 shows_date[custom.get("numFmtId")] = "y" in code or "d" in code

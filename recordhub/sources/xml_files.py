@@ -6,36 +6,39 @@ import io
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree.ElementTree import Element, iterparse
 
 from pyspark.sql import DataFrame
 
 from recordhub.sources import units
 from recordhub.sources.folder import RawFolder
-from recordhub.sources.tasks import flat_map
+from recordhub.sources.outline import ListDocument, Outline, byte_cuts
+from recordhub.sources.parts import PartedFormat
 from recordhub.storage import Folder
 
 REJECTED = "corrupt_xml"
 
 _DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*encoding\s*=\s*["']([\w.-]+)""")
+_START_TAG = re.compile(r"<!--.*?-->|<([^\s!?/>]+)[\s/>]", re.DOTALL | re.ASCII)
 
 
 def read_units(raw: RawFolder) -> DataFrame:
-    """The units of all XML files. Each file is streamed, so memory holds one record at a time."""
-    location = raw.location
+    """The units of all XML files. A large one is cut where the tag of its first record recurs."""
+    return PartedFormat("xml", REJECTED, read_records, byte_cuts).read_units(raw)
 
-    def read(file_name: str) -> Iterator[tuple]:
-        return units.all_or_nothing(file_name, lambda: read_records(location, file_name), REJECTED)
 
-    return flat_map(raw.files("xml").select("file_name"), read, units.SCHEMA)
-
-
-def read_records(location: Folder, file_name: str) -> Iterator[tuple]:
+def read_records(location: Folder, file_name: str, part: range | None = None) -> Iterator[tuple]:
     """Each element with text is a field named by its tag; a repeated tag gives a JSON list."""
     with location.open(file_name) as stream:
+        if part is not None:
+            content = Outline(stream).document_part(_as_list, part)
+            if content is None:
+                return
+            stream = io.BufferedReader(io.BytesIO(content))
         declared = _DECLARED_ENCODING.match(stream.peek())
         source = io.TextIOWrapper(stream, declared[1].decode(), newline="") if declared else stream
-        for element in _record_elements(source):
+        for element in _record_elements(source, may_be_flat=part is None):
             texts = defaultdict(list)
             for node in element.iter():
                 if text := (node.text or "").strip():
@@ -50,11 +53,19 @@ def local_name(element: Element) -> str:
     return element.tag.rpartition("}")[2]
 
 
-def _record_elements(source: io.IOBase) -> Iterator[Element]:
-    """The children of the root; or the root itself if they are all leaves with distinct tags."""
+def _as_list(head: str) -> ListDocument:
+    root, first = islice((tag for tag in _START_TAG.finditer(head) if tag[1]), 2)
+    return ListDocument(first.start(), marker=first[0], closing=f"</{root[1]}>")
+
+
+def _record_elements(source: io.IOBase, may_be_flat: bool) -> Iterator[Element]:
+    """The children of the root; or the root itself if they are all leaves with distinct tags.
+
+    The text is streamed, and each child is dropped from memory once it has been handed out.
+    """
     events = iterparse(source, events=("start", "end"))
     _, root = next(events)
-    depth, leaves = 0, {}
+    depth, leaves = 0, {} if may_be_flat else None
     for event, element in events:
         depth += 1 if event == "start" else -1
         if depth != 0:

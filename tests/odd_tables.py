@@ -74,7 +74,8 @@ def odd_tables(seed):
     kinds = ["signup", "signup", "topup", "topup", "promote", "set_balance", "list_keys", "other"]
     return {
         "users": [(n, "n", f"u{n}", n == 2, pick([None, START, moment()])) for n in range(1, 9)],
-        "api_keys": [(n + 50, n or None, sha256(f"k{n}"), None) for n in range(12)],
+        "api_keys": [(n + 50, n or None, sha256(f"k{n}"), None) for n in range(12)]
+        + [(70, 4, sha256("k5"), None)],
         "credits": list(zip([1, 2, 3, 4, 5, 10], [40, None, 0, -5, 2**31, 7], [START] * 6)),
         "master_records": with_copies(
             [(pick(RECORD_KEYS[:9]), *person(), pick(loads), pick("ab"), "") for _ in range(90)]

@@ -32,6 +32,14 @@ def test_readers_keep_their_version_and_late_writers_are_refused(spark, store):
     with pytest.raises(ConcurrentCommit):
         other.commit(append={"a": spark.range(1)})
     assert other.refresh().read("a").count() == 3
+    assert other.refresh(version=1).read("a").count() == 1
+
+
+def test_a_named_run_is_committed_once(spark, store):
+    TableStore(spark, store.root, run="april").commit(append={"a": spark.range(1)})
+    TableStore(spark, store.root, run="may").commit(append={"a": spark.range(1)})
+    with pytest.raises(AlreadyCommitted):
+        TableStore(spark, store.root, run="april")
 
 
 def test_appends_match_columns_by_name_and_keep_the_partitioning(spark, store):

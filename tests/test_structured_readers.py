@@ -1,6 +1,7 @@
 """Parquet, XML and workbook files, and the folder that they lie in. All content is made up."""
 
 import io
+import random
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
@@ -12,6 +13,7 @@ import pytest
 from recordhub.sources import parquet_files, units, workbooks, xml_files
 from recordhub.sources.folder import RawFolder, unpack_files
 from recordhub.storage import Folder, StorageError
+from tests import plain_readers
 from tests.support import assert_rows, bag, dicts, folder_of, frame
 
 
@@ -150,7 +152,8 @@ def test_damage_in_one_row_group_skips_the_whole_parquet_file(spark, tmp_path, s
     assert_rows(units.skipped_files(parsed).drop("explanation"), skipped)
 
 
-def test_xml_records_are_found_without_knowing_their_tags(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [1 << 20, 30])
+def test_xml_records_are_found_without_knowing_their_tags(spark, tmp_path, split_bytes):
     contents = {
         "list.xml": '<r xmlns="urn:x"><title>T</title><a id="1">own<n> A &amp;<!-- c --> B </n>'
         "<d><t>é</t><t><![CDATA[<2>]]></t></d>tail</a><a/></r>",
@@ -162,7 +165,7 @@ def test_xml_records_are_found_without_knowing_their_tags(spark, tmp_path):
         "external.xml": '<!DOCTYPE r [<!ENTITY x SYSTEM "file:///etc/hostname">]><r><n>&x;</n></r>',
         "empty.xml": "",
     }
-    parsed = xml_files.read_units(folder_of(spark, tmp_path, contents))
+    parsed = xml_files.read_units(folder_of(spark, tmp_path, contents, split_bytes))
     assert bag(units.records(parsed).drop("section")) == {
         ("list.xml", ("title",), ("T",)): 1,
         ("list.xml", ("a", "n", "t"), ("own", "A & B", '["é","<2>"]')): 1,
@@ -175,7 +178,33 @@ def test_xml_records_are_found_without_knowing_their_tags(spark, tmp_path):
     assert_rows(units.skipped_files(parsed).drop("explanation"), skipped)
 
 
-def test_workbook_cells_are_placed_by_column_and_become_text(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [2, 50])
+def test_random_xml_reads_the_same_however_it_is_split(spark, tmp_path, split_bytes):
+    rng = random.Random(split_bytes)
+    plain = ["<p><n>é</n></p>", "<p>1</p>\n", "<q>2</q>", '<p id="3"/>']
+    misleading = ["<p><p>inner</p></p>", "<!-- <p> -->", "<p><![CDATA[<p>]]></p>", "<p>"]
+    contents = {}
+    for number in range(150):
+        children = rng.choices(plain * 8 + misleading, k=rng.choice([1, 2, 9]))
+        body = f"<!-- <x> --><r>{''.join(children)}</r>"
+        contents[f"{number}.xml"] = declared(rng.choice(["UTF-8", "UTF-16", "ISO-8859-1"]), body)
+    expected = [plain_readers.read(name, content) for name, content in contents.items()]
+    parsed = xml_files.read_units(folder_of(spark, tmp_path, contents, split_bytes))
+    assert_rows(units.records(parsed), [(f.name, *row) for f in expected for row in f.records])
+    skipped = [(f.name, f.status) for f in expected if f.status != "accepted"]
+    assert_rows(units.skipped_files(parsed).drop("explanation"), skipped)
+
+
+def test_a_large_xml_file_is_read_by_several_tasks(spark, tmp_path):
+    people = "".join(f"<p><id>{n}</id><text>{'é' * 600}</text></p>" for n in range(9_000))
+    raw = folder_of(spark, tmp_path, {"big.xml": f"<r>{people}</r>"}, split_bytes=100_000)
+    records = units.records(xml_files.read_units(raw))
+    assert_rows(records.selectExpr("int(cells[0])"), zip(range(9_000)))
+    assert max(bag(records.selectExpr("spark_partition_id()")).values()) < 3_000
+
+
+@pytest.mark.parametrize("split_bytes", [1 << 20, 30])
+def test_workbook_cells_are_placed_by_column_and_become_text(spark, tmp_path, split_bytes):
     name, ann = '<c t="s"><v>0</v></c>', '<c t="s"><v>1</v></c>'
     values = {
         "<c><v>12.0</v></c>": "12",
@@ -205,7 +234,7 @@ def test_workbook_cells_are_placed_by_column_and_become_text(spark, tmp_path):
         "broken_sheet.xlsx": workbook_bytes({"good": [name, ann], "bad": ["<c>"]}),
         "legacy.xls": b"\xd0\xcf\x11\xe0" + bytes(100),
     }
-    parsed = workbooks.read_units(folder_of(spark, tmp_path, contents))
+    parsed = workbooks.read_units(folder_of(spark, tmp_path, contents, split_bytes))
     assert_rows(
         units.records(parsed).drop("file_name"),
         [

@@ -1,6 +1,7 @@
 """CSV, JSON and SQL files. All people and all damage in them are made up for the tests."""
 
 import codecs
+import json
 import random
 
 import pytest
@@ -127,6 +128,16 @@ def random_json(rng):
     return rng.choice(["\n", "\r\n"]).join(rng.choices(lines, k=rng.choice([1, 3, 20])))
 
 
+def random_document(rng):
+    # The last two put what looks like the start of a record where none starts.
+    members = ['"x"', '"é"', "1.0", '[{"b": 1}, {"b": 2}]'] * 9 + [
+        '[{"a": 1}, {"a": 2}]', '1}, 7, {"a": 1'
+    ]
+    records = ", ".join(f'{{"a": {member}}}' for member in rng.choices(members, k=9))
+    text = f"[{records}]".replace(" ", rng.choice(["", " ", "\n  "]))
+    return text[: rng.choice([None, None, None, -1])]
+
+
 def random_dump(rng):
     def literal():
         quote = rng.choice("'\"")
@@ -148,7 +159,7 @@ def random_dump(rng):
 @pytest.mark.parametrize("split_bytes", [1 << 20, 64, 7, 2])
 def test_random_files_read_the_same_however_they_are_split(spark, tmp_path, split_bytes):
     rng = random.Random(split_bytes)
-    makers = {"csv": random_csv, "json": random_json, "sql": random_dump}
+    makers = {"csv": random_csv, "jsonl": random_json, "json": random_document, "sql": random_dump}
     contents = {
         f"{number}.{ending}": rng.choice(list(ENCODERS.values()))(make(rng))
         for number in range(120)
@@ -156,7 +167,7 @@ def test_random_files_read_the_same_however_they_are_split(spark, tmp_path, spli
     }
     expected = [plain_readers.read(name, content) for name, content in contents.items()]
     raw = folder_of(spark, tmp_path, contents, split_bytes)
-    parsed = scan.read_units(raw, makers).checkpoint()
+    parsed = scan.read_units(raw, scan.TEXT_FORMATS).checkpoint()
 
     assert_rows(units.records(parsed), [(f.name, *row) for f in expected for row in f.records])
     assert_rows(units.corrupt_rows(parsed), [(f.name, *row) for f in expected for row in f.corrupt])
@@ -173,12 +184,20 @@ def test_a_large_file_becomes_even_blocks_with_one_encoding(spark, tmp_path):
     content = b"a,b\n" + "é,x\n".encode() * 2_000 + b"\x80"
     raw = folder_of(spark, tmp_path, {"big.csv": content}, split_bytes=1_000)
     grammar = blocks.Grammar(r"[^\n]*+", "\n")
-    spans = dicts(blocks.text_blocks(raw, "csv", lambda first_lines: grammar).select("span.*"))
+    spans = dicts(blocks.text_blocks(raw, "csv", lambda head: grammar).select("span.*"))
     assert sum(span["end"] - span["start"] for span in spans) == len(content)
     assert max(span["end"] - span["start"] for span in spans) < 1_020
     assert {span["encoding"] for span in spans} == {"windows-1252"}
 
 
+def test_a_large_json_array_is_read_by_several_tasks(spark, tmp_path):
+    document = json.dumps([{"id": number, "text": "é" * 200} for number in range(9_000)])
+    raw = folder_of(spark, tmp_path, {"big.json": document}, split_bytes=100_000)
+    records = units.records(json_files.read_units(raw))
+    assert_rows(records.selectExpr("int(cells[0])"), zip(range(9_000)))
+    assert max(bag(records.selectExpr("spark_partition_id()")).values()) < 3_000
+
+
 def test_transcode_gives_one_text_for_every_encoding(spark, tmp_path):
     text = "name;city\r\nZoë;Köln €\n" * 60_000
     contents = {f"{name}.csv": encode(text) for name, encode in ENCODERS.items()}
