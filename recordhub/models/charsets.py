@@ -22,7 +22,7 @@ from recordhub.sources.folder import RawFolder
 from recordhub.sources.scan import TEXT_FORMATS
 from recordhub.sources.tasks import flat_map
 
-# The candidates, most widespread first, which decides between those that give the same text.
+# The candidates, most widespread first. The prior of the nth is proportional to 1 / n^2.
 LEGACY_CHARSETS = (
     "windows-1252",
     "latin-1",
@@ -49,7 +49,7 @@ LEGACY_CHARSETS = (
 
 # Pairs of characters that are rare in any language, and how much rarer. The first match counts.
 _ODD_PAIRS = {
-    r"[\p{C}&&\P{ASCII}]": 1e-6,
+    r"[\p{C}&&\P{ASCII}]": 1e-2,
     r"\p{IsLatin}[\p{L}&&\P{IsLatin}]|[\p{L}&&\P{IsLatin}]\p{IsLatin}": 1e-3,
     r"[\p{S}\p{No}&&\P{ASCII}]\p{L}|[\p{L}\p{S}][\p{S}\p{No}&&\P{ASCII}]": 1e-3,
     r"\p{Ll}\p{Lu}": 1e-2,
@@ -78,8 +78,12 @@ def guess_charsets(raw: RawFolder, candidates: Sequence[str] = LEGACY_CHARSETS)
         lookup_join(readings, chances, "pair", "inner")
         .groupBy("file_name", "rank")
         .agg(F.expr("sum(n * log_chance) AS score"))
+        # Candidates that give the same text have the same score, and pool their priors.
+        .groupBy("file_name", "score")
+        .agg(F.expr("min(rank) AS rank"), F.expr("ln(sum(pow(rank + 1, -2))) AS log_prior"))
+        .withColumn("score", F.expr("score + log_prior"))
         .groupBy("file_name")
-        .agg(F.expr("min((-score AS cost, rank)) AS best"), F.collect_set("score").alias("scores"))
+        .agg(F.expr("min((-score AS cost, rank)) AS best"), F.collect_list("score").alias("scores"))
         .select(
             "file_name",
             F.get(names, "best.rank").alias("encoding"),

@@ -71,7 +71,7 @@ def train(columns: DataFrame) -> DecisionTreeClassificationModel:
             array_to_vector("features").alias("features"),
         )
     )
-    tree = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=2, minInfoGain=0.01, seed=1)
+    tree = DecisionTreeClassifier(maxDepth=5, minWeightFractionPerNode=0.01, seed=1)
     return tree.fit(examples)
 
 

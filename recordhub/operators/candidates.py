@@ -8,7 +8,7 @@ records and some of those filters, it gives one row per proposed pair, with the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -31,6 +31,9 @@ FRAGMENT_LENGTHS = (1, 2, 3, 5, 8)
 # About this many records are looked at to judge which fragments are rare. It affects only speed.
 _RARITY_ROWS = 1_000_000
 
+# A batch of records with more proposed pairs than this is halved, to bound a worker's memory.
+_PAIRS_PER_BATCH = 4_000_000
+
 
 def by_automaton(filters: DataFrame) -> Proposer:
     """For filters that are small enough to broadcast: one scan of the records and no shuffle."""
@@ -40,8 +43,9 @@ def by_automaton(filters: DataFrame) -> Proposer:
     shared = filters.sparkSession.sparkContext.broadcast(tuple(index))
 
     @F.arrow_udf("ARRAY<BIGINT>")
-    def proposed(name: pa.Array, email: pa.Array) -> pa.Array:
-        return _LiteralIndex(*shared.value).propose(name, email)
+    def proposed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from _LiteralIndex(*shared.value).propose(batch)
 
     def propose(records: DataFrame, wanted: DataFrame) -> DataFrame:
         pairs = records.withColumn("filter_id", F.explode(proposed(*SEARCHED_COLUMNS)))
@@ -80,21 +84,27 @@ class _LiteralIndex(NamedTuple):
         starts = _starts([len(numbers) for numbers in per_filter])
         return cls(automata, n_literals, np.array(filter_ids, np.int64), flat, starts)
 
-    def propose(self, *columns: pa.Array) -> pa.Array:
-        """For each record, the filters whose rarest literal, within this batch, it contains."""
+    def propose(self, columns: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        """For each record, the filters whose rarest literal in this batch it contains."""
         n_rows = len(columns[0])
-        found = [self._hits(*pair) for pair in zip(self.automata, columns) if len(pair[0])]
-        literals, rows = np.divmod(np.unique(np.concatenate([np.arange(n_rows), *found])), n_rows)
-        counts = np.bincount(literals, minlength=self.n_literals)
+        hits = [self._hits(*pair) for pair in zip(self.automata, columns) if len(pair[0])]
+        hits = np.unique(np.concatenate([np.arange(n_rows), *hits]))
+        hit_literals, hit_rows = np.divmod(hits, n_rows)
+        counts = np.bincount(hit_literals, minlength=self.n_literals)
 
         by_rarity = counts[self.literals] * self.n_literals + self.literals
         sizes, anchors = np.divmod(np.minimum.reduceat(by_rarity, self.starts), self.n_literals)
-        rows = rows[
-            np.repeat(_starts(counts)[anchors] - _starts(sizes), sizes) + np.arange(sizes.sum())
-        ]
+        if sizes.sum() > _PAIRS_PER_BATCH and n_rows > 1:
+            yield from self.propose([column[: n_rows // 2] for column in columns])
+            yield from self.propose([column[n_rows // 2 :] for column in columns])
+            return
+
+        # Hits are sorted by literal, so each filter's records are one run of them.
+        shifts = np.repeat(_starts(counts)[anchors] - _starts(sizes), sizes)
+        rows = hit_rows[np.arange(len(shifts)) + shifts]
         filter_ids = np.repeat(self.filter_ids, sizes)[np.argsort(rows, kind="stable")]
         offsets = _starts(np.bincount(rows, minlength=n_rows + 1))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), filter_ids)
+        yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), filter_ids)
 
     @staticmethod
     def _hits(automaton: ahocorasick.Automaton, column: pa.Array) -> np.ndarray:

@@ -6,7 +6,9 @@ few pairs that can match, and only those are tested in full.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,10 @@ from recordhub.operators import candidates
 from recordhub.operators.joins import spread
 from recordhub.scratch import checkpoint
 
-# Distinct filters are broadcast up to this measured size, about half a million ordinary ones.
-# Beyond it, filters and records are both shuffled.
+# Distinct filters are broadcast in shards of this measured size, about half a million ordinary
+# ones, and each shard costs a scan. With more shards, shuffling filters and records is cheaper.
 BROADCAST_BYTES = 256 << 20
+MAX_SHARDS = 16
 _BYTES_PER_FILTER = 100
 _BYTES_PER_CHARACTER = 40
 
@@ -31,10 +34,10 @@ ESTIMATE_ROWS = 200_000
 
 @dataclass(frozen=True)
 class FilterIndex:
-    """Distinct ``filters``, each with a ``filter_id``, ready to be matched."""
+    """Distinct ``filters``, each with a ``filter_id``, and a proposer for each shard of them."""
 
     filters: DataFrame
-    propose: candidates.Proposer
+    proposers: list[candidates.Proposer]
 
     @classmethod
     def build(
@@ -48,9 +51,10 @@ class FilterIndex:
         )
         size = F.length(F.concat(*FILTER_COLUMNS)).cast("bigint") * _BYTES_PER_CHARACTER
         [total_bytes] = filters.select(F.sum(size + _BYTES_PER_FILTER)).first()
-        if (total_bytes or 0) <= broadcast_bytes:
-            return cls(filters, candidates.by_automaton(filters))
-        return cls(filters, candidates.by_fragments(filters, master))
+        n_shards = math.ceil((total_bytes or 1) / broadcast_bytes)
+        if n_shards > MAX_SHARDS:
+            return cls(filters, [candidates.by_fragments(filters, master)])
+        return cls(filters, [candidates.by_automaton(part) for part in _shards(filters, n_shards)])
 
     def restrict(self, wanted: DataFrame) -> FilterIndex:
         """Only the filters in ``wanted``, one narrow row per ``filter_id``, with its columns."""
@@ -63,8 +67,14 @@ class FilterIndex:
             f"if({name}_regex IS NULL, contains({name}, {name}_like), {name} RLIKE {name}_regex)"
             for name in SEARCHED_COLUMNS
         )
-        proposed = self.propose(spread(records), self.filters.withColumns(regexes))
-        return proposed.where(" AND ".join(tests))
+        shards = _shards(self.filters.withColumns(regexes), len(self.proposers))
+        proposed = (propose(spread(records), part) for propose, part in zip(self.proposers, shards))
+        return reduce(DataFrame.union, proposed).where(" AND ".join(tests))
+
+
+def _shards(filters: DataFrame, count: int) -> list[DataFrame]:
+    shard = F.pmod(F.hash("filter_id"), F.lit(count))
+    return [filters.where(shard == number) for number in range(count)]
 
 
 def _regex(term: str) -> Column:

@@ -57,11 +57,8 @@ def serve_searches(
         F.min(f"record.{KEY}").alias("first_key"), F.max(f"record.{KEY}").alias("last_key")
     )
     answers = found.searches.join(key_ranges, "search_id", "left")
-    served = checkpoint(
-        lookup_join(paid, answers, paging.SEARCH_COLUMNS).withColumn(
-            "records_returned", _page_size()
-        )
-    )
+    answered = lookup_join(paid, answers, paging.SEARCH_COLUMNS)
+    served = checkpoint(answered.withColumn("records_returned", _page_size()))
     results = served.unionByName(outcomes.where("status != 'ok'"), allowMissingColumns=True).select(
         "request_id",
         "user_id",

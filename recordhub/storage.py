@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?P<rest>/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# What ``Folder.write`` leaves behind when its executor is lost.
+_UNFINISHED = re.compile(r"\.pending-[0-9a-f]{32}")
+
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI. A plain path lies on the session's default file system."""
@@ -56,7 +59,8 @@ class Folder:
     def sizes(self) -> dict[str, int]:
         """The size in bytes of each file directly in the folder, by name."""
         entries = self.filesystem.get_file_info(fs.FileSelector(self.path))
-        return {entry.base_name: entry.size for entry in entries if entry.is_file}
+        files = {entry.base_name: entry.size for entry in entries if entry.is_file}
+        return {name: size for name, size in files.items() if not _UNFINISHED.fullmatch(name)}
 
     def open(self, name: str) -> io.BufferedReader:
         """A seekable stream over a file, whose failures are raised as ``StorageError``."""

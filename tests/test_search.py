@@ -64,14 +64,14 @@ def stored(spark, records, tmp_path):
     return spark.read.parquet(str(tmp_path / "master"))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [matching.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [matching.BROADCAST_BYTES, 20_000, 1])
 def test_counts_equal_testing_every_pair(spark, stored, records, searches, broadcast_bytes):
     counts = matching.count_matches(frame(spark, searches, SEARCHES), stored, broadcast_bytes)
     filters = {search[:2] for search in searches}
     assert_rows(counts, [(*terms, len(matches_of(records, *terms))) for terms in filters])
 
 
-@pytest.mark.parametrize(("bucket_rows", "broadcast_bytes"), [(10_000, 1 << 20), (20, 0)])
+@pytest.mark.parametrize(("bucket_rows", "broadcast_bytes"), [(10_000, 40_000), (20, 1)])
 def test_pages_equal_sorting_all_matches(
     spark, stored, records, searches, bucket_rows, broadcast_bytes
 ):

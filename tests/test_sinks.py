@@ -8,7 +8,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from recordhub import scratch
 from recordhub.sinks.database import Database, DatabaseTable
-from recordhub.sinks.store import ConcurrentCommit, TableStore
+from recordhub.sinks.store import AlreadyCommitted, ConcurrentCommit, TableStore
 from tests.support import assert_rows, frame
 
 NOW = datetime(2025, 5, 1, 12, tzinfo=UTC)

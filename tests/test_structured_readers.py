@@ -82,6 +82,18 @@ def test_a_file_name_cannot_leave_its_folder(spark, tmp_path, name):
         Folder.at(spark, str(tmp_path)).write(name, [b""])
 
 
+def test_an_interrupted_write_is_not_listed(spark, tmp_path):
+    def interrupted():
+        yield b"half"
+        raise InterruptedError
+
+    location = Folder.at(spark, str(tmp_path))
+    with pytest.raises(InterruptedError):
+        location.write("a.csv", interrupted())
+    location.write("a.csv", [b"the whole"])
+    assert location.sizes() == {"a.csv": 9}
+
+
 def test_a_storage_failure_is_not_mistaken_for_a_bad_file(spark, tmp_path):
     location = Folder.at(spark, str(tmp_path))
     with pytest.raises(StorageError):
