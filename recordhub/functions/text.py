@@ -12,9 +12,13 @@ MAX_STORED_LENGTH = 10_000
 # The ASCII control characters other than tab, line feed and carriage return.
 CONTROL_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F]"
 
-WHITE_SPACE = r"\p{IsWhite_Space}"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
+    "\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 # White space together with the ASCII file, group, record and unit separators.
-WHITE_SPACE_OR_SEPARATOR = rf"[{WHITE_SPACE}\x1C-\x1F]"
+WHITE_SPACE_OR_SEPARATOR = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
 NESTED_TYPES = (T.StructType, T.ArrayType, T.MapType)
 
@@ -48,15 +52,14 @@ def cut(value: Column | str, max_length: int = MAX_STORED_LENGTH) -> Column:
 
 
 def strip(value: Column | str, blank: str = WHITE_SPACE) -> Column:
-    """A value without the leading and trailing characters of the class ``blank``."""
-    # The lookbehind starts each run only once, which keeps long inner runs from costing n^2.
-    return F.regexp_replace(value, rf"\A{blank}++|{blank}(?<!{blank}{{2}}){blank}*+\z", "")
+    """A value without leading and trailing characters that are in ``blank``."""
+    return F.btrim(value, F.lit(blank))
 
 
 def clean(value: Column | str) -> Column:
     """Delete control characters, collapse white space to single spaces and trim; null is ``''``."""
     printable = F.regexp_replace(or_empty(value), CONTROL_CHARACTERS, "")
-    return F.trim(F.regexp_replace(printable, WHITE_SPACE + "+", " "))
+    return F.trim(F.regexp_replace(printable, r"\p{IsWhite_Space}+", " "))
 
 
 def sanitize(value: Column | str, max_length: int = MAX_STORED_LENGTH) -> Column:

@@ -15,7 +15,7 @@ from recordhub.functions.identity import KEY_COLUMNS
 OTHER = "other"
 ROLES = (OTHER, *KEY_COLUMNS)
 
-# Columns with fewer values than this say too little to learn from or to judge.
+# Columns with fewer values than this say too little to learn from or to classify.
 MIN_CELLS = 5
 
 # What is measured on each cell. A column is described by the means over its cells.

@@ -28,7 +28,7 @@ Proposer = Callable[[DataFrame, DataFrame], DataFrame]
 # A literal is anchored on a fragment of the greatest of these lengths that it reaches.
 FRAGMENT_LENGTHS = (1, 2, 3, 5, 8)
 
-# About this many records are looked at to judge which fragments are rare. It affects only speed.
+# About this many records are looked at to learn which fragments are rare. It affects only speed.
 _RARITY_ROWS = 1_000_000
 
 # A batch of records with more proposed pairs than this is halved, to bound a worker's memory.

@@ -24,7 +24,7 @@ def upsert(master: DataFrame, dataset: DataFrame, as_of: datetime | None = None)
 
     The dataset's values win over those of the key's newest row, except where they are null. The
     outcome is ``inserted``, ``updated``, ``unchanged`` or, for keys outside the dataset,
-    ``untouched``; it is judged on the text columns that the table already has.
+    ``untouched``; it depends on the text columns that the table already has.
     """
     incoming = shaping.conform_for_load(dataset, as_of, keep_nulls=True)
     sides = {"new": incoming, "old": newest_per_key(master)}

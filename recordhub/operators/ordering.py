@@ -62,17 +62,14 @@ def total_before(
     """Add the sum of ``value`` over the earlier rows with the same, non-null, ``keys``."""
     slices = sorted_slices(frame, [*keys, *order])
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    total = F.coalesce(
-        F.sum(value).over(earlier.partitionBy(SLICE, *keys).orderBy(PLACE)), F.lit(0)
-    )
+    in_slice = earlier.partitionBy(SLICE, *keys).orderBy(PLACE)
+    total = F.coalesce(F.sum(value).over(in_slice), F.lit(0))
     if slice_count(slices) > 1:
         # Only a slice's first group can have begun earlier, so this has one row per slice at most.
+        across_slices = earlier.partitionBy(*keys).orderBy(SLICE)
         carried = (
             slices.groupBy(SLICE, *keys)
-            .agg(F.sum(value).alias("_carried"))
-            .withColumn(
-                "_carried", F.sum("_carried").over(earlier.partitionBy(*keys).orderBy(SLICE))
-            )
+            .agg(F.sum(F.sum(value)).over(across_slices).alias("_carried"))
             .where("_carried IS NOT NULL")
         )
         slices = slices.join(F.broadcast(carried), [SLICE, *keys], "left")

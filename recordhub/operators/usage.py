@@ -19,6 +19,7 @@ from recordhub.operators.accounts import balance_report
 from recordhub.operators.joins import lookup_join
 from recordhub.operators.requests import of_endpoint
 from recordhub.operators.search import newest_records
+from recordhub.scratch import checkpoint
 
 # An HLL sketch of 2^14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -124,7 +125,7 @@ def top_search_terms(logs: DataFrame, top: int = 100) -> DataFrame:
 
 def audit_record_access(logs: DataFrame, master: DataFrame) -> DataFrame:
     """For each person record that was looked up: how often, when, and by how many users."""
-    accesses = (
+    accesses = checkpoint(
         lookups(logs)
         .groupBy(KEY)
         .agg(

@@ -61,4 +61,9 @@ def delete_users(requests: DataFrame, store: TableStore) -> None:
 
 def replay_requests(requests: DataFrame, store: TableStore) -> None:
     """Apply all kinds of account requests together, in time order."""
-    store.commit(replace=account_replay.replay(requests, read_accounts(store))._asdict())
+    before = read_accounts(store)
+    tables = account_replay.replay(requests, before)._asdict()
+    if "usage_logs" in store:
+        logs = {"usage_logs": store.read("usage_logs")}
+        tables["usage_logs"] = accounts.delete_users(before.users, logs, requests)["usage_logs"]
+    store.commit(replace=tables)

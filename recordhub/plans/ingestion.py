@@ -43,9 +43,13 @@ STANDARD_RULES = IdentityRules()
 
 @dataclass(frozen=True)
 class Consolidation:
-    """A published ``dataset``, with the records that were ``loaded`` and the ``final`` number."""
+    """A published ``dataset``, with the records that were ``loaded`` and the ``final`` number.
+
+    ``counted`` has each row as a ``record``, with the ``n_rows`` that it stands for.
+    """
 
     dataset: DataFrame
+    counted: DataFrame
     loaded: int
     final: int
 
@@ -119,6 +123,17 @@ class FolderContents:
         )
 
 
+def extract(raw: RawFolder, format_name: str, output: TableStore) -> DataFrame:
+    """Parse the files of one format and return their records.
+
+    Everything read is published as ``extracted``, with the corrupt rows and the skipped files set
+    aside in partitions of their own.
+    """
+    parsed = scan.read_units(raw, [format_name])
+    output.commit(replace={"extracted": parsed}, partition_by={"extracted": ["kind"]})
+    return units.records(output.read("extracted"))
+
+
 def consolidate_folder(
     raw: RawFolder,
     output: TableStore,
@@ -138,12 +153,13 @@ def consolidate_folder(
         "quarantine": contents.corrupt_rows,
         "keyless_records": contents.named().where(~has_identity).drop("file_columns"),
     }
-    dataset = contents.distinct(as_of=as_of).select("record.*")
+    counted = contents.distinct(as_of=as_of)
+    dataset = counted.select("record.*")
     if loaded := contents.records.count():
         tables[MASTER] = dataset
     output.commit(replace=tables)
     dataset = output.read(MASTER) if loaded else dataset
-    result = Consolidation(dataset, loaded, dataset.count())
+    result = Consolidation(dataset, counted, loaded, dataset.count())
     log.info("%s: %s", MASTER, result)
     return result
 
@@ -216,11 +232,10 @@ def _publish(
     rejects: Mapping[str, DataFrame] | None = None,
     name: str = MASTER,
 ) -> Consolidation:
-    """Publish each ``record``. The returned dataset keeps ``n_rows``, its number of copies, too."""
-    dataset = checkpoint(distinct.select("record", "n_rows"))
-    loaded, final = dataset.selectExpr("coalesce(sum(n_rows), 0)", "count(*)").first()
-    result = Consolidation(dataset, loaded, final)
-    tables = {name: dataset.select("record.*")} if result.final else {}
+    counted = checkpoint(distinct.select("record", "n_rows"))
+    loaded, final = counted.selectExpr("coalesce(sum(n_rows), 0)", "count(*)").first()
+    result = Consolidation(counted.select("record.*"), counted, loaded, final)
+    tables = {name: result.dataset} if final else {}
     output.commit(replace={**tables, **(rejects or {})})
     log.info("%s: %s", name, result)
     return result

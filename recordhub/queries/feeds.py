@@ -37,9 +37,14 @@ def _nested_part(profiles: DataFrame) -> DataFrame:
 
 
 def require_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each profile has all required fields, and which it lacks."""
+    """Write the valid and the rejected profiles apart, and tell which fields each one lacks."""
     checked = quality.check_required(_profiles(spark, data_dir), REQUIRED_PROFILE_FIELDS)
-    return checked.select("profile_id", "is_valid", "missing_fields")
+    store = empty_store(spark)
+    store.commit(
+        replace={"valid": checked.where("is_valid"), "rejected": checked.where("NOT is_valid")}
+    )
+    both = store.read("valid").union(store.read("rejected"))
+    return both.select("profile_id", "is_valid", "missing_fields")
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,14 +124,14 @@ def approx_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the contact feed and the member profiles into one master dataset."""
     feeds = read_tables(spark, data_dir, "contact_feed", "member_profiles")
-    dataset = ingestion.consolidate_feeds(feeds, empty_store(spark)).dataset
-    return dataset.select(*(f"record.{n}" for n in (KEY, *PERSON_COLUMNS, "company")), "n_rows")
+    counted = ingestion.consolidate_feeds(feeds, empty_store(spark)).counted
+    return counted.select(*(f"record.{n}" for n in (KEY, *PERSON_COLUMNS, "company")), "n_rows")
 
 
 def consolidate_validated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and deduplicate the contact feed, setting rows without a name or email aside."""
-    dataset = ingestion.consolidate_validated(_feed(spark, data_dir), empty_store(spark)).dataset
-    return dataset.select(*(f"record.{name}" for name in (KEY, *KEY_COLUMNS)), "n_rows")
+    counted = ingestion.consolidate_validated(_feed(spark, data_dir), empty_store(spark)).counted
+    return counted.select(*(f"record.{name}" for name in (KEY, *KEY_COLUMNS)), "n_rows")
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,19 +10,14 @@ from recordhub.plans import ingestion
 from recordhub.plans.ingestion import FolderContents
 from recordhub.queries.workspace import drop_folder, empty_store
 from recordhub.scratch import scratch_path, stage
-from recordhub.sources import (
-    csv_files,
-    json_files,
-    parquet_files,
-    scan,
-    sql_dumps,
-    units,
-    workbooks,
-    xml_files,
-)
+from recordhub.sources import csv_files, json_files, scan, units
 from recordhub.sources.tables import read_tables
 
 
+def _records(spark: SparkSession, data_dir: str, format_name: str) -> DataFrame:
+    return ingestion.extract(drop_folder(spark, data_dir), format_name, empty_store(spark))
+
+
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file with its size and the format that its extension stands for."""
     return drop_folder(spark, data_dir).manifest
@@ -42,36 +37,32 @@ def text_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all CSV files, each under its own file's header and delimiter."""
-    records = units.records(csv_files.read_units(drop_folder(spark, data_dir)))
-    return records.withColumnRenamed("section", "delimiter")
+    return _records(spark, data_dir, "csv").withColumnRenamed("section", "delimiter")
 
 
 def read_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened records of all JSON files, with the fields that hold a value."""
-    records = units.records(json_files.read_units(drop_folder(spark, data_dir)))
-    return file_columns.without_empty_fields(records).drop("section")
+    return file_columns.without_empty_fields(_records(spark, data_dir, "json")).drop("section")
 
 
 def read_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened rows of all Parquet files, as text."""
-    return units.records(parquet_files.read_units(drop_folder(spark, data_dir))).drop("section")
+    return _records(spark, data_dir, "parquet").drop("section")
 
 
 def read_xml_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all XML files, whatever their tags."""
-    return units.records(xml_files.read_units(drop_folder(spark, data_dir))).drop("section")
+    return _records(spark, data_dir, "xml").drop("section")
 
 
 def read_excel_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every sheet of every workbook, as text."""
-    records = units.records(workbooks.read_units(drop_folder(spark, data_dir)))
-    return records.withColumnRenamed("section", "sheet_name")
+    return _records(spark, data_dir, "excel").withColumnRenamed("section", "sheet_name")
 
 
 def read_sql_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuples that the SQL dumps insert."""
-    records = units.records(sql_dumps.read_units(drop_folder(spark, data_dir)))
-    return records.withColumnRenamed("section", "table_name")
+    return _records(spark, data_dir, "sql").withColumnRenamed("section", "table_name")
 
 
 def resolve_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +108,7 @@ def reingest_repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identities that the master dataset gains from repaired JSON lines."""
     result = ingestion.reingest_repaired(drop_folder(spark, data_dir), empty_store(spark))
     identity = (f"record.{name}" for name in (KEY, *KEY_COLUMNS))
-    return result.dataset.selectExpr(*identity, "n_rows AS n_records")
+    return result.counted.selectExpr(*identity, "n_rows AS n_records")
 
 
 def salvage_delimited_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,13 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from recordhub.functions.text import quoted
-from recordhub.storage import Folder
 
 
 class ConcurrentCommit(RuntimeError):
@@ -40,15 +40,15 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str, run: str | None = None) -> None:
         self.spark, self.root, self.run = spark, root.rstrip("/"), run
-        self._versions = Folder.at(spark, f"{self.root}/_versions")
+        self._versions = _Versions(spark, f"{self.root}/_versions")
         self.version, self._tables, self._runs = 0, {}, []
         self.refresh()._check_run()
 
     def refresh(self, version: int | None = None) -> TableStore:
         """Move to an older ``version``, or to the newest, which another job may have published."""
-        version = version or self._newest_version()
+        version = version or self._versions.newest(self.version)
         if version != self.version:
-            state = json.loads(self._versions.read(f"{version}.json"))
+            state = self._versions.read(version)
             self.version, self._tables, self._runs = version, state["tables"], state["runs"]
         return self
 
@@ -101,20 +101,46 @@ class TableStore:
 
     def _publish(self, changed: Mapping[str, dict]) -> None:
         self._check_run()
-        if self._newest_version() != self.version:
-            raise ConcurrentCommit(f"{self.root} has changed since version {self.version}")
         runs = [*self._runs, self.run] if self.run else self._runs
-        state = json.dumps({"tables": {**self._tables, **changed}, "runs": runs})
-        self._versions.create().write(f"{self.version + 1}.json", [state.encode()])
+        self._versions.add(self.version + 1, {"tables": {**self._tables, **changed}, "runs": runs})
         self.refresh(self.version + 1)
 
     def _check_run(self) -> None:
         if self.run in self._runs:
             raise AlreadyCommitted(f"{self.root} already has the run {self.run!r}")
 
-    def _newest_version(self) -> int:
-        names = self._versions.sizes() if self._versions.exists() else ()
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+
+class _Versions:
+    """The files 1.json, 2.json and so on, reached through Hadoop just as the tables are."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder, self._hadoop_path = folder, spark._jvm.org.apache.hadoop.fs.Path
+        configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._files = self._hadoop_path(folder).getFileSystem(configuration)
+
+    def newest(self, known: int) -> int:
+        """Search upwards from a known version in growing steps; there may be very many."""
+        step = 1
+        while step:
+            if self._files.exists(self._path(known + step)):
+                known, step = known + step, step * 2
+            else:
+                step //= 2
+        return known
+
+    def read(self, version: int) -> dict:
+        with closing(self._files.open(self._path(version))) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def add(self, version: int, state: dict) -> None:
+        pending, target = self._path(f"pending-{uuid.uuid4()}"), self._path(version)
+        with closing(self._files.create(pending)) as stream:
+            stream.write(json.dumps(state).encode())
+        if self._files.exists(target) or not self._files.rename(pending, target):
+            raise ConcurrentCommit(f"{self._folder} already has a version {version}")
+
+    def _path(self, name: int | str):
+        return self._hadoop_path(f"{self._folder}/{name}.json")
 
 
 def _entry(schema: StructType, folders: list[str], partition_by: Sequence[str] = ()) -> dict:

@@ -24,12 +24,14 @@ WHY_REJECTED = "the first line has no comma, semicolon or tab"
 
 # In these patterns ~ stands for the file's delimiter. A quote opens only at the start of a cell.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf'(?:(?:{_QUOTED}|(?!"))[^~\r\n]*+(?:\r(?!\n)[^~\r\n]*+)*+)?+'
-_CELLS = rf"{_CELL}(?:~{_CELL})*+"
+_QUOTE = rf'(?<![^~\n]){_QUOTED}|(?<=[^~\n])"'
+_CELLS = rf'[^"\r\n]*+(?:(?:{_QUOTE}|\r(?!\n))[^"\r\n]*+)*+'
 _LINE_END = r"\r?\n"
 _UNCLOSED = rf'"(?s:.*?)(?=(?:{_LINE_END})?\z)'
 _ROW = rf"(?!\z)({_CELLS}(?:{_UNCLOSED})?)(?:{_LINE_END}|\z)"
-_QUOTED_HEADER = re.compile(rf'(?<![^{DELIMITERS}]){_QUOTED}?')
+# A cell that is only wrapped in quotes is captured without them, and any other as it is written.
+_CELL = rf'\G(?:"(?=[^"]*+"~))?+((?<=")[^"]*+|(?:{_QUOTED})?+[^~]*+)"?~'
+_QUOTED_HEADER = re.compile(rf"(?<![^{DELIMITERS}]){_QUOTED}?")
 
 
 def sniff_delimiter(first_line: str) -> str | None:
@@ -123,7 +125,7 @@ def _pattern(template: str) -> Column:
 
 
 def _cells(line: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(line, "delimiter"), _pattern(rf"\G({_CELL})~"), 1)
+    written = F.regexp_extract_all(F.concat(line, "delimiter"), _pattern(_CELL))
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(
         F.split(line, F.col("delimiter"))
     )

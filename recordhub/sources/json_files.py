@@ -110,7 +110,7 @@ def _document_units(location: Folder, file_name: str, part: range | None) -> Ite
     if content is not None:
         text = content[file.origin :].decode(encoding.codec(name))
         found = _value_units(file_name, text, _strict_decoder())
-        if not found or not units.is_record(found[0]):
+        if not found or units.kind_of(found[0]) != "record":
             raise ValueError("the part is no array of objects")
         yield from found
 

@@ -34,15 +34,16 @@ def read_units(raw: RawFolder) -> DataFrame:
     return PartedFormat("parquet", REJECTED, read_records, _row_group_cuts).read_units(raw)
 
 
-def read_records(location: Folder, file_name: str, part: range | None = None) -> Iterator[tuple]:
+def read_records(
+    location: Folder, file_name: str, part: range | None = None
+) -> Iterator[pa.RecordBatch]:
     with location.open(file_name) as stream:
         batches = pq.ParquetFile(stream).iter_batches(_BATCH_ROWS, part, use_threads=False)
         for batch in batches:
             columns = zip(batch.schema.names, batch.columns)
             leaves = [leaf for name, values in columns for leaf in _leaves(name, values)]
-            headers = [name for name, _ in leaves]
-            for cells in zip(*(_texts(values) for _, values in leaves)):
-                yield units.record(file_name, headers, cells)
+            headers, values = zip(*leaves)
+            yield units.record_batch(file_name, list(headers), list(map(_texts, values)))
 
 
 def _row_group_cuts(location: Folder, file_name: str, split_bytes: int) -> Iterator[int]:
@@ -72,13 +73,15 @@ def _leaves(name: str, values: pa.Array) -> Iterator[tuple[str, pa.Array]]:
         yield name, values
 
 
-def _texts(values: pa.Array) -> list[str]:
+def _texts(values: pa.Array) -> pa.Array:
     kind = values.type
     if pa.types.is_floating(kind):
-        return [_float_text(number) for number in values.to_numpy(zero_copy_only=False)]
+        return pa.array(map(_float_text, values.to_numpy(zero_copy_only=False)), pa.string())
     if pa.types.is_nested(kind) or pa.types.is_decimal(kind) or _holds_bytes(kind):
-        return [_cell(value) for value in values.to_pylist(maps_as_pydicts="lossy")]
-    return values.cast(pa.large_string()).fill_null("").to_numpy(zero_copy_only=False).tolist()
+        return pa.array(map(_cell, values.to_pylist(maps_as_pydicts="lossy")), pa.string())
+    texts = values.cast(pa.string()).fill_null("")
+    texts.validate(full=True)
+    return texts
 
 
 def _holds_bytes(kind: pa.DataType) -> bool:

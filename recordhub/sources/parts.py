@@ -32,7 +32,7 @@ class PartedFormat:
 
     name: str
     rejected: str
-    read: Callable[[Folder, str, range | None], Iterator[tuple]]
+    read: Callable[[Folder, str, range | None], Iterator]
     cuts: Callable[[Folder, str, int], Iterable[int]]
 
     def read_units(self, raw: RawFolder) -> DataFrame:
@@ -68,8 +68,9 @@ class PartedFormat:
     def _read(self, raw: RawFolder, work: DataFrame) -> DataFrame:
         location = raw.location
 
-        def read(file_name: str, part: list[int] | None = None) -> Iterator[tuple]:
+        def read(file_name: str, part: list[int] | None = None) -> Iterator:
             attempt = partial(self.read, location, file_name, part and range(*part))
-            return units.all_or_nothing(file_name, attempt, self.rejected)
+            guard = units.all_or_nothing if part is None else units.until_failure
+            return guard(file_name, attempt, self.rejected)
 
         return flat_map(work, read, units.SCHEMA)

@@ -45,19 +45,19 @@ def read_units(raw: RawFolder, formats: Iterable[str] = tuple(_READERS)) -> Data
 def screen(raw: RawFolder) -> DataFrame:
     """The files that ``read_units`` would skip (file_name, status, explanation).
 
-    CSV and JSON files are judged by their first line and dumps are always accepted, so those
+    CSV and JSON files are screened by their first line and dumps are always accepted, so those
     are not read through.
     """
     location = raw.location
 
-    def judge(file_name: str, format: str) -> Iterator[tuple]:
+    def check(file_name: str, format: str) -> Iterator[tuple]:
         line = TextFile(location, file_name).first_line()
         if format == "csv" and csv_files.sniff_delimiter(line) is None:
             yield units.skipped(file_name, csv_files.REJECTED, csv_files.WHY_REJECTED)
         if format == "json" and not json_files.opens_like_json(line):
             yield units.skipped(file_name, json_files.REJECTED, json_files.WHY_REJECTED)
 
-    by_first_line = flat_map(raw.files("csv", "json").drop("size_bytes"), judge, units.SCHEMA)
+    by_first_line = flat_map(raw.files("csv", "json").drop("size_bytes"), check, units.SCHEMA)
     by_content = read_units(raw, [name for name in _READERS if name not in TEXT_FORMATS])
     return units.skipped_files(by_first_line.unionByName(by_content))
 

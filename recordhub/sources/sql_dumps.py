@@ -20,8 +20,8 @@ from recordhub.sources.tasks import flat_map
 # set aside as corrupt, not misread.
 MAX_NESTING = 8
 
-_SINGLE_QUOTED = r"'(?:[^'\\]++|\\(?s:.)|'')*+'"
-_DOUBLE_QUOTED = r'"(?:[^"\\]++|\\(?s:.)|"")*+"'
+_SINGLE_QUOTED = r"'[^'\\]*+(?:(?:\\(?s:.)|'')[^'\\]*+)*+'"
+_DOUBLE_QUOTED = r'"[^"\\]*+(?:(?:\\(?s:.)|"")[^"\\]*+)*+"'
 _QUOTED = rf"{_SINGLE_QUOTED}|{_DOUBLE_QUOTED}|`(?:[^`]++|``)*+`"
 _COMMENT = r"--[^\n]*+|/\*(?:[^*]++|\*(?!/))*+\*/"
 _GAP = rf"(?:\s++|{_COMMENT})*+"

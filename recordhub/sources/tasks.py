@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,20 +13,25 @@ from pyspark.sql.types import StructType
 
 def flat_map(
     work: DataFrame,
-    produce: Callable[..., Iterable[tuple]],
+    produce: Callable[..., Iterable[tuple | pa.RecordBatch]],
     schema: str,
     batch_rows: int = 4_096,
 ) -> DataFrame:
     """The rows that ``produce`` yields when called with the columns of each row of ``work``.
 
     Output is streamed in Arrow batches of ``batch_rows``, so one input row may yield any amount.
+    ``produce`` may also yield whole batches.
     """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for item in batch.to_pylist() for row in produce(**item))
-        for chunk in batched(rows, batch_rows):
-            yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)
+        for are_batches, items in groupby(rows, lambda item: isinstance(item, pa.RecordBatch)):
+            if are_batches:
+                yield from (batch.cast(arrow_schema) for batch in items)
+                continue
+            for chunk in batched(items, batch_rows):
+                yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
     return work.mapInArrow(run, spark_schema)

@@ -15,10 +15,10 @@ Because columns travel as data, a folder with a million different layouts is sti
 from __future__ import annotations
 
 import json
-from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from recordhub.storage import StorageError
@@ -28,6 +28,8 @@ SCHEMA = (
     "reason STRING, raw_text STRING"
 )
 
+_COLUMNS = [column.split()[0] for column in SCHEMA.split(",")]
+
 _BUFFERED_UNITS = 100_000
 
 
@@ -43,6 +45,17 @@ def named_record(file_name: str, fields: dict[str, str]) -> tuple:
     return record(file_name, headers, [fields[header] for header in headers])
 
 
+def record_batch(
+    file_name: str, headers: Sequence[str], columns: Sequence[pa.Array]
+) -> pa.RecordBatch:
+    """Text columns turned into one record per row, without making a Python object of any value."""
+    n_rows, width = len(columns[0]), len(columns)
+    by_row = np.arange(width * n_rows).reshape(width, n_rows).T.ravel()
+    cells = pa.FixedSizeListArray.from_arrays(pa.concat_arrays(columns).take(by_row), width)
+    unit = record(file_name, headers, cells)
+    return pa.record_batch([v if v is cells else pa.repeat(v, n_rows) for v in unit], _COLUMNS)
+
+
 def corrupt(file_name: str, reason: str, raw_text: str) -> tuple:
     return file_name, "corrupt", None, None, None, reason, raw_text
 
@@ -51,8 +64,8 @@ def skipped(file_name: str, status: str, explanation: str) -> tuple:
     return file_name, "skipped", None, None, None, status, explanation
 
 
-def is_record(unit: tuple) -> bool:
-    return unit[1] == "record"
+def kind_of(unit: tuple) -> str:
+    return unit[1]
 
 
 def json_text(value: object) -> str:
@@ -60,28 +73,38 @@ def json_text(value: object) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
-def all_or_nothing(
-    file_name: str,
-    read: Callable[[], Iterator[tuple]],
-    status: str,
-    buffered: int = _BUFFERED_UNITS,
-) -> Iterator[tuple]:
-    """The units of a file, or only a ``skipped`` unit if ``read`` fails anywhere in it.
+def until_failure(file_name: str, read: Callable[[], Iterator], status: str) -> Iterator:
+    """The units of ``read``, ending in a ``skipped`` unit if it fails.
 
-    A file of more than ``buffered`` units is read twice, to check and then to emit, so memory
-    stays bounded. Parsers raise all sorts of errors on damaged input; only failures of the
-    storage or the machine are let through.
+    Parsers raise all sorts of errors on damaged input. Only failures of the storage or the machine
+    are let through, so that Spark retries the task.
     """
     try:
-        reading = read()
-        first = list(islice(reading, buffered))
-        has_more = bool(deque(reading, maxlen=1))
+        yield from read()
     except (StorageError, MemoryError):
         raise
     except Exception as error:
         yield skipped(file_name, status, f"{type(error).__name__}: {error}")
-    else:
-        yield from read() if has_more else first
+
+
+def all_or_nothing(
+    file_name: str, read: Callable[[], Iterator], status: str, buffered: int = _BUFFERED_UNITS
+) -> Iterator:
+    """The units of a file, or only a ``skipped`` unit if ``read`` fails anywhere in it.
+
+    A file of more than ``buffered`` units is read twice, to check and then to emit, so memory
+    stays bounded.
+    """
+    kept, count = [], 0
+    for item in until_failure(file_name, read, status):
+        is_batch = isinstance(item, pa.RecordBatch)
+        if not is_batch and kind_of(item) == "skipped":
+            yield item
+            return
+        count += len(item) if is_batch else 1
+        if count <= buffered:
+            kept.append(item)
+    yield from kept if count <= buffered else read()
 
 
 def records(units: DataFrame) -> DataFrame:

@@ -84,7 +84,8 @@ def test_an_account_is_in_all_three_tables_or_in_none(spark, odd_dir, store, job
     users, keys, credits = (now - then for now, then in zip(ids(), before))
     assert users == keys == credits - before[0]
     assert min(users) > max(set.union(*before) - {None})
-    assert (before[0] - ids()[0]).isdisjoint(set.union(*ids()))
+    callers = {row["user_id"] for row in dicts(store.read("usage_logs"))}
+    assert (before[0] - ids()[0]).isdisjoint(set.union(callers, *ids()))
     assert max(bag(store.read("api_keys").select("id")).values()) == 1
     assert max(bag(store.read("users").select("email")).values()) == 1
     assert store.version == version + 1

@@ -35,6 +35,12 @@ def test_readers_keep_their_version_and_late_writers_are_refused(spark, store):
     assert other.refresh(version=1).read("a").count() == 1
 
 
+def test_a_store_opens_at_its_newest_version(spark, store):
+    for version in range(1, 20):
+        store.commit()
+        assert TableStore(spark, store.root).version == version
+
+
 def test_a_named_run_is_committed_once(spark, store):
     TableStore(spark, store.root, run="april").commit(append={"a": spark.range(1)})
     TableStore(spark, store.root, run="may").commit(append={"a": spark.range(1)})

@@ -102,12 +102,13 @@ def test_a_storage_failure_is_not_mistaken_for_a_bad_file(spark, tmp_path):
 
 @pytest.mark.parametrize("buffered", [1, 2, 10])
 def test_a_file_gives_all_its_records_or_none(buffered):
+    records = [units.record("f", ["n"], [cell]) for cell in ("first", "second")]
+
     def failing():
-        yield from [("first",), ("second",)]
+        yield from records
         raise ValueError("cut off")
 
-    sound = units.all_or_nothing("f", lambda: iter([("first",), ("second",)]), "bad", buffered)
-    assert list(sound) == [("first",), ("second",)]
+    assert list(units.all_or_nothing("f", lambda: iter(records), "bad", buffered)) == records
     broken = units.all_or_nothing("f", failing, "bad", buffered)
     assert list(broken) == [units.skipped("f", "bad", "ValueError: cut off")]
 
