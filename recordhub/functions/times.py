@@ -11,9 +11,9 @@ ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def run_time(as_of: datetime | None = None) -> Column:
-    """A fixed instant in whole seconds: ``as_of`` (UTC unless it has a zone), or else now."""
+    """A fixed instant: ``as_of`` (UTC unless it has a zone), or else now."""
     moment = as_of or datetime.now(timezone.utc)
-    return F.lit(moment.replace(microsecond=0, tzinfo=moment.tzinfo or timezone.utc))
+    return F.lit(moment.replace(tzinfo=moment.tzinfo or timezone.utc))
 
 
 def parse_utc_seconds(text: Column | str) -> Column:

@@ -31,11 +31,14 @@ def not_yet_in(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     A direct anti join would shuffle the whole table. Narrowing the table to the batch's keys first
     lets Spark broadcast a small batch and only scan the table.
     """
-    known = table.select(key).join(batch.select(key), key, "left_semi").distinct()
+    known = lookup_join(table.select(key), batch.select(key), key, "left_semi").distinct()
     return batch.join(known, key, "left_anti").select(*batch.columns)
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """A scanned table in at least one partition per core, ahead of costly work on every row."""
+    """A small scanned table dealt out to all cores, ahead of costly work on every row.
+
+    Spark cuts a small file into one split per core, but a single row group still falls into one.
+    """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+    return table if table.rdd.getNumPartitions() > cores else table.repartition(cores)

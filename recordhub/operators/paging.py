@@ -90,7 +90,7 @@ def run_searches(
     ).withColumnsRenamed({"low": "page_low", "high": "page_high"})
     ranked = _rank(index, records, _touched_buckets(buckets, pages))
     rows = (
-        pages.join(_by_stretch(ranked).hint("shuffle_hash"), ["filter_id", "stretch"])
+        pages.join(_by_stretch(ranked), ["filter_id", "stretch"])
         .where("low < page_high AND high > page_low")
         .selectExpr(
             "*", "explode(sequence(greatest(low, page_low), least(high, page_high) - 1)) AS place"
@@ -147,7 +147,7 @@ def _rank(index: FilterIndex, records: DataFrame, touched: DataFrame) -> DataFra
         .where("bucket BETWEEN first_bucket AND last_bucket")
         .groupBy("filter_id", "bucket", "record")
         .count()
-        .join(touched.hint("shuffle_hash"), ["filter_id", "bucket"])
+        .join(touched, ["filter_id", "bucket"])
     )
     return total_before(copies, ["filter_id", "bucket"], ["record"], "count", "before").selectExpr(
         "filter_id",

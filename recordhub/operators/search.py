@@ -67,6 +67,7 @@ def search_page(
     matches = filter_records(master, terms, ignore_case)
     if offset + limit <= TOP_K_ROWS:
         order = [quoted(name) for name in page_order(master)]
+        # The window sees only the rows of the page.
         place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         page = matches.orderBy(*order).offset(offset).limit(limit)
         page = page.withColumn("match_no", place + offset)

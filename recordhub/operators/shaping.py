@@ -120,7 +120,7 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 def conform_for_load(
     dataset: DataFrame, as_of: datetime | None = None, keep_nulls: bool = False
 ) -> DataFrame:
-    """A dataset as the serving table stores it: all text, apart from ``ingest_timestamp``.
+    """A dataset as the serving table stores it: text, and ``ingest_timestamp`` in whole seconds.
 
     Names are lower-cased, with ``_`` for spaces and hyphens. A timestamp given as text is parsed,
     and is null if invalid; a dataset without the column is stamped with the run time. Missing
@@ -130,7 +130,7 @@ def conform_for_load(
     convert = to_text if keep_nulls else fill_missing
     dataset = convert(dataset.toDF(*names), keep=[INGESTED_AT])
     if INGESTED_AT not in names:
-        return stamp(dataset, as_of)
+        dataset = stamp(dataset, as_of)
     if isinstance(dataset.schema[INGESTED_AT].dataType, T.TimestampType):
         return dataset.withColumn(INGESTED_AT, F.date_trunc("second", INGESTED_AT))
     written = F.col(INGESTED_AT).cast("string")

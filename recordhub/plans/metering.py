@@ -76,6 +76,7 @@ def serve_searches(
 
 def served_records(store: TableStore) -> DataFrame:
     """The page of each request that ``serve_searches`` answered: request_id, row_no and record."""
+    # A page has a bounded size, and as one row it can be looked up by any number of requests.
     pages = store.read("search_pages").groupBy("search_id")
     packed = pages.agg(F.expr("collect_list(struct(row_no, record)) AS page"))
     answered = lookup_join(store.read("search_results"), packed, "search_id", "inner")
@@ -116,8 +117,8 @@ def settle_period(
 ) -> DataFrame:
     """Bill searches and lookups against shared balances, with top-ups in between.
 
-    Results are only counted, not fetched. The rest are published as ``refused_requests``. Returns
-    the rows that the usage log gained, with their ``request_id``.
+    Results are only counted, not fetched. Unpaid calls are published as ``refused_requests``.
+    Returns the rows that the usage log gained, with their ``request_id``.
     """
     accounts = read_accounts(store)
     outcomes = _settle(requests, accounts, tariff, topup_entries(account_requests, accounts.users))
@@ -155,6 +156,7 @@ def _settle(
 
 
 def _page_size() -> Column:
+    """How many of the ``total_records`` are on the page; none if the total is null."""
     return F.expr("least(greatest(total_records - effective_offset, 0), effective_limit)")
 
 
@@ -164,9 +166,9 @@ def _query_params() -> Column:
         "nullif(name_like, '') AS name_like, nullif(email_like, '') AS email_like)"
     )
     without_nulls = {"ignoreNullFields": "true"}
-    return F.when(F.col("endpoint") == SEARCH, F.to_json(search_params, without_nulls)).otherwise(
-        F.to_json(F.struct(F.col(KEY).alias("key")), without_nulls)
-    )
+    of_search = F.to_json(search_params, without_nulls)
+    of_lookup = F.to_json(F.struct(F.col(KEY).alias("key")), without_nulls)
+    return F.when(F.col("endpoint") == SEARCH, of_search).otherwise(of_lookup)
 
 
 def _commit(

@@ -16,11 +16,13 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from recordhub.functions.text import quoted
+from recordhub.storage import hadoop_path
 
 
 class ConcurrentCommit(RuntimeError):
@@ -99,6 +101,12 @@ class TableStore:
             }
         self._publish({name: written.result() for name, written in writes.items()})
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have scattered, as a stream's do."""
+        columns = self._tables[name]["partition_by"]
+        merged = self.read(name).hint("rebalance", *columns)
+        self.commit(replace={name: merged}, partition_by={name: columns})
+
     def _publish(self, changed: Mapping[str, dict]) -> None:
         self._check_run()
         runs = [*self._runs, self.run] if self.run else self._runs
@@ -114,9 +122,7 @@ class _Versions:
     """The files 1.json, 2.json and so on, reached through Hadoop just as the tables are."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder, self._hadoop_path = folder, spark._jvm.org.apache.hadoop.fs.Path
-        configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._files = self._hadoop_path(folder).getFileSystem(configuration)
+        self._files, self._folder = hadoop_path(spark, folder)
 
     def newest(self, known: int) -> int:
         """Search upwards from a known version in growing steps; there may be very many."""
@@ -139,8 +145,8 @@ class _Versions:
         if self._files.exists(target) or not self._files.rename(pending, target):
             raise ConcurrentCommit(f"{self._folder} already has a version {version}")
 
-    def _path(self, name: int | str):
-        return self._hadoop_path(f"{self._folder}/{name}.json")
+    def _path(self, name: int | str) -> JavaObject:
+        return self._folder.suffix(f"/{name}.json")
 
 
 def _entry(schema: StructType, folders: list[str], partition_by: Sequence[str] = ()) -> dict:

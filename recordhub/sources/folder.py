@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordhub.sources.tasks import flat_map
@@ -29,13 +29,14 @@ _OPEN_COST_BYTES = 8 << 10
 _SMALLEST_TASK_BYTES = 2 << 20
 
 
-def is_supported(file_name: str) -> bool:
-    endings = tuple(f".{ending}" for endings in EXTENSIONS.values() for ending in endings)
-    return file_name.lower().endswith(endings)
+def format_of(file_name: str) -> str | None:
+    """The format that a file name's extension stands for, in any case; ``None`` if unsupported."""
+    _, dot, extension = file_name.lower().rpartition(".")
+    return next((name for name, known in EXTENSIONS.items() if dot and extension in known), None)
 
 
 def file_format(column: str = "file_name") -> Column:
-    """The format that a file name's extension stands for, in any case; null if unsupported."""
+    """``format_of`` as a column."""
     cases = " ".join(
         rf"WHEN {column} RLIKE r'(?i)\.({'|'.join(extensions)})\z' THEN '{name}'"
         for name, extensions in EXTENSIONS.items()
@@ -52,6 +53,7 @@ class RawFolder:
 
     location: Folder
     manifest: DataFrame
+    sizes_by_format: Mapping[str | None, Sequence[int]]
     split_bytes: int = SPLIT_BYTES
 
     @classmethod
@@ -78,7 +80,10 @@ class RawFolder:
         manifest = spark.createDataFrame(listing).select(
             "file_name", file_format().alias("format"), "size_bytes"
         )
-        return cls(location, manifest, split_bytes)
+        sizes_by_format = defaultdict(list)
+        for name, size in sizes.items():
+            sizes_by_format[format_of(name)].append(size)
+        return cls(location, manifest, sizes_by_format, split_bytes)
 
     def files(self, *formats: str, extra: DataFrame | None = None) -> DataFrame:
         """The files of these formats, dealt out so that a task gets about ``split_bytes``.
@@ -88,12 +93,12 @@ class RawFolder:
         chosen = self.manifest.where(F.col("format").isin(*formats))
         if extra is not None:
             chosen = chosen.join(extra, "file_name", "left")
-        work = sum(self._totals[name].work for name in formats if name in self._totals)
-        return self.deal(chosen, work)
+        sizes = (size for name in formats for size in self.sizes_by_format[name])
+        return self.deal(chosen, sum(size + _OPEN_COST_BYTES for size in sizes))
 
     def bytes_in_large_files(self, format_name: str) -> int:
         """The total size of the format's files that exceed ``split_bytes``."""
-        return self._totals[format_name].large if format_name in self._totals else 0
+        return sum(size for size in self.sizes_by_format[format_name] if size > self.split_bytes)
 
     def deal(self, work_list: DataFrame, work_bytes: int) -> DataFrame:
         """Spread a list of files or ranges over as many tasks as ``work_bytes`` calls for."""
@@ -103,14 +108,6 @@ class RawFolder:
         tasks = max(needed, useful)
         return work_list.repartition(tasks) if tasks > 1 else work_list.coalesce(1)
 
-    @cached_property
-    def _totals(self) -> dict[str, Row]:
-        totals = self.manifest.groupBy("format").agg(
-            F.expr(f"sum(size_bytes + {_OPEN_COST_BYTES}) AS work"),
-            F.expr(f"sum(if(size_bytes > {self.split_bytes}, size_bytes, 0)) AS large"),
-        )
-        return {row["format"]: row for row in totals.collect()}
-
 
 def unpack_files(archive: DataFrame, path: str) -> None:
     """Lay out a table of ``file_name`` and ``content`` as files in a folder, in parallel."""

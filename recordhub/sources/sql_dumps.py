@@ -20,6 +20,7 @@ from recordhub.sources.tasks import flat_map
 # set aside as corrupt, not misread.
 MAX_NESTING = 8
 
+# What hides punctuation: quotes and comments. A sign is a - or / that opens no comment.
 _SINGLE_QUOTED = r"'[^'\\]*+(?:(?:\\(?s:.)|'')[^'\\]*+)*+'"
 _DOUBLE_QUOTED = r'"[^"\\]*+(?:(?:\\(?s:.)|"")[^"\\]*+)*+"'
 _QUOTED = rf"{_SINGLE_QUOTED}|{_DOUBLE_QUOTED}|`(?:[^`]++|``)*+`"
@@ -27,6 +28,7 @@ _COMMENT = r"--[^\n]*+|/\*(?:[^*]++|\*(?!/))*+\*/"
 _GAP = rf"(?:\s++|{_COMMENT})*+"
 _SIGN = r"-(?!-)|/(?!\*)"
 
+# A statement runs to its semicolon, or to the end of the text if it has none.
 _BODY = rf"""(?:[^;'"`/-]++|{_QUOTED}|{_COMMENT}|{_SIGN})*+"""
 _STATEMENT = rf"{_GAP}({_BODY}(?:;|(?s:.*)))"
 _GRAMMAR = Grammar(_BODY, ";", openers=("'", '"', "`", "/*"))
@@ -37,11 +39,13 @@ def _parenthesized(depth: int) -> str:
     return rf"""\((?:[^()'"`/-]++|{_QUOTED}|{_COMMENT}|{_SIGN}{inner})*+\)"""
 
 
+# A parenthesized list, and one of its items without the blanks and comments around it.
 _LIST = _parenthesized(MAX_NESTING)
 _PIECE = rf"""(?:[^\s,()'"`/-]++|{_QUOTED}|{_SIGN}|{_LIST})"""
 _ITEM = rf"\G[(,]{_GAP}((?:{_PIECE}(?:{_GAP}{_PIECE})*+)?+){_GAP}"
 _NAME = rf"""(?:{_QUOTED}|(?:[^\s.,;()'"`/-]++|{_SIGN})++)"""
 
+# An insert's target captures the table name and the column list. Its tuples follow without a break.
 _INSERT = rf"(?i)\AINSERT\b{_GAP}INTO\b{_GAP}"
 _TARGET = rf"{_INSERT}(?:{_NAME}{_GAP}\.{_GAP})*+({_NAME}){_GAP}({_LIST}){_GAP}"
 _TUPLE = rf"(?:{_TARGET}VALUES\b|\G,){_GAP}({_LIST}){_GAP}"
@@ -63,16 +67,15 @@ def read_units(raw: RawFolder) -> DataFrame:
     reason = F.when(~statement.rlike(_TARGET), "no_column_list").when(
         ~statement.rlike(_COMPLETE), "unfinished_statement"
     )
+    table_name, column_list = (F.regexp_extract(statement, _TARGET, group) for group in (1, 2))
     inserts = (
         blocks.select("file_name", F.explode(_find(F.col("text"), _STATEMENT)).alias("statement"))
         .where(statement.rlike(_INSERT) & ~statement.rlike(_FROM_QUERY))
         .select(
             "*",
             reason.alias("reason"),
-            _name(F.regexp_extract(statement, _TARGET, 1)).alias("section"),
-            F.transform(_find(F.regexp_extract(statement, _TARGET, 2), _ITEM), _name).alias(
-                "headers"
-            ),
+            _name(table_name).alias("section"),
+            F.transform(_find(column_list, _ITEM), _name).alias("headers"),
         )
         .withColumn("raw_text", F.when(F.isnotnull("reason"), statement))
     )
@@ -127,6 +130,5 @@ def _string(written: Column) -> Column:
         return F.when(piece.startswith("\\"), escaped).otherwise(plain(piece))
 
     pieces = _find(inside, r"(?s)\\.|[^\\]++", group=0)
-    return F.when(written.contains("\\"), F.array_join(F.transform(pieces, resolve), "")).otherwise(
-        plain(inside)
-    )
+    unescaped = F.array_join(F.transform(pieces, resolve), "")
+    return F.when(written.contains("\\"), unescaped).otherwise(plain(inside))

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -20,13 +21,18 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _UNFINISHED = re.compile(r"\.pending-[0-9a-f]{32}")
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path through which Spark itself reaches a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI. A plain path lies on the session's default file system."""
     if _URI.fullmatch(location):
         return location
-    paths = spark._jvm.org.apache.hadoop.fs
-    default = paths.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
-    return default.makeQualified(paths.Path(location)).toString()
+    files, path = hadoop_path(spark, location)
+    return files.makeQualified(path).toString()
 
 
 class StorageError(Exception):

@@ -17,7 +17,7 @@ from recordhub.scratch import checkpoint
 from recordhub.sinks.serving_table import ServingTable
 from recordhub.sinks.store import TableStore
 from recordhub.sources import scan
-from recordhub.sources.folder import RawFolder, is_supported
+from recordhub.sources.folder import RawFolder, format_of
 from recordhub.storage import Folder
 
 FILES_PER_BATCH = 100_000
@@ -30,7 +30,7 @@ def load_feed(feed: DataFrame, table: ServingTable) -> DataStreamWriter:
 
     def load(batch: DataFrame, batch_id: int) -> None:
         first_sightings = first_per_key(shaping.key_records(batch), order=["row_id"])
-        _append_new_keys(shaping.conform_for_load(shaping.stamp(first_sightings)), table)
+        _append_new_keys(shaping.stamp(first_sightings), table)
 
     table.ensure_columns()
     return feed.writeStream.foreachBatch(load)
@@ -88,9 +88,10 @@ def _overlooked(location: Folder) -> dict[str, int]:
     return {
         name: size
         for name, size in location.sizes().items()
-        if (size == 0 or name.startswith((".", "_"))) and is_supported(name)
+        if (size == 0 or name.startswith((".", "_"))) and format_of(name)
     }
 
 
 def _append_new_keys(rows: DataFrame, table: ServingTable) -> None:
-    table.append(not_yet_in(checkpoint(rows), table.read(), KEY))
+    stored_form = checkpoint(shaping.conform_for_load(rows))
+    table.append(not_yet_in(stored_form, table.read(), KEY))

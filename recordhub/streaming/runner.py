@@ -43,7 +43,12 @@ def catch_up(writer: DataStreamWriter, checkpoint_path: str) -> None:
 def unseen_requests(batch: DataFrame, store: TableStore, name: str) -> DataFrame:
     """The distinct requests of a batch that the store's table ``name`` has no row for yet."""
     batch = checkpoint(batch)
-    return checkpoint(not_yet_in(batch, store.read(name), "request_id")) if name in store else batch
+    if name not in store:
+        return batch
+    # Ids rise with time, so this range lets the scan skip nearly all of the table's files.
+    id_range = batch.select(F.min("request_id"), F.max("request_id")).first()
+    nearby = store.read(name).where(F.col("request_id").between(*id_range))
+    return checkpoint(not_yet_in(batch, nearby, "request_id"))
 
 
 def deliveries(table: DataFrame, position: Column, count: int = DELIVERIES) -> Iterator[DataFrame]:

@@ -55,6 +55,9 @@ def test_appends_match_columns_by_name_and_keep_the_partitioning(spark, store):
     store.commit(append={"t": frame(spark, [("01", 1)], schema)})
     store.commit(append={"t": frame(spark, [(2, "02")], "n INT, day STRING")})
     assert_rows(store.read("t"), [("01", 1), ("02", 2)])
+    store.compact("t")
+    assert len(store.locations("t")) == 1
+    assert_rows(store.read("t"), [("01", 1), ("02", 2)])
     assert all("/day=0" in path for path in store.read("t").inputFiles())
 
 
