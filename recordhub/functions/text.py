@@ -58,8 +58,12 @@ def strip(value: Column | str, blank: str = WHITE_SPACE) -> Column:
 
 def clean(value: Column | str) -> Column:
     """Delete control characters, collapse white space to single spaces and trim; null is ``''``."""
-    printable = F.regexp_replace(or_empty(value), CONTROL_CHARACTERS, "")
-    return F.trim(F.regexp_replace(printable, r"\p{IsWhite_Space}+", " "))
+    value = or_empty(value)
+    printable = F.regexp_replace(value, CONTROL_CHARACTERS, "")
+    collapsed = F.regexp_replace(printable, r"\p{IsWhite_Space}+", " ")
+    # Most values are printable ASCII with single spaces, which is much cheaper to test for.
+    is_tidy = value.rlike(r"\A[ -~]*+\z") & ~value.contains("  ")
+    return F.trim(F.when(is_tidy, value).otherwise(collapsed))
 
 
 def sanitize(value: Column | str, max_length: int = MAX_STORED_LENGTH) -> Column:

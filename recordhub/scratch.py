@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
         folder = _temporary_folder()
-    if not in_use:
+    if urlsplit(folder).path not in (in_use or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
