@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_HOT_SHARE = 0.01
+_SALTS_PER_PARTITION = 8
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -25,6 +28,22 @@ def lookup_join(
     return facts.join(reshuffled, keys, how)
 
 
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "left"
+) -> DataFrame:
+    """A ``lookup_join`` for stored facts that are known to have very hot keys.
+
+    One more pass over the facts finds every key with over 1% of them. Those rows are spread over
+    all partitions by ``row_id``, and only their few lookup rows are copied to each.
+    """
+    [hot_keys] = facts.where(F.isnotnull(key)).freqItems([key], _HOT_SHARE).first()
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(hot_keys), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup_join(salted, copied, [key, "_salt"], how).drop("_salt")
+
+
 def not_yet_in(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of a batch with distinct keys whose key a much larger table lacks.
 

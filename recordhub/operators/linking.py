@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordhub.operators.components import FINISHING_EDGES, connected_components
-from recordhub.operators.joins import lookup_join
+from recordhub.operators.joins import salted_join
 from recordhub.operators.shaping import normalize_identity
 from recordhub.scratch import checkpoint
 
@@ -29,7 +29,7 @@ def link_rows(feed: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFr
     )
     components = connected_components(rows.select("a", "b"), finishing_edges)
     placed = rows.withColumn("node", F.expr("coalesce(a, b, 'row ' || row_id)"))
-    return lookup_join(placed, components, "node").selectExpr(
+    return salted_join(placed, components, "node", "row_id").selectExpr(
         *feed.columns, "coalesce(component, node) AS component"
     )
 
@@ -40,7 +40,7 @@ def name_clusters(linked: DataFrame) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.expr("min(row_id) AS cluster_id"), F.expr("count(*) AS cluster_size")
     )
-    return lookup_join(members, clusters, "component", "inner").drop("component")
+    return salted_join(members, clusters, "component", "row_id", "inner").drop("component")
 
 
 def cluster_rows(feed: DataFrame) -> DataFrame:

@@ -37,9 +37,8 @@ _READERS = {
 
 def read_units(raw: RawFolder, formats: Iterable[str] = tuple(_READERS)) -> DataFrame:
     """The records, corrupt rows and skipped files of these formats, and the unsupported files."""
-    return reduce(
-        DataFrame.unionByName, (_READERS[name](raw) for name in formats), _unsupported(raw)
-    )
+    present = (_READERS[name](raw) for name in formats if raw.sizes_by_format[name])
+    return reduce(DataFrame.unionByName, present, _unsupported(raw))
 
 
 def screen(raw: RawFolder) -> DataFrame:

@@ -22,6 +22,7 @@ from recordhub.storage import Folder
 
 FILES_PER_BATCH = 100_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -73,6 +74,8 @@ def load_folder(
 
     table.ensure_columns()
     load(unjournaled({name: size for name, size in _overlooked(location).items() if size}))
+    # By default Spark starts one task per file of a batch just to look up its size.
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)

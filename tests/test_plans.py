@@ -93,3 +93,12 @@ def test_a_hot_key_is_split_even_against_an_aggregated_side(spark, how):
         joined = joins.lookup_join(facts, lookup, "k", how).checkpoint()
     rows_per_task = bag(joined.selectExpr("spark_partition_id()"))
     assert rows_per_task.total() == 120_000 and max(rows_per_task.values()) < 12_000
+
+
+def test_salting_evens_out_a_hot_key_of_any_size(spark):
+    facts = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 1)) AS k")
+    lookup = spark.range(20_000).selectExpr("id AS k", "-id AS v")
+    with settings(spark, AS_IF_LARGE):
+        joined = joins.salted_join(facts, lookup, "k", "id").checkpoint()
+    assert bag(joined) == bag(facts.join(lookup, "k", "left"))
+    assert max(bag(joined.selectExpr("spark_partition_id()")).values()) < 30_000 / 6
