@@ -28,9 +28,12 @@ def first_per_key(
     others = [quoted(name) for name in frame.columns if name not in keys]
     ranked = F.struct(F.struct(*order).alias("rank"), F.struct(*others).alias("fields"))
     grouped = frame.groupBy(*keys).agg(F.min(ranked).alias("_first"), *totals)
+    added = grouped.columns[len(keys) + 1 :]
+    if clashes := set(added) & set(frame.columns):
+        raise ValueError(f"the table already has the columns {sorted(clashes)}")
     return grouped.selectExpr(
         *(name if name in keys else f"_first.fields.{quoted(name)}" for name in frame.columns),
-        *grouped.columns[len(keys) + 1 :],
+        *added,
     )
 
 

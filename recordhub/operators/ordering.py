@@ -46,6 +46,8 @@ def slice_count(slices: DataFrame) -> int:
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
     """Add the column ``name``, counting from ``first`` without gaps in ascending ``order``."""
+    if name in frame.columns:
+        raise ValueError(f"the table already has a column {name!r}")
     slices = sorted_slices(frame, order)
     sizes = [0] * slice_count(slices)
     if len(sizes) > 1:

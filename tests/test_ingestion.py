@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from recordhub.operators import merging
+from recordhub.operators import merging, search
 from recordhub.plans import ingestion, loading
 from recordhub.queries import feeds, feeds_sql
 from recordhub.sinks.serving_table import ServingTable
@@ -137,6 +137,15 @@ def test_upserting_twice_and_compacting_change_nothing_more(spark, tmp_path, tab
     assert spark.read.parquet(table.location).count() == 4
 
 
+@pytest.mark.parametrize(
+    ("job", "column"), [(merging.compact, "n_copies"), (search.assign_pages, "page_no")]
+)
+def test_a_column_from_a_source_is_never_overwritten_by_a_figure(spark, job, column):
+    master = frame(spark, [], f"canonical_key STRING, ingest_timestamp TIMESTAMP, {column} STRING")
+    with pytest.raises(ValueError, match=column):
+        job(master)
+
+
 def test_validation_cleans_before_hashing_and_keeps_the_rejects(spark, store):
     rows = [("Ann\xa0 Lee\t", "a@x", " x\x00 "), ("ann lee", "A@X", "y"), ("\t", None, "z")]
     ingestion.consolidate_validated(
