@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordhub.llm.batches import Columns, map_batches, text_chunks
-from recordhub.llm.words import Words, bytes_of
+from recordhub.llm.words import Words, binary_array, bytes_of
 
 # The letters that each digit or sign commonly stands for in leetspeak.
 LOOK_ALIKES = {
@@ -98,7 +98,9 @@ class Restorer:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with each doubtful stretch in its likeliest reading."""
-        words = Words(pc.utf8_lower(texts))
+        # The line break keeps each text's last word apart from the next text's first.
+        lower = pc.utf8_lower(texts.cast(pa.string())).fill_null("")
+        words = Words(pc.binary_join_element_wise(lower, "", "\n"))
         starts, ends = _doubtful(words)
         data, parts, done, growth = words.data.tobytes(), [], 0, [0]
         for start, end in zip(starts.tolist(), ends.tolist()):
@@ -107,8 +109,8 @@ class Restorer:
             done = end
         offsets = words.texts.offsets
         offsets = offsets + np.array(growth)[np.searchsorted(starts, offsets)]
-        restored = pa.py_buffer(b"".join([*parts, data[done:]]))
-        return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), restored)
+        restored = np.frombuffer(b"".join([*parts, data[done:]]), np.uint8)
+        return pc.binary_slice(binary_array(restored, offsets), 0, -1).cast(pa.large_string())
 
     def _remembered(self, stretch: bytes) -> bytes:
         reading = self._decoded.get(stretch) or self.decode(stretch.decode()).encode()
@@ -176,7 +178,7 @@ def _doubtful(words: Words) -> tuple[np.ndarray, np.ndarray]:
     places = np.concatenate([swapped, split, stretched]) - 1
     doubtful[np.searchsorted(words.starts, places, "right") - 1] = True
 
-    # Three or more single characters of one text, a space apart, are one stretch.
+    # Three or more single characters, a space apart, are one stretch if any is a letter.
     first = words.starts + 1
     single = words.ends - words.starts == 1 + (data[first] >= 0xC0)
     single &= letter[first] | sign[first]
@@ -185,6 +187,8 @@ def _doubtful(words: Words) -> tuple[np.ndarray, np.ndarray]:
     spaced[1:-1] = single[:-1] & closing[1:] & (words.starts[1:] - words.ends[:-1] == 1)
     spaced[words.offsets] = False
     spaced[1:-1] &= spaced[:-2] | spaced[2:]
+    stretch = np.cumsum(~spaced[:-1])
+    spaced[:-1] &= np.bincount(stretch, letter[first])[stretch] > 0
     doubtful |= spaced[:-1] | spaced[1:]
     return words.starts[doubtful & ~spaced[:-1]], words.ends[doubtful & ~spaced[1:]]
 

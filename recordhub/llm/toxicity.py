@@ -1,9 +1,9 @@
 """Scoring documents for toxicity after their disguised words have been restored.
 
-A few words make a text toxic, however long it is, so the classifier is a decision list (Yarowsky,
-ACL 1994). A *cue* is a word or the beginning of one, seen in one or in several different words of a
-text. The cues that go with the label far beyond chance are ranked by precision, and a text is
-judged by its strongest cue alone.
+A few words make a text toxic, however long it is. A *cue* is a word, or the beginning of one, that
+goes with the label far beyond chance. A toxic text holds a cue at a fixed rate, while a clean one
+holds it by accident, in proportion to its length. The log ratios of those rates are added up over a
+text's distinct words, and a logistic curve turns the sum into a probability.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from recordhub.llm.batches import (
 )
 from recordhub.llm.deobfuscation import Restorer
 from recordhub.llm.near_duplicates import min_max_signatures
-from recordhub.llm.words import Ragged, Words, hash_bytes, owners_of, places_of, shingles
+from recordhub.llm.words import Ragged, Words, bytes_of, hash_bytes, owners_of, places_of, shingles
 from recordhub.scratch import stage
 
 MAX_EXAMPLES = 30_000
@@ -39,26 +39,40 @@ MAX_CUES = 50_000
 _IN_WORD = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
 _SHORTEST_STEM, _LONGEST_STEM = 4, 9
 _FILTER_BITS = 22
+_PRIOR = 0.1
+_LONG_TEXT_IN_MEANS = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``cues`` from the strongest down, and their ``scores``, followed by that of no cue at all."""
+    """``cues``, best attested first, and the logistic curve over their summed evidence.
+
+    A cue's ``odds`` are its rate per toxic text over its rate per byte of clean text. Beyond
+    ``long_text`` bytes, length excuses a cue no further, so padding cannot hide an insult.
+    """
 
     restorer: Restorer
     cues: np.ndarray
-    scores: np.ndarray
-
-    def strongest(self, restored: pa.Array) -> np.ndarray:
-        """For each text, the index of its score."""
-        best = np.full(len(restored), len(self.cues))
-        if len(self.cues):
-            doc, cue = _cues(restored, among=self.cues)
-            order = np.argsort(self.cues)
-            rank = order.take(np.searchsorted(self.cues, cue, sorter=order), mode="clip")
-            known = self.cues[rank] == cue
-            np.minimum.at(best, doc[known], rank[known])
-        return best
+    odds: np.ndarray
+    long_text: float
+    intercept: float = -math.inf
+    slope: float = 0.0
+
+    def evidence(self, restored: pa.Array) -> np.ndarray:
+        """Per text, the sum over its distinct words, each of which counts by its first cue."""
+        if not len(self.cues):
+            return np.zeros(len(restored))
+        doc, word, cue = _cues(restored, among=self.cues)
+        order = np.argsort(self.cues)
+        rank = order.take(np.searchsorted(self.cues, cue, sorter=order), mode="clip")
+        first, known = np.full(len(doc), len(self.cues)), self.cues[rank] == cue
+        np.minimum.at(first, word[known], rank[known])
+        doc, first = doc[first < len(self.cues)], first[first < len(self.cues)]
+        ratios = self.odds[first] / bytes_of(restored).sizes[doc].clip(max=self.long_text)
+        return np.bincount(doc, np.log1p(ratios), len(restored))
+
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        return _sigmoid(self.intercept + self.slope * evidence)
 
 
 def fit_toxicity(
@@ -73,31 +87,25 @@ def fit_toxicity(
     spark = docs.sparkSession
     restorer = Restorer.fit(docs)
     examples = _examples(docs, labels, restorer, max_examples)
-    cues = _telling_cues(examples, max_cues)
-    precision = np.append(cues["precision"].to_numpy(), 0.0)
-    model = ToxicityModel(restorer, cues["cue"].to_numpy(), precision)
-
-    # A cue only decides where no stronger one does, so those examples correct its precision.
+    model = ToxicityModel(restorer, *_telling_cues(examples, max_cues))
     shared = share(spark, model)
-    rank = map_texts(lambda texts: [shared.value.strongest(texts)], "rank INT", "text")["rank"]
-    decided = examples.withColumn("rank", rank).groupBy("rank")
-    scores = precision.copy()
-    for rank, toxic, total in decided.agg(F.expr("sum(weight * toxic)"), F.sum("weight")).collect():
-        scores[rank] = (toxic + 2 * precision[rank]) / (total + 2)
-    return replace(model, scores=scores)
+    evidence = map_texts(lambda texts: [shared.value.evidence(texts)], "sum DOUBLE", "text")["sum"]
+    points = examples.select(evidence.alias("evidence"), "toxic", "weight")
+    points = points.groupBy(F.round("evidence", 2), "toxic").sum("weight").collect()
+    return replace(model, **_logistic_curve(np.array(sorted(points)))) if points else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = False) -> DataFrame:
     """Add to every row a ``score`` from 0 to 1, and the ``restored`` text if ``with_text``.
 
-    There is no shuffle. A text without any cue, so also a null or empty one, gets the share of
-    toxic texts among such examples. Only ``text`` is read, so equal texts get equal scores.
+    There is no shuffle. A text without any cue, so also a null or empty one, gets the lowest
+    score. Only ``text`` is read, so repeated rows and null ids are scored like any others.
     """
     shared = share(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> Columns:
         restored = shared.value.restorer.restore(texts)
-        scores = shared.value.scores[shared.value.strongest(restored)]
+        scores = shared.value.probability(shared.value.evidence(restored))
         return [scores, restored] if with_text else [scores]
 
     schema = "score DOUBLE, restored STRING" if with_text else "score DOUBLE"
@@ -140,56 +148,72 @@ def _examples(docs: DataFrame, labels: DataFrame, restorer: Restorer, limit: int
     return attach(examples, weights, "doc_id").select("text", "toxic", "weight")
 
 
-def _telling_cues(examples: DataFrame, limit: int) -> pa.Table:
+def _telling_cues(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, float]:
     """The cues whose bond with the label would hardly arise by chance among so many, best first."""
-    toxic, total, size = examples.selectExpr(
-        "sum(weight * toxic)", "sum(weight)", "sum(weight * octet_length(text))"
-    ).first()
-    rate = ((toxic or 0) + 0.5) / ((total or 0) + 1)
+    sums = ("weight * toxic", "weight", "weight * (1 - toxic) * octet_length(text)")
+    toxic, total, clean_bytes = examples.selectExpr(*(f"nvl(sum({s}), 0)" for s in sums)).first()
+    rate = (toxic + 0.5) / (total + 1)
     # By Heaps' law, the cues that are common enough to mislead grow as a root of the text.
-    rivals = 20 * math.sqrt((size or 0) + 1)
-    evidence = f"""toxic * ln(toxic / total / {rate}D)
+    rivals = 3 * math.sqrt(clean_bytes + 1)
+    surprise = f"""toxic * ln(toxic / total / {rate}D)
         + coalesce((total - toxic) * ln((total - toxic) / total / {1 - rate}D), 0)"""
-    return (
+    odds = f"(toxic - total * {rate}D) / {toxic + 1}D * {clean_bytes + 1}D / (total - toxic + 0.5)"
+    cues = (
         map_batches(examples, _count_cues, "cue LONG, toxic DOUBLE, total DOUBLE")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-        .where(f"toxic > total * {rate}D AND {evidence} > {math.log(rivals)}D")
-        .selectExpr("cue", "toxic / (total + 1) AS precision")
-        .orderBy(F.desc("precision"), "cue")
+        .where(f"toxic > total * {(1 + 2 * rate) / 3}D AND {surprise} > {math.log(rivals)}D")
+        .selectExpr("cue", f"{odds} AS odds", f"{surprise} AS surprise")
+        .orderBy(F.desc("surprise"), "cue")
         .limit(limit)
         .toArrow()
     )
+    long_text = _LONG_TEXT_IN_MEANS * (clean_bytes + 1) / (total - toxic + 1)
+    return cues["cue"].to_numpy(), cues["odds"].to_numpy(), long_text
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per chunk and cue, the weight of the toxic and of all the texts that hold it."""
     for chunk in text_chunks(batches, 4 << 20):
-        doc, cue = _cues(chunk["text"])
-        cues, which = np.unique(cue, return_inverse=True)
+        doc, word, cue = _cues(chunk["text"])
+        _, once = np.unique(cue + doc[word], return_index=True)
+        doc, (cues, which) = doc[word[once]], np.unique(cue[once], return_inverse=True)
         weight = chunk["weight"].to_numpy()
         toxic = weight * chunk["toxic"].to_numpy()
         yield cues, np.bincount(which, toxic[doc]), np.bincount(which, weight[doc])
 
 
-def _cues(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and cue. With ``among``, most other cues are left out early.
+def _cues(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The text of each text's distinct words, and then the word and the hash of each cue.
 
-    A cue is a hash whose lowest bit says "in several different words".
+    With ``among``, most other cues are left out at once.
     """
     words = Words(texts, _IN_WORD)
     doc, hashes = owners_of(words.counts), words.hashes()
     _, once = np.unique(hashes + doc.view(np.uint64), return_index=True)
-    starts, lengths = words.starts[once], (words.ends - words.starts)[once]
-    stems = np.maximum(np.minimum(lengths, _LONGEST_STEM) - _SHORTEST_STEM + 1, 0)
-    starts = np.repeat(starts, stems)
+    lengths = np.minimum(words.ends - words.starts, _LONGEST_STEM)[once]
+    stems = np.maximum(lengths - _SHORTEST_STEM + 1, 0)
+    starts = np.repeat(words.starts[once], stems)
     stem = hash_bytes(words.data, starts, starts + _SHORTEST_STEM + places_of(stems))
-    cue = np.concatenate([~hashes[once], stem]).view(np.int64) & ~1
-    doc = np.concatenate([doc[once], np.repeat(doc[once], stems)])
+    word, cue = np.r_[: len(once), owners_of(stems)], np.r_[~hashes[once], stem].view(np.int64)
     if among is not None:
         possible = np.zeros(1 << _FILTER_BITS, bool)
         possible[among >> 64 - _FILTER_BITS] = True
         kept = possible[cue >> 64 - _FILTER_BITS]
-        doc, cue = doc[kept], cue[kept]
-    _, first, counts = np.unique(cue + doc, return_index=True, return_counts=True)
-    several = first[counts > 1]
-    return doc[np.r_[first, several]], np.r_[cue[first], cue[several] | 1]
+        word, cue = word[kept], cue[kept]
+    return doc[once], word, cue
+
+
+def _logistic_curve(points: np.ndarray) -> dict[str, float]:
+    """Fit rows of (evidence, toxic, weight) by Newton's method, with a weak prior at zero."""
+    evidence, toxic, weight = points.T
+    inputs, fitted = np.column_stack([np.ones_like(evidence), evidence]), np.zeros(2)
+    for _ in range(50):
+        chance = _sigmoid(inputs @ fitted)
+        curvature = inputs.T * (weight * chance * (1 - chance)) @ inputs + _PRIOR * np.eye(2)
+        fitted += np.linalg.solve(curvature, (weight * (toxic - chance)) @ inputs - _PRIOR * fitted)
+    return {"intercept": fitted[0], "slope": max(fitted[1], 0.0)}
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
