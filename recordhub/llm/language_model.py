@@ -235,7 +235,9 @@ def _sample(texts: DataFrame, lexicon: Lexicon, part: float, tokens: int) -> lis
 
 def _train(texts: DataFrame, lexicon: Lexicon, frequencies: np.ndarray, warm: Trainer) -> Network:
     """One pass over all texts. A task's say in a unit's vectors grows with its uses of the unit."""
-    shared = share(texts.sparkSession, (lexicon, warm.network, frequencies, warm.squares))
+    # Larger steps sum larger gradients, and must not move the weights further for that.
+    squares = warm.squares * (_STEP / _WARM_UP_STEP)
+    shared = share(texts.sparkSession, (lexicon, warm.network, frequencies, squares))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         lexicon, *state = shared.value

@@ -20,7 +20,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     texts = {i: prose(120) + " idiot" * (i % 5 == 0) for i in range(150)}
     passage = " ".join(texts[3].split()[20:80])
-    texts |= {200: texts[1], 201: texts[2] + " more", 202: f"kept {passage} too", 203: passage}
+    texts |= {200: texts[1], 201: texts[2] + " more", 202: f"kept {passage} too"}
+    texts[203] = " ".join(texts[6].split()[:55])
     texts |= dict(enumerate(ODD_TEXTS, 300))
     rows = [(i, t, None, [None, "a"][i % 2], t and len(t) or 0) for i, t in texts.items()]
     rows += [rows[4], (None, None, None, None, None)]
