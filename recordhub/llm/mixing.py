@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordhub.llm.batches import boxed, unboxed
+from recordhub.llm.batches import attach, boxed, unboxed
 from recordhub.operators.joins import lookup_join
 from recordhub.operators.ordering import number_rows, total_before
 from recordhub.scratch import stage
@@ -87,7 +87,29 @@ def plan_mix(
     separate documents, as are rows with a null id.
     """
     size = word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    sized = stage(boxed(docs, "source", size.alias("size")))
+    planned = _sampled(stage(_sized(docs, size, seed)), weigh, share, max_copies, seed)
+    figures = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
+    return unboxed(planned, **figures, taken=F.expr("copies * size"))
+
+
+def mix_sources(
+    docs: DataFrame, weigh: Weigh, share: float = 1.0, max_copies: int = 3, seed: int = 0
+) -> DataFrame:
+    """The mix itself: each row, unchanged, as often as ``plan_mix`` takes it. No text is sorted."""
+    sized = _sized(docs, word_count(), seed)
+    stored = stage(sized.withColumn("line", F.monotonically_increasing_id()))
+    planned = _sampled(stored.drop("row"), weigh, share, max_copies, seed)
+    taken = attach(stored, planned.where("copies > 0").select("line", "copies"), "line", "inner")
+    return unboxed(taken.selectExpr("row", "explode(array_repeat(true, copies))"))
+
+
+def _sized(docs: DataFrame, size: Column, seed: int) -> DataFrame:
+    draw = F.xxhash64(F.lit(seed), "doc_id").alias("draw")
+    rows = boxed(docs, "source", size.alias("size"), draw)
+    return rows.withColumn("content", F.hash(F.col("row").cast("string")))
+
+
+def _sampled(sized: DataFrame, weigh: Weigh, share: float, max_copies: int, seed: int) -> DataFrame:
     # Unlike the name itself, an array of it is never null and still tells null from any name.
     stratum = F.array("source").alias("stratum")
     targets = source_targets(sized, weigh, share, max_copies).select(
@@ -97,32 +119,10 @@ def plan_mix(
         F.expr(f"cast(coalesce(try_divide(target, source_size), 0) AS {_EXACT}) AS expected"),
         _uniform(seed, "source").alias("shift"),
     )
-    lined_up = sized.select(
-        "row",
-        "size",
-        stratum,
-        F.xxhash64(F.lit(seed), "row.doc_id").alias("draw"),
-        F.hash(F.col("row").cast("string")).alias("content"),
-    )
-    lined_up = total_before(
-        lookup_join(lined_up, targets, "stratum"),
-        ["stratum"],
-        ["size", "draw", "content"],
-        "expected",
-        "before",
-    )
-    copies = F.expr("cast(floor(shift + before + expected) - floor(shift + before) AS INT)")
-    figures = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return unboxed(lined_up, **figures, copies=copies, taken=copies * F.col("size"))
-
-
-def mix_sources(
-    docs: DataFrame, weigh: Weigh, share: float = 1.0, max_copies: int = 3, seed: int = 0
-) -> DataFrame:
-    """The mix itself: each row, unchanged, as often as ``plan_mix`` takes it."""
-    carried = boxed(docs, "doc_id", "source")
-    planned = plan_mix(carried, weigh, share, max_copies, seed, word_count("row.text"))
-    return unboxed(planned.selectExpr("row", "explode(array_repeat(true, copies))"))
+    rows = lookup_join(sized.select("*", stratum), targets, "stratum")
+    lined_up = total_before(rows, ["stratum"], ["size", "draw", "content"], "expected", "before")
+    crossed = F.expr("floor(shift + before + expected) - floor(shift + before)")
+    return lined_up.withColumn("copies", crossed.cast("int"))
 
 
 def _uniform(seed: int, key: str) -> Column:
