@@ -78,7 +78,7 @@ class Similarity:
 
 
 def sketch(sets: Ragged, signatures: np.ndarray, rows: int) -> Columns:
-    """The ``SKETCH`` columns: each set's size and digest, and a key per ``rows`` of its signature."""
+    """The ``SKETCH`` columns: each set's size and digest, and a key per band of ``rows``."""
     bands = signatures.shape[1] // rows
     keys = np.tile(mix(np.arange(1, bands + 1, dtype=np.uint64)), (len(signatures), 1))
     for row in range(rows):

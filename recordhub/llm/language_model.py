@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +72,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has a row (word, n) per word. ``tokens`` and ``distinct`` include the end token."""
+    """``counts`` has rows (word, n). ``tokens`` and ``distinct`` include the end token."""
 
     counts: DataFrame
     documents: int
@@ -185,12 +185,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _lexicon(counts: DataFrame, tokens: int, network_words: int, broadcast_words: int) -> Lexicon:
-    common = (
-        counts.where(f"n > 1 AND octet_length(word) <= {_LONGEST_BROADCAST}")
-        .orderBy(F.desc("n"), "word")
-        .limit(broadcast_words)
-        .toArrow()
-    )
+    """The words above a count, found from a histogram: a top-k would merge k rows per partition."""
+    short = counts.where(f"n > 1 AND octet_length(word) <= {_LONGEST_BROADCAST}")
+    grade = F.floor(16 * F.log2("n"))
+    sizes = sorted(short.groupBy(grade).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    too_rare = max([0, *(row[0] for row, total in zip(sizes, totals) if total > broadcast_words)])
+    common = short.where(grade > too_rare).toArrow().sort_by("word").sort_by([("n", "descending")])
     words, n = common["word"].combine_chunks().cast(pa.large_string()), common["n"].to_numpy()
     own = min(network_words, int((n >= _LEAST_COUNT).sum()))
     return Lexicon(words, n, own, min(_MOST_SHAPES, tokens // 100 | 1))

@@ -106,7 +106,7 @@ def build_index(
     sample_values: int = SAMPLE_VALUES,
     shard_vectors: int = SHARD_VECTORS,
 ) -> Index:
-    """Index all rows (vec_id, embedding). Centroids come from a sample of ``sample_values`` numbers.
+    """Index all rows (vec_id, embedding). The centroids' sample has ``sample_values`` numbers.
 
     A vector takes no part if it or its id is null, if it is zero or holds a null or non-finite
     value, or if its length is not the commonest. A list of over ``shard_vectors`` postings, such as
@@ -280,7 +280,8 @@ def _nearest(
     keep = min(len(ids), k + len(ids) - len(np.unique(ids)))
     rounding = 1e-12 * np.linalg.norm(vectors, axis=1).max()
     for rows in _blocks(len(queries), len(ids)):
-        askers, points = queries[rows]["id"].to_numpy(), _matrix(queries[rows]["vector"], dimensions)
+        asked = queries[rows]
+        askers, points = asked["id"].to_numpy(), _matrix(asked["vector"], dimensions)
         others = askers[:, None] != ids
         rough = np.where(others, points @ vectors.T, -np.inf)
         bar = np.partition(rough, -keep)[:, -keep] - rounding * np.linalg.norm(points, axis=1)

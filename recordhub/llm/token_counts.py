@@ -1,6 +1,6 @@
 """Greedy word-piece counts in linear time, without building the pieces.
 
-Longest-match-first tokenization backtracks after every piece. Here the vocabulary is a trie in which
+Longest-match tokenization backtracks after every piece. Here the vocabulary is a trie in which
 each node also knows what happens when the next byte does not fit: how many pieces are then settled
 (its *pops*), and the node that holds the unsettled rest (its *failure link*). So each byte is read
 once (Song et al., "Fast WordPiece Tokenization", EMNLP 2021).

@@ -75,7 +75,7 @@ def read_arc(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_warc(spark: SparkSession, location: str) -> DataFrame:
-    """One row per record of the ``.warc`` and ``.warc.gz`` files in a folder, as in ``read_arc``."""
+    """One row per record of the ``.warc`` and ``.warc.gz`` files in a folder; see ``read_arc``."""
     return _read(spark, location, "warc", _warc_records, WARC_SCHEMA)
 
 
@@ -117,7 +117,7 @@ def to_warc(records: DataFrame) -> DataFrame:
 def mark_revisits(
     records: DataFrame, order: Column | str = "date", min_bytes: int = MIN_REVISIT_BYTES
 ) -> DataFrame:
-    """Of responses with one payload of at least ``min_bytes``, turn all but the first into revisits.
+    """Of responses with one payload of at least ``min_bytes``, make all but the first revisits.
 
     A revisit keeps its HTTP head and its payload's digest, and refers to the first by ``order``.
     Ties go to the smaller record id, and a repeated row does not revisit itself.

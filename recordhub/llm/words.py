@@ -146,7 +146,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
 
 
 class WordCache:
-    """Remembers what a costly function makes of each word, for ``capacity`` words or so.
+    """Remembers what a costly function makes of each short word, for ``capacity`` words or so.
 
     Common words turn up early, so the words that came first stay and the later half makes room.
     """
@@ -162,6 +162,9 @@ class WordCache:
                 del known[word]
         encoded = words.strings().dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if missing := [word for word in distinct if word not in known]:
-            known.update(zip(missing, self._compute(missing), strict=True))
-        return list(map(known.__getitem__, distinct)), encoded.indices.to_numpy()
+        missing = [word for word in distinct if word not in known]
+        known.update(zip(missing, self._compute(missing), strict=True))
+        results = list(map(known.__getitem__, distinct))
+        for word in [word for word in missing if len(word) > _LONG_WORD]:
+            del known[word]
+        return results, encoded.indices.to_numpy()

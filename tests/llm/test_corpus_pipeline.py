@@ -39,7 +39,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(row[:1] for row in rows) - clean == bag((i,) for i in range(0, 150, 5))
     assert clean - distinct == bag([(4,), (200,), (201,)])
     assert distinct - cut == bag([(203,)])
-    assert [row[:5] for row in set(results[2]) - set(results[1])] == [(202, "kept too", None, None, 8)]
+    [shortened] = set(results[2]) - set(results[1])
+    assert shortened[:5] == (202, "kept too", None, None, 8)
     assert set(results[3]) < set(results[2]) and max(mixed.values()) == 2
     assert set(packed) == set(mixed) and bag(r[:1] for r in results[4] if r.piece == 0) == mixed
 

@@ -35,7 +35,7 @@ def test_the_automaton_counts_as_backtracking_does(initial, continuing, words):
 
 
 def test_odd_rows_and_columns(spark):
-    vocabulary = Vocabulary.from_word_pieces(["a", "abcdx", "##b", "##c", "##cdy", "##dz", "x", "##x"])
+    vocabulary = Vocabulary.from_word_pieces("a abcdx ##b ##c ##cdy ##dz x ##x".split())
     rows = [*enumerate(ODD_TEXTS), (None, "abcdz abcdq"), (9, "abc"), (9, "abc")]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
     mine = ["mine"] * len(CLASHING)

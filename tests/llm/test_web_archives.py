@@ -2,7 +2,6 @@
 
 import gzip
 import hashlib
-import re
 import uuid
 
 import pytest
@@ -12,6 +11,7 @@ from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, dicts, frame
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: made-up\r\n\r\n"
+BARE_HEAD = b"HTTP/1.0 200 OK\n\n"
 PAGE = b"\r\n\r\nhttp://inner.example/ 192.0.2.9 19990101000000 text/html 3\nWARC/1.1\n\xff" * 3
 LARGE = bytes(range(256)) * 20_000
 
@@ -54,7 +54,7 @@ def legacy(tmp_path):
     more = " 200 - - 0 two.arc"
     second = [
         arc("filedesc://two.arc", "19960923142103", b"2 0 Made Up\nURL IP-address\n", more),
-        arc("http://b.example/", "19961104142103", b"HTTP/1.0 200 OK\n\n" + PAGE, more),
+        arc("http://b.example/", "19961104142103", BARE_HEAD + PAGE, more),
         arc("http://b.example/small", "19961104142103", HEAD + b"x" * 99, more),
     ]
     (folder / "old crawl.arc").write_bytes(b"".join(first))
@@ -79,7 +79,7 @@ def test_both_versions_become_equivalent_warc_records(spark, legacy, tmp_path):
             ("response", "http://a.example/small", "1997-01-01T12:30:00Z", HEAD + b"x" * 99),
             ("resource", "ftp://a.example/file", "1970-01-01T00:00:00Z", LARGE),
             ("response", "dns:a.example", "1997-04-06T02:30:00Z", b""),
-            ("response", "http://b.example/", "1996-11-04T14:21:03Z", b"HTTP/1.0 200 OK\n\n" + PAGE),
+            ("response", "http://b.example/", "1996-11-04T14:21:03Z", BARE_HEAD + PAGE),
             ("response", "http://b.example/small", "1996-11-04T14:21:03Z", HEAD + b"x" * 99),
         ],
     )
@@ -110,10 +110,11 @@ def test_null_and_repeated_rows_are_written(spark, tmp_path):
 
 def test_damaged_warc_records_are_reported(spark, tmp_path):
     good = b"WARC/1.0\r\nwarc-type:\r\n resource\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
-    (tmp_path / "a.warc").write_bytes(b"WARC/1.0\r\nContent-Length: x\r\n\r\n?\n" + good + good[:-5])
+    bad = b"WARC/1.0\r\nContent-Length: x\r\n\r\n?\n"
+    (tmp_path / "a.warc").write_bytes(bad + good + good[:-5])
     read = web_archives.read_warc(spark, str(tmp_path)).select("error", "record_type", "payload")
-    expected = [("bad_header", None, None), (None, "resource", b"hi"), ("truncated", "resource", b"h")]
-    assert_rows(read, expected)
+    damaged = [("bad_header", None, None), ("truncated", "resource", b"h")]
+    assert_rows(read, [(None, "resource", b"hi"), *damaged])
 
 
 def test_an_empty_folder_converts_and_an_existing_one_is_left_alone(spark, tmp_path):
