@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,9 @@ RECORDS_PER_UNIT = 100
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Random, so that no logged text holds it.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
 
 @dataclass(frozen=True)
 class Tariff:
@@ -52,11 +56,12 @@ def key_hash(api_key: Column | str) -> Column:
 
 
 def _members(params: Column | str, names: Sequence[str], data_type: str) -> Column:
-    # Spark's parser stops after the first value. Wrapped in an outer object, text with anything
-    # trailing fails to parse, as it should.
-    wrapped = F.concat(F.lit('{"params":'), params, F.lit(',"closed":true}'))
+    # Spark's parser ignores what follows the first value. In a list, a text is followed directly by
+    # the end mark only if it is exactly one value.
+    wrapped = F.concat(F.lit("["), params, F.lit(f',{{"{_END_MARK}":true}}]'))
     members = ", ".join(f"`{name}`: {data_type}" for name in names)
-    return F.from_json(wrapped, f"params STRUCT<{members}>, closed BOOLEAN", _STRICT_JSON)["params"]
+    parsed = F.from_json(wrapped, f"ARRAY<STRUCT<{members}, {_END_MARK}: BOOLEAN>>", _STRICT_JSON)
+    return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)[_END_MARK], pair[0]))[0]
 
 
 def with_params(logs: DataFrame, *names: str) -> DataFrame:
