@@ -1,42 +1,42 @@
 """Connected components by randomized contraction.
 
-In each pass every node joins the neighbour with the smallest hash, and nodes that join the same
-one become a single node. That removes a constant share of the nodes whatever the graph's shape, so
-long chains need only logarithmically many passes, and a hub is just a key to pre-aggregate
+In each pass, tasks find the components of their own blocks of edges. Every node then joins the node
+with the smallest hash that any block connects it to, and nodes that join the same one become a
+single node. That removes a constant share of the nodes whatever the graph's shape, so long chains
+need only logarithmically many passes, and a hub is just a key to pre-aggregate
 (Bögeholz et al., "In-Database Connected Component Analysis", ICDE 2020).
 """
 
 from __future__ import annotations
 
-from itertools import count
+import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordhub.operators.joins import lookup_join
 from recordhub.scratch import stage
 
-# Once contraction has left no more edges than this, one task finishes them in well under a second.
-FINISHING_EDGES = 200_000
+BLOCK_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """One row (node, component) per node of the edges (a, b). A member names each component."""
     # A checkpoint would inherit its joins' size estimate, whose digits then multiply in every pass.
     edges = stage(_simple(edges))
-    joins = []
-    for seed in count():
-        joins.append(stage(_leaders(edges, seed)))
+    passes = []
+    while n_edges := edges.count():
+        blocks = edges.coalesce(math.ceil(n_edges / block_edges))
+        passes.append(stage(_leaders(blocks, block_edges, seed=len(passes))))
         for end in "ab":
-            edges = lookup_join(edges, joins[-1].toDF(end, f"{end}_leader"), end, "inner")
+            edges = lookup_join(edges, passes[-1].toDF(end, f"{end}_leader"), end, "inner")
         edges = stage(_simple(edges.selectExpr("a_leader AS a", "b_leader AS b")))
-        if edges.count() <= finishing_edges:
-            break
 
-    labels = edges.groupBy().applyInPandas(_finish, joins[0].toDF("node", "component").schema)
-    for leaders in reversed(joins):
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
+    for leaders in reversed(passes):
         labels = lookup_join(leaders, labels.toDF("leader", "component"), "leader").selectExpr(
             "node", "coalesce(component, leader) AS component"
         )
@@ -47,21 +47,47 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"least((xxhash64({seed}, a), a AS end), (xxhash64({seed}, b), b AS end))"
+def _leaders(edges: DataFrame, block_edges: int, seed: int) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_roots, _blocks(batches, block_edges))
+
+    kind = edges.schema["a"].dataType.simpleString()
+    drawn = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_draw" for end in "ab"))
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS choice")
+        drawn.mapInArrow(contract, f"node {kind}, draw LONG, root {kind}")
         .groupBy("node")
-        .agg(F.min("choice")["end"].alias("leader"))
+        .agg(F.expr("min((draw, root)).root AS leader"))
     )
 
 
-def _finish(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) > size:
+            whole = pa.concat_batches(held)
+            yield whole[:size]
+            held = [whole[size:]]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _roots(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Each node of a block with the node of the smallest draw that the block connects it to."""
+    ends = pa.concat_arrays([block["a"], block["b"]])
+    draws = np.concatenate([block["a_draw"], block["b_draw"]])
+    by_draw = np.argsort(draws)
+    nodes = ends.take(by_draw).dictionary_encode()
+    codes = np.empty(len(ends), np.int64)
+    codes[by_draw] = nodes.indices.to_numpy()
+    draw = np.empty(len(nodes.dictionary), np.int64)
+    draw[codes] = draws
+
     a, b = codes.reshape(2, -1)
-    root = np.arange(len(nodes))
+    root = np.arange(len(draw))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    columns = [nodes.dictionary, pa.array(draw[root]), nodes.dictionary.take(root)]
+    return pa.record_batch(columns, ["node", "draw", "root"])

@@ -17,13 +17,12 @@ def lookup_join(
     """Join skewed ``facts`` to a ``lookup`` side that has few rows per key.
 
     Spark broadcasts the lookup side if it measures it as small. Otherwise adaptive execution
-    splits each hot partition of the facts over many tasks, but only on two conditions, which this
-    function establishes. The split must be allowed to cost a later shuffle, which is a session
-    setting. And both sides must come straight from a shuffle; a lookup side that was just
-    aggregated by the key would skip its own, so its key is passed through a no-op expression.
+    splits each hot partition of the facts over many tasks, but only if both sides come straight
+    from a shuffle. A lookup side that was just aggregated by the key would skip its own, so its key
+    is passed through a no-op expression. A split that costs a later shuffle also needs
+    ``spark.sql.adaptive.forceOptimizeSkewedJoin``, which ``build_session`` turns on.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    facts.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     reshuffled = lookup.withColumn(keys[0], F.expr(f"greatest({keys[0]}, {keys[0]})"))
     return facts.join(reshuffled, keys, how)
 

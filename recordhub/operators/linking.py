@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordhub.operators.components import FINISHING_EDGES, connected_components
+from recordhub.operators.components import BLOCK_EDGES, connected_components
 from recordhub.operators.joins import salted_join
 from recordhub.operators.shaping import normalize_identity
 from recordhub.scratch import checkpoint
@@ -13,7 +13,7 @@ from recordhub.scratch import checkpoint
 MERGED_COLUMNS = ("name", "email", "phone", "dob", "company", "city")
 
 
-def link_rows(feed: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def link_rows(feed: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """The feed's distinct rows, normalized, each with the ``component`` that it is linked into.
 
     An email links if it has an ``@``, and a phone if it is ten or more digits. The graph's nodes
@@ -27,7 +27,7 @@ def link_rows(feed: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFr
             r"if(phone RLIKE r'\A[0-9]{10,}\z', phone, NULL) AS b",
         )
     )
-    components = connected_components(rows.select("a", "b"), finishing_edges)
+    components = connected_components(rows.select("a", "b"), block_edges)
     placed = rows.withColumn("node", F.expr("coalesce(a, b, 'row ' || row_id)"))
     return salted_join(placed, components, "node", "row_id").selectExpr(
         *feed.columns, "coalesce(component, node) AS component"

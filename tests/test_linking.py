@@ -17,14 +17,14 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("finishing_edges", [components.FINISHING_EDGES, 0])
-def test_components_of_chains_stars_and_rings(spark, finishing_edges):
+@pytest.mark.parametrize("block_edges", [components.BLOCK_EDGES, 7])
+def test_components_of_chains_stars_and_rings(spark, block_edges):
     nodes = random.Random(1).sample(range(100_000), 1_500)
     chain, star, ring, pair = nodes[:800], nodes[800:1_400], nodes[1_400:1_498], nodes[1_498:]
     edges = [*pairwise(chain), *((star[0], node) for node in star), *pairwise(ring + ring), pair]
     with settings(spark, AS_IF_LARGE):
         labels = components.connected_components(
-            frame(spark, edges, "a INT, b INT"), finishing_edges
+            frame(spark, edges, "a INT, b INT"), block_edges
         )
         found = defaultdict(list)
         for node, component in labels.collect():
