@@ -1,28 +1,31 @@
 """Guessing the character set of files that are neither UTF-8 nor marked.
 
-The folder's own Unicode files show what its text looks like: which characters occur, and next to
-which. Every other file is decoded under each candidate, and the candidate whose character pairs are
-the most probable wins. Spelling rules that hold in most languages decide where the folder has no
-example.
+The files of known encoding show what the folder's text looks like: which characters occur, and
+next to which. The words of every other file are decoded under each candidate, and the candidate
+whose character pairs are the most probable wins. Spelling rules that hold in most languages decide
+where the folder has no example, and how common each candidate is in the folder where a file has
+little to go by.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordhub.operators.joins import lookup_join
 from recordhub.scratch import checkpoint, stage
-from recordhub.sources import encoding
+from recordhub.sources import encoding as encodings
 from recordhub.sources.folder import RawFolder
+from recordhub.sources.outline import Outline
 from recordhub.sources.scan import TEXT_FORMATS
 from recordhub.sources.tasks import flat_map
 
-# The candidates, most widespread first. The prior of the nth is proportional to 1 / n^2.
+# The candidates, most widespread first. Before any file is seen, the nth has a chance proportional
+# to 1 / n^2.
 LEGACY_CHARSETS = (
     "windows-1252",
     "latin-1",
@@ -32,14 +35,14 @@ LEGACY_CHARSETS = (
     "windows-1251",
     "koi8-r",
     "iso-8859-5",
-    "cp866",
+    "ibm866",
     "windows-1253",
     "windows-1254",
     "windows-1255",
     "windows-1256",
     "windows-1257",
     "cp850",
-    "mac-roman",
+    "macintosh",
     "shift_jis",
     "euc-jp",
     "gbk",
@@ -61,62 +64,113 @@ _ODD_PAIRS = {
 _LETTER_CHANCE, _SIGN_CHANCE = 1 / 30, 1 / 5_000
 _SIGNS = r"[\p{IsHan}\p{IsHangul}]"
 
+# One control character may be a stray byte. Its two pairs cost only about what a rare letter's do.
+_CONTROL = r"[\x80-\x9f]"
+_STRAY_PAIRS, _STRAY_RELIEF = 2, 5
+
 _NON_ASCII_RUN = re.compile(r"[^\x00-\x7f]+")
 
+# No candidate has a byte below "0" inside a character, so words can be cut out before decoding.
+_WORD_BREAKS = bytes.maketrans(bytes(range(0x30)), b" " * 0x30)
+
+_READING_SCHEMA = (
+    "file_name STRING, offset BIGINT, given STRING, encoding STRING, rank INT, "
+    "pairs MAP<STRING, INT>"
+)
 
-def guess_charsets(raw: RawFolder, candidates: Sequence[str] = LEGACY_CHARSETS) -> DataFrame:
-    """One row (file_name, encoding, confidence) per legacy text file that a candidate can decode.
 
-    ``confidence`` is the probability of the winning text among all the candidates' texts.
+def choose_encodings(raw: RawFolder, candidates: Sequence[str] = LEGACY_CHARSETS) -> DataFrame:
+    """One row (file_name, encoding, origin, confidence) per text file.
+
+    A byte order mark or valid UTF-8 settles the encoding. Otherwise the one that ``raw`` gives for
+    the file does, if it is a candidate that fits; only then is the origin ``given`` and not
+    ``detected``. Otherwise it is guessed, and ``confidence`` is the probability of that text among
+    all the candidates' texts. A file that no candidate fits is left out.
     """
-    pairs = stage(_character_pairs(raw, candidates))
-    examples = checkpoint(pairs.where("rank IS NULL").groupBy("pair").agg(F.sum("n").alias("seen")))
-    readings = pairs.where("rank IS NOT NULL")
-    chances = _log_chances(readings.select("pair").distinct(), examples)
-    names = F.split(F.lit(" ".join(candidates)), " ")
-    return (
-        lookup_join(readings, chances, "pair", "inner")
-        .groupBy("file_name", "rank")
-        .agg(F.expr("sum(n * log_chance) AS score"))
-        # Candidates that give the same text have the same score, and pool their priors.
-        .groupBy("file_name", "score")
-        .agg(F.expr("min(rank) AS rank"), F.expr("ln(sum(pow(rank + 1, -2))) AS log_prior"))
-        .withColumn("score", F.expr("score + log_prior"))
-        .groupBy("file_name")
-        .agg(F.expr("min((-score AS cost, rank)) AS best"), F.collect_list("score").alias("scores"))
-        .select(
-            "file_name",
-            F.get(names, "best.rank").alias("encoding"),
-            F.expr("1 / reduce(scores, 0D, (sum, s) -> sum + exp(s + best.cost)) AS confidence"),
-        )
+    readings = stage(_readings(raw, candidates))
+    per_file = Window.partitionBy("file_name")
+    settling = F.expr("if(rank < 0 OR encoding = given, rank, NULL)")
+    fitting = checkpoint(
+        readings.groupBy("file_name", "given", "encoding", "rank")
+        .count()
+        .withColumn("n_ranges", F.max("count").over(per_file))
+        .where("count = n_ranges AND encoding IS NOT NULL")
+        .withColumn("known", F.min(settling).over(per_file))
     )
+    known, doubtful = fitting.where("rank = known"), fitting.where("known IS NULL")
+
+    def pairs(of: DataFrame) -> DataFrame:
+        chosen = lookup_join(readings, of, ["file_name", "rank"], "left_semi")
+        return chosen.selectExpr("file_name", "encoding", "rank", "explode(pairs) AS (pair, n)")
+
+    examples = checkpoint(pairs(known).groupBy("pair").agg(F.sum("n").alias("seen")))
+    chances = _log_chances(pairs(doubtful).select("pair").distinct(), examples)
+    strays = f"least(sum(if(pair RLIKE r'{_CONTROL}', n, 0)), {_STRAY_PAIRS})"
+    scores = checkpoint(
+        lookup_join(pairs(doubtful), chances, "pair", "inner")
+        .groupBy("file_name", "encoding", "rank")
+        .agg(F.expr(f"sum(n * log_chance) + {strays} * {_STRAY_RELIEF} AS score"))
+    )
+    settled = known.selectExpr(
+        "file_name", "encoding", "if(rank < 0, 'detected', 'given') AS origin", "1D AS confidence"
+    )
+    return settled.unionByName(_likeliest(scores, known).withColumn("origin", F.lit("detected")))
 
 
-def _character_pairs(raw: RawFolder, candidates: Sequence[str]) -> DataFrame:
-    """Counts of each file's pairs under each candidate's ``rank``, which is null for Unicode."""
-    location = raw.location
+def _likeliest(scores: DataFrame, known: DataFrame) -> DataFrame:
+    """Each file's best candidate, under a prior that is learned from a first guess at all files."""
+    per_file, first_prior = Window.partitionBy("file_name"), F.pow(F.col("rank") + 1, -2)
+    # Candidates that give the same text have the same score, and pool their chances.
+    same_text = Window.partitionBy("file_name", "score")
 
-    def count(file_name: str) -> Iterator[tuple]:
-        file = encoding.TextFile(location, file_name)
-        readings = {None: file.detect()}
-        if not readings[None].startswith("utf"):
-            readings = {rank: name for rank, name in enumerate(candidates) if file.fits(name)}
-        for rank, name in readings.items():
-            for pair, n in Counter(_pairs(file.texts(name))).items():
-                yield file_name, rank, pair, n
+    def weighed(rows: DataFrame) -> DataFrame:
+        likelihood = F.exp(F.col("score") - F.max("score").over(per_file))
+        rows = rows.withColumn("weight", F.col("prior") * likelihood)
+        confidence = F.sum("weight").over(same_text) / F.sum("weight").over(per_file)
+        return rows.withColumn("confidence", confidence)
 
-    files = raw.files(*TEXT_FORMATS).select("file_name")
-    return flat_map(files, count, "file_name STRING, rank INT, pair STRING, n BIGINT")
+    votes = weighed(scores.withColumn("prior", first_prior)).select("rank", "confidence")
+    votes = votes.union(known.selectExpr("rank", "1D")).groupBy("rank")
+    priors = votes.agg((F.round(F.sum("confidence"), 6) + first_prior).alias("prior"))
+    best = F.expr("max((round(confidence, 9) AS confidence, -rank, encoding)) AS best")
+    chosen = weighed(scores.join(priors, "rank")).groupBy("file_name").agg(best)
+    return chosen.select("file_name", "best.encoding", "best.confidence")
 
 
-def _pairs(texts: Iterable[str]) -> Iterator[str]:
-    """The neighbouring characters of a text that are not both ASCII."""
-    text = " "
-    for more in texts:
-        text = text[-1] + more
-        for run in _NON_ASCII_RUN.finditer(text):
-            for place in range(max(run.start() - 1, 0), min(run.end(), len(text) - 1)):
-                yield text[place : place + 2]
+def _readings(raw: RawFolder, candidates: Sequence[str]) -> DataFrame:
+    """Per byte range and encoding that fits it, the character pairs of its distinct words.
+
+    Unicode has the rank -1. One more row per range, without an encoding, tells how many there are.
+    """
+    location, step = raw.location, raw.range_bytes
+
+    def read(file_name: str, encoding: str | None, offset: int) -> Iterator[tuple]:
+        with location.open(file_name) as stream:
+            file = Outline(stream)
+            if (start := file.line_start(offset, offset + step)) is None:
+                return
+            content = file.read(start, file.line_start(offset + step, file.size) or file.size)
+        ranks = {name: rank for rank, name in enumerate(["utf-8", *candidates], -1)}
+        if file.marked:
+            content = content.decode(encodings.codec(file.marked), "replace").encode()
+            ranks = {"utf-8": -1}
+        distinct = set(content.translate(_WORD_BREAKS).split())
+        words = b" ".join(word for word in distinct if not word.isascii())
+        yield file_name, offset, encoding, None, None, None
+        for name, rank in ranks.items():
+            if encodings.fits([words], name):
+                counts = Counter(_pairs(f" {words.decode(name)} "))
+                yield file_name, offset, encoding, file.marked or name, rank, list(counts.items())
+
+    work_bytes = sum(raw.work_bytes.get(name, 0) for name in TEXT_FORMATS)
+    return flat_map(raw.ranges(raw.files(*TEXT_FORMATS), work_bytes), read, _READING_SCHEMA, 256)
+
+
+def _pairs(text: str) -> Iterator[str]:
+    """The neighbouring characters that are not both ASCII, in a text between two spaces."""
+    for run in _NON_ASCII_RUN.finditer(text):
+        for place in range(run.start() - 1, run.end()):
+            yield text[place : place + 2]
 
 
 def _log_chances(pairs: DataFrame, examples: DataFrame) -> DataFrame:

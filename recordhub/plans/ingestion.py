@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from recordhub.functions.headers import ALIASES
 from recordhub.functions.identity import KEY, KEY_COLUMNS, PERSON_COLUMNS
+from recordhub.models import charsets
 from recordhub.operators import file_columns, linking, quality, repair, shaping
 from recordhub.operators.dedup import deduplicate
 from recordhub.operators.joins import not_yet_in
@@ -89,13 +90,13 @@ class FolderContents:
     def distinct(
         self, further: DataFrame | None = None, as_of: datetime | None = None
     ) -> DataFrame:
-        """One stamped master row per key of ``keyed``, as ``record``, with its ``n_rows``.
+        """One stamped master ``record`` per key of ``keyed``, with ``file_name`` and ``n_rows``.
 
         The first file by name supplies the row. Rows are deduplicated while they are still narrow
         lists of cells, and only the survivors are spread over all the folder's columns.
         """
         record = file_columns.master_row(file_columns.extra_columns(self.layouts), as_of)
-        return deduplicate(self.keyed(further)).select(KEY, record, "n_rows")
+        return deduplicate(self.keyed(further)).select(KEY, record, "file_name", "n_rows")
 
     def report(self) -> DataFrame:
         """Records, corrupt rows, distinct keys and duplicates for each file and for the run."""
@@ -139,16 +140,18 @@ def consolidate_folder(
     output: TableStore,
     rules: IdentityRules = STANDARD_RULES,
     as_of: datetime | None = None,
+    also: Mapping[str, DataFrame] | None = None,
 ) -> Consolidation:
     """Publish ``master``, one record per identity, with ``skipped_files`` and ``quarantine``.
 
     Records of files without any key column all share one key and leave a single row. So that they
     are not lost silently, all of them are also published, as ``keyless_records``. A folder without
-    a readable record leaves the previous ``master`` in place.
+    a readable record leaves the previous ``master`` in place. ``also`` joins the same commit.
     """
     contents = FolderContents(raw, rules)
     has_identity = F.arrays_overlap("file_columns", F.lit(list(rules.key_columns)))
     tables = {
+        **(also or {}),
         "skipped_files": contents.skipped_files,
         "quarantine": contents.corrupt_rows,
         "keyless_records": contents.named().where(~has_identity).drop("file_columns"),
@@ -164,6 +167,24 @@ def consolidate_folder(
     return result
 
 
+def consolidate_legacy_folder(
+    raw: RawFolder,
+    output: TableStore,
+    overrides: DataFrame | None = None,
+    rules: IdentityRules = STANDARD_RULES,
+    as_of: datetime | None = None,
+) -> Consolidation:
+    """``consolidate_folder`` for text files in any of many legacy encodings.
+
+    ``overrides`` (file_name, encoding) wins wherever the encoding would have to be guessed, if
+    it fits the file. ``file_encodings`` is published too: what each file was read as, and why.
+    """
+    told = raw if overrides is None else raw.with_encodings(overrides)
+    chosen = checkpoint(charsets.choose_encodings(told))
+    listed = {"file_encodings": chosen}
+    return consolidate_folder(raw.with_encodings(chosen), output, rules, as_of, also=listed)
+
+
 def reingest_repaired(
     raw: RawFolder,
     output: TableStore,

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordhub.functions.identity import KEY, KEY_COLUMNS, PERSON_COLUMNS
 from recordhub.operators import file_columns, repair
+from recordhub.operators.joins import lookup_join
 from recordhub.plans import ingestion
 from recordhub.plans.ingestion import FolderContents
 from recordhub.queries.workspace import drop_folder, empty_store
 from recordhub.scratch import scratch_path, stage
 from recordhub.sources import csv_files, json_files, scan, units
-from recordhub.sources.tables import read_tables
+from recordhub.sources.tables import read_table, read_tables
 
 
 def _records(spark: SparkSession, data_dir: str, format_name: str) -> DataFrame:
@@ -83,6 +84,19 @@ def consolidate_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.dataset.select(KEY, *PERSON_COLUMNS)
 
 
+def consolidate_legacy_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the master dataset of ``legacy_files``, and tell each row's file and its encoding.
+
+    What the senders declare is passed on as overrides, except for the files that are held out.
+    """
+    declared = read_table(spark, data_dir, "legacy_files").where("NOT held_out")
+    overrides = declared.selectExpr("file_name", "declared_charset AS encoding")
+    raw, store = drop_folder(spark, data_dir, "legacy_files"), empty_store(spark)
+    rows = ingestion.consolidate_legacy_folder(raw, store, overrides).counted
+    rows = lookup_join(rows, store.read("file_encodings"), "file_name")
+    return rows.select(KEY, *(f"record.{name}" for name in PERSON_COLUMNS), "file_name", "encoding")
+
+
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows loaded, corrupt and duplicated, per file and for the whole run."""
     return FolderContents(drop_folder(spark, data_dir)).report()

@@ -62,6 +62,6 @@ def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def guess_legacy_charsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the text files to UTF-8, guessing among many character sets for the legacy ones."""
     raw = drop_folder(spark, data_dir)
-    guesses = checkpoint(charsets.guess_charsets(raw))
-    converted = scan.transcode(raw, scratch_path(spark, "utf8"), guesses)
-    return converted.join(guesses.drop("encoding"), "file_name", "left").fillna({"confidence": 1.0})
+    chosen = checkpoint(charsets.choose_encodings(raw))
+    converted = scan.transcode(raw.with_encodings(chosen), scratch_path(spark, "utf8"))
+    return converted.join(chosen.select("file_name", "confidence"), "file_name", "left")

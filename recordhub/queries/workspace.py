@@ -16,10 +16,10 @@ from recordhub.sources.tables import declared_tables, read_table, table_path
 from recordhub.storage import qualified
 
 
-def drop_folder(spark: SparkSession, data_dir: str) -> RawFolder:
-    """The archive table ``raw_files``, laid out as a folder."""
+def drop_folder(spark: SparkSession, data_dir: str, archive: str = "raw_files") -> RawFolder:
+    """An archive table of files, laid out as a folder."""
     path = scratch_path(spark, "drop")
-    unpack_files(read_table(spark, data_dir, "raw_files"), path)
+    unpack_files(read_table(spark, data_dir, archive), path)
     return RawFolder.list(spark, path)
 
 

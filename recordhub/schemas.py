@@ -6,6 +6,8 @@ are always taken from the data.
 
 RAW_FILES = "file_name STRING, arrived_at TIMESTAMP, content BINARY"
 
+LEGACY_FILES = f"{RAW_FILES}, declared_charset STRING, held_out BOOLEAN"
+
 CONTACT_FEED = (
     "row_id BIGINT, source_name STRING, exported_at TIMESTAMP, name STRING, email STRING, "
     "phone STRING, dob STRING, company STRING, city STRING, notes STRING"
@@ -40,6 +42,7 @@ ACCOUNT_REQUESTS = (
 
 BY_TABLE = {
     "raw_files": RAW_FILES,
+    "legacy_files": LEGACY_FILES,
     "contact_feed": CONTACT_FEED,
     "match_reviews": MATCH_REVIEWS,
     "users": USERS,

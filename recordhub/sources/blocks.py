@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,20 +20,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from recordhub.scratch import checkpoint
-from recordhub.sources import encoding
+from recordhub.sources import encoding as encodings
 from recordhub.sources.folder import RawFolder
-from recordhub.sources.outline import Outline, even_step
+from recordhub.sources.outline import Outline
 from recordhub.sources.tasks import flat_map
 from recordhub.storage import Folder
 
+# A quote that never closes takes in the rest of its file. Beyond this length, that one corrupt row
+# is handed on in several pieces, because no task or string could hold it whole.
+LONGEST_OPEN_BYTES = 64 << 20
+
 _PROBE_SCHEMA = (
-    "file_name STRING, start BIGINT, end BIGINT, encodings ARRAY<STRING>, "
+    "file_name STRING, start BIGINT, end BIGINT, encodings ARRAY<STRING>, openers ARRAY<STRING>, "
     "first_boundary ARRAY<BIGINT>, open_at_end ARRAY<INT>"
 )
 _SPAN = pa.struct(
-    {"start": pa.int64(), "end": pa.int64(), "lead_end": pa.int64(), "encoding": pa.string()}
+    {"start": pa.int64(), "end": pa.int64(), "lead_end": pa.int64(), "opener": pa.string()}
 )
-_BLOCK_SCHEMA = pa.schema({"file_name": pa.string(), "span": _SPAN})
+_BLOCK_SCHEMA = pa.schema({"file_name": pa.string(), "encoding": pa.string(), "span": _SPAN})
 
 
 @dataclass(frozen=True)
@@ -64,7 +69,7 @@ class Block:
 def text_blocks(
     raw: RawFolder, format_name: str, grammar_for: Callable[[str], Grammar | None]
 ) -> DataFrame:
-    """One row (file_name, span) per block to read; ``span`` is null for a whole file."""
+    """One row (file_name, encoding, span) per block to read; ``span`` is null for a whole file."""
     blocks = whole_files(raw, format_name)
     if raw.bytes_in_large_files(format_name):
         blocks = blocks.union(large_blocks(raw, format_name, grammar_for))
@@ -75,7 +80,7 @@ def whole_files(raw: RawFolder, format_name: str) -> DataFrame:
     """The files that are small enough to be a single block."""
     no_span = F.lit(None).cast(from_arrow_schema(_BLOCK_SCHEMA)["span"].dataType)
     small = raw.files(format_name).where(F.col("size_bytes") <= raw.split_bytes)
-    return small.select("file_name", no_span.alias("span"))
+    return small.select("file_name", "encoding", no_span.alias("span"))
 
 
 def large_blocks(
@@ -87,81 +92,88 @@ def large_blocks(
     """
     large = raw.files(format_name).where(F.col("size_bytes") > raw.split_bytes)
     large_bytes = raw.bytes_in_large_files(format_name)
-    location, step = raw.location, even_step(raw.split_bytes)
-    ranges = large.selectExpr(
-        "file_name", f"explode(sequence(0L, size_bytes - 1, {step}L)) AS offset"
-    )
+    location, step = raw.location, raw.range_bytes
 
-    def probe(file_name: str, offset: int) -> Iterator[tuple]:
+    def probe(file_name: str, encoding: str | None, offset: int) -> Iterator[tuple]:
+        part = range(offset, offset + step)
         with location.open(file_name) as stream:
-            for found in _probe(Outline(stream), offset, offset + step, grammar_for):
+            for found in _probe(Outline(stream), part, encoding, grammar_for):
                 yield file_name, *found
 
     spans = (
-        flat_map(raw.deal(ranges, large_bytes), probe, _PROBE_SCHEMA)
+        flat_map(raw.ranges(large, large_bytes), probe, _PROBE_SCHEMA)
         .groupBy("file_name")
         .applyInArrow(_spans, from_arrow_schema(_BLOCK_SCHEMA))
     )
     return checkpoint(raw.deal(spans, large_bytes))
 
 
-def read_block(location: Folder, file_name: str, span: dict | None) -> Block:
+def read_block(location: Folder, file_name: str, encoding: str | None, span: dict | None) -> Block:
     """Fetch and decode one row of ``text_blocks``."""
     if span is None:
-        return Block("", encoding.decode(location.read(file_name)), is_whole_file=True)
+        return Block("", encodings.decode(location.read(file_name), encoding), is_whole_file=True)
 
     def text(start: int, end: int) -> str:
-        content = location.read(file_name, start, end)
-        return content.decode(encoding.codec(span["encoding"]), "replace")
+        return location.read(file_name, start, end).decode(encodings.codec(encoding), "replace")
 
-    origin = encoding.mark_length(span["encoding"])
+    origin = encodings.mark_length(encoding)
     lead = text(origin, span["lead_end"]) if span["start"] > origin else ""
-    return Block(lead, text(span["start"], span["end"]), is_whole_file=False)
+    return Block(lead, span["opener"] + text(span["start"], span["end"]), is_whole_file=False)
 
 
 def _probe(
-    file: Outline, low: int, high: int, grammar_for: Callable[[str], Grammar | None]
+    file: Outline, part: range, given: str | None, grammar_for: Callable[[str], Grammar | None]
 ) -> Iterator[tuple]:
     """Describe the lines that start in a byte range; nothing if none does."""
-    start = file.line_start(low, high)
+    start = file.line_start(part.start, part.stop)
     if start is None:
         return
-    grammar = grammar_for(file.of(file.head()))
+    grammar = grammar_for(file.of(file.head(), given))
     if grammar is None:
-        yield start, None, None, None, None
+        yield start, None, [given], None, None, None
         return
 
-    content = file.read(start, file.line_start(high, file.size) or file.size)
-    outline = file.of(content)
+    content = file.read(start, file.line_start(part.stop, file.size) or file.size)
+    outline = file.of(content, given)
     one = re.compile(f"(?:{grammar.body}){grammar.terminator}")
     every = re.compile(f"(?:{one.pattern})*+(?:{grammar.body})")
+    openers = ("", *grammar.openers)
+    has_marks = any(character in outline for character in "".join(openers))
     first_boundary, open_at_end = [], []
-    for opener in ("", *grammar.openers):
+    for state, opener in enumerate(openers):
         text = opener + outline
-        first, stop = one.match(text), every.match(text).end()
+        first = one.match(text) if has_marks or not opener else None
         first_boundary.append(first and start + (first.end() - len(opener)) * file.width)
-        still_open = (n for n, mark in enumerate(grammar.openers, 1) if text.startswith(mark, stop))
-        open_at_end.append(next(still_open, 0))
-    fitting = (name for name in encoding.UNMARKED if encoding.fits([content], name))
-    encodings = [file.marked] if file.marked else list(fitting)
-    yield start, start + len(content), encodings, first_boundary, open_at_end
+        if has_marks:
+            stop = every.match(text).end()
+            state = max(n for n, mark in enumerate(openers) if text.startswith(mark, stop))
+        open_at_end.append(state)
+    possible = encodings.possible(content, file.marked or given)
+    yield start, start + len(content), possible, openers, first_boundary, open_at_end
 
 
 def _spans(probes: pa.Table) -> pa.Table:
     """Follow the true state through the probes of one file, one small row per byte range."""
     ranges = probes.sort_by("start").to_pylist()
     first, last = ranges[0], ranges[-1]
-    boundaries, state = [], 0
-    for probe in ranges if first["encodings"] else ():
-        boundaries.append(probe["first_boundary"][state])
+    cuts, pieces, state, uncut_since = [], [], 0, first["start"]
+    for probe in ranges if first["openers"] else ():
+        if (boundary := probe["first_boundary"][state]) is not None:
+            pieces, uncut_since = [], boundary
+            cuts += [(boundary, "")] if boundary < last["end"] else []
+        elif state and probe["start"] - uncut_since > LONGEST_OPEN_BYTES:
+            uncut_since = probe["start"]
+            pieces.append((uncut_since, probe["openers"][state]))
         state = probe["open_at_end"][state]
-    cuts = [offset for offset in boundaries if offset is not None and offset < last["end"]]
 
     spans = [None]
     if cuts:
-        name = next(e for e in first["encodings"] if all(e in r["encodings"] for r in ranges))
+        starts = [(first["start"], ""), *cuts, *(pieces if state else ())]
         spans = [
-            {"start": start, "end": end, "lead_end": cuts[0], "encoding": name}
-            for start, end in zip([first["start"], *cuts], [*cuts, last["end"]])
+            {"start": start, "end": end, "lead_end": cuts[0][0], "opener": opener}
+            for (start, opener), (end, _) in pairwise([*starts, (last["end"], "")])
         ]
-    return pa.table([[first["file_name"]] * len(spans), spans], schema=_BLOCK_SCHEMA)
+    encoding = encodings.agreed([probe["encodings"] for probe in ranges])
+    return pa.table(
+        [[first["file_name"]] * len(spans), [encoding] * len(spans), spans], schema=_BLOCK_SCHEMA
+    )

@@ -45,8 +45,8 @@ def csv_blocks(raw: RawFolder) -> DataFrame:
     """Blocks of text (file_name, delimiter, lead, text). A rejected file has no delimiter."""
     location = raw.location
 
-    def fetch(file_name: str, span: dict | None) -> Iterator[tuple]:
-        block = read_block(location, file_name, span)
+    def fetch(file_name: str, encoding: str | None, span: dict | None) -> Iterator[tuple]:
+        block = read_block(location, file_name, encoding, span)
         yield file_name, sniff_delimiter(block.first_line), block.lead, block.text
 
     schema = "file_name STRING, delimiter STRING, lead STRING, text STRING"
@@ -59,7 +59,7 @@ def read_units(raw: RawFolder) -> DataFrame:
 
 def parse_blocks(blocks: DataFrame) -> DataFrame:
     """The units of CSV blocks. Short rows are padded; long and unclosed ones are corrupt."""
-    rows = F.regexp_extract_all(F.concat("lead", "text"), _pattern(_ROW))
+    rows = F.concat(F.regexp_extract_all("lead", _pattern(_ROW)), _rows(F.col("text")))
     # An open quote takes in the rest of the text, so only the last row can have one.
     ends_closed = F.rlike(F.element_at("rows", -1), _pattern(rf"\A{_CELLS}\z"))
     lines = (
@@ -124,6 +124,13 @@ def _pattern(template: str) -> Column:
     return F.replace(F.lit(template), F.lit("~"), "delimiter")
 
 
+def _rows(text: Column) -> Column:
+    """Without a quote, every line end ends a row, and a plain split is several times faster."""
+    plain = F.isnotnull("delimiter") & ~text.contains('"')
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.when(plain, lines).otherwise(F.regexp_extract_all(text, _pattern(_ROW)))
+
+
 def _cells(line: Column) -> Column:
     written = F.regexp_extract_all(F.concat(line, "delimiter"), _pattern(_CELL))
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import codecs
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from recordhub.storage import Folder
@@ -48,9 +48,20 @@ def by_content(content: bytes) -> str:
     return next(name for name in UNMARKED if fits([content], name))
 
 
-def decode(content: bytes) -> str:
+def possible(content: bytes, known: str | None) -> list[str]:
+    """The encodings that one part of a file allows, unless the file's is ``known``."""
+    if known:
+        return [known]
+    return [name for name in UNMARKED if content.isascii() or fits([content], name)]
+
+
+def agreed(possible_by_part: Sequence[Sequence[str]]) -> str:
+    return next(e for e in possible_by_part[0] if all(e in part for part in possible_by_part))
+
+
+def decode(content: bytes, given: str | None = None) -> str:
     """The text of a whole file without its mark. Damage after a mark becomes U+FFFD."""
-    encoding = by_mark(content) or by_content(content)
+    encoding = by_mark(content) or given or by_content(content)
     return content[mark_length(encoding) :].decode(codec(encoding), "replace")
 
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordhub.scratch import checkpoint
 from recordhub.sources.tasks import flat_map
 from recordhub.storage import Folder
 
@@ -29,14 +28,8 @@ _OPEN_COST_BYTES = 8 << 10
 _SMALLEST_TASK_BYTES = 2 << 20
 
 
-def format_of(file_name: str) -> str | None:
-    """The format that a file name's extension stands for, in any case; ``None`` if unsupported."""
-    _, dot, extension = file_name.lower().rpartition(".")
-    return next((name for name, known in EXTENSIONS.items() if dot and extension in known), None)
-
-
 def file_format(column: str = "file_name") -> Column:
-    """``format_of`` as a column."""
+    """The format that a file name's extension stands for, in any case; null if unsupported."""
     cases = " ".join(
         rf"WHEN {column} RLIKE r'(?i)\.({'|'.join(extensions)})\z' THEN '{name}'"
         for name, extensions in EXTENSIONS.items()
@@ -44,61 +37,74 @@ def file_format(column: str = "file_name") -> Column:
     return F.expr(f"CASE {cases} END")
 
 
+def list_files(spark: SparkSession, location: Folder) -> DataFrame:
+    """A table (file_name, size_bytes), listed by a task. It has the empty and hidden files too."""
+    once, schema = spark.range(1, numPartitions=1), "file_name STRING, size_bytes BIGINT"
+    return checkpoint(flat_map(once, lambda **row: location.sizes().items(), schema))
+
+
 @dataclass(frozen=True)
 class RawFolder:
     """Files to read: where they are and their ``manifest`` (file_name, format, size_bytes).
 
-    CSV, JSON Lines, SQL and Parquet files of more than ``split_bytes`` are read by several tasks.
+    Files of more than ``split_bytes`` are read by several tasks. Per format, ``work_bytes`` tells
+    how much there is to read, and ``large_bytes`` how much of it lies in such files.
     """
 
     location: Folder
     manifest: DataFrame
-    sizes_by_format: Mapping[str | None, Sequence[int]]
+    work_bytes: Mapping[str | None, int]
+    large_bytes: Mapping[str | None, int]
     split_bytes: int = SPLIT_BYTES
+    encodings: DataFrame | None = None
 
     @classmethod
     def list(cls, spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> RawFolder:
-        """Every file directly in a folder, also the empty and hidden ones that Spark overlooks."""
+        """Every file directly in a folder."""
         location = Folder.at(spark, path)
-        return cls.of(spark, location, location.sizes(), split_bytes)
+        return cls.of(location, list_files(spark, location), split_bytes)
 
     @classmethod
-    def of(
-        cls,
-        spark: SparkSession,
-        location: Folder,
-        sizes: Mapping[str, int],
-        split_bytes: int = SPLIT_BYTES,
-    ) -> RawFolder:
-        """Chosen files of a folder, given as their sizes by name."""
-        listing = pa.table(
-            {
-                "file_name": pa.array(sizes.keys(), pa.string()),
-                "size_bytes": pa.array(sizes.values(), pa.int64()),
-            }
-        )
-        manifest = spark.createDataFrame(listing).select(
-            "file_name", file_format().alias("format"), "size_bytes"
+    def of(cls, location: Folder, listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> RawFolder:
+        """Chosen files of a folder, given as a stored table (file_name, size_bytes)."""
+        manifest = listing.select("file_name", file_format().alias("format"), "size_bytes")
+        totals = manifest.groupBy("format").agg(
+            F.expr(f"sum(size_bytes + {_OPEN_COST_BYTES}) AS work"),
+            F.expr(f"sum(if(size_bytes > {split_bytes}, size_bytes, 0)) AS large"),
         )
-        sizes_by_format = defaultdict(list)
-        for name, size in sizes.items():
-            sizes_by_format[format_of(name)].append(size)
-        return cls(location, manifest, sizes_by_format, split_bytes)
+        rows = totals.collect()
+        work, large = ({row.format: row[total] for row in rows} for total in ("work", "large"))
+        return cls(location, manifest, work, large, split_bytes)
+
+    def with_encodings(self, encodings: DataFrame) -> RawFolder:
+        """The folder with (file_name, encoding) in place of the fixed rule for those files."""
+        return replace(self, encodings=encodings.select("file_name", "encoding"))
 
-    def files(self, *formats: str, extra: DataFrame | None = None) -> DataFrame:
+    def files(self, *formats: str) -> DataFrame:
         """The files of these formats, dealt out so that a task gets about ``split_bytes``.
 
-        ``extra`` adds columns by ``file_name``.
+        Each has its given ``encoding``, or null.
         """
         chosen = self.manifest.where(F.col("format").isin(*formats))
-        if extra is not None:
-            chosen = chosen.join(extra, "file_name", "left")
-        sizes = (size for name in formats for size in self.sizes_by_format[name])
-        return self.deal(chosen, sum(size + _OPEN_COST_BYTES for size in sizes))
+        if self.encodings is None:
+            chosen = chosen.selectExpr("*", "string(NULL) AS encoding")
+        else:
+            chosen = chosen.join(self.encodings, "file_name", "left")
+        return self.deal(chosen, sum(self.work_bytes.get(name, 0) for name in formats))
 
     def bytes_in_large_files(self, format_name: str) -> int:
-        """The total size of the format's files that exceed ``split_bytes``."""
-        return sum(size for size in self.sizes_by_format[format_name] if size > self.split_bytes)
+        return self.large_bytes.get(format_name, 0)
+
+    @property
+    def range_bytes(self) -> int:
+        """A length near ``split_bytes`` that never cuts a UTF-16 code unit in two."""
+        return self.split_bytes + self.split_bytes % 2
+
+    def ranges(self, files: DataFrame, work_bytes: int) -> DataFrame:
+        """The ``offset`` of every ``range_bytes`` of some ``files``, dealt out over the tasks."""
+        offsets = f"sequence(0L, greatest(size_bytes - 1, 0), {self.range_bytes}L)"
+        ranges = files.selectExpr("file_name", "encoding", f"explode({offsets}) AS offset")
+        return self.deal(ranges, work_bytes)
 
     def deal(self, work_list: DataFrame, work_bytes: int) -> DataFrame:
         """Spread a list of files or ranges over as many tasks as ``work_bytes`` calls for."""

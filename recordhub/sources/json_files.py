@@ -12,20 +12,17 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from recordhub.sources import blocks, encoding, units
+from recordhub.sources import blocks, json_arrays, units
 from recordhub.sources.blocks import Block, Grammar
 from recordhub.sources.folder import RawFolder
-from recordhub.sources.outline import ListDocument, Outline, byte_cuts
-from recordhub.sources.parts import PartedFormat
+from recordhub.sources.parts import parts_or_whole
 from recordhub.sources.tasks import flat_map
-from recordhub.storage import Folder
 
 REJECTED = "corrupt_json"
 WHY_REJECTED = "the first line starts with neither { nor ["
 
 # A value that ends one line, directly followed by another: impossible inside a single document.
 _VALUE_AFTER_VALUE = re.compile(r"[}\]][ \t\r]*\n\s*[{\[]")
-_FIRST_MEMBER = re.compile(r'\s*\[\s*(\{\s*"[^"]*")')
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 _LINE_END = re.compile(r"\r?\n")
@@ -63,17 +60,31 @@ def read_units(raw: RawFolder) -> DataFrame:
     """
     location = raw.location
 
-    def read(file_name: str, span: dict | None) -> Iterator[tuple]:
-        return _block_units(file_name, blocks.read_block(location, file_name, span))
+    def read(file_name: str, encoding: str | None, span: dict | None = None) -> Iterator[tuple]:
+        return _block_units(file_name, blocks.read_block(location, file_name, encoding, span))
+
+    def read_part(file_name: str, **part) -> list[tuple]:
+        text = json_arrays.part_text(location, file_name, **part)
+        found = text and _value_units(file_name, text, _strict_decoder())
+        if not found or units.kind_of(found[0]) != "record":
+            return [units.skipped(file_name, REJECTED, "the part is no array of objects")]
+        return found
 
     small = blocks.whole_files(raw, "json")
-    if not raw.bytes_in_large_files("json"):
+    if not (large_bytes := raw.bytes_in_large_files("json")):
         return flat_map(small, read, units.SCHEMA)
 
+    def chosen(names: DataFrame) -> DataFrame:
+        return raw.deal(raw.files("json").join(names, "file_name", "left_semi"), large_bytes)
+
+    def read_whole(names: DataFrame) -> DataFrame:
+        return flat_map(chosen(names).select("file_name", "encoding"), read, units.SCHEMA)
+
     large = blocks.large_blocks(raw, "json", _grammar)
     by_lines = flat_map(small.union(large.where("span IS NOT NULL")), read, units.SCHEMA)
-    documents = PartedFormat("json", REJECTED, _document_units, byte_cuts)
-    return by_lines.unionByName(documents.read_large(raw, large.where("span IS NULL")))
+    parts = json_arrays.array_parts(raw, chosen(large.where("span IS NULL")))
+    attempt = flat_map(parts, read_part, units.SCHEMA)
+    return by_lines.unionByName(parts_or_whole(attempt, read_whole))
 
 
 def parse_texts(texts: DataFrame) -> DataFrame:
@@ -89,32 +100,6 @@ def _grammar(head: str) -> Grammar | None:
     return Grammar(r"[^\n]*+", "\n") if _VALUE_AFTER_VALUE.search(head) else None
 
 
-def _as_list(head: str) -> ListDocument:
-    """Guess that every record of an array opens with the same member as the first."""
-    first = _FIRST_MEMBER.match(head)
-    second = first and re.search(rf",\s*{re.escape(first[1])}", head)
-    if not second:
-        raise ValueError("not an array of like objects")
-    return ListDocument(first.start(1), marker=second[0], closing="]", skip=1)
-
-
-def _document_units(location: Folder, file_name: str, part: range | None) -> Iterator[tuple]:
-    if part is None:
-        yield from _block_units(file_name, blocks.read_block(location, file_name, None))
-        return
-    with location.open(file_name) as stream:
-        file = Outline(stream)
-        content = file.document_part(_as_list, part)
-        # The encoding that fits the beginning is the file's, unless some part fails to decode.
-        name = file.marked or encoding.by_content(file.head().rpartition(b",")[0])
-    if content is not None:
-        text = content[file.origin :].decode(encoding.codec(name))
-        found = _value_units(file_name, text, _strict_decoder())
-        if not found or units.kind_of(found[0]) != "record":
-            raise ValueError("the part is no array of objects")
-        yield from found
-
-
 def _block_units(file_name: str, block: Block) -> Iterator[tuple]:
     if not opens_like_json(block.first_line):
         if not block.lead:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -18,19 +19,25 @@ _SEARCH_BYTES = 1 << 16
 # A document's part may run this far past its range to finish its last record.
 _LONGEST_RECORD_BYTES = 64 << 20
 
+# The two-byte characters of the encodings in which a second byte can look like ASCII.
+_PAIRED_BYTES = {
+    "shift_jis": rb"[\x81-\x9f\xe0-\xfc].",
+    "gbk": rb"[\x81-\xfe].",
+    "big5": rb"[\x81-\xfe].",
+}
+
 
 @dataclass(frozen=True)
 class ListDocument:
     """A document that is one long list of records, as guessed from its beginning.
 
-    The first record starts at character ``body_start``, and each later one ``skip`` characters
-    into an occurrence of ``marker``. ``closing`` ends the list.
+    The first record starts at character ``body_start``, and later ones at occurrences of
+    ``marker``. ``closing`` ends the list.
     """
 
     body_start: int
     marker: str
     closing: str
-    skip: int = 0
 
 
 class Outline:
@@ -47,7 +54,9 @@ class Outline:
         self._stream.seek(start)
         return self._stream.read(end - start)
 
-    def of(self, content: bytes) -> str:
+    def of(self, content: bytes, given: str | None = None) -> str:
+        if not self.marked and given in _PAIRED_BYTES:
+            content = re.sub(_PAIRED_BYTES[given], b"\xff\xff", content)
         units = np.frombuffer(content, self._unit, len(content) // self.width)
         return np.minimum(units, 0xFF).astype("u1").tobytes().decode("latin-1")
 
@@ -79,10 +88,9 @@ class Outline:
         body = self.origin + document.body_start * self.width
         start = body
         if body not in part:
-            cut = self.find(document.marker, max(part.start, body), part.stop)
-            if cut is None:
+            start = self.find(document.marker, max(part.start, body), part.stop)
+            if start is None:
                 return None
-            start = cut + document.skip * self.width
 
         reach = part.stop + _LONGEST_RECORD_BYTES
         end = self.find(document.marker, part.stop, reach)
@@ -92,11 +100,6 @@ class Outline:
         return self.read(0, body) + self.read(start, end or self.size) + closing.tobytes()
 
 
-def even_step(split_bytes: int) -> int:
-    """A range length that never cuts a UTF-16 code unit in two."""
-    return split_bytes + split_bytes % 2
-
-
-def byte_cuts(location: Folder, file_name: str, split_bytes: int) -> range:
+def byte_cuts(location: Folder, file_name: str, step: int) -> range:
     with location.open(file_name) as stream:
-        return range(0, Outline(stream).size + even_step(split_bytes), even_step(split_bytes))
+        return range(0, Outline(stream).size + step, step)

@@ -75,15 +75,27 @@ def _leaves(name: str, values: pa.Array) -> Iterator[tuple[str, pa.Array]]:
 
 def _texts(values: pa.Array) -> pa.Array:
     kind = values.type
-    if pa.types.is_floating(kind):
-        return pa.array(map(_float_text, values.to_numpy(zero_copy_only=False)), pa.string())
-    if pa.types.is_nested(kind) or pa.types.is_decimal(kind) or _holds_bytes(kind):
+    if pa.types.is_floating(kind) or pa.types.is_decimal(kind):
+        return _number_texts(values)
+    if pa.types.is_nested(kind) or _holds_bytes(kind):
         return pa.array(map(_cell, values.to_pylist(maps_as_pydicts="lossy")), pa.string())
     texts = values.cast(pa.string()).fill_null("")
     texts.validate(full=True)
     return texts
 
 
+def _number_texts(numbers: pa.Array) -> pa.Array:
+    """Plain digits. Only those that Arrow writes with letters, as in 1e+21, are redone singly."""
+    texts = numbers.cast(pa.string()).fill_null("")
+    odd = pc.match_substring_regex(texts, "[a-zA-Z]")
+    if pa.types.is_decimal(numbers.type):
+        redone = map(_cell, numbers.filter(odd).to_pylist())
+    else:
+        texts = pc.replace_substring_regex(texts, "^-?[0-9]+$", r"\0.0")
+        redone = map(_float_text, numbers.filter(odd).to_numpy())
+    return pc.replace_with_mask(texts, odd, pa.array(redone, pa.string()))
+
+
 def _holds_bytes(kind: pa.DataType) -> bool:
     if pa.types.is_dictionary(kind):
         return _holds_bytes(kind.value_type)

@@ -22,6 +22,15 @@ from recordhub.sources.tasks import flat_map
 from recordhub.storage import Folder, StorageError
 
 
+def parts_or_whole(
+    attempt: DataFrame, read_whole: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The units of an ``attempt`` in parts, but ``read_whole`` of the files with a skipped part."""
+    attempt = stage(attempt)
+    failed = units.skipped_files(attempt).select("file_name").distinct()
+    return lookup_join(attempt, failed, "file_name", "left_anti").unionByName(read_whole(failed))
+
+
 @dataclass(frozen=True)
 class PartedFormat:
     """How a format is read: ``read(location, file_name, part)`` yields units or raises.
@@ -41,10 +50,10 @@ class PartedFormat:
         small = self._read(raw, files.where(~is_large).select("file_name"))
         if not raw.bytes_in_large_files(self.name):
             return small
-        return small.unionByName(self.read_large(raw, files.where(is_large)))
+        return small.unionByName(self._read_large(raw, files.where(is_large)))
 
-    def read_large(self, raw: RawFolder, files: DataFrame) -> DataFrame:
-        location, split_bytes = raw.location, raw.split_bytes
+    def _read_large(self, raw: RawFolder, files: DataFrame) -> DataFrame:
+        location, split_bytes = raw.location, raw.range_bytes
         work_bytes = raw.bytes_in_large_files(self.name)
 
         def list_parts(file_name: str) -> list[tuple]:
@@ -60,10 +69,8 @@ class PartedFormat:
         parts = flat_map(
             files.select("file_name"), list_parts, "file_name STRING, part ARRAY<LONG>"
         )
-        attempt = stage(self._read(raw, raw.deal(parts, work_bytes)))
-        failed = units.skipped_files(attempt).select("file_name").distinct()
-        sound = lookup_join(attempt, failed, "file_name", "left_anti")
-        return sound.unionByName(self._read(raw, raw.deal(failed, work_bytes)))
+        attempt = self._read(raw, raw.deal(parts, work_bytes))
+        return parts_or_whole(attempt, lambda failed: self._read(raw, raw.deal(failed, work_bytes)))
 
     def _read(self, raw: RawFolder, work: DataFrame) -> DataFrame:
         location = raw.location

@@ -37,7 +37,7 @@ _READERS = {
 
 def read_units(raw: RawFolder, formats: Iterable[str] = tuple(_READERS)) -> DataFrame:
     """The records, corrupt rows and skipped files of these formats, and the unsupported files."""
-    present = (_READERS[name](raw) for name in formats if raw.sizes_by_format[name])
+    present = (_READERS[name](raw) for name in formats if name in raw.work_bytes)
     return reduce(DataFrame.unionByName, present, _unsupported(raw))
 
 
@@ -49,8 +49,8 @@ def screen(raw: RawFolder) -> DataFrame:
     """
     location = raw.location
 
-    def check(file_name: str, format: str) -> Iterator[tuple]:
-        line = TextFile(location, file_name).first_line()
+    def check(file_name: str, format: str, encoding: str | None) -> Iterator[tuple]:
+        line = TextFile(location, file_name).first_line(encoding)
         if format == "csv" and csv_files.sniff_delimiter(line) is None:
             yield units.skipped(file_name, csv_files.REJECTED, csv_files.WHY_REJECTED)
         if format == "json" and not json_files.opens_like_json(line):
@@ -68,19 +68,18 @@ def file_statuses(raw: RawFolder, skipped: DataFrame) -> DataFrame:
     )
 
 
-def transcode(raw: RawFolder, target_path: str, encodings: DataFrame | None = None) -> DataFrame:
+def transcode(raw: RawFolder, target_path: str) -> DataFrame:
     """Copy each text file to a new folder as UTF-8 without a mark.
 
-    ``encodings`` (file_name, encoding) overrides the detection for the files that it lists. Returns
-    (file_name, encoding, n_chars, text_sha256). A digest cannot be computed in parts, so each file
-    is streamed through one task.
+    Returns (file_name, encoding, n_chars, text_sha256). A digest cannot be computed in parts, so
+    each file is streamed through one task.
     """
     source, target = raw.location, Folder.at(raw.manifest.sparkSession, target_path)
     if target.exists():
         raise FileExistsError(f"{target_path} exists already")
     target.create()
 
-    def convert(file_name: str, encoding: str | None = None) -> Iterator[tuple]:
+    def convert(file_name: str, encoding: str | None) -> Iterator[tuple]:
         file = TextFile(source, file_name)
         encoding = encoding or file.detect()
         digest, lengths = hashlib.sha256(), []
@@ -94,7 +93,7 @@ def transcode(raw: RawFolder, target_path: str, encodings: DataFrame | None = No
         target.write(file_name, utf8_chunks())
         yield file_name, encoding, sum(lengths), digest.hexdigest()
 
-    files = raw.files(*TEXT_FORMATS, extra=encodings and encodings.select("file_name", "encoding"))
+    files = raw.files(*TEXT_FORMATS)
     schema = "file_name STRING, encoding STRING, n_chars BIGINT, text_sha256 STRING"
     return checkpoint(flat_map(files.drop("format", "size_bytes"), convert, schema))
 

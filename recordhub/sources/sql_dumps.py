@@ -1,12 +1,16 @@
 """The rows of ``INSERT`` statements in SQL dumps. Nothing in a dump is ever executed.
 
-Python only fetches and decodes blocks of text. Statements, tuples and values are cut out by
-Spark expressions, one ``explode`` per level.
+Statements, tuples and values are cut out by Spark expressions, one ``explode`` per level. Those
+cannot count brackets, so the task that decodes a block first puts a *fence* on both sides of each
+bracketed part of a value. However deep it nests, that part is then as opaque as a quoted string.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +20,8 @@ from recordhub.sources.blocks import Grammar, read_block, text_blocks
 from recordhub.sources.folder import RawFolder
 from recordhub.sources.tasks import flat_map
 
-# Regular expressions cannot count parentheses. An insert whose values nest deeper than this is
-# set aside as corrupt, not misread.
-MAX_NESTING = 8
+# Random, so that no dump holds it.
+_FENCE = f"/{uuid.uuid4().hex}"
 
 # What hides punctuation: quotes and comments. A sign is a - or / that opens no comment.
 _SINGLE_QUOTED = r"'[^'\\]*+(?:(?:\\(?s:.)|'')[^'\\]*+)*+'"
@@ -33,15 +36,10 @@ _BODY = rf"""(?:[^;'"`/-]++|{_QUOTED}|{_COMMENT}|{_SIGN})*+"""
 _STATEMENT = rf"{_GAP}({_BODY}(?:;|(?s:.*)))"
 _GRAMMAR = Grammar(_BODY, ";", openers=("'", '"', "`", "/*"))
 
-
-def _parenthesized(depth: int) -> str:
-    inner = f"|{_parenthesized(depth - 1)}" if depth else ""
-    return rf"""\((?:[^()'"`/-]++|{_QUOTED}|{_COMMENT}|{_SIGN}{inner})*+\)"""
-
-
 # A parenthesized list, and one of its items without the blanks and comments around it.
-_LIST = _parenthesized(MAX_NESTING)
-_PIECE = rf"""(?:[^\s,()'"`/-]++|{_QUOTED}|{_SIGN}|{_LIST})"""
+_FENCED = rf"{_FENCE}(?s:.*?){_FENCE}"
+_LIST = rf"""\((?:[^()'"`/-]++|{_FENCED}|{_QUOTED}|{_COMMENT}|{_SIGN})*+\)"""
+_PIECE = rf"""(?:[^\s,()'"`/-]++|{_FENCED}|{_QUOTED}|{_SIGN})"""
 _ITEM = rf"\G[(,]{_GAP}((?:{_PIECE}(?:{_GAP}{_PIECE})*+)?+){_GAP}"
 _NAME = rf"""(?:{_QUOTED}|(?:[^\s.,;()'"`/-]++|{_SIGN})++)"""
 
@@ -52,13 +50,20 @@ _TUPLE = rf"(?:{_TARGET}VALUES\b|\G,){_GAP}({_LIST}){_GAP}"
 _COMPLETE = rf"{_TARGET}VALUES\b{_GAP}{_LIST}{_GAP}(?:,{_GAP}{_LIST}{_GAP})*+(?![,(]){_BODY};\z"
 _FROM_QUERY = rf"{_TARGET}(?:SELECT|WITH)\b{_BODY};\z"
 
+# Text up to the next list that has brackets inside, and the tokens that matter within that list.
+_FLAT_LIST = rf"""\((?:[^()\[;'"`/-]++|{_QUOTED}|{_COMMENT}|{_SIGN})*+\)"""
+_FLAT_TEXT = re.compile(rf"""(?:[^('"`/-]++|{_QUOTED}|{_COMMENT}|{_SIGN}|{_FLAT_LIST})*+""")
+_TOKEN = re.compile(rf"""{_QUOTED}|{_COMMENT}|[][()]|(?P<stop>[;'"`]|/\*|\Z)""")
+
 
 def read_units(raw: RawFolder) -> DataFrame:
     """One record per inserted tuple, padded or cut to its column list, and the corrupt inserts."""
     location = raw.location
 
-    def fetch(file_name: str, span: dict | None) -> Iterator[tuple]:
-        yield file_name, read_block(location, file_name, span).text
+    def fetch(file_name: str, encoding: str | None, span: dict | None) -> Iterator[tuple]:
+        block = read_block(location, file_name, encoding, span).text
+        cuts = pairwise([0, *_nested_parts(block), len(block)])
+        yield file_name, _FENCE.join(block[start:end] for start, end in cuts)
 
     spans = text_blocks(raw, "sql", lambda head: _GRAMMAR)
     blocks = flat_map(spans, fetch, "file_name STRING, text STRING", batch_rows=4)
@@ -77,7 +82,7 @@ def read_units(raw: RawFolder) -> DataFrame:
             _name(table_name).alias("section"),
             F.transform(_find(column_list, _ITEM), _name).alias("headers"),
         )
-        .withColumn("raw_text", F.when(F.isnotnull("reason"), statement))
+        .withColumn("raw_text", F.when(F.isnotnull("reason"), _unfenced(statement)))
     )
     tuples = F.when(F.isnull("reason"), _find(statement, _TUPLE, group=3))
     return (
@@ -95,6 +100,31 @@ def read_units(raw: RawFolder) -> DataFrame:
     )
 
 
+def _nested_parts(block: str) -> Iterator[int]:
+    """Where each outermost pair of round or square brackets inside a list starts and ends."""
+    at = 0
+    while block.startswith("(", at := _FLAT_TEXT.match(block, at).end()):
+        opened, parts = [], []
+        for token in _TOKEN.finditer(block, at):
+            if token[0] in ("(", "["):
+                opened.append(token)
+            elif token[0] == ")" or token[0] == "]" and opened[-1][0] == "[":
+                # A square bracket that never closes is an ordinary character.
+                while (opener := opened.pop())[0] + token[0] == "[)":
+                    pass
+                while opened and parts and parts[-1] > opener.start():
+                    parts.pop()
+                parts += [opener.start(), token.end()] if opened else []
+            if not opened or token["stop"] is not None:
+                at = token.start()
+                break
+        yield from parts
+
+
+def _unfenced(written: Column) -> Column:
+    return F.replace(written, F.lit(_FENCE))
+
+
 def _find(value: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract_all(value, F.lit(pattern), group)
 
@@ -106,14 +136,14 @@ def _inside_quotes(written: Column) -> Column:
 def _name(written: Column) -> Column:
     quote = F.left(written, F.lit(1))
     unquoted = F.replace(_inside_quotes(written), F.repeat(quote, 2), quote)
-    return F.when(quote.isin("`", '"', "'"), unquoted).otherwise(written)
+    return F.when(quote.isin("`", '"', "'"), unquoted).otherwise(_unfenced(written))
 
 
 def _value(written: Column) -> Column:
     value = (
         F.when(written.rlike(rf"\A(?:{_SINGLE_QUOTED}|{_DOUBLE_QUOTED})\z"), _string(written))
         .when(written.rlike(r"(?i)\ANULL\z"), "")
-        .otherwise(written)
+        .otherwise(_unfenced(written))
     )
     return text.strip(text.cut(value))
 

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordhub import schemas
+from recordhub.sources.folder import RawFolder
+from recordhub.sources.tasks import flat_map
 from recordhub.storage import qualified
 
 
@@ -31,3 +38,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_by_schema(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The Parquet files of a folder, as one table per schema. Tasks read the footers.
+
+    Spark's own merging of schemas fails if two files give one column different types.
+    """
+    raw = RawFolder.list(spark, path)
+    location = raw.location
+
+    def describe(file_name: str) -> Iterator[tuple]:
+        with location.open(file_name) as stream:
+            yield file_name, pq.read_schema(stream).remove_metadata().serialize().to_pybytes()
+
+    def without_wildcards(file_name: str) -> str:
+        return f"{path}/" + re.sub(r"[][{}*?\\]", r"\\\g<0>", file_name)
+
+    files = raw.files("parquet").where("left(file_name, 1) NOT IN ('.', '_')").select("file_name")
+    described = flat_map(files, describe, "file_name STRING, layout BINARY")
+    groups = described.groupBy("layout").agg(F.array_sort(F.collect_list("file_name")))
+    return [
+        spark.read.parquet(*map(without_wildcards, names))
+        for names in sorted(names for _, names in groups.collect())
+    ]

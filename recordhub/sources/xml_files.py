@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import io
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import islice
 from xml.etree.ElementTree import Element, iterparse
 
 from pyspark.sql import DataFrame
@@ -20,11 +19,15 @@ from recordhub.storage import Folder
 REJECTED = "corrupt_xml"
 
 _DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*encoding\s*=\s*["']([\w.-]+)""")
-_START_TAG = re.compile(r"<!--.*?-->|<([^\s!?/>]+)[\s/>]", re.DOTALL | re.ASCII)
+_TAG = re.compile(
+    r"<!--.*?-->|<!\[CDATA\[.*?]]>|(?P<end></)"
+    r"""|(?P<start><(?P<name>[^\s!?/>]+))(?:[^>"']|"[^"]*"|'[^']*')*+>""",
+    re.DOTALL | re.ASCII,
+)
 
 
 def read_units(raw: RawFolder) -> DataFrame:
-    """The units of all XML files. A large one is cut where the tag of its first record recurs."""
+    """The units of all XML files. A large one is cut where its commonest record tag recurs."""
     return PartedFormat("xml", REJECTED, read_records, byte_cuts).read_units(raw)
 
 
@@ -54,8 +57,15 @@ def local_name(element: Element) -> str:
 
 
 def _as_list(head: str) -> ListDocument:
-    root, first = islice((tag for tag in _START_TAG.finditer(head) if tag[1]), 2)
-    return ListDocument(first.start(), marker=first[0], closing=f"</{root[1]}>")
+    outer, depth = [], 0
+    for tag in _TAG.finditer(head):
+        if tag["start"] and depth < 2:
+            outer.append(tag)
+        depth += bool(tag["start"] and not tag[0].endswith("/>")) - bool(tag["end"])
+    root, *records = outer
+    # Of equally common tags the later wins, because a preamble comes first.
+    openings = Counter(head[tag.start() : tag.end("start") + 1] for tag in reversed(records))
+    return ListDocument(records[0].start(), openings.most_common(1)[0][0], f"</{root['name']}>")
 
 
 def _record_elements(source: io.IOBase, may_be_flat: bool) -> Iterator[Element]:

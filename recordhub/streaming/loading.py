@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,12 +15,11 @@ from recordhub.scratch import checkpoint
 from recordhub.sinks.serving_table import ServingTable
 from recordhub.sinks.store import TableStore
 from recordhub.sources import scan
-from recordhub.sources.folder import RawFolder, format_of
+from recordhub.sources.folder import RawFolder, file_format, list_files
 from recordhub.storage import Folder
 
 FILES_PER_BATCH = 100_000
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -49,33 +46,30 @@ def load_folder(
     Only file names are streamed, because a stream's schema is fixed and that of the files is not.
     The ``journal`` gets every file's status as ``files`` and the corrupt rows as ``quarantine``.
 
-    Spark does not report empty files, or names that start with ``.`` or ``_``. Those of a
-    supported format join the next batch; hidden ones that are waiting now are loaded at once.
+    Spark does not report empty files, or names that start with ``.`` or ``_``. So the folder is
+    listed for those of a supported format whenever the stream starts. A file that was journaled as
+    empty is loaded once it has been filled.
     """
     spark, location = table.spark, Folder.at(table.spark, path)
 
-    def load(sizes: Mapping[str, int]) -> None:
-        if not sizes:
+    def load(listing: DataFrame) -> None:
+        listing = listing.groupBy("file_name").agg(F.max("size_bytes").alias("size_bytes"))
+        if "files" in journal:
+            state = F.expr("concat(size_bytes = 0, file_name) AS state")
+            journaled = journal.read("files").select(state)
+            listing = not_yet_in(listing.select("*", state), journaled, "state")
+        raw = RawFolder.of(location, checkpoint(listing))
+        if not raw.work_bytes:
             return
-        raw = RawFolder.of(spark, location, sizes)
         contents = FolderContents(raw, rules)
         _append_new_keys(contents.distinct().select("record.*"), table)
         statuses = scan.file_statuses(raw, contents.skipped_files)
+        statuses = statuses.join(raw.manifest.drop("format"), "file_name")
         journal.commit(append={"files": statuses, "quarantine": contents.corrupt_rows})
 
-    def unjournaled(sizes: Mapping[str, int]) -> Mapping[str, int]:
-        if not sizes or "files" not in journal:
-            return sizes
-        manifest = RawFolder.of(spark, location, sizes).manifest.drop("format")
-        return dict(not_yet_in(manifest, journal.read("files"), "file_name").collect())
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load(unjournaled({**_overlooked(location), **dict(batch.collect())}))
-
     table.ensure_columns()
-    load(unjournaled({name: size for name, size in _overlooked(location).items() if size}))
-    # By default Spark starts one task per file of a batch just to look up its size.
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    overlooked = F.expr("size_bytes = 0 OR left(file_name, 1) IN ('.', '_')")
+    load(list_files(spark, location).where(overlooked & file_format().isNotNull()))
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
@@ -83,16 +77,9 @@ def load_folder(
         .option("maxFileAge", "36500d")
         .load(path)
         .select(F.substring_index("path", "/", -1), "length")
+        .toDF("file_name", "size_bytes")
     )
-    return arrivals.writeStream.foreachBatch(load_batch)
-
-
-def _overlooked(location: Folder) -> dict[str, int]:
-    return {
-        name: size
-        for name, size in location.sizes().items()
-        if (size == 0 or name.startswith((".", "_"))) and format_of(name)
-    }
+    return arrivals.writeStream.foreachBatch(lambda batch, batch_id: load(batch))
 
 
 def _append_new_keys(rows: DataFrame, table: ServingTable) -> None:

@@ -9,13 +9,23 @@ from statistics import mean, median
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
-from recordhub.models import anomalies, charsets, duplicates
+from recordhub.models import charsets, duplicates
 from recordhub.operators import profiling
-from recordhub.queries import feeds, feeds_sql, master, master_sql, models, usage, usage_sql
+from recordhub.queries import feeds, feeds_sql, files, master, master_sql, models, usage, usage_sql
 from recordhub.sources import scan
 from recordhub.sources.tables import read_tables
+from tests import plain_readers
 from tests.odd_tables import LOOKUP, SEARCH, odd_tables
-from tests.support import assert_rows, bag, dicts, folder_of, run_sql, table_rows, write_tables
+from tests.support import (
+    assert_rows,
+    bag,
+    dicts,
+    folder_of,
+    run_sql,
+    sample_data,
+    table_rows,
+    write_tables,
+)
 
 
 def near(estimate, truth):
@@ -103,6 +113,18 @@ def test_column_roles_are_recognized_in_later_files(spark, data_dir):
     assert mean(row["predicted_role"] == row["header_role"] for row in held_out) >= 0.85
 
 
+def test_renaming_held_out_headers_changes_no_prediction(spark, data_dir, tmp_path):
+    archive = table_rows(data_dir, "raw_files")
+    for row in archive:
+        if row["arrived_at"].day >= 21:
+            header, line_end, rest = row["content"].partition(b"\n")
+            row["content"] = header.replace(b"e", b"q").replace(b"E", b"q") + line_end + rest
+    folders = data_dir, write_tables(tmp_path, raw_files=archive)
+    before, after = (models.column_role_model(spark, folder) for folder in folders)
+    assert bag(before) != bag(after)
+    assert_rows(before.drop("header_role"), after.drop("header_role"))
+
+
 def test_the_latency_model_beats_the_median_without_seeing_the_answers(spark, data_dir, tmp_path):
     logs = [
         r for r in table_rows(data_dir, "usage_logs") if r["created_at"] and r["response_time_ms"]
@@ -146,7 +168,7 @@ def test_planted_abuse_is_flagged_and_normal_use_is_not(spark, tmp_path):
     users = [(user, "n", f"u{user}", False, None) for user in range(100)]
 
     folder = write_tables(tmp_path, usage_logs=calls, users=users)
-    scored = anomalies.score_accounts(*read_tables(spark, folder, "usage_logs", "users"))
+    scored = models.usage_anomalies(spark, folder)
     flagged = scored.where("is_flagged").select("user_id", "suspicion")
     assert_rows(flagged, [(1, "scraping"), (2, "scraping"), (3, "leaked_key")])
 
@@ -183,11 +205,29 @@ def test_legacy_files_are_decoded_by_what_the_unicode_files_look_like(spark, tmp
             texts[name] = table(words)
             contents[f"{name}.csv"] = texts[name].encode(name)
     raw = folder_of(spark, tmp_path / "in", contents)
-    scan.transcode(raw, str(tmp_path / "out"), charsets.guess_charsets(raw))
+    scan.transcode(raw.with_encodings(charsets.choose_encodings(raw)), str(tmp_path / "out"))
     assert {name: (tmp_path / "out" / f"{name}.csv").read_text() for name in texts} == texts
 
 
 def test_spelling_rules_decide_without_any_example(spark, tmp_path):
     texts = {"windows-1252": "José Müller,Köln\n", "koi8-r": "Иван Петров,Москва\n"}
     raw = folder_of(spark, tmp_path, {f"{n}.csv": text.encode(n) for n, text in texts.items()})
-    assert_rows(charsets.guess_charsets(raw).drop("confidence"), [(f"{n}.csv", n) for n in texts])
+    chosen = charsets.choose_encodings(raw).select("file_name", "encoding")
+    assert_rows(chosen, [(f"{name}.csv", name) for name in texts])
+
+
+def test_a_stray_byte_does_not_change_the_guess(spark):
+    folder = sample_data("sf0.1")
+    both = models.guess_legacy_charsets(spark, folder), files.text_transcode(spark, folder)
+    assert_rows(*(result.select("file_name", "text_sha256") for result in both))
+
+
+def test_held_out_legacy_files_get_the_keys_of_their_true_text(spark):
+    folder, found = sample_data("sf0.1"), []
+    keys = {row["canonical_key"] for row in dicts(files.consolidate_legacy_folder(spark, folder))}
+    for row in table_rows(folder, "legacy_files"):
+        if row["held_out"] and row["declared_charset"] in {*charsets.LEGACY_CHARSETS} - {"latin-1"}:
+            text = row["content"].decode(row["declared_charset"])
+            records = plain_readers.read(row["file_name"], text.encode()).keyed()
+            found.append({record["canonical_key"] for record in records} <= keys)
+    assert len(found) > 200 and mean(found) >= 0.98

@@ -8,7 +8,7 @@ import pytest
 
 from recordhub.sources import blocks, csv_files, json_files, scan, sql_dumps, units
 from tests import plain_readers
-from tests.support import assert_rows, bag, dicts, folder_of
+from tests.support import assert_rows, bag, dicts, folder_of, settings
 
 ENCODERS = {
     "utf-8": str.encode,
@@ -107,6 +107,25 @@ def test_dump_values_and_corrupt_statements(spark, tmp_path):
     )
 
 
+def test_brackets_of_any_depth_stay_as_written(spark, tmp_path):
+    values = ["f(" * 50 + "1, ')'" + ")" * 50, "ARRAY[1,2]", "g(ARRAY[[1],[2]]) + (3)", "a[", "1"]
+    tuples = ", ".join(f"({value}, 'next')" for value in values)
+    broken = "INSERT INTO t (a) VALUES (f(1), (2;"
+    dump = f"{broken} INSERT INTO t (a, b) VALUES {tuples};"
+    parsed = sql_dumps.read_units(folder_of(spark, tmp_path, {"a.sql": dump}))
+    assert_rows(units.records(parsed).select("cells"), [([value, "next"],) for value in values])
+    assert_rows(units.corrupt_rows(parsed), [("a.sql", "unfinished_statement", broken)])
+
+
+def test_a_long_unclosed_quote_is_quarantined_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "LONGEST_OPEN_BYTES", 2_000)
+    content = 'a,b\n1,2\n3,"open\n' + "4,5\n" * 5_000
+    parsed = csv_files.read_units(folder_of(spark, tmp_path, {"a.csv": content}, 1_000))
+    assert_rows(units.records(parsed).select("cells"), [(["1", "2"],)])
+    pieces = [row["raw_text"] for row in dicts(parsed.where("reason = 'unclosed_quote'"))]
+    assert max(map(len, pieces)) < 4_000 and sum(p.count("4,5") for p in pieces) == 5_000
+
+
 def test_very_long_cells_and_statements_are_read_whole(spark, tmp_path):
     tuples = ",".join(f"({number},'it''s')" for number in range(30_000))
     contents = {
@@ -184,18 +203,29 @@ def test_a_large_file_becomes_even_blocks_with_one_encoding(spark, tmp_path):
     content = b"a,b\n" + "é,x\n".encode() * 2_000 + b"\x80"
     raw = folder_of(spark, tmp_path, {"big.csv": content}, split_bytes=1_000)
     grammar = blocks.Grammar(r"[^\n]*+", "\n")
-    spans = dicts(blocks.text_blocks(raw, "csv", lambda head: grammar).select("span.*"))
+    spans = dicts(blocks.text_blocks(raw, "csv", lambda head: grammar).select("encoding", "span.*"))
     assert sum(span["end"] - span["start"] for span in spans) == len(content)
     assert max(span["end"] - span["start"] for span in spans) < 1_020
     assert {span["encoding"] for span in spans} == {"windows-1252"}
 
 
-def test_a_large_json_array_is_read_by_several_tasks(spark, tmp_path):
-    document = json.dumps([{"id": number, "text": "é" * 200} for number in range(9_000)])
-    raw = folder_of(spark, tmp_path, {"big.json": document}, split_bytes=100_000)
-    records = units.records(json_files.read_units(raw))
-    assert_rows(records.selectExpr("int(cells[0])"), zip(range(9_000)))
-    assert max(bag(records.selectExpr("spark_partition_id()")).values()) < 3_000
+def test_large_irregular_documents_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("recordhub.sources.folder._SMALLEST_TASK_BYTES", 250_000)
+    plain = [{"id": number, "text": "x" * 200} for number in range(9_000)]
+    people = "".join(f"<p><id>{number}</id><text>{'x' * 200}</text></p>" for number in range(9_000))
+    contents = {
+        "late_accent.json": json.dumps([*plain, {"z": "é"}], ensure_ascii=False).encode("cp1252"),
+        "other_first.json": json.dumps([{"z": '],\\"'}, *plain]),
+        "nested.json": json.dumps([{"z": 1}, *(r | {"to": [{"id": 1}, {"id": 2}]} for r in plain)]),
+        "preamble.xml": f"<all><meta><z>1</z></meta>{people}</all>",
+    }
+    raw = folder_of(spark, tmp_path, contents, split_bytes=100_000)
+    records = units.records(scan.read_units(raw)).where("headers[0] = 'id'")
+    # What each reading task stored must come back as a partition of its own.
+    with settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        rows = records.selectExpr("file_name", "int(cells[0])", "spark_partition_id()").collect()
+    assert_rows([row[:2] for row in rows], [(name, n) for name in contents for n in range(9_000)])
+    assert max(bag(row[::2] for row in rows).values()) < 3_000
 
 
 def test_transcode_gives_one_text_for_every_encoding(spark, tmp_path):
