@@ -5,13 +5,15 @@ from __future__ import annotations
 import argparse
 import importlib
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordhub.functions.calls import DEFAULT_LIMIT, STANDARD_TARIFF, Tariff
+from recordhub.functions.calls import DEFAULT_LIMIT, LOOKUP, SEARCH, STANDARD_TARIFF, Tariff
 from recordhub.operators import search
 from recordhub.plans import accounts, ingestion, loading, metering
 from recordhub.session import build_session
+from recordhub.sinks.database import Database, DatabaseTable
 from recordhub.sinks.serving_table import ServingTable
 from recordhub.sinks.store import TableStore
 from recordhub.sources.folder import RawFolder
@@ -21,6 +23,8 @@ from recordhub.streaming.loading import load_folder
 
 Arguments = argparse.Namespace
 
+_ENDPOINTS = {"all": (SEARCH, LOOKUP), "searches": (SEARCH,), "lookups": (LOOKUP,)}
+
 
 def consolidate(spark: SparkSession, given: Arguments) -> None:
     """Turn a drop folder into a deduplicated master dataset."""
@@ -28,9 +32,23 @@ def consolidate(spark: SparkSession, given: Arguments) -> None:
     print(ingestion.consolidate_folder(raw, store))
 
 
+def consolidate_legacy(spark: SparkSession, given: Arguments) -> None:
+    """Consolidate a drop folder whose text files come in many legacy encodings."""
+    raw, store = RawFolder.list(spark, given.folder), TableStore(spark, given.store)
+    named = list(dict(given.encoding).items())
+    overrides = spark.createDataFrame(named, "file_name STRING, encoding STRING")
+    print(ingestion.consolidate_legacy_folder(raw, store, overrides))
+
+
 def load(spark: SparkSession, given: Arguments) -> None:
     """Append the dataset that consolidate published to the serving table."""
-    loading.load_published(TableStore(spark, given.store), _table(spark, given))
+    table = _database_table(spark, given) if given.jdbc_url else _table(spark, given)
+    loading.load_published(TableStore(spark, given.store), table)
+
+
+def load_database(spark: SparkSession, given: Arguments) -> None:
+    """Append a folder of Parquet files, each with its own columns, to a table of a database."""
+    loading.load_folder(given.folder, _database_table(spark, given))
 
 
 def ingest(spark: SparkSession, given: Arguments) -> None:
@@ -69,10 +87,15 @@ def update_accounts(spark: SparkSession, given: Arguments) -> None:
 
 
 def serve(spark: SparkSession, given: Arguments) -> None:
-    """Charge, answer and log a table of search or lookup requests."""
-    job = {"searches": metering.serve_searches, "lookups": metering.serve_lookups}[given.kind]
-    requests, store = spark.read.parquet(given.requests), TableStore(spark, given.store, given.run)
-    results = job(requests, _table(spark, given).read(), store, Tariff(given.rate, given.max_limit))
+    """Charge, answer and log the new searches and lookups of a table, in time order."""
+    results = metering.serve_requests(
+        spark.read.parquet(given.requests),
+        _table(spark, given).read(),
+        TableStore(spark, given.store, given.run),
+        Tariff(given.rate, given.max_limit),
+        spark.read.parquet(given.topups) if given.topups else None,
+        _ENDPOINTS[given.kind],
+    )
     _print(results.groupBy("status").count().orderBy("status"))
 
 
@@ -89,6 +112,12 @@ def _table(spark: SparkSession, given: Arguments) -> ServingTable:
     return table
 
 
+def _database_table(spark: SparkSession, given: Arguments) -> DatabaseTable:
+    lines = Path(given.jdbc_properties).read_text().splitlines() if given.jdbc_properties else []
+    properties = dict(map(_term, filter(None, lines)))
+    return DatabaseTable(spark, Database(given.jdbc_url, properties, given.text_type), given.table)
+
+
 def _print(page: DataFrame) -> None:
     for [line] in page.selectExpr("to_json(struct(*))").collect():
         print(line)
@@ -115,7 +144,13 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add(consolidate, "folder", "store")
-    add(load, "store", uses_table=True)
+    legacy = add(consolidate_legacy, "folder", "store")
+    legacy.add_argument("--encoding", action="append", default=[], type=_term, metavar="FILE=NAME")
+    for job, source in ((load, "store"), (load_database, "folder")):
+        command = add(job, source, uses_table=True)
+        command.add_argument("--jdbc-url", required=job is load_database, help="the database")
+        command.add_argument("--jdbc-properties", help="a file of NAME=VALUE lines, such as user=")
+        command.add_argument("--text-type", default="TEXT", help="the database's type for text")
     add(ingest, "folder", "store", uses_table=True)
     add(watch, "folder", "store", uses_table=True)
     finding = add(find, uses_table=True)
@@ -129,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     serving = add(serve, "requests", "store", uses_table=True)
     for command in (updating, serving):
         command.add_argument("--run", help="a name for this run, which then cannot apply twice")
-    serving.add_argument("--kind", choices=("searches", "lookups"), required=True)
+    serving.add_argument("--kind", choices=_ENDPOINTS, default="all")
+    serving.add_argument("--topups", help="account requests whose top-ups apply in between")
     serving.add_argument("--rate", type=int, default=STANDARD_TARIFF.rate)
     serving.add_argument("--max-limit", type=int, default=STANDARD_TARIFF.max_limit)
     add(query, "name", "data_dir", "output")

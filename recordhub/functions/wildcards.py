@@ -38,6 +38,11 @@ def literals(term: Column | str) -> Column:
     return F.transform(runs, lambda run: F.regexp_replace(run, r"\\(.)", "$1"))
 
 
+def least_length(term: Column | str) -> Column:
+    """The number of code points in the shortest value that a term matches."""
+    return F.regexp_count(_with_paired_backslashes(term), F.lit(r"\\.|[^\\%]"))
+
+
 def contains_term(value: Column, term: str) -> Column:
     """Whether a value contains a fixed term. Plain terms are pushed down to the scan."""
     if set(term).isdisjoint(SPECIAL_CHARACTERS):

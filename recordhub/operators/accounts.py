@@ -118,9 +118,9 @@ def address_topups(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def topup_entries(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """The top-ups that apply, as ledger entries."""
-    applied = address_topups(requests, users).where("status = 'ok'")
+def topup_entries(addressed: DataFrame) -> DataFrame:
+    """The top-ups of ``address_topups`` that apply, as ledger entries."""
+    applied = addressed.where("status = 'ok'")
     return applied.selectExpr("request_id", "ts", "user_id", "false AS is_charge", "amount")
 
 

@@ -1,118 +1,150 @@
-"""Two ways to find which of many search filters a record might match, without trying them all.
+"""What a task needs to match a batch of records against many filters, without trying them all.
 
-A record can only match a filter if it contains every literal run of it. Both ways *anchor* each
-filter on its rarest literal and propose the records that contain it, so neither loses a match.
-Each is built from filters (filter_id, name_like, email_like) and returns a ``Proposer``: given
-records and some of those filters, it gives one row per proposed pair, with the columns of both.
+A record can only match a filter if it contains every literal run of it. An Aho-Corasick automaton
+per column finds all literals in one pass. Each filter is then tried only on the records with
+its rarest literal. A filter without any literal just asks for lengths, and is tried on no record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import chain
-from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
 
-from recordhub.functions import wildcards
-from recordhub.functions.calls import FILTER_COLUMNS, SEARCHED_COLUMNS
-from recordhub.operators.joins import lookup_join
-from recordhub.scratch import checkpoint
+from recordhub.functions.calls import SEARCHED_COLUMNS
 
-Proposer = Callable[[DataFrame, DataFrame], DataFrame]
+# Filters are tried on about this many records in all at a time, to bound a worker's memory.
+_TRIALS_AT_ONCE = 1_000_000
 
-# A literal is anchored on a fragment of the greatest of these lengths that it reaches.
-FRAGMENT_LENGTHS = (1, 2, 3, 5, 8)
 
-# About this many records are looked at to learn which fragments are rare. It affects only speed.
-_RARITY_ROWS = 1_000_000
+class FilterMatcher:
+    """An index of filters, given as a table of ``filter_id``, ``buckets`` and a term per column.
 
-# A batch of records with more proposed pairs than this is halved, to bound a worker's memory.
-_PAIRS_PER_BATCH = 4_000_000
-
-
-def by_automaton(filters: DataFrame) -> Proposer:
-    """For filters that are small enough to broadcast: one scan of the records and no shuffle."""
-    columns = (wildcards.literals(name).alias(name) for name in FILTER_COLUMNS)
-    index = _LiteralIndex.of(*filters.select("filter_id", *columns).toArrow().to_pydict().values())
-    # Sent as a plain tuple, since a broadcast would name its class and executors may not have it.
-    shared = filters.sparkSession.sparkContext.broadcast(tuple(index))
-
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def proposed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from _LiteralIndex(*shared.value).propose(batch)
-
-    def propose(records: DataFrame, wanted: DataFrame) -> DataFrame:
-        pairs = records.withColumn("filter_id", F.explode(proposed(*SEARCHED_COLUMNS)))
-        return pairs.join(F.broadcast(wanted), "filter_id")
-
-    return propose
-
-
-class _LiteralIndex(NamedTuple):
-    """An Aho-Corasick automaton per column, which finds all literals in one pass over a text.
-
-    Literals are numbered, and a filter's are those from its entry in ``starts`` on in ``literals``.
-    Number 0 is the empty literal, which every record contains.
+    A term is a struct of its ``literals``, its ``length`` and, if it has wildcards, its ``regex``.
+    A filter is matched only in its ``buckets``, or in all if that is null.
     """
 
-    automata: list[ahocorasick.Automaton]
-    n_literals: int
-    filter_ids: np.ndarray
-    literals: np.ndarray
-    starts: np.ndarray
-
-    @classmethod
-    def of(cls, filter_ids: list[int], *literals_by_column: list[list[str]]) -> _LiteralIndex:
-        automata = [ahocorasick.Automaton(ahocorasick.STORE_INTS) for _ in literals_by_column]
-        n_literals, per_filter = 1, [[] for _ in filter_ids]
-        for automaton, column in zip(automata, literals_by_column):
-            for numbers, literals in zip(per_filter, column):
-                for literal in literals:
+    def __init__(self, filters: pa.RecordBatch) -> None:
+        self.ids = filters["filter_id"]
+        self._automata = [ahocorasick.Automaton(ahocorasick.STORE_INTS) for _ in SEARCHED_COLUMNS]
+        self._regexes: dict[int, list[tuple[int, str]]] = defaultdict(list)
+        self._by_lengths: dict[tuple[int, ...], list[int]] = defaultdict(list)
+        lengths, per_filter = [], {}
+        terms = zip(*(filters[name].to_pylist() for name in SEARCHED_COLUMNS))
+        for number, own in enumerate(terms):
+            for column, (automaton, term) in enumerate(zip(self._automata, own)):
+                for literal in term["literals"]:
                     if literal not in automaton:
-                        automaton.add_word(literal, n_literals)
-                        n_literals += 1
-                    numbers.append(automaton.get(literal))
+                        automaton.add_word(literal, len(lengths))
+                        lengths.append(len(literal))
+                    per_filter.setdefault(number, set()).add(automaton.get(literal))
+                if term["regex"]:
+                    self._regexes[number].append((column, term["regex"]))
+            if number not in per_filter:
+                self._by_lengths[tuple(term["length"] for term in own)].append(number)
+        for automaton in self._automata:
             automaton.make_automaton()
-        per_filter = [numbers or [0] for numbers in per_filter]
-        flat = np.fromiter(chain.from_iterable(per_filter), np.int64)
-        starts = _starts([len(numbers) for numbers in per_filter])
-        return cls(automata, n_literals, np.array(filter_ids, np.int64), flat, starts)
-
-    def propose(self, columns: Sequence[pa.Array]) -> Iterator[pa.Array]:
-        """For each record, the filters whose rarest literal in this batch it contains."""
-        n_rows = len(columns[0])
-        hits = [self._hits(*pair) for pair in zip(self.automata, columns) if len(pair[0])]
-        hits = np.unique(np.concatenate([np.arange(n_rows), *hits]))
-        hit_literals, hit_rows = np.divmod(hits, n_rows)
-        counts = np.bincount(hit_literals, minlength=self.n_literals)
-
-        by_rarity = counts[self.literals] * self.n_literals + self.literals
-        sizes, anchors = np.divmod(np.minimum.reduceat(by_rarity, self.starts), self.n_literals)
-        if sizes.sum() > _PAIRS_PER_BATCH and n_rows > 1:
-            yield from self.propose([column[: n_rows // 2] for column in columns])
-            yield from self.propose([column[n_rows // 2 :] for column in columns])
-            return
-
-        # Hits are sorted by literal, so each filter's records are one run of them.
-        shifts = np.repeat(_starts(counts)[anchors] - _starts(sizes), sizes)
-        rows = hit_rows[np.arange(len(shifts)) + shifts]
-        filter_ids = np.repeat(self.filter_ids, sizes)[np.argsort(rows, kind="stable")]
-        offsets = _starts(np.bincount(rows, minlength=n_rows + 1))
-        yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), filter_ids)
 
-    @staticmethod
-    def _hits(automaton: ahocorasick.Automaton, column: pa.Array) -> np.ndarray:
-        """``literal * n_rows + row`` per occurrence. One that spans two values does no harm."""
-        values = column.fill_null("").to_numpy(zero_copy_only=False)
-        hits = np.fromiter(chain.from_iterable(automaton.iter("\n".join(values))), np.int64)
-        row_starts = _starts([len(value) + 1 for value in values])
-        return hits[1::2] * len(values) + np.searchsorted(row_starts, hits[::2], "right") - 1
+        self._lengths = np.array(lengths, np.int64)
+        self._anchored = np.fromiter(per_filter, np.int64)
+        self._literals = np.fromiter(chain.from_iterable(per_filter.values()), np.int64)
+        self._sizes = np.fromiter(map(len, per_filter.values()), np.int64)
+        self._has_regex = np.isin(np.arange(len(filters)), list(self._regexes))
+
+        self._buckets = self._wanted = None
+        if not filters["buckets"].null_count:
+            listed = filters["buckets"].flatten().dictionary_encode()
+            owners = filters["buckets"].value_parent_indices().to_numpy()
+            self._buckets = listed.dictionary
+            self._wanted = np.unique(owners * len(self._buckets) + listed.indices.to_numpy())
+
+    def count(self, records: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+        """Columns (filter_id, bucket, n): how many of the records match, by their ``bucket``."""
+        buckets = records["bucket"].dictionary_encode()
+        codes, width = buckets.indices.to_numpy(), len(buckets.dictionary)
+
+        def named(cells: np.ndarray, counts: np.ndarray) -> tuple:
+            return self.ids.take(cells // width), buckets.dictionary.take(cells % width), counts
+
+        for numbers, long_enough in self._long_enough(records):
+            present, counts = np.unique(codes[long_enough], return_counts=True)
+            cells = (numbers[:, None] * width + present).ravel()
+            yield named(cells, np.tile(counts, len(numbers)))
+        for numbers, rows in self._with_literals(records):
+            numbers, rows = self._confirmed(records, numbers, rows)
+            yield named(*np.unique(numbers * width + codes[rows], return_counts=True))
+
+    def match(self, records: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """Columns (filter_id, record) of the matches that lie in their filter's ``buckets``."""
+        codes, width = pc.index_in(records["bucket"], self._buckets), len(self._buckets)
+        records, codes = records.filter(codes.is_valid()), codes.drop_null().to_numpy()
+        for numbers, long_enough in self._long_enough(records):
+            for number in numbers:
+                rows = np.flatnonzero(long_enough & _among(number * width + codes, self._wanted))
+                yield pa.repeat(self.ids[number], len(rows)), records["record"].take(rows)
+        for numbers, rows in self._with_literals(records):
+            wanted = _among(numbers * width + codes[rows], self._wanted)
+            numbers, rows = self._confirmed(records, numbers[wanted], rows[wanted])
+            yield self.ids.take(numbers), records["record"].take(rows)
+
+    def _long_enough(self, records: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The filters without a literal that ask for the same lengths, and the rows with those."""
+        lengths = np.column_stack([pc.utf8_length(records[name]) for name in SEARCHED_COLUMNS])
+        for least, numbers in self._by_lengths.items():
+            yield np.array(numbers), (lengths >= least).all(axis=1)
+
+    def _with_literals(self, records: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The filter numbers and rows such that the row holds all the filter's literals."""
+        n_rows = len(records)
+        if not n_rows or not len(self._anchored):
+            return
+        columns = zip(self._automata, SEARCHED_COLUMNS)
+        hits = np.sort(np.concatenate([self._hits(a, records[c]) for a, c in columns if len(a)]))
+        hits = hits[np.diff(hits, prepend=-1) != 0]
+        counts = np.bincount(hits // n_rows, minlength=len(self._lengths))
+        firsts = _starts(self._sizes)
+        by_rarity = counts[self._literals] * len(counts) + self._literals
+        trials, anchors = np.divmod(np.minimum.reduceat(by_rarity, firsts), len(counts))
+
+        hopeful = np.flatnonzero(trials)
+        turns = _starts((trials * self._sizes)[hopeful]) // _TRIALS_AT_ONCE
+        for some in np.split(hopeful, np.flatnonzero(np.diff(turns)) + 1):
+            # Hits are sorted by literal, so the rows with a filter's anchor are one run of them.
+            tried = np.repeat(some, trials[some])
+            rows = hits[_runs(_starts(counts)[anchors[some]], trials[some])] % n_rows
+            several = np.flatnonzero(self._sizes[tried] > 1)
+            sizes = self._sizes[tried[several]]
+            trial = np.repeat(several, sizes)
+            needed = self._literals[_runs(firsts[tried[several]], sizes)] * n_rows + rows[trial]
+            failed = trial[~_among(needed, hits)]
+            yield self._anchored[np.delete(tried, failed)], np.delete(rows, failed)
+
+    def _hits(self, automaton: ahocorasick.Automaton, column: pa.Array) -> np.ndarray:
+        """``literal * n_rows + row`` for each occurrence of a literal within one value."""
+        values = column.to_numpy(zero_copy_only=False)
+        found = np.fromiter(chain.from_iterable(automaton.iter("".join(values))), np.int64)
+        ends, literals = found[::2], found[1::2]
+        starts = _starts(pc.utf8_length(column))
+        rows = np.searchsorted(starts, ends, "right") - 1
+        return (literals * len(values) + rows)[ends + 1 - self._lengths[literals] >= starts[rows]]
+
+    def _confirmed(self, records: pa.RecordBatch, numbers: np.ndarray, rows: np.ndarray) -> tuple:
+        """The pairs that also have their literals where the filter's wildcards want them."""
+        kept = ~self._has_regex[numbers]
+        values = [records[name].to_numpy(zero_copy_only=False) for name in SEARCHED_COLUMNS]
+        for number in np.unique(numbers[~kept]):
+            own = slice(*np.searchsorted(numbers, [number, number + 1]))
+            kept[own] = True
+            for column, regex in self._regexes[number]:
+                found = map(re.compile(regex).match, values[column][rows[own]])
+                kept[own] &= np.fromiter(found, bool)
+        return numbers[kept], rows[kept]
 
 
 def _starts(sizes: Sequence[int]) -> np.ndarray:
@@ -120,57 +152,10 @@ def _starts(sizes: Sequence[int]) -> np.ndarray:
     return sizes.cumsum() - sizes
 
 
-def by_fragments(filters: DataFrame, master: DataFrame) -> Proposer:
-    """For any number of filters: cut records into short fragments and equi-join on the anchors."""
-    options = checkpoint(filters.select("filter_id", F.inline(_anchor_options())))
-    shapes = options.select("field", F.length("fragment")).distinct().collect()
-
-    share = min(1.0, _RARITY_ROWS / max(master.count(), 1))
-    looked_at = master.select(*SEARCHED_COLUMNS).sample(share, seed=1)
-    frequencies = _fragments(looked_at, shapes).groupBy("field", "fragment").count()
-    anchors = checkpoint(
-        lookup_join(options, frequencies.hint("merge"), ["field", "fragment"])
-        .groupBy("filter_id")
-        .agg(F.expr("min((coalesce(count, 0), -length(fragment), field, fragment)) AS rarest"))
-        .select("filter_id", "rarest.field", "rarest.fragment")
-    )
-
-    def propose(records: DataFrame, wanted: DataFrame) -> DataFrame:
-        anchored = wanted.join(anchors, "filter_id").hint("merge")
-        return _fragments(records, shapes).join(anchored, ["field", "fragment"])
-
-    return propose
-
-
-def _anchor_options() -> Column:
-    """Every (field, fragment) that a filter could be anchored on; the empty one if it has none."""
-
-    def options(field: int, term: str) -> Column:
-        def windows(literal: Column) -> Column:
-            length = F.length(literal)
-            width = F.array_max(F.filter(F.lit(list(FRAGMENT_LENGTHS)), lambda n: n <= length))
-            return F.transform(
-                F.sequence(F.lit(1), length - width + 1),
-                lambda start: F.struct(
-                    F.lit(field).alias("field"), F.substr(literal, start, width).alias("fragment")
-                ),
-            )
-
-        return F.flatten(F.transform(wildcards.literals(term), windows))
-
-    listed = F.concat(*(options(field, term) for field, term in enumerate(FILTER_COLUMNS)))
-    return F.coalesce(F.nullif(listed, F.array()), F.expr("array((0 AS field, '' AS fragment))"))
-
-
-def _fragments(records: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
-    """Each record once per distinct fragment of the given (field, length) shapes."""
-    listed = ", ".join(f"({field}, {length})" for field, length in shapes)
-    value = f"elt(field + 1, {', '.join(SEARCHED_COLUMNS)})"
-    last_start = f"if(width = 0, 1, length({value}) - width + 1)"
-    return (
-        records.selectExpr("*", f"inline(array({listed})) AS (field, width)")
-        .where(f"length({value}) >= width")
-        .selectExpr("*", f"explode(sequence(1, {last_start})) AS start")
-        .selectExpr("*", f"substring({value}, start, width) AS fragment")
-        .where(f"width = 0 OR instr({value}, fragment) = start")
-    )
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranges of ``sizes`` numbers from ``starts``, laid end to end."""
+    return np.arange(sizes.sum()) + np.repeat(starts - _starts(sizes), sizes)
+
+
+def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values

@@ -11,7 +11,8 @@ history, two more parallel passes find it exactly:
 
 1. Suppose that charges were paid in part, down to zero, instead of refused. The real balance is
    never below that *lower bound* and exceeds it by less than the dearest charge. Unlike refusals,
-   partial payments can be pooled, so a slice's effect on the lower bound is a few numbers.
+   partial payments can be pooled, so a few numbers tell what a slice does to any lower bound near
+   a guess. The few slices whose guess was too far off are asked again.
 2. That leaves a handful of possible opening balances per slice. The slice is replayed for each,
    and following the true one from slice to slice takes one lookup per slice.
 """
@@ -19,9 +20,10 @@ history, two more parallel passes find it exactly:
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import astuple, dataclass
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from recordhub.operators.ordering import SLICE, slice_count, sorted_slices
+from recordhub.operators.joins import lookup_join
+from recordhub.operators.ordering import SLICE, slice_count, sorted_slices, total_before
 
 Balance = int | None
 
+# A slice reports at most this many bills on either side of the balance that it was asked about.
+_NEARBY_BILLS = 32
+
 _RUN_SCHEMA = (
     "first_user BIGINT, last_user BIGINT, closing BIGINT, "
     "funds BIGINT, peak BIGINT, dearest BIGINT, step BIGINT"
@@ -47,55 +53,105 @@ def settle(entries: DataFrame, credits: DataFrame, order: Sequence[str]) -> Data
     least 1; a top-up may be anything and always applies. Adds ``status`` (``ok``,
     ``insufficient_credits`` or ``no_credit_row``) and ``balance_after``, null while there is none.
     """
-    # An opening balance is a top-up before all others, which spares a join on the skewed user id.
-    openings = credits.where("credits_balance IS NOT NULL").selectExpr(
-        "user_id", "false AS is_charge", "credits_balance AS amount", "false AS _is_entry"
-    )
-    everything = entries.withColumn("_is_entry", F.lit(True)).unionByName(
-        openings, allowMissingColumns=True
-    )
-    slices = sorted_slices(everything, ["user_id", "_is_entry", *order])
+    slices = sorted_slices(_with_openings(entries, credits), ["user_id", "_is_entry", *order])
     carried = _carried_balances(slices) if slice_count(slices) > 1 else {}
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, run in _by_slice(batches):
             user, balance = carried.get(number, (None, None))
             for batch in run:
-                applied, balances = [], []
-                users = batch["user_id"].to_numpy().tolist()
-                for owner, (is_charge, amount) in zip(users, _entries([batch])):
-                    before = balance if owner == user else None
-                    user, balance = owner, _apply(before, is_charge, amount)
-                    applied.append(not is_charge or balance != before)
-                    balances.append(balance)
-                batch = batch.append_column("_applied", pa.array(applied, pa.bool_()))
-                yield batch.append_column("balance_after", pa.array(balances, pa.int64()))
+                users = batch["user_id"].to_numpy()
+                applied, balances = _replay(batch, balance if users[0] == user else None)
+                user, balance = users[-1], balances[-1].as_py()
+                batch = batch.append_column("_applied", applied)
+                yield batch.append_column("balance_after", balances)
 
     schema = StructType(
         [*slices.schema, *StructType.fromDDL("_applied BOOLEAN, balance_after LONG")]
     )
-    status = F.expr(
-        "CASE WHEN _applied THEN 'ok' WHEN balance_after IS NULL THEN 'no_credit_row' "
-        "ELSE 'insufficient_credits' END AS status"
+    return _outcomes(slices.mapInArrow(replay, schema), entries)
+
+
+def settle_equal_charges(charges: DataFrame, credits: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``settle`` for entries that are all charges of one amount, in Spark expressions alone.
+
+    After one refusal all later charges are refused too, so here a running sum does decide.
+    """
+    net = F.expr("if(is_charge, -amount, amount)")
+    signed = _with_openings(charges, credits).withColumn("_net", net)
+    summed = total_before(signed, ["user_id"], ["_is_entry", *order], "_net", "_before")
+    openings = credits.selectExpr("user_id", "credits_balance AS _opening")
+    left_over = "if(_opening < 0, _opening, _opening % amount)"
+    replayed = lookup_join(summed, openings, "user_id").selectExpr(
+        "*",
+        "_before >= amount AS _applied",
+        f"if(_before >= amount, _before - amount, {left_over}) AS balance_after",
     )
-    replayed = slices.mapInArrow(replay, schema).where("_is_entry")
-    return replayed.select(*entries.columns, status, "balance_after")
+    return _outcomes(replayed, charges)
 
 
-def apply_to_credits(credits: DataFrame, settled: DataFrame) -> DataFrame:
-    """The credits table after the applied entries; ``updated_at`` is the ``ts`` of the latest."""
+def changed_credits(credits: DataFrame, settled: DataFrame) -> DataFrame:
+    """The new credits rows of the users with an applied entry, dated by the latest one."""
     changes = (
         settled.where("status = 'ok'")
         .groupBy("user_id")
         .agg(F.expr("sum(if(is_charge, -amount, amount)) AS change"), F.expr("max(ts) AS ts"))
     )
-    return credits.join(changes, "user_id", "full").selectExpr(
-        "user_id",
-        "coalesce(credits_balance + change, credits_balance, change) AS credits_balance",
-        "coalesce(ts, updated_at) AS updated_at",
+    return changes.join(credits, "user_id", "left").selectExpr(
+        "user_id", "coalesce(credits_balance, 0) + change AS credits_balance", "ts AS updated_at"
     )
 
 
+def _with_openings(entries: DataFrame, credits: DataFrame) -> DataFrame:
+    """An opening balance is a top-up before all other entries."""
+    openings = credits.where("credits_balance IS NOT NULL").selectExpr(
+        "user_id", "false AS is_charge", "credits_balance AS amount", "false AS _is_entry"
+    )
+    marked = entries.withColumn("_is_entry", F.lit(True))
+    return marked.unionByName(openings, allowMissingColumns=True)
+
+
+def _outcomes(replayed: DataFrame, entries: DataFrame) -> DataFrame:
+    status = F.expr(
+        "CASE WHEN _applied THEN 'ok' WHEN balance_after IS NULL THEN 'no_credit_row' "
+        "ELSE 'insufficient_credits' END AS status"
+    )
+    return replayed.where("_is_entry").select(*entries.columns, status, "balance_after")
+
+
+def _replay(batch: pa.RecordBatch, opening: Balance) -> tuple[pa.Array, pa.Array]:
+    """Whether each entry applies, and the balance after it. ``opening`` is the first user's.
+
+    Up to a user's first refusal, balances are a running sum. Only the rest is stepped through.
+    """
+    users, amounts = batch["user_id"].to_numpy(), batch["amount"].to_numpy()
+    is_charge, first = np.array(batch["is_charge"]), np.searchsorted(users, users)
+
+    def running(values: np.ndarray) -> np.ndarray:
+        sums = np.cumsum(values)
+        return sums - (sums - values)[first]
+
+    carries = (first == 0) & (opening is not None)
+    has_balance = carries | (running(~is_charge) > 0)
+    balances = running(np.where(is_charge, -amounts * has_balance, amounts))
+    balances += carries * (opening or 0)
+    refusals = running(is_charge & has_balance & (balances < 0))
+    stepped = np.flatnonzero(refusals)
+    restarts = np.diff(first[stepped], prepend=-1) != 0
+    befores = iter((balances + amounts)[stepped[restarts]].tolist())
+
+    balance, outcomes = 0, []
+    for restart, charged, amount in zip(
+        restarts.tolist(), is_charge[stepped].tolist(), amounts[stepped].tolist()
+    ):
+        balance = _apply(next(befores) if restart else balance, charged, amount)
+        outcomes.append(balance)
+    balances[stepped] = outcomes
+    applied = has_balance.copy()
+    applied[stepped] = ~restarts & (~is_charge[stepped] | (np.diff(outcomes, prepend=0) != 0))
+    return pa.array(applied), pa.array(balances, mask=~has_balance)
+
+
 def _apply(balance: Balance, is_charge: bool, amount: int) -> Balance:
     if not is_charge:
         return (balance or 0) + amount
@@ -149,7 +205,7 @@ def _last_run(number: int, batches: Iterator[pa.RecordBatch]) -> tuple:
         run = batch.slice(np.searchsorted(users, user))
         amounts, is_charge = run["amount"].to_numpy(), np.array(run["is_charge"])
         running = funds + np.where(is_charge, 0, amounts).cumsum()
-        closing = _closing(closing, _entries([run]))
+        closing = _replay(run, closing)[1][-1].as_py()
         funds, peak = int(running[-1]), max(peak, int(running.max()))
         dearest = int(amounts[is_charge].max(initial=dearest))
         step = int(np.gcd.reduce(amounts[is_charge], initial=step))
@@ -212,18 +268,24 @@ def _lower_bounds(slices: DataFrame, histories: list[list[Row]]) -> dict[int, in
             worst[run.number] = funds - peak
             funds, peak = funds + run.funds, max(peak, funds + run.peak)
 
-    def pool(number: int, batches: Iterator[pa.RecordBatch]) -> tuple:
-        pooled = _PooledBills.of(_entries(batches)).given_at_least(worst[number])
-        return pooled.funds, pooled.bills
-
-    summaries = _summarize(slices, pool, "funds BIGINT, bills ARRAY<ARRAY<BIGINT>>", only=worst)
-    bounds = {}
-    for first, *middle in histories:
-        bound = first.closing or 0
-        for run in middle:
-            bounds[run.number] = bound
-            summary = summaries[run.number]
-            bound = _PooledBills(summary.funds, summary.bills).closing(bound)
+    def ask(guesses: dict[int, int]) -> dict[int, _PooledBills]:
+        def pool(number: int, batches: Iterator[pa.RecordBatch]) -> tuple:
+            pooled = _PooledBills.of(_entries(batches)).given_at_least(worst[number])
+            return astuple(pooled.near(guesses[number]))
+
+        schema = "funds BIGINT, bills ARRAY<ARRAY<BIGINT>>, low BIGINT, high BIGINT"
+        rows = _summarize(slices, pool, schema, only=guesses)
+        return {number: _PooledBills(*row[1:]) for number, row in rows.items()}
+
+    # Each repeat makes at least the first doubtful slice of every history exact.
+    pools, bounds, guesses = {}, {}, worst
+    while guesses:
+        pools |= ask(guesses)
+        for first, *middle in histories:
+            bound = first.closing or 0
+            for run in middle:
+                bounds[run.number], bound = bound, pools[run.number].closing(bound)
+        guesses = {n: bound for n, bound in bounds.items() if not pools[n].holds_for(bound)}
     return bounds
 
 
@@ -233,11 +295,13 @@ class _PooledBills:
 
     Add ``funds``, then pay the ``bills`` (floor, amount) in order, each only from the money above
     its floor. A charge is a bill with floor 0. Later entries move that floor, and bills whose
-    floors meet become one.
+    floors meet become one. This holds for openings from ``low`` to ``high``.
     """
 
     funds: int
     bills: Sequence[Sequence[int]]
+    low: int = -(2**63)
+    high: int = 2**63 - 1
 
     @classmethod
     def of(cls, entries: Iterable[tuple[bool, int]]) -> _PooledBills:
@@ -270,6 +334,19 @@ class _PooledBills:
             funds, paid = funds - owed, paid + 1
         return _PooledBills(funds, self.bills[paid:])
 
+    def near(self, opening: int, reach: int = _NEARBY_BILLS) -> _PooledBills:
+        """Only the bills around the one at which this opening runs out of money."""
+        owed = [0, *accumulate(amount for _, amount in self.bills)]
+        covering = [floor + total - self.funds for (floor, _), total in zip(self.bills, owed[1:])]
+        unpaid = bisect_right(covering, opening)
+        start, stop = max(unpaid - reach, 0), unpaid + reach
+        low = covering[start - 1] if start else self.low
+        high = covering[stop] - self.bills[stop][1] if stop < len(covering) else self.high
+        return _PooledBills(self.funds - owed[start], self.bills[start:stop], low, high)
+
+    def holds_for(self, opening: int) -> bool:
+        return self.low <= opening <= self.high
+
     def closing(self, opening: int) -> int:
         balance = opening + self.funds
         for floor, owed in self.bills:

@@ -1,95 +1,129 @@
 """Matching a whole table of search filters against the master table.
 
-Testing every filter on every record would cost filters x records. Here ``candidates`` proposes the
-few pairs that can match, and only those are tested in full.
+Testing every filter on every record would cost filters x records. Instead, tasks index the filters
+in shards of a bounded size and leave the indexes in the shared folder. The tasks that scan the
+records load one each, so records are not shuffled, and counting emits no row per match.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from recordhub.functions import wildcards
 from recordhub.functions.calls import FILTER_COLUMNS, SEARCHED_COLUMNS
 from recordhub.functions.text import or_empty
-from recordhub.operators import candidates
+from recordhub.operators.candidates import FilterMatcher
 from recordhub.operators.joins import spread
-from recordhub.scratch import checkpoint
+from recordhub.scratch import checkpoint, scratch_path
+from recordhub.storage import Folder
 
-# Distinct filters are broadcast in shards of this measured size, about half a million ordinary
-# ones, and each shard costs a scan. With more shards, shuffling filters and records is cheaper.
-BROADCAST_BYTES = 256 << 20
-MAX_SHARDS = 16
+# A shard's index takes about this much memory, for half a million ordinary filters. Each shard
+# costs a scan of the records.
+SHARD_BYTES = 256 << 20
 _BYTES_PER_FILTER = 100
 _BYTES_PER_CHARACTER = 40
+_BYTES_PER_BUCKET = 20
 
 # With this many sampled records, an estimate is off by more than both 20% of the count and 0.2% of
 # the table with a probability below 1e-15 (Chernoff bound; the worst case is a 1% filter).
 ESTIMATE_ROWS = 200_000
 
 
+def filter_id() -> Column:
+    """A 128-bit digest that names the non-null ``name_like`` and ``email_like`` of a row."""
+    spelled = "concat(length(name_like), ':', name_like, email_like)"
+    return F.expr(f"unhex(left(sha2({spelled}, 256), 32)) AS filter_id")
+
+
 @dataclass(frozen=True)
 class FilterIndex:
-    """Distinct ``filters``, each with a ``filter_id``, and a proposer for each shard of them."""
+    """The files in which the ``shards`` of some filters are indexed."""
 
-    filters: DataFrame
-    proposers: list[candidates.Proposer]
+    folder: Folder
+    shards: list[str]
 
     @classmethod
-    def build(
-        cls, searches: DataFrame, master: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
-    ) -> FilterIndex:
-        """Index the ``name_like`` and ``email_like`` of ``searches``; null counts as empty."""
-        filters = checkpoint(
-            searches.select(*(or_empty(name).alias(name) for name in FILTER_COLUMNS))
-            .distinct()
-            .withColumn("filter_id", F.monotonically_increasing_id())
+    def build(cls, filters: DataFrame, shard_bytes: int = SHARD_BYTES) -> FilterIndex:
+        """Index distinct rows (name_like, email_like), with the ``buckets`` to look in, if any."""
+        spark = filters.sparkSession
+        folder = Folder.at(spark, scratch_path(spark, "filters")).create()
+        if "buckets" not in filters.columns:
+            filters = filters.selectExpr("*", "cast(NULL AS ARRAY<STRING>) AS buckets")
+        size = (
+            F.length(F.concat(*FILTER_COLUMNS)).cast("bigint") * _BYTES_PER_CHARACTER
+            + F.expr(f"coalesce(array_size(buckets), 0) * {_BYTES_PER_BUCKET}L")
+            + _BYTES_PER_FILTER
         )
-        size = F.length(F.concat(*FILTER_COLUMNS)).cast("bigint") * _BYTES_PER_CHARACTER
-        [total_bytes] = filters.select(F.sum(size + _BYTES_PER_FILTER)).first()
-        n_shards = math.ceil((total_bytes or 1) / broadcast_bytes)
-        if n_shards > MAX_SHARDS:
-            return cls(filters, [candidates.by_fragments(filters, master)])
-        return cls(filters, [candidates.by_automaton(part) for part in _shards(filters, n_shards)])
+        n_shards = math.ceil((filters.select(F.sum(size)).first()[0] or 1) / shard_bytes)
+
+        def index(shard: pa.Table) -> pa.Table:
+            name, [rows] = str(shard["shard"][0]), shard.combine_chunks().to_batches()
+            folder.write(name, [cloudpickle.dumps(FilterMatcher(rows))])
+            return pa.table({"name": [name]})
+
+        shard = F.pmod(F.hash(*FILTER_COLUMNS), F.lit(n_shards)).alias("shard")
+        terms = filters.select(shard, filter_id(), "buckets", *map(_term, SEARCHED_COLUMNS))
+        written = terms.groupBy("shard").applyInArrow(index, "name STRING")
+        return cls(folder, [row.name for row in written.collect()])
 
-    def restrict(self, wanted: DataFrame) -> FilterIndex:
-        """Only the filters in ``wanted``, one narrow row per ``filter_id``, with its columns."""
-        return replace(self, filters=self.filters.join(wanted, "filter_id"))
+    def counts(self, records: DataFrame) -> DataFrame:
+        """Rows (filter_id, bucket, count): the matches among records that have a ``bucket``."""
+        schema = StructType.fromDDL("filter_id BINARY, bucket STRING, n BIGINT")
+        found = self._scan(records.select(*SEARCHED_COLUMNS, "bucket"), FilterMatcher.count, schema)
+        return found.groupBy("filter_id", "bucket").agg(F.sum("n").alias("count"))
 
     def matches(self, records: DataFrame) -> DataFrame:
-        """One row per filter and record that matches it, with the columns of both."""
-        regexes = {f"{name}_regex": _regex(f"{name}_like") for name in SEARCHED_COLUMNS}
-        tests = (
-            f"if({name}_regex IS NULL, contains({name}, {name}_like), {name} RLIKE {name}_regex)"
-            for name in SEARCHED_COLUMNS
-        )
-        shards = _shards(self.filters.withColumns(regexes), len(self.proposers))
-        proposed = (propose(spread(records), part) for propose, part in zip(self.proposers, shards))
-        return reduce(DataFrame.union, proposed).where(" AND ".join(tests))
+        """Rows (filter_id, record): the matches whose ``bucket`` is one of their filter's."""
+        schema = StructType().add("filter_id", "binary").add(records.schema["record"])
+        return self._scan(records, FilterMatcher.match, schema)
+
+    def _scan(self, records: DataFrame, step: Callable, schema: StructType) -> DataFrame:
+        folder, arrow_schema = self.folder, to_arrow_schema(schema)
+        records = spread(records.dropna(subset=[*SEARCHED_COLUMNS, "bucket"]))
+
+        def scan(shard: str) -> DataFrame:
+            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                matcher = pickle.loads(folder.read(shard))
+                for columns in (found for batch in batches for found in step(matcher, batch)):
+                    yield pa.record_batch(list(columns), schema=arrow_schema)
 
+            return records.mapInArrow(run, schema)
 
-def _shards(filters: DataFrame, count: int) -> list[DataFrame]:
-    shard = F.pmod(F.hash("filter_id"), F.lit(count))
-    return [filters.where(shard == number) for number in range(count)]
+        if not self.shards:
+            return records.sparkSession.createDataFrame([], schema)
+        return reduce(DataFrame.union, map(scan, self.shards))
 
 
-def _regex(term: str) -> Column:
-    return F.when(~wildcards.is_plain(F.col(term)), wildcards.to_regex(term))
+def _term(column: str) -> Column:
+    term = F.col(f"{column}_like")
+    return F.struct(
+        wildcards.literals(term).alias("literals"),
+        wildcards.least_length(term).alias("length"),
+        F.when(~wildcards.is_plain(term), wildcards.to_regex(term)).alias("regex"),
+    ).alias(column)
 
 
 def count_matches(
-    searches: DataFrame, master: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+    searches: DataFrame, master: DataFrame, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """The exact ``total_records`` of each distinct (name_like, email_like) in ``searches``."""
-    index = FilterIndex.build(searches, master, broadcast_bytes)
-    counts = index.matches(master.select(*SEARCHED_COLUMNS)).groupBy("filter_id").count()
-    return index.filters.join(counts, "filter_id", "left").selectExpr(
-        *FILTER_COLUMNS, "coalesce(count, 0) AS total_records"
-    )
+    """The exact ``total_records`` of each distinct (name_like, email_like); null is empty."""
+    terms = (or_empty(name).alias(name) for name in FILTER_COLUMNS)
+    filters = checkpoint(searches.select(*terms).distinct())
+    records = master.select(*SEARCHED_COLUMNS, F.lit("").alias("bucket"))
+    counts = FilterIndex.build(filters, shard_bytes).counts(records)
+    counted = filters.select("*", filter_id()).join(counts, "filter_id", "left")
+    return counted.selectExpr(*FILTER_COLUMNS, "coalesce(count, 0) AS total_records")
 
 
 def estimate_matches(

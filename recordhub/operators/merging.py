@@ -14,9 +14,10 @@ from recordhub.operators.dedup import newest_per_key
 
 
 def compact(master: DataFrame) -> DataFrame:
-    """Each key's newest row, with its ``n_copies`` and the time when it was ``first_ingested``."""
+    """Each key's newest ``record``, with its ``n_copies`` and when it was ``first_ingested``."""
     totals = [F.expr("count(*) AS n_copies"), F.min(INGESTED_AT).alias("first_ingested")]
-    return newest_per_key(master, totals)
+    records = master.selectExpr(KEY, INGESTED_AT, "struct(*) AS record")
+    return newest_per_key(records, totals).drop(KEY, INGESTED_AT)
 
 
 def upsert(master: DataFrame, dataset: DataFrame, as_of: datetime | None = None) -> DataFrame:

@@ -8,18 +8,19 @@ tell which few buckets a page touches, however deep it lies, and the second pass
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordhub.functions.calls import FILTER_COLUMNS, SEARCHED_COLUMNS
 from recordhub.functions.identity import KEY
 from recordhub.functions.text import quoted
 from recordhub.operators.joins import lookup_join
-from recordhub.operators.matching import BROADCAST_BYTES, FilterIndex
+from recordhub.operators.matching import SHARD_BYTES, FilterIndex, filter_id
 from recordhub.operators.ordering import total_before
-from recordhub.operators.search import page_order
+from recordhub.operators.search import as_record, page_order
 from recordhub.scratch import checkpoint, stage
 
 SEARCH_COLUMNS = (*FILTER_COLUMNS, "page_limit", "page_offset")
@@ -34,7 +35,7 @@ _STRETCH = 256
 
 @dataclass(frozen=True)
 class SearchResults:
-    """``searches`` has one row per distinct search, with a ``search_id`` and its ``total_records``.
+    """``searches`` has one row per distinct search, with its ``total_records``.
 
     ``rows`` has one row per place on a page: the search, ``row_no`` from 1 and the ``record``.
     """
@@ -48,38 +49,32 @@ def run_searches(
     master: DataFrame,
     columns: list[str] | None = None,
     bucket_rows: int = BUCKET_ROWS,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    labels: Sequence[Column] = (),
 ) -> SearchResults:
     """Answer valid searches, given as the non-null ``SEARCH_COLUMNS`` of ``requests``.
 
     A record holds the master's ``columns``, all of them by default; they must include the key and
-    the load time.
+    the load time. ``labels`` are aggregates over the requests of a search, which both results get.
     """
-    distinct = requests.select(*SEARCH_COLUMNS).distinct()
-    index = FilterIndex.build(distinct, master, broadcast_bytes)
+    named = F.first(filter_id()).alias("filter_id")
+    distinct = checkpoint(requests.groupBy(*SEARCH_COLUMNS).agg(named, *labels))
+    described = distinct.drop("filter_id").columns
     returned = master.select(*map(quoted, columns)) if columns else master
-    records = master.select(
-        *SEARCHED_COLUMNS,
-        F.substring(KEY, 1, _bucket_digits(master.count(), bucket_rows)).alias("bucket"),
-        F.struct(*map(quoted, page_order(returned))).alias("record"),
-    )
+    bucket = F.substring(f"record.{KEY}", 1, _bucket_digits(master.count(), bucket_rows))
+    records = master.select(*SEARCHED_COLUMNS, as_record(page_order(returned)))
+    records = records.withColumn("bucket", bucket)
 
     so_far = Window.partitionBy("filter_id").orderBy("bucket")
     buckets = stage(
-        index.matches(records)
-        .groupBy("filter_id", "bucket")
-        .count()
+        FilterIndex.build(distinct.select(*FILTER_COLUMNS).distinct(), shard_bytes)
+        .counts(records)
         .withColumn("high", F.sum("count").over(so_far))
-        .selectExpr("filter_id", "bucket", "high - count AS low", "high")
-    )
-    totals = index.filters.join(
-        buckets.groupBy("filter_id").agg(F.max("high").alias("total_records")), "filter_id", "left"
-    )
-    searches = checkpoint(
-        lookup_join(distinct, totals, FILTER_COLUMNS)
-        .fillna({"total_records": 0})
-        .withColumn("search_id", F.monotonically_increasing_id())
+        .withColumn("is_last", F.isnull(F.lead("bucket").over(so_far)))
+        .selectExpr("filter_id", "bucket", "high - count AS low", "high", "is_last")
     )
+    totals = buckets.where("is_last").selectExpr("filter_id", "high AS total_records")
+    searches = lookup_join(distinct, totals, "filter_id").fillna({"total_records": 0})
 
     pages = _by_stretch(
         searches.selectExpr(
@@ -88,18 +83,19 @@ def run_searches(
             "least(bigint(page_offset) + page_limit, total_records) AS high",
         )
     ).withColumnsRenamed({"low": "page_low", "high": "page_high"})
-    ranked = _rank(index, records, _touched_buckets(buckets, pages))
+    touched = _touched_buckets(buckets, pages)
+    wanted = touched.groupBy(*FILTER_COLUMNS).agg(F.collect_list("bucket").alias("buckets"))
+    matches = FilterIndex.build(wanted, shard_bytes).matches(records)
+    ranked = _rank(matches.withColumn("bucket", bucket), touched.drop(*FILTER_COLUMNS))
     rows = (
         pages.join(_by_stretch(ranked), ["filter_id", "stretch"])
         .where("low < page_high AND high > page_low")
         .selectExpr(
             "*", "explode(sequence(greatest(low, page_low), least(high, page_high) - 1)) AS place"
         )
-        .selectExpr(
-            "search_id", *SEARCH_COLUMNS, "int(place - page_offset + 1) AS row_no", "record"
-        )
+        .selectExpr(*described, "int(place - page_offset + 1) AS row_no", "record")
     )
-    return SearchResults(searches.drop("filter_id"), rows)
+    return SearchResults(searches.select(*described, "total_records"), rows)
 
 
 def _bucket_digits(table_rows: int, bucket_rows: int) -> int:
@@ -124,31 +120,22 @@ def _by_stretch(spans: DataFrame) -> DataFrame:
 
 def _touched_buckets(buckets: DataFrame, pages: DataFrame) -> DataFrame:
     """The buckets of each filter that some page overlaps, with the places wanted from them."""
-    wanted = pages.groupBy("filter_id", "stretch").agg(
+    wanted = pages.groupBy("filter_id", *FILTER_COLUMNS, "stretch").agg(
         F.min("page_low").alias("page_low"), F.max("page_high").alias("page_high")
     )
-    return checkpoint(
+    return stage(
         _by_stretch(buckets.withColumn("bucket_low", F.col("low")))
         .join(wanted, ["filter_id", "stretch"])
         .where("low < page_high AND high > page_low")
-        .groupBy("filter_id", "bucket", "bucket_low")
+        .groupBy("filter_id", *FILTER_COLUMNS, "bucket", "bucket_low")
         .agg(F.min("page_low").alias("wanted_low"), F.max("page_high").alias("wanted_high"))
     )
 
 
-def _rank(index: FilterIndex, records: DataFrame, touched: DataFrame) -> DataFrame:
+def _rank(matches: DataFrame, touched: DataFrame) -> DataFrame:
     """Each distinct match in the touched buckets, with the places that its copies take."""
-    reach = touched.groupBy("filter_id").agg(
-        F.min("bucket").alias("first_bucket"), F.max("bucket").alias("last_bucket")
-    )
-    copies = (
-        index.restrict(reach)
-        .matches(records)
-        .where("bucket BETWEEN first_bucket AND last_bucket")
-        .groupBy("filter_id", "bucket", "record")
-        .count()
-        .join(touched, ["filter_id", "bucket"])
-    )
+    copies = matches.groupBy("filter_id", "bucket", "record").count()
+    copies = copies.join(touched, ["filter_id", "bucket"])
     return total_before(copies, ["filter_id", "bucket"], ["record"], "count", "before").selectExpr(
         "filter_id",
         "record",

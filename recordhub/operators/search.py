@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordhub.functions.calls import DEFAULT_LIMIT, STANDARD_TARIFF
@@ -27,6 +27,10 @@ def page_order(master: DataFrame) -> list[str]:
     return list(dict.fromkeys([KEY, INGESTED_AT, *master.columns]))
 
 
+def as_record(columns: Sequence[str]) -> Column:
+    return F.struct(*map(quoted, columns)).alias("record")
+
+
 def filter_records(
     master: DataFrame, terms: Mapping[str, str | None], ignore_case: bool = False
 ) -> DataFrame:
@@ -60,33 +64,36 @@ def search_page(
     max_limit: int = STANDARD_TARIFF.max_limit,
     ignore_case: bool = False,
 ) -> DataFrame:
-    """One page of matches, each with its ``match_no`` from 1 and the ``total_records`` of all."""
+    """One page of matches: rows of ``match_no`` from 1, ``record`` and the ``total_records``.
+
+    Here and below, a record is a struct, because a source may have brought a column of any name.
+    """
     if limit < 1 or offset < 0:
         raise ValueError("the limit must be at least 1 and the offset must not be negative")
     limit = min(limit, max_limit)
-    matches = filter_records(master, terms, ignore_case)
+    matches = filter_records(master, terms, ignore_case).select(as_record(page_order(master)))
     if offset + limit <= TOP_K_ROWS:
-        order = [quoted(name) for name in page_order(master)]
         # The window sees only the rows of the page.
-        place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        page = matches.orderBy(*order).offset(offset).limit(limit)
+        place = F.row_number().over(Window.orderBy("record")).cast("bigint")
+        page = matches.orderBy("record").offset(offset).limit(limit)
         page = page.withColumn("match_no", place + offset)
     else:
         page = _numbered(matches, "match_no", first=1)
         page = page.where(F.col("match_no").between(offset + 1, offset + limit))
     total = matches.selectExpr("count(*)").scalar()
-    return page.select("match_no", *map(quoted, master.columns), total.alias("total_records"))
+    return page.select("match_no", _in_table_order(master), total.alias("total_records"))
 
 
 def assign_pages(master: DataFrame, page_size: int = STANDARD_TARIFF.max_limit) -> DataFrame:
-    """Every record with its ``page_no``, counted from 0, in page order."""
-    numbered = _numbered(master, "page_no", first=0)
-    return numbered.withColumn("page_no", F.expr(f"page_no div {page_size:d}"))
+    """Every ``record`` with its ``page_no``, counted from 0, in page order."""
+    numbered = _numbered(master.select(as_record(page_order(master))), "place", first=0)
+    return numbered.select(_in_table_order(master), F.expr(f"place div {page_size:d} AS page_no"))
 
 
 def page_index(paged: DataFrame, page_size: int = STANDARD_TARIFF.max_limit) -> DataFrame:
     """The size and key range of each page of ``assign_pages``."""
-    return paged.groupBy("page_no").agg(
+    keys = paged.select("page_no", f"record.{KEY}")
+    return keys.groupBy("page_no").agg(
         F.expr(f"page_no * {page_size:d} AS page_offset"),
         F.expr("count(*) AS n_rows"),
         F.min(KEY).alias("first_key"),
@@ -99,7 +106,11 @@ def _numbered(stored: DataFrame, name: str, first: int) -> DataFrame:
     # A row's place in the scan tells exact copies apart, so that a mass of them can be spread
     # over several slices. For a stored table it is the same in every attempt of a task.
     told_apart = stored.withColumn("_copy", F.monotonically_increasing_id())
-    return number_rows(told_apart, [*page_order(stored), "_copy"], name, first).drop("_copy")
+    return number_rows(told_apart, ["record", "_copy"], name, first)
+
+
+def _in_table_order(master: DataFrame) -> Column:
+    return F.struct(*(F.col("record")[name].alias(name) for name in master.columns)).alias("record")
 
 
 def get_record(master: DataFrame, key: str) -> DataFrame:
@@ -114,7 +125,8 @@ def newest_records(master: DataFrame, keys: DataFrame, ties: Sequence[str] = ())
 
 
 def lookup_keys(master: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row per distinct requested key: whether it was ``found``, and then its newest record."""
+    """One row per distinct requested key: whether it was ``found``, and its newest ``record``."""
     wanted = keys.select(KEY).where(F.isnotnull(KEY)).distinct()
-    records = newest_records(master, wanted).selectExpr("true AS found", "*")
-    return wanted.join(records, KEY, "left").withColumn("found", F.isnotnull("found"))
+    records = newest_records(master, wanted).select(KEY, as_record(master.columns))
+    found = F.isnotnull("record").alias("found")
+    return wanted.join(records, KEY, "left").select(KEY, found, "record")

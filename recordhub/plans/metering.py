@@ -3,10 +3,16 @@
 A price never depends on what is found. So the ledger is settled first, and only the requests that
 were paid for touch the master table. Answers, new balances and log rows are published in a single
 commit: nobody is charged for an answer that was not stored.
+
+Every run appends its outcomes to ``request_results`` and skips the requests that have one there. So
+a request that is delivered again costs nothing, and the answers of earlier runs stay findable.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +20,38 @@ from recordhub.functions.calls import FILTER_COLUMNS, LOOKUP, SEARCH, STANDARD_T
 from recordhub.functions.identity import KEY, KEY_COLUMNS
 from recordhub.operators import ledger, matching, paging, search
 from recordhub.operators import requests as request_rules
-from recordhub.operators.accounts import Accounts, topup_entries
+from recordhub.operators.accounts import Accounts, address_topups, topup_entries
 from recordhub.operators.joins import lookup_join
 from recordhub.operators.ordering import number_rows
 from recordhub.operators.requests import of_endpoint
-from recordhub.plans.accounts import read_accounts
+from recordhub.operators.shaping import union_by_name
+from recordhub.plans.accounts import read_accounts, unseen_requests
 from recordhub.scratch import checkpoint, stage
 from recordhub.sinks.store import TableStore
 
+RESULTS, PAGES, TOPUPS = "request_results", "served_pages", "topup_results"
+
 # At equal times, top-ups apply before charges.
 LEDGER_ORDER = ("ts", "is_charge", "request_id")
 
+_OUTCOME_COLUMNS = ("request_id", "endpoint", "user_id", "status", "credits_used", "balance_after")
+_ANSWER_COLUMNS = ("total_records", "records_returned", "first_key", "last_key", "page_id")
+
+
+@dataclass(frozen=True)
+class _Settled:
+    """The new ``entries`` with their ``status`` and ``credits_used``, and all new ``topups``."""
+
+    entries: DataFrame
+    topups: DataFrame | None
+
+    def paid(self, endpoint: str) -> DataFrame:
+        return of_endpoint(self.entries, endpoint).where("status = 'ok'")
+
+    @property
+    def refused(self) -> DataFrame:
+        return self.entries.where("status != 'ok'")
+
 
 def credit_ledger(
     requests: DataFrame,
@@ -37,75 +64,59 @@ def credit_ledger(
         "request_id", "ts", "api_key", "endpoint", "page_limit", "page_offset"
     )
     charges = request_rules.charges(request_rules.admit(paging_only, accounts, tariff))
-    entries = charges.unionByName(topup_entries(account_requests, accounts.users))
+    entries = charges.unionByName(topup_entries(address_topups(account_requests, accounts.users)))
     return ledger.settle(entries, accounts.credits, LEDGER_ORDER)
 
 
-def serve_searches(
-    requests: DataFrame, master: DataFrame, store: TableStore, tariff: Tariff = STANDARD_TARIFF
+def serve_requests(
+    requests: DataFrame,
+    master: DataFrame,
+    store: TableStore,
+    tariff: Tariff = STANDARD_TARIFF,
+    account_requests: DataFrame | None = None,
+    endpoints: Sequence[str] = (SEARCH, LOOKUP),
+    lookup_ties: Sequence[str] = (),
 ) -> DataFrame:
-    """Answer the search requests. Returns ``search_results``: the outcome of each request.
+    """Answer searches and lookups from shared balances in time order, with top-ups in between.
 
-    Equal searches share one page in ``search_pages``; ``served_records`` finds it by request.
+    A lookup that finds nothing is charged and logged too. Equal requests of a run share one page in
+    ``served_pages``, named by the first one's id; ``served_records`` finds it by request. Returns
+    the ``request_results`` of these endpoints, from this and earlier runs.
     """
-    accounts = read_accounts(store)
-    outcomes = _settle(of_endpoint(requests, SEARCH), accounts, tariff)
-    paid = request_rules.as_searches(outcomes.where("status = 'ok'"))
-    found = paging.run_searches(paid, master)
-    pages = stage(found.rows.select("search_id", "row_no", "record"))
-    key_ranges = pages.groupBy("search_id").agg(
-        F.min(f"record.{KEY}").alias("first_key"), F.max(f"record.{KEY}").alias("last_key")
-    )
-    answers = found.searches.join(key_ranges, "search_id", "left")
-    answered = lookup_join(paid, answers, paging.SEARCH_COLUMNS)
-    served = checkpoint(answered.withColumn("records_returned", _page_size()))
-    results = served.unionByName(outcomes.where("status != 'ok'"), allowMissingColumns=True).select(
-        "request_id",
-        "user_id",
-        "status",
-        "credits_used",
-        "total_records",
-        "records_returned",
-        "first_key",
-        "last_key",
-        "search_id",
-    )
-    _commit(store, outcomes, served, search_results=results, search_pages=pages)
-    return store.read("search_results")
+    settled = _settle(requests, endpoints, store, tariff, account_requests)
+    answers = []
+    if SEARCH in endpoints:
+        answers.append(_answer_searches(settled.paid(SEARCH), master))
+    if LOOKUP in endpoints:
+        answers.append(_answer_lookups(settled.paid(LOOKUP), master, lookup_ties))
+    served, pages = map(union_by_name, zip(*answers))
+    _commit(store, settled, checkpoint(served), {PAGES: pages})
+    return of_endpoint(store.read(RESULTS), *endpoints)
 
 
-def served_records(store: TableStore) -> DataFrame:
-    """The page of each request that ``serve_searches`` answered: request_id, row_no and record."""
-    # A page has a bounded size, and as one row it can be looked up by any number of requests.
-    pages = store.read("search_pages").groupBy("search_id")
-    packed = pages.agg(F.expr("collect_list(struct(row_no, record)) AS page"))
-    answered = lookup_join(store.read("search_results"), packed, "search_id", "inner")
-    return answered.selectExpr("request_id", "inline(page)")
+def serve_searches(
+    requests: DataFrame, master: DataFrame, store: TableStore, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
+    """``serve_requests`` for the searches alone."""
+    return serve_requests(requests, master, store, tariff, endpoints=[SEARCH])
 
 
 def serve_lookups(
     requests: DataFrame, master: DataFrame, store: TableStore, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
-    """Answer the key lookups; a miss is charged and logged too.
-
-    Returns ``lookup_results``: the outcome of each request, with the whole ``record`` if found.
-    """
-    outcomes = _settle(of_endpoint(requests, LOOKUP), read_accounts(store), tariff)
-    paid = outcomes.where("status = 'ok'")
-    newest = search.newest_records(master, paid, ties=KEY_COLUMNS)
-    records = newest.selectExpr(KEY, "struct(*) AS record")
-    served = checkpoint(
-        lookup_join(paid, records, KEY).withColumns(
-            {
-                "status": F.expr("if(record IS NULL, 'not_found', 'ok')"),
-                "records_returned": F.expr("if(record IS NULL, 0L, 1L)"),
-            }
-        )
+    """``serve_requests`` for the lookups alone. Between equally new records, identity decides."""
+    return serve_requests(
+        requests, master, store, tariff, endpoints=[LOOKUP], lookup_ties=KEY_COLUMNS
     )
-    results = served.unionByName(outcomes.where("status != 'ok'"), allowMissingColumns=True)
-    results = results.select("request_id", "user_id", "status", "credits_used", "record")
-    _commit(store, outcomes, served, lookup_results=results)
-    return store.read("lookup_results")
+
+
+def served_records(store: TableStore) -> DataFrame:
+    """The records that were delivered for each request: request_id, row_no and record."""
+    # A page has a bounded size, and as one row it can be looked up by any number of requests.
+    pages = store.read(PAGES).groupBy("page_id")
+    packed = pages.agg(F.expr("collect_list(struct(row_no, record)) AS page"))
+    answered = lookup_join(store.read(RESULTS), packed, "page_id", "inner")
+    return answered.selectExpr("request_id", "inline(page)")
 
 
 def settle_period(
@@ -115,48 +126,82 @@ def settle_period(
     store: TableStore,
     tariff: Tariff = STANDARD_TARIFF,
 ) -> DataFrame:
-    """Bill searches and lookups against shared balances, with top-ups in between.
+    """Bill as ``serve_requests`` does, but only count the results, without fetching them.
 
-    Results are only counted, not fetched. Unpaid calls are published as ``refused_requests``.
-    Returns the rows that the usage log gained, with their ``request_id``.
+    Unpaid calls are also appended to ``refused_requests``. Returns the rows that the usage log
+    gained, with their ``request_id``.
     """
-    accounts = read_accounts(store)
-    outcomes = _settle(requests, accounts, tariff, topup_entries(account_requests, accounts.users))
-    paid = outcomes.where("status = 'ok'")
-
-    searches = request_rules.as_searches(paid)
-    totals = matching.count_matches(searches, master)
-    searches = lookup_join(searches, totals, FILTER_COLUMNS)
-    lookups = of_endpoint(paid, LOOKUP)
+    settled = _settle(requests, (SEARCH, LOOKUP), store, tariff, account_requests)
+    searches = request_rules.as_searches(settled.paid(SEARCH))
+    searches = lookup_join(searches, matching.count_matches(searches, master), FILTER_COLUMNS)
+    lookups = settled.paid(LOOKUP)
     known = lookup_join(master.select(KEY), lookups.select(KEY).distinct(), KEY, "left_semi")
-    lookups = lookup_join(lookups, known.distinct().selectExpr(KEY, "1L AS total_records"), KEY)
+    lookups = _with_hits(lookups, known.distinct())
 
-    served = checkpoint(searches.unionByName(lookups).withColumn("records_returned", _page_size()))
-    refused = outcomes.where("status != 'ok'").select(
-        "request_id", "ts", "endpoint", "user_id", "status"
-    )
-    return _commit(store, outcomes, served, refused_requests=refused)
+    served = checkpoint(searches.unionByName(lookups))
+    refused = settled.refused.select("request_id", "ts", "endpoint", "user_id", "status")
+    return _commit(store, settled, served, {"refused_requests": refused})
 
 
 def _settle(
-    requests: DataFrame, accounts: Accounts, tariff: Tariff, topups: DataFrame | None = None
-) -> DataFrame:
-    """Every distinct search, lookup and top-up with its final ``status`` and ``credits_used``."""
-    admitted = request_rules.admit(requests, accounts, tariff)
+    requests: DataFrame,
+    endpoints: Sequence[str],
+    store: TableStore,
+    tariff: Tariff,
+    account_requests: DataFrame | None,
+) -> _Settled:
+    accounts = read_accounts(store)
+    admitted = request_rules.admit(of_endpoint(requests, *endpoints), accounts, tariff)
+    admitted = unseen_requests(admitted, store, RESULTS)
     entries = admitted.where("status = 'ok'").selectExpr(
         "* EXCEPT (status)", "true AS is_charge", "cost AS amount"
     )
-    if topups is not None:
-        entries = entries.unionByName(topups, allowMissingColumns=True)
-    return checkpoint(
-        ledger.settle(entries, accounts.credits, LEDGER_ORDER)
+    topups = None
+    if account_requests is not None:
+        topups = unseen_requests(address_topups(account_requests, accounts.users), store, TOPUPS)
+        entries = entries.unionByName(topup_entries(topups), allowMissingColumns=True)
+    only_lookups = topups is None and SEARCH not in endpoints
+    settle = ledger.settle_equal_charges if only_lookups else ledger.settle
+    entries = (
+        settle(entries, accounts.credits, LEDGER_ORDER)
         .unionByName(admitted.where("status != 'ok'"), allowMissingColumns=True)
         .withColumn("credits_used", F.expr("if(status = 'ok' AND is_charge, amount, 0)"))
     )
+    return _Settled(checkpoint(entries), topups)
+
+
+def _answer_searches(paid: DataFrame, master: DataFrame) -> tuple[DataFrame, DataFrame]:
+    paid = request_rules.as_searches(paid)
+    found = paging.run_searches(paid, master, labels=[F.min("request_id").alias("page_id")])
+    pages = stage(found.rows.select("page_id", "row_no", "record"))
+    key_ranges = pages.groupBy("page_id").agg(
+        F.min(f"record.{KEY}").alias("first_key"), F.max(f"record.{KEY}").alias("last_key")
+    )
+    answers = found.searches.join(key_ranges, "page_id", "left")
+    return lookup_join(paid, answers, paging.SEARCH_COLUMNS), pages
+
+
+def _answer_lookups(
+    paid: DataFrame, master: DataFrame, ties: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    asked = paid.groupBy(KEY).agg(F.min("request_id").alias("page_id"))
+    newest = search.newest_records(master, asked, ties)
+    records = newest.select(KEY, search.as_record(search.page_order(master)))
+    found = checkpoint(records.join(asked, KEY))
+    hits = found.selectExpr(KEY, f"{KEY} AS first_key", f"{KEY} AS last_key", "page_id")
+    return _with_hits(paid, hits), found.selectExpr("page_id", "1 AS row_no", "record")
+
+
+def _with_hits(lookups: DataFrame, hits: DataFrame) -> DataFrame:
+    return lookup_join(lookups, hits.selectExpr("*", "1L AS total_records"), KEY).withColumns(
+        {
+            "status": F.expr("if(total_records = 1, 'ok', 'not_found')"),
+            "total_records": F.expr("coalesce(total_records, 0)"),
+        }
+    )
 
 
 def _page_size() -> Column:
-    """How many of the ``total_records`` are on the page; none if the total is null."""
     return F.expr("least(greatest(total_records - effective_offset, 0), effective_limit)")
 
 
@@ -172,9 +217,13 @@ def _query_params() -> Column:
 
 
 def _commit(
-    store: TableStore, outcomes: DataFrame, served: DataFrame, **results: DataFrame
+    store: TableStore, settled: _Settled, served: DataFrame, appended: dict[str, DataFrame]
 ) -> DataFrame:
-    """Publish the results with the new balances and log rows, and return those log rows."""
+    """Publish the outcomes with the changed balances and the log rows. Returns the latter."""
+    served = served.withColumn("records_returned", _page_size())
+    results = union_by_name([served, settled.refused]).select(
+        *_OUTCOME_COLUMNS, *(name for name in _ANSWER_COLUMNS if name in served.columns)
+    )
     last_id = store.read("usage_logs").agg(F.max("id")).first()[0] if "usage_logs" in store else 0
     calls = served.select(
         "request_id",
@@ -188,8 +237,12 @@ def _commit(
     )
     logged = number_rows(calls, ["created_at", "request_id"], "id", first=(last_id or 0) + 1)
     logged = logged.select("id", *calls.columns)
+    appended = {**appended, RESULTS: results, "usage_logs": logged.drop("request_id")}
+    if settled.topups is not None:
+        appended[TOPUPS] = settled.topups
     store.commit(
-        replace={"credits": ledger.apply_to_credits(store.read("credits"), outcomes), **results},
-        append={"usage_logs": logged.drop("request_id")},
+        update={"credits": ledger.changed_credits(store.read("credits"), settled.entries)},
+        append=appended,
+        by_day_of={"usage_logs": "created_at"},
     )
     return logged

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordhub.functions.calls import LOOKUP, SEARCH
 from recordhub.functions.identity import INGESTED_AT, KEY, KEY_COLUMNS, PERSON_COLUMNS
 from recordhub.operators import matching, paging, profiling, requests, search, similar_names
-from recordhub.plans import loading
+from recordhub.plans import ingestion, loading
 from recordhub.queries.workspace import drop_folder, empty_store, serving_table
 from recordhub.scratch import scratch_path
 from recordhub.session import is_local
@@ -43,11 +43,11 @@ def ingest_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return table.read().select(KEY, *KEY_COLUMNS, INGESTED_AT)
 
 
-def load_external_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged dataset into a new table of a SQL database, and read it back.
+def _database_table(spark: SparkSession) -> DatabaseTable:
+    """A new table in the database of the setting ``spark.recordhub.jdbc.url``.
 
-    The connection is the setting ``spark.recordhub.jdbc.url``. Only a local session may leave it
-    unset: its tasks share one process, so an embedded Derby database in the scratch folder will do.
+    Only a local session may leave that unset: its tasks share one process, so an embedded Derby
+    database in the scratch folder will do.
     """
     url = spark.conf.get(JDBC_URL_SETTING, None)
     if url is None and is_local(spark):
@@ -55,7 +55,24 @@ def load_external_database(spark: SparkSession, data_dir: str) -> DataFrame:
         database = Database(f"jdbc:derby:{path};create=true", text_type="CLOB")
     else:
         database = Database(url, text_type=spark.conf.get(JDBC_TEXT_TYPE_SETTING, "TEXT"))
-    table = DatabaseTable(spark, database, f"master_records_{uuid.uuid4().hex[:12]}")
+    return DatabaseTable(spark, database, f"master_records_{uuid.uuid4().hex[:12]}")
+
+
+def load_folder_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A database's serving table after loading a folder of staged and consolidated files."""
+    table, folder = _database_table(spark), scratch_path(spark, "datasets")
+    table.append(_master(spark, data_dir))
+    read_table(spark, data_dir, "staged_records").write.parquet(folder)
+    consolidated = ingestion.consolidate_folder(drop_folder(spark, data_dir), empty_store(spark))
+    if consolidated.final:
+        consolidated.dataset.write.mode("append").parquet(folder)
+    loading.load_folder(folder, table)
+    return table.read().select(KEY, *KEY_COLUMNS, INGESTED_AT, "loyalty_points")
+
+
+def load_external_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged dataset into a new table of a SQL database, and read it back."""
+    table = _database_table(spark)
     loading.load_dataset(table_path(data_dir, "staged_records"), table)
     extras = ("company", "loyalty_points", "opted_in", "joined_on")
     return table.read().select(KEY, *PERSON_COLUMNS, *extras)
@@ -64,7 +81,8 @@ def load_external_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the serving table with each key's newest row, and tell what that row replaces."""
     with serving_table(spark, data_dir, copy=False) as table:
-        return loading.compact_table(table, scratch_path(spark, "compacted"))
+        compacted = loading.compact_table(table, scratch_path(spark, "compacted"))
+    return compacted.select("record.*", "n_copies", "first_ingested")
 
 
 def upsert_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +102,8 @@ def export_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full page of people with "ra" in their name and a postbox address, after the first 10."""
     terms = {"name_like": "ra", "email_like": "@postbox."}
-    return search.search_page(_master(spark, data_dir), terms, limit=5_000, offset=10)
+    page = search.search_page(_master(spark, data_dir), terms, limit=5_000, offset=10)
+    return page.select("match_no", "record.*", "total_records")
 
 
 def filter_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +137,9 @@ def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest record, if there is one, of every key that was requested."""
-    return search.lookup_keys(_master(spark, data_dir), _requests(spark, data_dir, LOOKUP))
+    found = search.lookup_keys(_master(spark, data_dir), _requests(spark, data_dir, LOOKUP))
+    found = found.withColumn("record", found["record"].dropFields(KEY))
+    return found.select(KEY, "found", "record.*")
 
 
 def master_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordhub.functions.identity import INGESTED_AT, KEY_COLUMNS
 from recordhub.operators import requests
 from recordhub.operators.accounts import ACCOUNT_TABLES, Accounts
+from recordhub.operators.joins import lookup_join
 from recordhub.plans import metering
 from recordhub.queries.workspace import store_with
 from recordhub.sources.tables import read_table, read_tables
@@ -40,17 +41,29 @@ def metered_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the search requests, and tell each one's outcome and the extent of its page."""
     calls, master = read_tables(spark, data_dir, "api_requests", "master_records")
     store = store_with(spark, data_dir, *ACCOUNT_TABLES)
-    return metering.serve_searches(calls, master, store).drop("search_id")
+    results = metering.serve_searches(calls, master, store)
+    return results.drop("endpoint", "balance_after", "page_id")
 
 
 def metered_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the lookup requests, and tell each one's outcome and the identity that it found."""
     calls, master = read_tables(spark, data_dir, "api_requests", "master_records")
-    results = metering.serve_lookups(calls, master, store_with(spark, data_dir, *ACCOUNT_TABLES))
+    store = store_with(spark, data_dir, *ACCOUNT_TABLES)
+    outcomes = metering.serve_lookups(calls, master, store)
+    results = lookup_join(outcomes, store.read(metering.PAGES), "page_id")
     identity = (f"record.{name}" for name in (*KEY_COLUMNS, INGESTED_AT))
     return results.select("request_id", "user_id", "status", "credits_used", *identity)
 
 
+def serve_mixed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve searches, lookups and top-ups together in time order, and tell each call's outcome."""
+    names = ("api_requests", "master_records", "account_requests")
+    calls, master, account_requests = read_tables(spark, data_dir, *names)
+    store = store_with(spark, data_dir, *ACCOUNT_TABLES, "usage_logs")
+    results = metering.serve_requests(calls, master, store, account_requests=account_requests)
+    return results.drop("page_id")
+
+
 def settle_and_log_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill the period's calls and top-ups, and return the rows that the usage log gains."""
     tables = read_tables(spark, data_dir, "api_requests", "account_requests", "master_records")

@@ -73,7 +73,7 @@ WHERE {endpoint}
 
 CREDIT_LEDGER = ledger(f"{CHARGES} UNION ALL SELECT 'topup', * FROM ({APPLIED_TOPUPS})")
 
-METERED_SEARCH = f"""
+_PAGES_AND_TOTALS = f"""
 WITH pages AS (
         SELECT 'ok' AS status, name_like, email_like, page_limit AS effective_limit,
                page_offset AS effective_offset, count(*) AS n,
@@ -81,6 +81,10 @@ WITH pages AS (
         FROM ({SEARCH_RESULT_PAGES}) GROUP BY ALL
     ),
     totals AS (SELECT 'ok' AS status, * FROM ({COUNT_MATCHES}))
+"""
+
+METERED_SEARCH = f"""
+{_PAGES_AND_TOTALS}
 SELECT request_id, user_id, status, credits_used, total_records,
        if(status = 'ok', coalesce(n, 0), NULL) AS records_returned, first_key, last_key
 FROM ({_outcomes(_SEARCH)})
@@ -96,6 +100,28 @@ LEFT JOIN (SELECT DISTINCT ON (canonical_key) 'ok' AS status, * FROM master_reco
            ORDER BY ingest_timestamp DESC, name, email, phone, dob) USING (status, canonical_key)
 """
 
+SERVE_MIXED_REQUESTS = f"""
+{_PAGES_AND_TOTALS},
+    calls AS (
+        SELECT c.* EXCLUDE (status),
+               coalesce(l.status, nullif(c.status, 'ok'), 'invalid_request') AS status,
+               if(l.status = 'ok', cost, 0) AS credits_used, balance_after,
+               if(l.status = 'ok', (canonical_key IN (FROM master_records SELECT canonical_key))
+                                   IS TRUE, NULL) AS hit
+        FROM ({_CALLS}) c
+        LEFT JOIN (FROM ({CREDIT_LEDGER}) WHERE kind = 'charge') l USING (request_id)
+    )
+SELECT request_id, endpoint, user_id, status, credits_used, balance_after, total_records,
+       if(status = 'ok', coalesce(n, 0), NULL) AS records_returned, first_key, last_key
+FROM calls LEFT JOIN totals USING (status, name_like, email_like)
+LEFT JOIN pages USING (status, name_like, email_like, effective_limit, effective_offset)
+WHERE {_SEARCH}
+UNION ALL
+SELECT request_id, endpoint, user_id, if(NOT hit, 'not_found', status), credits_used, balance_after,
+       hit::BIGINT, hit::BIGINT, if(hit, canonical_key, NULL), if(hit, canonical_key, NULL)
+FROM calls WHERE {_LOOKUP}
+"""
+
 SETTLE_AND_LOG_USAGE = f"""
 SELECT request_id, user_id, endpoint,
        json_merge_patch('{{}}', if({_SEARCH},

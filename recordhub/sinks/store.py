@@ -15,15 +15,20 @@ import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from datetime import date
+from functools import reduce
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordhub.functions.text import quoted
 from recordhub.storage import hadoop_path
 
+_DAY, _VERSION = "_day", "_version"
+
 
 class ConcurrentCommit(RuntimeError):
     """Another writer published a version after this store was opened."""
@@ -58,17 +63,35 @@ class TableStore:
         return name in self._tables
 
     def locations(self, name: str) -> list[str]:
-        """The Parquet folders of a table: one after a replacement, and one more per append."""
-        return list(self._tables[name]["folders"])
+        """The Parquet folders of a table: one after a replacement, and one more per change."""
+        return [*self._tables[name]["folders"], *self._tables[name].get("updates", ())]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, days: Sequence[date] | None = None) -> DataFrame:
+        """A table; of one that is split by day, only the folders of these ``days`` are read."""
         table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        reader = self.spark.read.schema(schema)
-        if not table["partition_by"]:
-            return reader.parquet(*table["folders"])
-        partitioned = reader.option("basePath", f"{self.root}/{name}").parquet(*table["folders"])
-        return partitioned.select(*map(quoted, schema.names))
+        schema, home = StructType.fromJson(table["schema"]), f"{self.root}/{name}"
+        split = table["folders"] if table["partition_by"] else table.get("dated", [])
+        parts = []
+        if plain := sorted(set(table["folders"]) - set(split)):
+            parts.append(self.spark.read.schema(schema).parquet(*plain))
+        if split:
+            dated = StructType([*schema]).add(_DAY, "date")
+            rows = self.spark.read.schema(dated).option("basePath", home).parquet(*split)
+            parts.append(rows if days is None else rows.where(F.col(_DAY).isin(list(days))))
+        rows = reduce(DataFrame.union, (part.select(*map(quoted, schema.names)) for part in parts))
+        if table.get("updates"):
+            rows = self._updated(rows, table)
+        return rows if days is None else rows.where(F.to_date(table["day_of"]).isin(list(days)))
+
+    def _updated(self, rows: DataFrame, table: dict) -> DataFrame:
+        versioned = StructType([*rows.schema]).add(_VERSION, "long")
+        newest = (
+            self.spark.read.schema(versioned)
+            .parquet(*table["updates"])
+            .groupBy(table["key"])
+            .agg(*(F.max_by(c, _VERSION).alias(c) for c in rows.columns if c != table["key"]))
+        )
+        return rows.join(newest, table["key"], "left_anti").unionByName(newest).select(rows.columns)
 
     def attach(self, tables: Mapping[str, tuple[str, StructType]]) -> None:
         """Start tables from existing Parquet data, given as (path, schema), without copying it."""
@@ -81,28 +104,46 @@ class TableStore:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         partition_by: Mapping[str, Sequence[str]] | None = None,
+        update: Mapping[str, DataFrame] | None = None,
+        by_day_of: Mapping[str, str] | None = None,
     ) -> None:
-        """Replace some tables and append to others, creating those that are absent."""
+        """Replace some tables and append to others, creating those that are absent.
+
+        Appended rows may bring new columns, which are null in older rows. The rows of ``update``
+        take the place of those with the same first column; only they are written, and reading
+        merges them in. ``by_day_of`` names a time column that splits a table from now on.
+        """
 
-        def write(name: str, rows: DataFrame, previous: dict | None) -> dict:
-            table = previous or _entry(rows.schema, [], (partition_by or {}).get(name, ()))
+        def write(name: str, rows: DataFrame, change: str) -> dict:
+            table = known = self._tables.get(name, {})
             folder = f"{self.root}/{name}/_commit={uuid.uuid4()}"
-            if previous:
-                rows = rows.to(StructType.fromJson(table["schema"]))
-            rows.write.partitionBy(*table["partition_by"]).parquet(folder)
+            if change == "replace" or not known:
+                table = _entry(rows.schema, [], (partition_by or {}).get(name, ()))
+            else:
+                rows = _in_shape_of(rows, StructType.fromJson(table["schema"]))
+                table = {**table, "schema": rows.schema.toNullable().jsonValue()}
+            if change == "update" and known:
+                rows.selectExpr("*", f"{self.version}L AS {_VERSION}").write.parquet(folder)
+                updates = [*table.get("updates", ()), folder]
+                return {**table, "key": update[name].columns[0], "updates": updates}
+            columns = table["partition_by"]
+            if day_of := (by_day_of or {}).get(name, known.get("day_of")):
+                rows, columns = rows.withColumn(_DAY, F.to_date(day_of)), [*columns, _DAY]
+                table = {**table, "day_of": day_of, "dated": [*table.get("dated", ()), folder]}
+            rows.write.partitionBy(*columns).parquet(folder)
             return {**table, "folders": [*table["folders"], folder]}
 
-        changes = [(name, rows, None) for name, rows in (replace or {}).items()]
-        changes += [(name, rows, self._tables.get(name)) for name, rows in (append or {}).items()]
+        changes = {"replace": replace, "append": append, "update": update}
         with ThreadPoolExecutor() as pool:
             writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(write), name, *change)
-                for name, *change in changes
+                name: pool.submit(inheritable_thread_target(self.spark)(write), name, rows, change)
+                for change, tables in changes.items()
+                for name, rows in (tables or {}).items()
             }
         self._publish({name: written.result() for name, written in writes.items()})
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have scattered, as a stream's do."""
+        """Rewrite a table that many small changes have scattered, as a stream's do."""
         columns = self._tables[name]["partition_by"]
         merged = self.read(name).hint("rebalance", *columns)
         self.commit(replace={name: merged}, partition_by={name: columns})
@@ -149,6 +190,13 @@ class _Versions:
         return self._folder.suffix(f"/{name}.json")
 
 
+def _in_shape_of(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows under a table's columns and struct fields, followed by any new ones."""
+    if rows.schema.toNullable() == schema:
+        return rows
+    return rows.sparkSession.createDataFrame([], schema).limit(0).unionByName(rows, True)
+
+
 def _entry(schema: StructType, folders: list[str], partition_by: Sequence[str] = ()) -> dict:
     return {
         "schema": schema.toNullable().jsonValue(),

@@ -12,9 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from recordhub.functions.calls import STANDARD_TARIFF, Tariff
 from recordhub.operators import accounts, ledger
 from recordhub.operators import requests as request_rules
-from recordhub.plans.accounts import read_accounts
+from recordhub.operators.joins import lookup_join
+from recordhub.plans.accounts import read_accounts, unseen_requests
+from recordhub.scratch import checkpoint
 from recordhub.sinks.store import TableStore
-from recordhub.streaming.runner import unseen_requests
 
 ARRIVAL_ORDER = ("request_id",)
 
@@ -25,19 +26,22 @@ def meter_requests(
     """Accept or refuse each charge, append it to ``charges`` and keep ``credits`` current.
 
     Balances live in the credits table and not in per-user stream state: other jobs can read them,
-    and a very busy user is settled by many tasks, where a stateful operator would use one.
+    and a very busy user is settled by many tasks, where a stateful operator would use one. A batch
+    sorts and writes only the balances of its own users.
     """
 
     def meter(batch: DataFrame, batch_id: int) -> None:
         current = read_accounts(store.refresh())
         charges = request_rules.charges(request_rules.admit(batch, current, tariff))
         due = unseen_requests(charges, store, "charges")
-        settled = ledger.settle(due, current.credits, ARRIVAL_ORDER)
+        payers = due.select("user_id").distinct()
+        credits = checkpoint(lookup_join(current.credits, payers, "user_id", "left_semi"))
+        settled = checkpoint(ledger.settle(due, credits, ARRIVAL_ORDER))
         outcomes = settled.selectExpr(
             "request_id", "ts", "user_id", "amount AS cost", "status", "balance_after"
         )
         store.commit(
-            replace={"credits": ledger.apply_to_credits(current.credits, settled)},
+            update={"credits": ledger.changed_credits(credits, settled)},
             append={"charges": outcomes},
         )
 

@@ -12,10 +12,10 @@ from recordhub.functions import times
 from recordhub.operators import usage
 from recordhub.operators.dedup import first_per_key
 from recordhub.operators.joins import lookup_join, not_yet_in
-from recordhub.operators.requests import hide_keys, key_owners
+from recordhub.operators.requests import hide_keys, senders
+from recordhub.plans.accounts import unseen_requests
 from recordhub.scratch import checkpoint
 from recordhub.sinks.store import TableStore
-from recordhub.streaming.runner import unseen_requests
 
 
 def land_requests(requests: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -54,18 +54,19 @@ def alert_on_auth_failures(
 ) -> DataStreamWriter:
     """Keep ``alerts`` current: invalid keys that were tried repeatedly within one clock window.
 
-    Each failure is appended once to ``auth_failures``, and the windows that it falls in are
-    counted again from there.
+    Each failure is appended once to ``auth_failures``, which is split by day, and the windows that
+    it falls in are counted again from their days.
     """
     group = ["key_hash", "window_start"]
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        valid = key_owners(store.refresh().read("api_keys"), store.read("users"))
+        valid = senders(batch, store.refresh().read("api_keys"), store.read("users"))
         failed = lookup_join(batch, valid, "key_hash", "left_anti").distinct()
         failures = fresh = unseen_requests(failed, store, "auth_failures")
         if "auth_failures" in store:
             touched = fresh.select(*group).distinct()
-            earlier = lookup_join(store.read("auth_failures"), touched, group, "left_semi")
+            days = [day for [day] in touched.select(F.to_date("window_start")).distinct().collect()]
+            earlier = lookup_join(store.read("auth_failures", days), touched, group, "left_semi")
             failures = fresh.unionByName(earlier)
         raised = (
             failures.groupBy(*group)
@@ -79,6 +80,7 @@ def alert_on_auth_failures(
         store.commit(
             replace={"alerts": _upsert(raised, store, "alerts", group)},
             append={"auth_failures": fresh},
+            by_day_of={"auth_failures": "window_start"},
         )
 
     window_start = times.floor_minutes("ts", window_minutes).alias("window_start")

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from recordhub.operators.joins import not_yet_in
-from recordhub.scratch import checkpoint
-from recordhub.sinks.store import TableStore
-
 DELIVERIES = 3
 
 
@@ -40,17 +36,6 @@ def catch_up(writer: DataStreamWriter, checkpoint_path: str) -> None:
         query.stop()
 
 
-def unseen_requests(batch: DataFrame, store: TableStore, name: str) -> DataFrame:
-    """The distinct requests of a batch that the store's table ``name`` has no row for yet."""
-    batch = checkpoint(batch)
-    if name not in store:
-        return batch
-    # Ids rise with time, so this range lets the scan skip nearly all of the table's files.
-    id_range = batch.select(F.min("request_id"), F.max("request_id")).first()
-    nearby = store.read(name).where(F.col("request_id").between(*id_range))
-    return checkpoint(not_yet_in(batch, nearby, "request_id"))
-
-
 def deliveries(table: DataFrame, position: Column, count: int = DELIVERIES) -> Iterator[DataFrame]:
     """A table in up to ``count`` consecutive parts by a numeric ``position`` that is never null."""
     shares = [part / count for part in range(1, count + 1)]

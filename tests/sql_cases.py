@@ -57,6 +57,7 @@ SQL_BY_QUERY = {
     metering.credit_ledger: metering_sql.CREDIT_LEDGER,
     metering.metered_search: metering_sql.METERED_SEARCH,
     metering.metered_lookup: metering_sql.METERED_LOOKUP,
+    metering.serve_mixed_requests: metering_sql.SERVE_MIXED_REQUESTS,
     metering.settle_and_log_usage: metering_sql.SETTLE_AND_LOG_USAGE,
     usage.usage_summary: usage_sql.USAGE_SUMMARY,
     usage.recent_usage: usage_sql.RECENT_USAGE,

@@ -166,3 +166,23 @@ def test_a_period_leaves_closing_balances_and_lists_its_refusals(spark, odd_dir,
     handled = Counter((r["request_id"],) for r in logged + dicts(store.read("refused_requests")))
     assert handled == bag(run_sql(odd_dir, metering_sql.PRICE_REQUESTS).select(["request_id"]))
     assert all(None not in json.loads(row["query_params"]).values() for row in logged)
+
+
+def test_later_runs_charge_only_what_is_new_and_keep_earlier_answers(spark, odd_dir, store):
+    calls, master, topups = read_tables(
+        spark, odd_dir, "api_requests", "master_records", "account_requests"
+    )
+
+    def serve(condition, master):
+        metering.serve_requests(calls.where(condition), master, store, account_requests=topups)
+        pages = metering.served_records(store).select("request_id", "row_no", "record.name")
+        return [*map(bag, [store.read(metering.RESULTS), store.read("usage_logs"), pages])]
+
+    first = serve("request_id < 120", master)
+    grown = master.selectExpr("*", "'gold' AS tier")
+    second, closing = serve("true", grown), balances(store)
+    assert all(Counter() < before < after for before, after in zip(first, second))
+    assert max(bag(row[:1] for row in second[0].elements()).values()) == 1
+    assert bag(store.read(metering.PAGES).select("record.tier")).keys() == {(None,), ("gold",)}
+    assert serve("true", grown) == second and balances(store) == closing
+    assert any("/_day=2025-" in path for path in store.read("usage_logs").inputFiles())

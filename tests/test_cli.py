@@ -4,7 +4,12 @@ import json
 import uuid
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 from recordhub import cli
+from recordhub.sinks.database import Database, DatabaseTable
 from recordhub.sinks.store import TableStore
 from tests.plain_readers import sha256
 from tests.support import assert_rows, folder_of, write_tables
@@ -28,7 +33,7 @@ def test_from_a_drop_folder_to_a_paid_search(spark, tmp_path, capsys):
     run("watch", drop, tmp_path / "journal", *table)
 
     page = map(json.loads, run("find", "name_like=Ann", "--any-case", *table).splitlines())
-    assert {row["name"]: row["tier"] for row in page} == {"ann": "", "anne": "gold"}
+    assert {r["record"]["name"]: r["record"]["tier"] for r in page} == {"ann": "", "anne": "gold"}
     assert json.loads(run("get", sha256("ann||a@x"), *table))["email"] == "a@x"
 
     sent = {"request_id": 1, "ts": datetime(2025, 4, 1)}
@@ -48,3 +53,17 @@ def test_from_a_drop_folder_to_a_paid_search(spark, tmp_path, capsys):
 
     run("query", "metering.price_requests", tmp_path, tmp_path / "prices")
     assert_rows(spark.read.parquet(str(tmp_path / "prices")), [(1, True, 100, 0, 1)])
+
+
+def test_a_folder_of_unlike_files_is_loaded_into_a_database(spark, tmp_path):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    command = ["load-database", str(tmp_path), "--text-type", "CLOB"]
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    pq.write_table(pa.table({"canonical_key": ["a"]}), tmp_path / "old [1].parquet")
+    cli.main([*command, "--jdbc-url", url])
+    pq.write_table(pa.table({"canonical_key": ["b"], "Tier": [1]}), tmp_path / "b.parquet")
+    pq.write_table(pa.table({"tier": [" É "], "canonical_key": ["c"]}), tmp_path / "c.parquet")
+    cli.main([*command, "--jdbc-url", url])
+    loaded = DatabaseTable(spark, Database(url)).read().select("canonical_key", "tier")
+    assert_rows(loaded, [("a", ""), ("a", ""), ("b", "1"), ("c", " É ")])

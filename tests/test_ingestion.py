@@ -1,10 +1,12 @@
 """Consolidating, loading and maintaining master data. All people here are made up."""
 
+import json
 import uuid
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from recordhub.operators import merging, search
 from recordhub.plans import ingestion, loading
@@ -137,13 +139,50 @@ def test_upserting_twice_and_compacting_change_nothing_more(spark, tmp_path, tab
     assert spark.read.parquet(table.location).count() == 4
 
 
-@pytest.mark.parametrize(
-    ("job", "column"), [(merging.compact, "n_copies"), (search.assign_pages, "page_no")]
-)
-def test_a_column_from_a_source_is_never_overwritten_by_a_figure(spark, job, column):
-    master = frame(spark, [], f"canonical_key STRING, ingest_timestamp TIMESTAMP, {column} STRING")
-    with pytest.raises(ValueError, match=column):
-        job(master)
+def test_a_source_may_bring_a_column_with_the_name_of_a_figure(spark, tmp_path, store, table):
+    names = ["found", "match_no", "total_records", "page_no", "n_copies", "record", "_slice"]
+    schema = "canonical_key STRING, ingest_timestamp TIMESTAMP"
+    table.append(frame(spark, [("a", NOW)], schema).withColumns(dict.fromkeys(names, F.lit("x"))))
+    master = table.read()
+    loading.export_pages(master, store)
+    results = [
+        store.read("pages"),
+        search.lookup_keys(master, master),
+        search.search_page(master, {}),
+        search.search_page(master, {}, limit=search.TOP_K_ROWS + 1, max_limit=10**6),
+        loading.compact_table(table, str(tmp_path / "compacted")),
+    ]
+    for rows in [*(result.select("record.*") for result in results), table.read()]:
+        assert_rows(rows, master)
+
+
+def test_one_very_wide_file_stops_no_job_and_loses_no_cell(spark, tmp_path, store, table):
+    fields = {f"id_{number}": f"v{number}" for number in range(10_003)}
+    contents = {"wide.json": json.dumps({"name": "Wide", **fields}), "z.csv": "name,zone\nAnn,7\n"}
+    raw = folder_of(spark, tmp_path / "in", contents)
+    loading.ingest_and_load(raw, store, table)
+    ann, wide = sorted(dicts(table.read()), key=lambda row: row["name"])
+    assert (ann["zone"], ann["_overflow"]) == ("7", "")
+    assert (wide | json.loads(wide["_overflow"])).items() >= fields.items()
+
+
+def test_a_legacy_file_gets_the_keys_of_its_unicode_twin(spark, tmp_path, store):
+    russian = "name,city\nИван Петров,Москва\n"
+    japanese = "INSERT INTO t (name) VALUES ('ソ');\n" * 9
+    contents = {
+        "twin.csv": russian,
+        "guessed.csv": russian.encode("windows-1251"),
+        "given.sql": japanese.encode("shift_jis"),
+    }
+    told = [("twin.csv", "koi8-r"), ("guessed.csv", "utf-8"), ("given.sql", "shift_jis")]
+    raw = folder_of(spark, tmp_path / "in", contents, split_bytes=50)
+    overrides = frame(spark, told, "file_name STRING, encoding STRING")
+    assert ingestion.consolidate_legacy_folder(raw, store, overrides).loaded == 11
+    assert_rows(store.read("master").select("name"), [("иван петров",), ("ソ",)])
+    assert_rows(
+        store.read("file_encodings").select("encoding", "origin"),
+        [("utf-8", "detected"), ("windows-1251", "detected"), ("shift_jis", "given")],
+    )
 
 
 def test_validation_cleans_before_hashing_and_keeps_the_rejects(spark, store):

@@ -18,6 +18,7 @@ BUSY_USERS = {
     "always_the_same_charge": (9_007, [10], [3], 0.01),
     "in_and_out_of_debt": (-20, [1, 7, 10], [-300, 310, -15, 40], 0.2),
     "paying_off_a_debt": (-3_000, [2, 5], [6], 0.5),
+    "deep_in_debt": (-(10**8), [1], [5], 0.5),
     "long_without_a_balance": (None, [1, 4], [900], 0.001),
     "high_rate": (400_123, [500, 1_500, 5_000], [777, -90], 0.3),
     "only_top_ups": (None, [1], [-1, 2], 1.0),
@@ -95,6 +96,35 @@ def test_a_long_history_pools_into_one_bill_at_most(topup):
     assert len(ledger._PooledBills.of(entries).given_at_least(0).bills) <= 1
 
 
+@given(entry_lists, st.integers(-80, 80), st.integers(-80, 80))
+def test_nearby_bills_are_exact_within_their_range(entries, guess, opening):
+    near = ledger._PooledBills.of(entries).near(guess, reach=1)
+    assert near.holds_for(guess)
+    assert not near.holds_for(opening) or near.closing(opening) == paid_in_part(opening, entries)
+
+
+@pytest.mark.parametrize("opening", [-(10**8), -20_000, 0])
+def test_what_a_slice_reports_does_not_grow_with_a_debt(opening):
+    entries = [(False, 5), (True, 1)] * 10_000
+    assert len(ledger._PooledBills.of(entries).near(opening).bills) <= 64
+
+
+def test_a_debt_after_unspent_riches_is_settled_exactly(spark):
+    amounts = [(False, 10**6), (False, -(10**6) - 9_000), *[(False, 5), (True, 1)] * 3_000]
+    entries = [(1, place, *amount) for place, amount in enumerate(amounts)]
+    with settings(spark, AS_IF_LARGE):
+        inputs = frame(spark, entries, ENTRIES), frame(spark, [], CREDITS)
+        assert_rows(ledger.settle(*inputs, ["place"]), one_by_one(entries, []))
+
+
+def test_equal_charges_are_settled_as_one_by_one(spark):
+    entries = [(place % 7 if place % 2 else 3, place, True, 3) for place in range(600)]
+    balances = [(0, -4), (1, 0), (2, None), (3, 500), (4, 9), (5, 10**9)]
+    with settings(spark, AS_IF_LARGE):
+        inputs = frame(spark, entries, ENTRIES), frame(spark, balances, CREDITS)
+        assert_rows(ledger.settle_equal_charges(*inputs, ["place"]), one_by_one(entries, balances))
+
+
 def test_only_applied_entries_change_the_credits_table(spark):
     old, first, second = (datetime(2025, 4, day) for day in (1, 2, 3))
     credits = frame(
@@ -105,8 +135,8 @@ def test_only_applied_entries_change_the_credits_table(spark):
     settled = ledger.settle(
         frame(spark, entries, f"{ENTRIES}, ts TIMESTAMP_NTZ"), credits, ["place"]
     )
-    expected = [(1, 2, first), (2, None, old), (3, -2, first), (4, 0, second)]
-    assert_rows(ledger.apply_to_credits(credits, settled), expected)
+    expected = [(1, 2, first), (3, -2, first), (4, 0, second)]
+    assert_rows(ledger.changed_credits(credits, settled), expected)
 
 
 def test_rows_are_numbered_across_slices(spark):

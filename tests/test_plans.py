@@ -1,10 +1,12 @@
 """Properties of the physical plans that matter on large tables."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
+from pyspark.sql.readwriter import DataFrameWriter
 
-from recordhub.operators import joins, matching, search
+from recordhub.operators import joins, search
 from recordhub.queries import feeds, master, metering, usage
-from recordhub.sources.tables import read_table, read_tables
+from recordhub.sources.tables import read_table
 from tests.support import AS_IF_LARGE, bag, settings
 
 
@@ -15,6 +17,28 @@ def plan_of(frame, run=False):
         return frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
+@pytest.fixture
+def all_plans(spark, data_dir, monkeypatch):
+    """Run a query, and give the plans of all that it wrote or checkpointed, and of its result."""
+    plans, write, cut = [], DataFrameWriter.parquet, DataFrame.checkpoint
+
+    def recording(action, frame_of):
+        def run(self, *arguments):
+            plans.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            return action(self, *arguments)
+
+        return run
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(write, lambda writer: writer._df))
+    monkeypatch.setattr(DataFrame, "checkpoint", recording(cut, lambda frame: frame))
+    return lambda query: "\n".join([plan_of(query(spark, data_dir)), *plans])
+
+
+def test_lookups_are_served_without_python(all_plans):
+    plans = all_plans(metering.metered_lookup)
+    assert "rangepartitioning" in plans and "Arrow" not in plans and "Python" not in plans
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     table = read_table(spark, data_dir, "master_records")
     filtered = plan_of(search.filter_records(table, {"dob": "x", "name_like": "ra"}))
@@ -36,8 +60,8 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
         usage.billing_audit,
     ],
 )
-def test_column_jobs_neither_shuffle_nor_leave_the_jvm(spark, data_dir, query):
-    plan = plan_of(query(spark, data_dir))
+def test_column_jobs_neither_shuffle_nor_leave_the_jvm(all_plans, query):
+    plan = all_plans(query)
     assert not any(word in plan for word in ("Exchange", "Python", "Arrow"))
 
 
@@ -53,17 +77,14 @@ def test_column_jobs_neither_shuffle_nor_leave_the_jvm(spark, data_dir, query):
         usage.rate_limit_breaches,
     ],
 )
-def test_no_join_pairs_every_row_with_every_other(spark, data_dir, query):
-    plan = plan_of(query(spark, data_dir))
+def test_no_join_pairs_every_row_with_every_other(all_plans, query):
+    plan = all_plans(query)
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
-def test_filters_are_broadcast_only_within_their_bound(spark, data_dir):
-    tables = read_tables(spark, data_dir, "api_requests", "master_records")
-    with settings(spark, AS_IF_LARGE):
-        within, beyond = (plan_of(matching.count_matches(*tables, n)) for n in (1 << 30, 1_000))
-    assert "BroadcastHashJoin" in within
-    assert "Broadcast" not in beyond and "Cartesian" not in beyond
+def test_counting_makes_no_row_per_match(all_plans):
+    plan = all_plans(master.count_matches).split("AdaptiveSparkPlan")[1]
+    assert "MapInArrow" in plan and "Generate" not in plan
 
 
 def test_top_rows_are_picked_before_the_shuffle(spark, data_dir):

@@ -64,16 +64,16 @@ def stored(spark, records, tmp_path):
     return spark.read.parquet(str(tmp_path / "master"))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [matching.BROADCAST_BYTES, 20_000, 1])
-def test_counts_equal_testing_every_pair(spark, stored, records, searches, broadcast_bytes):
-    counts = matching.count_matches(frame(spark, searches, SEARCHES), stored, broadcast_bytes)
+@pytest.mark.parametrize("shard_bytes", [matching.SHARD_BYTES, 10_000])
+def test_counts_equal_testing_every_pair(spark, stored, records, searches, shard_bytes):
+    counts = matching.count_matches(frame(spark, searches, SEARCHES), stored, shard_bytes)
     filters = {search[:2] for search in searches}
     assert_rows(counts, [(*terms, len(matches_of(records, *terms))) for terms in filters])
 
 
-@pytest.mark.parametrize(("bucket_rows", "broadcast_bytes"), [(10_000, 40_000), (20, 1)])
+@pytest.mark.parametrize(("bucket_rows", "shard_bytes"), [(10_000, 40_000), (20, 1 << 30)])
 def test_pages_equal_sorting_all_matches(
-    spark, stored, records, searches, bucket_rows, broadcast_bytes
+    spark, stored, records, searches, bucket_rows, shard_bytes
 ):
     expected = [
         (*terms, limit, offset, row_no, record)
@@ -82,8 +82,8 @@ def test_pages_equal_sorting_all_matches(
     ]
     with settings(spark, AS_IF_LARGE):
         requests = frame(spark, searches, SEARCHES)
-        found = paging.run_searches(requests, stored, None, bucket_rows, broadcast_bytes)
-        assert_rows(found.rows.drop("search_id"), expected)
+        found = paging.run_searches(requests, stored, None, bucket_rows, shard_bytes)
+        assert_rows(found.rows, expected)
         totals = {(*search, len(matches_of(records, *search[:2]))) for search in searches}
         assert_rows(found.searches.select(*paging.SEARCH_COLUMNS, "total_records"), totals)
 
@@ -134,13 +134,13 @@ def test_successive_pages_tile_the_matches(spark, stored, records, monkeypatch,
             for offset in (0, 1_000, 2_000)
         ]
     assert list(map(len, pages)) == [1_000, len(matches) - 1_000, 0]
-    assert_rows(sum(pages, []), [(n, *row, len(matches)) for n, row in enumerate(matches, 1)])
+    assert_rows(sum(pages, []), [(n, row, len(matches)) for n, row in enumerate(matches, 1)])
 
 
 def test_an_export_spreads_a_mass_of_copies_over_tasks(spark, stored, records):
     with settings(spark, AS_IF_LARGE):
         paged = search.assign_pages(stored, page_size=70)
-    assert_rows(paged, [(*row, place // 70) for place, row in enumerate(sorted(records))])
+    assert_rows(paged, [(row, place // 70) for place, row in enumerate(sorted(records))])
     assert max(bag(paged.selectExpr("spark_partition_id()")).values()) < len(records) / 4
 
 

@@ -61,6 +61,28 @@ def test_appends_match_columns_by_name_and_keep_the_partitioning(spark, store):
     assert all("/day=0" in path for path in store.read("t").inputFiles())
 
 
+def test_an_update_writes_only_its_own_rows(spark, store):
+    schema = "k INT, v STRING"
+    store.commit(replace={"t": frame(spark, [(1, "a"), (2, "a")], schema)})
+    store.commit(update={"t": frame(spark, [(2, "b"), (3, "b")], schema)})
+    store.commit(update={"t": frame(spark, [(2, None)], schema)})
+    assert spark.read.parquet(store.locations("t")[-1]).count() == 1
+    for _ in range(2):
+        assert_rows(store.read("t"), [(1, "a"), (2, None), (3, "b")])
+        store.compact("t")
+
+
+def test_a_table_is_split_by_day_from_some_commit_on(spark, store):
+    days = [datetime(2025, 4, day, 23) for day in (1, 2)]
+    rows = frame(spark, zip(days), "at TIMESTAMP_NTZ")
+    store.commit(append={"t": rows})
+    store.commit(append={"t": rows}, by_day_of={"t": "at"})
+    for _ in range(2):
+        assert_rows(store.read("t", [days[1].date()]), [(days[1],)] * 2)
+        store.compact("t")
+    assert all("/_day=2025-04-0" in path for path in store.read("t").inputFiles())
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.stage(spark.range(1)).inputFiles())
