@@ -37,11 +37,10 @@ def key_owners(api_keys: DataFrame, users: DataFrame) -> DataFrame:
     return first_per_key(owned, ["key_hash"], order=["key_id"])
 
 
-def senders(key_hashes: DataFrame, api_keys: DataFrame, users: DataFrame) -> DataFrame:
-    """``key_owners`` for the values of a ``key_hash`` column. A few of them shuffle no account."""
-    sent = key_hashes.selectExpr("key_hash AS api_key").distinct()
-    keys = lookup_join(api_keys, sent, "api_key", "left_semi")
-    return key_owners(keys, users)
+def keys_sent(api_keys: DataFrame, hidden: DataFrame) -> DataFrame:
+    """The keys that a small batch from ``hide_keys`` uses. The table is scanned, not shuffled."""
+    sent = hidden.select("key_hash").distinct()
+    return api_keys.join(sent, F.expr("api_key = key_hash"), "left_semi")
 
 
 def attribute(requests: DataFrame, api_keys: DataFrame, users: DataFrame) -> DataFrame:
@@ -53,8 +52,7 @@ def attribute(requests: DataFrame, api_keys: DataFrame, users: DataFrame) -> Dat
         "CASE WHEN key_hash IS NULL THEN 'missing_key' WHEN user_id IS NULL THEN 'invalid_key' "
         "ELSE 'ok' END"
     )
-    hidden = hide_keys(requests)
-    owned = lookup_join(hidden.distinct(), senders(hidden, api_keys, users), "key_hash")
+    owned = lookup_join(hide_keys(requests).distinct(), key_owners(api_keys, users), "key_hash")
     return owned.withColumn("status", status).drop("key_hash")
 
 

@@ -63,8 +63,7 @@ def _as_list(head: str) -> ListDocument:
             outer.append(tag)
         depth += bool(tag["start"] and not tag[0].endswith("/>")) - bool(tag["end"])
     root, *records = outer
-    # Of equally common tags the later wins, because a preamble comes first.
-    openings = Counter(head[tag.start() : tag.end("start") + 1] for tag in reversed(records))
+    openings = Counter(head[tag.start() : tag.end("start") + 1] for tag in records)
     return ListDocument(records[0].start(), openings.most_common(1)[0][0], f"</{root['name']}>")
 
 

@@ -32,8 +32,9 @@ def meter_requests(
 
     def meter(batch: DataFrame, batch_id: int) -> None:
         current = read_accounts(store.refresh())
-        charges = request_rules.charges(request_rules.admit(batch, current, tariff))
-        due = unseen_requests(charges, store, "charges")
+        keys = request_rules.keys_sent(current.api_keys, request_rules.hide_keys(batch))
+        admitted = request_rules.admit(batch, current._replace(api_keys=keys), tariff)
+        due = unseen_requests(request_rules.charges(admitted), store, "charges")
         payers = due.select("user_id").distinct()
         credits = checkpoint(lookup_join(current.credits, payers, "user_id", "left_semi"))
         settled = checkpoint(ledger.settle(due, credits, ARRIVAL_ORDER))

@@ -12,7 +12,7 @@ from recordhub.functions import times
 from recordhub.operators import usage
 from recordhub.operators.dedup import first_per_key
 from recordhub.operators.joins import lookup_join, not_yet_in
-from recordhub.operators.requests import hide_keys, senders
+from recordhub.operators.requests import hide_keys, key_owners, keys_sent
 from recordhub.plans.accounts import unseen_requests
 from recordhub.scratch import checkpoint
 from recordhub.sinks.store import TableStore
@@ -60,7 +60,7 @@ def alert_on_auth_failures(
     group = ["key_hash", "window_start"]
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        valid = senders(batch, store.refresh().read("api_keys"), store.read("users"))
+        valid = key_owners(keys_sent(store.refresh().read("api_keys"), batch), store.read("users"))
         failed = lookup_join(batch, valid, "key_hash", "left_anti").distinct()
         failures = fresh = unseen_requests(failed, store, "auth_failures")
         if "auth_failures" in store:
