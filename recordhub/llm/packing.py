@@ -10,6 +10,7 @@ the corpus is.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, pairwise
@@ -37,6 +38,7 @@ from recordhub.scratch import stage
 CAPACITY = 2048
 
 _ID = np.dtype("<u4")
+_PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
 _WORDS_PER_CALL = 512
 _SLOTS_AT_ONCE = 1 << 20
 
@@ -48,7 +50,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = " It's  one\ttext,\r\n2 lines.\v\f"
+        self._endings = {ending: self._encode_text(ending) for ending in ("", ".", ",")}
+        probe = " It's  ONE\ttext,\r\n2 Unquenchable lines.\v\f"
         by_word = b"".join(self._encode_words(probe.split())) == self._encode_text(probe)
         self._cache = WordCache(self._encode_words) if by_word else None
 
@@ -57,13 +60,17 @@ class _Encoder:
         return np.array(ids, _ID).tobytes()
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
-        for some in batched(words, _WORDS_PER_CALL):
+        """Normalizing and splitting take most of the time, and leave a plain word as it is."""
+        tokenize, encoded = self._tokenizer.model.tokenize, {}
+        for plain in filter(None, map(_PLAIN_WORD.fullmatch, words)):
+            ids = np.array([token.id for token in tokenize(plain[1].lower())], _ID)
+            encoded[plain[0]] = ids.tobytes() + self._endings[plain[2]]
+        for some in batched([word for word in words if word not in encoded], _WORDS_PER_CALL):
             found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, _ID).tobytes()
             cuts = _ID.itemsize * np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            encoded += [ids[start:stop] for start, stop in pairwise(cuts.tolist())]
-        return encoded
+            encoded.update(zip(some, (ids[start:stop] for start, stop in pairwise(cuts.tolist()))))
+        return [encoded[word] for word in words]
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._cache is None:
