@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from recordhub.functions.headers import ALIASES
@@ -199,7 +199,8 @@ def reingest_repaired(
     repaired = repair.repair_json(contents.corrupt_rows).where("recovered")
     parsed = json_files.parse_texts(repaired.withColumnRenamed("repaired_text", "text"))
     candidates = stage(contents.distinct(stage(units.records(parsed)), as_of))
-    return _publish(not_yet_in(candidates, contents.keyed(), KEY), output, name="gained")
+    gained = checkpoint(not_yet_in(candidates, contents.keyed(), KEY))
+    return _publish(gained, gained.isEmpty(), output, name="gained")
 
 
 def consolidate_feeds(
@@ -209,10 +210,10 @@ def consolidate_feeds(
     as_of: datetime | None = None,
 ) -> Consolidation:
     """Publish ``master`` from tables of any shape, each keyed by its own identity columns."""
-    keyed = (
+    keyed = shaping.union_by_name(
         shaping.add_key(shaping.harmonize(feed, rules.aliases), rules.key_columns) for feed in feeds
     )
-    return _publish(_distinct_rows(shaping.union_by_name(keyed), as_of), output)
+    return _publish(_distinct_rows(keyed, as_of), keyed.isEmpty(), output)
 
 
 def consolidate_validated(
@@ -229,7 +230,7 @@ def consolidate_validated(
     cleaned = quality.sanitize_columns(shaping.resolve_names(shaping.flatten(feed), rules.aliases))
     valid, rejected = quality.split_valid(shaping.normalize_identity(cleaned), required)
     keyed = shaping.add_key(shaping.fill_missing(valid), rules.key_columns)
-    return _publish(_distinct_rows(keyed, as_of), output, {"rejected": rejected})
+    return _publish(_distinct_rows(keyed, as_of), keyed.isEmpty(), output, {"rejected": rejected})
 
 
 def merge_identities(feed: DataFrame, output: TableStore) -> DataFrame:
@@ -249,14 +250,20 @@ def _distinct_rows(keyed: DataFrame, as_of: datetime | None) -> DataFrame:
 
 def _publish(
     distinct: DataFrame,
+    is_empty: bool,
     output: TableStore,
     rejects: Mapping[str, DataFrame] | None = None,
     name: str = MASTER,
 ) -> Consolidation:
-    counted = checkpoint(distinct.select("record", "n_rows"))
-    loaded, final = counted.selectExpr("coalesce(sum(n_rows), 0)", "count(*)").first()
-    result = Consolidation(counted.select("record.*"), counted, loaded, final)
-    tables = {name: result.dataset} if final else {}
-    output.commit(replace={**tables, **(rejects or {})})
+    """Write the records once, and take the counts from that write. No records replace nothing."""
+    if is_empty:
+        output.commit(replace=rejects)
+        return Consolidation(distinct.select("record.*"), distinct, 0, 0)
+    totals = Observation()
+    observed = distinct.observe(totals, F.expr("sum(n_rows) loaded"), F.expr("count(*) final"))
+    output.commit(replace={name: observed.select("record.*"), **(rejects or {})})
+    dataset, copies = output.read(name), distinct.select(KEY, "n_rows")
+    counted = dataset.selectExpr(KEY, "struct(*) AS record").join(copies, KEY)
+    result = Consolidation(dataset, counted, **totals.get)
     log.info("%s: %s", name, result)
     return result
