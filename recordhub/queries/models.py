@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordhub.models import anomalies, charsets, column_roles, duplicates, latency
+from recordhub.models import abuse, anomalies, charsets, column_roles, duplicates, latency
 from recordhub.operators import file_columns
 from recordhub.queries.workspace import drop_folder, empty_store
 from recordhub.scratch import checkpoint, scratch_path
@@ -59,6 +59,13 @@ def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score_accounts(*read_tables(spark, data_dir, "usage_logs", "users"))
 
 
+def abuse_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the verdicts that are not held out, and judge every partner account."""
+    logs, reviews = read_tables(spark, data_dir, "partner_usage_logs", "abuse_reviews")
+    accounts = checkpoint(abuse.account_features(logs).join(reviews, "user_id", "left"))
+    return abuse.predict(abuse.train(accounts.where("NOT held_out")), accounts.drop("verdict"))
+
+
 def guess_legacy_charsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the text files to UTF-8, guessing among many character sets for the legacy ones."""
     raw = drop_folder(spark, data_dir)

@@ -29,6 +29,8 @@ USAGE_LOGS = (
     "credits_used BIGINT, response_time_ms BIGINT, created_at TIMESTAMP_NTZ"
 )
 
+ABUSE_REVIEWS = "user_id BIGINT, verdict STRING, held_out BOOLEAN"
+
 API_REQUESTS = (
     "request_id BIGINT, ts TIMESTAMP_NTZ, api_key STRING, endpoint STRING, page_limit INT, "
     "page_offset INT, name_like STRING, email_like STRING, canonical_key STRING, "
@@ -49,6 +51,8 @@ BY_TABLE = {
     "api_keys": API_KEYS,
     "credits": CREDITS,
     "usage_logs": USAGE_LOGS,
+    "partner_usage_logs": USAGE_LOGS,
+    "abuse_reviews": ABUSE_REVIEWS,
     "api_requests": API_REQUESTS,
     "account_requests": ACCOUNT_REQUESTS,
 }

@@ -9,7 +9,7 @@ from statistics import mean, median
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
-from recordhub.models import charsets, duplicates
+from recordhub.models import abuse, charsets, duplicates
 from recordhub.operators import profiling
 from recordhub.queries import feeds, feeds_sql, files, master, master_sql, models, usage, usage_sql
 from recordhub.sources import scan
@@ -173,6 +173,16 @@ def test_planted_abuse_is_flagged_and_normal_use_is_not(spark, tmp_path):
     assert_rows(flagged, [(1, "scraping"), (2, "scraping"), (3, "leaked_key")])
 
 
+def test_the_abuse_model_agrees_with_held_out_verdicts(spark):
+    folder = sample_data("sf0.1")
+    judged = models.abuse_model(spark, folder)
+    guesses = dict(judged.select("user_id", "predicted_verdict").collect())
+    held_out = [row for row in table_rows(folder, "abuse_reviews") if row["held_out"]]
+    for verdict in abuse.VERDICTS:
+        hits = [guesses[row["user_id"]] == verdict for row in held_out if row["verdict"] == verdict]
+        assert mean(hits) >= 0.8
+
+
 # Made-up lists of names and places.
 WORDS_BY_CHARSETS = {
     ("windows-1252", "cp850", "mac-roman"): (
