@@ -69,6 +69,7 @@ class TableStore:
     def read(self, name: str, days: Sequence[date] | None = None) -> DataFrame:
         """A table; of one that is split by day, only the folders of these ``days`` are read."""
         table = self._tables[name]
+        days = days if "day_of" in table else None
         schema, home = StructType.fromJson(table["schema"]), f"{self.root}/{name}"
         split = table["folders"] if table["partition_by"] else table.get("dated", [])
         parts = []
