@@ -56,6 +56,7 @@ def fingerprint(
 
     The case of A-Z and the kind of white space do not matter. Null, empty and blank texts share
     the fingerprint of zeros. Ids are not read, so repeated rows and null ids are like any others.
+    Long texts count whole, the results replace columns of their names, and an empty table stays so.
     """
     versus = versus or {}
 

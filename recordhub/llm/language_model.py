@@ -37,6 +37,7 @@ _MOST_SHAPES = 16_381
 _CHUNK_BYTES = 4 << 20
 _WARM_UP_STEP, _STEP = 512, 8_192
 _ROWS_PER_BLOCK = 1_024
+_COPIES_PER_SUM = 1_000
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text. ``base_score`` is that of a unigram
     model with 0.5 added to each count, and ``n_known`` counts the tokens seen in training. A null
     or empty text is the end token alone. Repeated rows and null ids are scored like any others, and
-    other columns are ignored.
+    long texts whole. Other columns are ignored, and an empty table gives an empty result.
     """
     shared = share(docs.sparkSession, (model.lexicon, model.scorer))
 
@@ -256,10 +257,13 @@ def _train(texts: DataFrame, lexicon: Lexicon, frequencies: np.ndarray, warm: Tr
             yield np.arange(len(blocks)), [block.tobytes() for block in blocks]
 
     schema = "block INT, rows BINARY"
-    copies = map_batches(texts, train, schema).repartition("block")
+    # Two levels of sums keep any one task from adding up the copies of all the others.
+    team = F.expr(f"spark_partition_id() div {_COPIES_PER_SUM}")
+    copies = map_batches(texts, train, schema).withColumn("team", team).repartition("block", "team")
+    copies = map_batches(copies, _add_blocks, schema).repartition("block")
     weights = warm.network.weights.copy()
     for block, rows in map_batches(copies, _add_blocks, schema).collect():
-        rows = np.frombuffer(rows).reshape(-1, DIMENSIONS + 1)
+        rows = np.frombuffer(rows, np.float32).reshape(-1, DIMENSIONS + 1)
         used = np.flatnonzero(rows[:, -1])
         weights[block * _ROWS_PER_BLOCK + used] = rows[used, :-1] / rows[used, -1:]
     return Network(weights)
@@ -271,4 +275,4 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
             values = np.frombuffer(rows.as_buffer(), np.float32).astype(np.float64)
             sums[block] = sums.get(block, 0) + values
-    yield list(sums), [values.tobytes() for values in sums.values()]
+    yield list(sums), [values.astype(np.float32).tobytes() for values in sums.values()]

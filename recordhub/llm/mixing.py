@@ -84,7 +84,8 @@ def plan_mix(
 
     The null source is a source like any other. A document of size 0, such as a null text, is
     sampled at its source's rate, and a source of size 0 is left out. Repeated rows are sampled as
-    separate documents, as are rows with a null id.
+    separate documents, as are rows with a null id. Long texts are never cut, the results replace
+    columns of their names, and an empty table stays empty.
     """
     size = word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
     planned = _sampled(stage(_sized(docs, size, seed)), weigh, share, max_copies, seed)

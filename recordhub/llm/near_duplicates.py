@@ -38,8 +38,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     ``component_id`` is the smallest id that a chain of links reaches, and that document is
     ``kept``. Null, empty and blank texts are linked with nothing. Nor is a row with a null id,
-    which is kept. Rows that share an id are one document, linked by any of its texts. Other
-    columns are ignored.
+    which is kept. Rows that share an id are one document, linked by any of its texts. Long texts
+    are compared whole, other columns are ignored, and an empty table gives an empty result.
     """
     rows = similarity.band_rows
     permutations = -(-similarity.bands(rows) // 2) * rows

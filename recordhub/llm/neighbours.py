@@ -110,7 +110,8 @@ def build_index(
 
     A vector takes no part if it or its id is null, if it is zero or holds a null or non-finite
     value, or if its length is not the commonest. A list of over ``shard_vectors`` postings, such as
-    that of a very common vector, is split over tasks. Other columns are ignored.
+    that of a very common vector, is split over tasks. Other columns are ignored. An empty table
+    gives an index in which nothing is found.
     """
     usable = stage(_usable(vectors))
     lengths = usable.groupBy(F.size("vector").alias("size")).count()

@@ -50,7 +50,8 @@ def remove_repeated_passages(
     of the cuts in its old text. Words must be equal in case, but the white space between them may
     differ, and a cut takes the white space after it along. Repeats within one document stay, as do
     those between rows of one id. Null and short texts are unchanged. So are rows with a null id,
-    which take no part.
+    which take no part. Long texts are searched whole, the results replace columns of their names,
+    and an empty table stays empty.
 
     An anchor with over ``crowd`` suffixes is split over tasks, which does not change the result.
     """

@@ -110,7 +110,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A word that the vocabulary cannot cover is unknown and counts as one token; words have no
     length limit. Null and empty texts count 0. Only ``text`` is read, so repeated rows and null ids
-    are counted like any others.
+    are counted like any others. The counts replace columns of their names. An empty table stays so.
     """
     cache = share(docs.sparkSession, WordCache(Automaton(vocabulary).count_all))
 

@@ -99,7 +99,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = Fals
     """Add to every row a ``score`` from 0 to 1, and the ``restored`` text if ``with_text``.
 
     There is no shuffle. A text without any cue, so also a null or empty one, gets the lowest
-    score. Only ``text`` is read, so repeated rows and null ids are scored like any others.
+    score. Only ``text`` is read, so repeated rows and null ids are scored like any others. Long
+    texts are read whole, the results replace columns of their names, and an empty table stays so.
     """
     shared = share(docs.sparkSession, model)
 

@@ -85,6 +85,7 @@ def to_warc(records: DataFrame) -> DataFrame:
     A version block becomes ``warcinfo``, an HTTP or DNS answer ``response``, and anything else
     ``resource``. The id is a version 5 UUID of file name, position, date and URL, so converting
     again gives the same ids. An impossible date becomes the start of 1970, and null content empty.
+    Repeated rows give equal records, other columns are ignored, and no rows give no records.
     """
     head, payload = (F.coalesce(part, F.lit(b"")) for part in ("http_head", "payload"))
     is_info, is_http = F.col("url").startswith("filedesc:"), F.length(head) > 0
