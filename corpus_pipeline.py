@@ -18,19 +18,33 @@ from recordhub.llm.passages import remove_repeated_passages
 from recordhub.llm.toxicity import drop_toxic
 from recordhub.scratch import stage
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _configure(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python in small batches.
+
+    An executor buffers each batch several times outside its heap, and keeps that memory.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's ``labels`` finds toxic."""
+    _configure(spark)
     return drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, keep that with the smallest id."""
+    _configure(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and drop a document if that was all of it."""
+    _configure(spark)
     cut = remove_repeated_passages(boxed(docs, "doc_id", "text"))
     results = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -46,6 +60,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its place in a sequence of 2,048 tokens."""
+    _configure(spark)
     return queries.packing_plan(docs)
 
 
