@@ -46,6 +46,13 @@ def filter_id() -> Column:
     return F.expr(f"unhex(left(sha2({spelled}, 256), 32)) AS filter_id")
 
 
+def index_bytes(n_buckets: str) -> Column:
+    """An aggregate: the memory for indexing a filter per row, each with so many buckets."""
+    characters = f"length(concat(name_like, email_like)) * {_BYTES_PER_CHARACTER}L"
+    size = f"{characters} + {n_buckets} * {_BYTES_PER_BUCKET}L + {_BYTES_PER_FILTER}"
+    return F.expr(f"coalesce(sum({size}), 0)")
+
+
 @dataclass(frozen=True)
 class FilterIndex:
     """The files in which the ``shards`` of some filters are indexed."""
@@ -54,18 +61,20 @@ class FilterIndex:
     shards: list[str]
 
     @classmethod
-    def build(cls, filters: DataFrame, shard_bytes: int = SHARD_BYTES) -> FilterIndex:
-        """Index distinct rows (name_like, email_like), with the ``buckets`` to look in, if any."""
+    def build(
+        cls, filters: DataFrame, shard_bytes: int = SHARD_BYTES, total_bytes: int | None = None
+    ) -> FilterIndex:
+        """Index distinct rows (name_like, email_like), with the ``buckets`` to look in, if any.
+
+        ``total_bytes`` is a bound on their ``index_bytes``, if the caller has one.
+        """
         spark = filters.sparkSession
         folder = Folder.at(spark, scratch_path(spark, "filters")).create()
         if "buckets" not in filters.columns:
             filters = filters.selectExpr("*", "cast(NULL AS ARRAY<STRING>) AS buckets")
-        size = (
-            F.length(F.concat(*FILTER_COLUMNS)).cast("bigint") * _BYTES_PER_CHARACTER
-            + F.expr(f"coalesce(array_size(buckets), 0) * {_BYTES_PER_BUCKET}L")
-            + _BYTES_PER_FILTER
-        )
-        n_shards = math.ceil((filters.select(F.sum(size)).first()[0] or 1) / shard_bytes)
+        if total_bytes is None:
+            [total_bytes] = filters.select(index_bytes("nvl(array_size(buckets), 0)")).first()
+        n_shards = math.ceil((total_bytes or 1) / shard_bytes)
 
         def index(shard: pa.Table) -> pa.Table:
             name, [rows] = str(shard["shard"][0]), shard.combine_chunks().to_batches()

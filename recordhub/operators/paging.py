@@ -18,7 +18,7 @@ from recordhub.functions.calls import FILTER_COLUMNS, SEARCHED_COLUMNS
 from recordhub.functions.identity import KEY
 from recordhub.functions.text import quoted
 from recordhub.operators.joins import lookup_join
-from recordhub.operators.matching import SHARD_BYTES, FilterIndex, filter_id
+from recordhub.operators.matching import SHARD_BYTES, FilterIndex, filter_id, index_bytes
 from recordhub.operators.ordering import total_before
 from recordhub.operators.search import as_record, page_order
 from recordhub.scratch import checkpoint, stage
@@ -28,6 +28,9 @@ SEARCH_COLUMNS = (*FILTER_COLUMNS, "page_limit", "page_offset")
 BUCKET_ROWS = 2_000
 _MAX_BUCKET_DIGITS = 5
 
+# One task ranks a bucket of up to this many matches. A hot key's bucket is cut into slices.
+WINDOW_ROWS = 1_000_000
+
 # Pages and rows are joined by the stretch of this many places that they lie in, which makes the
 # overlap test an equi-join in which a page meets a bounded number of rows.
 _STRETCH = 256
@@ -85,8 +88,9 @@ def run_searches(
     ).withColumnsRenamed({"low": "page_low", "high": "page_high"})
     touched = _touched_buckets(buckets, pages)
     wanted = touched.groupBy(*FILTER_COLUMNS).agg(F.collect_list("bucket").alias("buckets"))
-    matches = FilterIndex.build(wanted, shard_bytes).matches(records)
-    ranked = _rank(matches.withColumn("bucket", bucket), touched.drop(*FILTER_COLUMNS))
+    size, fullest = touched.select(index_bytes("1"), F.expr("nvl(max(n_matches), 0)")).first()
+    matches = FilterIndex.build(wanted, shard_bytes, size).matches(records)
+    ranked = _rank(matches.withColumn("bucket", bucket), touched.drop(*FILTER_COLUMNS), fullest)
     rows = (
         pages.join(_by_stretch(ranked), ["filter_id", "stretch"])
         .where("low < page_high AND high > page_low")
@@ -124,19 +128,24 @@ def _touched_buckets(buckets: DataFrame, pages: DataFrame) -> DataFrame:
         F.min("page_low").alias("page_low"), F.max("page_high").alias("page_high")
     )
     return stage(
-        _by_stretch(buckets.withColumn("bucket_low", F.col("low")))
+        _by_stretch(buckets.selectExpr("*", "low AS bucket_low", "high - low AS n_matches"))
         .join(wanted, ["filter_id", "stretch"])
         .where("low < page_high AND high > page_low")
-        .groupBy("filter_id", *FILTER_COLUMNS, "bucket", "bucket_low")
+        .groupBy("filter_id", *FILTER_COLUMNS, "bucket", "bucket_low", "n_matches")
         .agg(F.min("page_low").alias("wanted_low"), F.max("page_high").alias("wanted_high"))
     )
 
 
-def _rank(matches: DataFrame, touched: DataFrame) -> DataFrame:
-    """Each distinct match in the touched buckets, with the places that its copies take."""
-    copies = matches.groupBy("filter_id", "bucket", "record").count()
-    copies = copies.join(touched, ["filter_id", "bucket"])
-    return total_before(copies, ["filter_id", "bucket"], ["record"], "count", "before").selectExpr(
+def _rank(matches: DataFrame, touched: DataFrame, fullest: int) -> DataFrame:
+    """The matches in the touched buckets, each with the places that it or its copies take."""
+    keys = ["filter_id", "bucket"]
+    if fullest <= WINDOW_ROWS:
+        before = F.row_number().over(Window.partitionBy(keys).orderBy("record")) - 1
+        copies = matches.withColumns({"count": F.lit(1), "before": before}).join(touched, keys)
+    else:
+        copies = matches.groupBy(*keys, "record").count().join(touched, keys)
+        copies = total_before(copies, keys, ["record"], "count", "before")
+    return copies.selectExpr(
         "filter_id",
         "record",
         "greatest(bucket_low + before, wanted_low) AS low",

@@ -68,7 +68,7 @@ class RawFolder:
     def of(cls, location: Folder, listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> RawFolder:
         """Chosen files of a folder, given as a stored table (file_name, size_bytes)."""
         manifest = listing.select("file_name", file_format().alias("format"), "size_bytes")
-        totals = manifest.groupBy("format").agg(
+        totals = manifest.coalesce(1).groupBy("format").agg(
             F.expr(f"sum(size_bytes + {_OPEN_COST_BYTES}) AS work"),
             F.expr(f"sum(if(size_bytes > {split_bytes}, size_bytes, 0)) AS large"),
         )

@@ -73,8 +73,9 @@ def test_counts_equal_testing_every_pair(spark, stored, records, searches, shard
 
 @pytest.mark.parametrize(("bucket_rows", "shard_bytes"), [(10_000, 40_000), (20, 1 << 30)])
 def test_pages_equal_sorting_all_matches(
-    spark, stored, records, searches, bucket_rows, shard_bytes
+    spark, stored, records, searches, bucket_rows, shard_bytes, monkeypatch
 ):
+    monkeypatch.setattr(paging, "WINDOW_ROWS", bucket_rows)
     expected = [
         (*terms, limit, offset, row_no, record)
         for *terms, limit, offset in set(searches)
