@@ -11,6 +11,7 @@ the corpus is.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, pairwise
@@ -38,7 +39,8 @@ from recordhub.scratch import stage
 CAPACITY = 2048
 
 _ID = np.dtype("<u4")
-_PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
 _WORDS_PER_CALL = 512
 _SLOTS_AT_ONCE = 1 << 20
 
@@ -51,20 +53,28 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._endings = {ending: self._encode_text(ending) for ending in ("", ".", ",")}
-        probe = " It's  ONE\ttext,\r\n2 Unquenchable lines.\v\f"
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LATIN_LETTERS}
+        probe = " It's  ONE\ttext,\r\n2 unQuenchable Éclairs.\v\f"
         by_word = b"".join(self._encode_words(probe.split())) == self._encode_text(probe)
         self._cache = WordCache(self._encode_words) if by_word else None
 
+    def _prepared(self, letter: str) -> str:
+        """A letter as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        parts = [(letter, None)] if splitter is None else splitter.pre_tokenize_str(letter)
+        return "".join(part for part, _ in parts)
+
     def _encode_text(self, text: str | None) -> bytes:
         ids = self._tokenizer.encode(text or "", add_special_tokens=False).ids
         return np.array(ids, _ID).tobytes()
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Normalizing and splitting take most of the time, and leave a plain word as it is."""
+        """Normalizing and splitting take most of the time, but only respell a plain word."""
         tokenize, encoded = self._tokenizer.model.tokenize, {}
         for plain in filter(None, map(_PLAIN_WORD.fullmatch, words)):
-            ids = np.array([token.id for token in tokenize(plain[1].lower())], _ID)
-            encoded[plain[0]] = ids.tobytes() + self._endings[plain[2]]
+            ids = [token.id for token in tokenize(plain[1].translate(self._spelling))]
+            encoded[plain.string] = struct.pack(f"<{len(ids)}I", *ids) + self._endings[plain[2]]
         for some in batched([word for word in words if word not in encoded], _WORDS_PER_CALL):
             found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, _ID).tobytes()
@@ -91,7 +101,8 @@ def token_pieces(
 
     Only a document longer than ``capacity`` is cut, into full pieces and a rest. ``start`` counts
     the ids before the piece, and ``ids`` holds them as little-endian 32-bit numbers. A null or
-    empty text is the end id alone. Repeated rows and null ids give pieces like any others.
+    empty text is the end id alone. Repeated rows and null ids give pieces like any others. Other
+    columns are ignored, and an empty table gives no pieces.
     """
     encoder = share(docs.sparkSession, _Encoder(tokenizer_path))
 
@@ -114,6 +125,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Equal lengths are ranked by ``doc_id`` and ``piece``, nulls first, so reruns agree. Each of
     several equal rows gets a place of its own. A length outside 1 to ``capacity`` is an error.
+    The results replace columns of their names, and an empty table stays empty.
     """
     spark = pieces.sparkSession
     stored = stage(boxed(pieces, F.expr("coalesce(length, 0) AS length"), "doc_id", "piece"))
