@@ -151,7 +151,7 @@ class WordCache:
     Common words turn up early, so the words that came first stay and the later half makes room.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], capacity: int = 600_000) -> None:
+    def __init__(self, compute: Callable[[list[str]], list], capacity: int = 300_000) -> None:
         self._compute, self._capacity, self._known = compute, capacity, {}
 
     def look_up(self, words: Words) -> tuple[list, np.ndarray]:
@@ -162,9 +162,11 @@ class WordCache:
                 del known[word]
         encoded = words.strings().dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        missing = [word for word in distinct if word not in known]
-        known.update(zip(missing, self._compute(missing), strict=True))
-        results = list(map(known.__getitem__, distinct))
-        for word in [word for word in missing if len(word) > _LONG_WORD]:
-            del known[word]
+        results = list(map(known.get, distinct))
+        missing = [place for place, result in enumerate(results) if result is None]
+        unseen = [distinct[place] for place in missing]
+        for place, word, result in zip(missing, unseen, self._compute(unseen), strict=True):
+            results[place] = result
+            if len(word) <= _LONG_WORD:
+                known[word] = result
         return results, encoded.indices.to_numpy()
