@@ -33,7 +33,7 @@ from recordhub.operators.joins import lookup_join
 from recordhub.scratch import stage
 
 MIN_WORDS = 50
-CROWD = 4_096
+CROWD = 2_048
 
 # A text is known by its id and its hash, so that rows which share an id are never mixed up.
 _TEXT_KEY = ["doc_id", "version"]
