@@ -12,7 +12,7 @@ def spark(tmp_path_factory):
     """A session in conditions that must not matter.
 
     Its time zone has daylight saving and an odd offset, and it starts in a folder from which its
-    Python workers cannot import the package.
+    Python workers cannot import the package. As on a cluster, a failed task is tried again.
     """
     home = tmp_path_factory.mktemp("spark")
     settings = {
@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
     }
     with chdir(home):
-        session = build_session("local[*]", settings)
+        session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
