@@ -98,7 +98,8 @@ def similarity_classes(docs: DataFrame, sketcher: Column, similarity: Similarity
     sketches = stage(docs.select("doc_id", sketcher.alias("sketch")).select("doc_id", "sketch.*"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = stage(_copies(linkable))
-    originals = attach(linkable, copies.distinct(), ["digest", "doc_id"], "left_anti", "96")
+    keys = ["digest", "doc_id"]
+    originals = attach(linkable, copies.distinct(), keys, "left_anti", "96", rescan=True)
 
     members = _members(originals, similarity)
     members = stage(attach(docs, members, "doc_id", "inner", "80"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +21,10 @@ from recordhub.scratch import stage
 
 CHUNK_BYTES = 1 << 20
 BROADCAST_BYTES = 64 << 20
+FILTER_WORDS = 1 << 20
+
+# With more keys than this in each 64-bit word, a Bloom filter lets half of all other keys through.
+_KEYS_PER_WORD = 32
 
 # What a row adds to a chunk besides its text, so that empty texts fill chunks too.
 _ROW_BYTES = 128
@@ -150,14 +155,39 @@ def attach(
     on: str | Sequence[str],
     how: str = "left",
     row_bytes: str = "48",
+    rescan: bool = False,
 ) -> DataFrame:
     """Join wide rows, such as whole texts, to ``findings`` that have few rows per key.
 
     The findings are stored and measured with the SQL expression ``row_bytes``. Up to
-    ``BROADCAST_BYTES`` they travel to the wide rows; beyond that both sides are shuffled.
+    ``BROADCAST_BYTES`` they travel to the wide rows. Beyond that the two meet in a shuffle, and a
+    Bloom filter of fixed size keeps most rows without a finding out of it, unless the keys would
+    fill the filter. A join that returns such rows has to read ``wide`` twice for that, and does so
+    only with ``rescan``. The result is the same in every case.
     """
     findings = stage(findings)
-    [size] = findings.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    if size > BROADCAST_BYTES:
+    size, rows = findings.selectExpr(f"coalesce(sum({row_bytes}), 0)", "count(*)").first()
+    if size <= BROADCAST_BYTES:
+        return wide.join(F.broadcast(findings), on, how)
+
+    only_matches = how in ("inner", "left_semi")
+    if rows > _KEYS_PER_WORD * FILTER_WORDS or not (only_matches or rescan):
         return lookup_join(wide, findings, on, how)
-    return wide.join(F.broadcast(findings), on, how)
+    possible, rest = _sifted(wide, findings.select(on))
+    joined = lookup_join(possible, findings, on, how)
+    return joined if only_matches else joined.unionByName(rest, allowMissingColumns=True)
+
+
+def _sifted(wide: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``keys``, and those that certainly have none.
+
+    A key sets three bits in one of ``FILTER_WORDS`` words, which bounds the broadcast table.
+    """
+    draw = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in keys.schema))
+    word = F.pmod(F.shiftright(draw, 18), F.lit(FILTER_WORDS))
+    places = (F.shiftright(draw, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = F.broadcast(stage(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return wide.join(words, is_set, "left_semi"), wide.join(words, is_set, "left_anti")

@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .count()
         .where("NOT kept OR count > 1")
     )
-    marked = attach(boxed(docs, "doc_id"), unusual, "doc_id")
+    marked = attach(boxed(docs, "doc_id"), unusual, "doc_id", rescan=True)
     order = F.asc_nulls_last("row.text"), F.hash(F.col("row").cast("string"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
     repeated = marked.where("kept").withColumn("place", place).where("place = 1")

@@ -60,7 +60,7 @@ def remove_repeated_passages(
     rows = boxed(docs, F.col("doc_id").cast("long"), F.hash("text").alias("version"))
     texts = rows.where("doc_id IS NOT NULL").select(*_TEXT_KEY, "row.text")
     ranges = _repeated_ranges(texts, _Suffixes(min_words), crowd)
-    marked = attach(rows, ranges, _TEXT_KEY, row_bytes="64 + length(ranges)")
+    marked = attach(rows, ranges, _TEXT_KEY, row_bytes="64 + length(ranges)", rescan=True)
 
     schema = "text STRING, removed_words LONG, spans ARRAY<STRUCT<start: LONG, end: LONG>>"
     cut = map_texts(_cut, schema, F.expr("if(ranges IS NULL, NULL, row.text)"), "ranges")
