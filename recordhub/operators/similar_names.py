@@ -7,6 +7,9 @@ them. Two filters propose candidates, and neither can miss a pair:
   name (Li et al., "Pass-Join", VLDB 2011). That needs only a dozen signatures per name.
 * A segment such as a common first name may still be crowded. Its names are instead joined on what
   is left after deleting up to two characters: many more signatures, but hardly a false candidate.
+
+Long names have too many deletions. What a crowd of them shares cannot add to their distances, so it
+is cut out, and the search starts over on the shorter texts within each crowd.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from recordhub.scratch import checkpoint
 MAX_DISTANCE = 2
 CROWDED_NAMES = 32
 
-# Deletions grow with the square of the length, while long segments are selective anyway.
+# Deletions grow with the square of a text's length, and each carries the whole name. They may take
+# as much room as those of a name of this length.
 _LONGEST_FOR_DELETIONS = 128
 
 # Where a name's segment can stand in a name that is `longer` by so much: (longer, segment, shift).
@@ -38,43 +42,70 @@ def similar_name_pairs(master: DataFrame, crowded_names: int = CROWDED_NAMES) ->
     """One row (dob, name_a, name_b, distance) per pair, over the dates written ``dddd-dd-dd``."""
     dated = master.where(F.col("dob").rlike(rf"\A{ISO_DATE}\z") & (F.col("name") != ""))
     names = checkpoint(dated.select("dob", "name").distinct())
-    segments, probes = _signatures(names, _OWN_SEGMENTS), _signatures(names, _PROBES)
-    crowded = checkpoint(
-        segments.where(F.length("name") <= _LONGEST_FOR_DELETIONS)
-        .groupBy("signature")
-        .count()
-        .where(F.col("count") > crowded_names)
-        .select("signature")
-    )
-    if crowded.isEmpty():
-        return _close_pairs(segments, probes).distinct()
+    return _search(names.selectExpr("*", "0L AS crowd", "name AS text"), crowded_names).distinct()
 
-    sparse = lookup_join(segments, crowded, "signature", "left_anti")
-    in_crowds = lookup_join(probes, crowded, "signature", "left_semi").select("dob", "name")
-    remainders = _deletions(in_crowds.distinct())
-    return _close_pairs(sparse, probes).union(_close_pairs(remainders, remainders)).distinct()
+
+def _search(names: DataFrame, crowded_names: int) -> DataFrame:
+    """The close pairs among names whose ``text`` is close within one ``crowd``, with repeats."""
+    segments, probes = _signatures(names, _OWN_SEGMENTS), _signatures(names, _PROBES)
+    room = "pow(size, 2) * (length(name) - longer)"
+    short = F.expr(f"size < 3 OR {room} <= {_LONGEST_FOR_DELETIONS**3}")
+    counts = segments.groupBy("signature", short.alias("short")).count()
+    crowded = checkpoint(counts.where(F.col("count") > crowded_names))
+    [all_short] = crowded.agg(F.every("short")).first()
+    if all_short is None:
+        return _close_pairs(segments, probes)
+
+    sparse = lookup_join(segments, crowded.select("signature"), "signature", "left_anti")
+    in_crowds = lookup_join(probes, crowded.select("signature"), "signature", "left_semi")
+    remainders = _deletions(in_crowds.where(short).select(names.columns).distinct())
+    pairs = _close_pairs(sparse, probes).union(_close_pairs(remainders, remainders))
+    if all_short:
+        return pairs
+    return pairs.union(_search(checkpoint(_shortened(in_crowds.where(~short))), crowded_names))
 
 
 def _signatures(names: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
     start, end = "size * segment div 3", "size * (segment + 1) div 3"
-    text = f"substring(name, int({start} + shift + 1), int({end} - {start}))"
+    signature = "xxhash64(dob, crowd, size, segment, substring(text, before + 1, width))"
     return (
         names.selectExpr(
             "*", f"inline(array({', '.join(map(str, places))})) AS (longer, segment, shift)"
         )
-        .withColumn("size", F.expr("length(name) - longer"))
-        .where("size > 0")
-        .selectExpr(f"xxhash64(dob, size, segment, {text}) AS signature", "dob", "name")
+        .withColumn("size", F.expr("length(text) - longer"))
+        .where("size >= 0")
+        .selectExpr("*", f"int({start} + shift) AS before", f"int({end} - {start}) AS width")
+        .withColumn("signature", F.expr(signature))
     )
 
 
+def _shortened(in_crowds: DataFrame) -> DataFrame:
+    """Each text without its crowd's segment, and without the crowd's common beginning and end."""
+    rest = "left(text, before) || substring(text, before + width + 1)"
+    rests = in_crowds.selectExpr("dob", "name", "signature AS crowd", f"{rest} AS text")
+    shared = rests.groupBy("crowd").agg(
+        F.expr(f"{_common_start('text')} AS head"),
+        F.expr(f"{_common_start('reverse(text)')} AS tail"),
+        F.expr("min(length(text)) AS shortest"),
+    )
+    middle = "substring(text, head + 1, length(text) - least(head + tail, shortest))"
+    trimmed = lookup_join(rests, shared, "crowd").withColumn("text", F.expr(middle))
+    return trimmed.select(rests.columns).distinct()
+
+
+def _common_start(text: str) -> str:
+    """How many first characters a group's texts share: as many as its least and its greatest do."""
+    equal = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
+    return f"int(array_position(array_append({equal}, false), false) - 1)"
+
+
 def _deletions(names: DataFrame) -> DataFrame:
     # Places past the end delete nothing, which covers one deletion and none.
-    remainder = "left(name, i - 1) || substring(name, i + 1, j - i - 1) || substring(name, j + 1)"
+    remainder = "left(text, i - 1) || substring(text, i + 1, j - i - 1) || substring(text, j + 1)"
     return (
-        names.selectExpr("*", "explode(sequence(1, length(name) + 1)) AS i")
-        .selectExpr("*", "explode(sequence(i + 1, greatest(i, length(name)) + 1)) AS j")
-        .selectExpr(f"xxhash64(dob, {remainder}) AS signature", "dob", "name")
+        names.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
+        .selectExpr("*", "explode(sequence(i + 1, greatest(i, length(text)) + 1)) AS j")
+        .selectExpr(f"xxhash64(dob, crowd, {remainder}) AS signature", "dob", "name")
         # Repeated letters leave one remainder many times. The join reuses this shuffle.
         .repartition("signature", "dob")
         .distinct()
@@ -83,7 +114,7 @@ def _deletions(names: DataFrame) -> DataFrame:
 
 def _close_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     # The hint keeps Spark from broadcasting a side whose size it estimated before the explode.
-    others = right.withColumnRenamed("name", "other").hint("merge")
+    others = right.selectExpr("signature", "dob", "name AS other").hint("merge")
     return (
         left.join(others, ["signature", "dob"])
         .where("name != other")

@@ -59,3 +59,35 @@ def test_similar_names_equal_comparing_every_pair(spark, crowded_names):
         similar_names.similar_name_pairs(master, crowded_names),
         [("1900-01-01", a, b, distance) for a, b, distance in distances if distance <= 2],
     )
+
+
+def test_shortened_names_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(similar_names, "_LONGEST_FOR_DELETIONS", 8)
+    rng = random.Random(2)
+    names = {"".join(rng.choices("a📇", k=rng.randrange(4, 12))) for _ in range(300)}
+    distances = ((a, b, edit_distance(a, b)) for a, b in combinations(sorted(names), 2))
+    master = frame(spark, [("1900-01-01", name) for name in names], "dob STRING, name STRING")
+    assert_rows(
+        similar_names.similar_name_pairs(master, 1),
+        [("1900-01-01", a, b, distance) for a, b, distance in distances if distance <= 2],
+    )
+
+
+def test_a_crowd_of_long_names_is_not_compared_all_against_all(spark, monkeypatch):
+    rng, close_pairs, compared = random.Random(3), similar_names._close_pairs, []
+
+    def letters(count):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+
+    def counting(left, right):
+        others = right.selectExpr("signature", "name AS other")
+        compared.append(left.join(others, "signature").where("name != other").count())
+        return close_pairs(left, right)
+
+    monkeypatch.setattr(similar_names, "_close_pairs", counting)
+    head, tail = letters(250), letters(20)
+    names = [head + letters(15) + tail for _ in range(200)]
+    rows = [("1900-01-01", name) for name in [*names, names[0] + "z"]]
+    pairs = similar_names.similar_name_pairs(frame(spark, rows, "dob STRING, name STRING"))
+    assert_rows(pairs, [("1900-01-01", names[0], names[0] + "z", 1)])
+    assert sum(compared) < 10 * len(names)
