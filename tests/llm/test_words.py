@@ -11,6 +11,9 @@ from tests.support import AS_IF_LARGE, bag, settings
 PIECES = st.sampled_from(["a", "A", "b" * 7, "c" * 30, "é", "\x00", "\x1c", " ", "\n", " "])
 TEXTS = st.lists(st.none() | st.lists(PIECES, max_size=25).map("".join), min_size=1, max_size=6)
 
+# Arrow loads more modules on first use, which must not count towards an example's deadline.
+Words(pa.array([None], pa.string()))
+
 
 @given(TEXTS)
 def test_words_and_their_hashes(texts):
