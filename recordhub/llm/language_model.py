@@ -89,7 +89,6 @@ def fit_language_model(
     network_words: int = NETWORK_WORDS,
     broadcast_words: int = BROADCAST_WORDS,
     warm_up_tokens: int = WARM_UP_TOKENS,
-    states: int = 128,
 ) -> LanguageModel:
     """Count and train on every token of ``docs``. Each row counts, also a repeated or empty one.
 
@@ -114,7 +113,7 @@ def fit_language_model(
     for window in sample:
         trainer.step(window)
     network = _train(texts, lexicon, frequencies, trainer)
-    scorer = Scorer(network, frequencies, sample, states)
+    scorer = Scorer(network, frequencies)
     return LanguageModel(counts, documents, tokens, distinct, masses.sum(), lexicon, scorer)
 
 
@@ -266,7 +265,7 @@ def _train(texts: DataFrame, lexicon: Lexicon, frequencies: np.ndarray, warm: Tr
         rows = np.frombuffer(rows, np.float32).reshape(-1, DIMENSIONS + 1)
         used = np.flatnonzero(rows[:, -1])
         weights[block * _ROWS_PER_BLOCK + used] = rows[used, :-1] / rows[used, -1:]
-    return Network(weights)
+    return Network(weights, lexicon.units)
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -1,20 +1,21 @@
 """A log-bilinear language model over numbered units, trained by noise-contrastive estimation.
 
-The vectors of the last few units predict a vector for the next. A unit's probability is its corpus
-frequency times the exponential of its product with that prediction, normalised (Mnih and Teh, "A
-Fast and Simple Algorithm for Training Neural Probabilistic Language Models", ICML 2012).
+The vectors of the last few units predict a vector for the next. Units of like frequency form a
+*class*, and a unit's probability is that of its class times its own within the class. On both
+levels it is the corpus frequency times the exponential of an output vector's product with the
+prediction, normalised (Mnih and Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic
+Language Models", ICML 2012; Goodman, "Classes for Fast Maximum Entropy Training", ICASSP 2001).
 
 A *stream* holds the units of some documents, each preceded by ``CONTEXT`` times ``START``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 
-from recordhub.llm.clustering import balanced_centres
-
 CONTEXT = 4
 DIMENSIONS = 16
 START = 0
@@ -22,8 +23,8 @@ START = 0
 _NOISE = 16
 _RATE = 0.15
 _NOISE_TABLE = 1 << 22
-_SCORED_AT_ONCE = 2048
-_STATE_SAMPLE = 50_000
+_SCORED_AT_ONCE = 1 << 16
+_CELLS = 1 << 17
 
 
 def windows(stream: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -32,29 +33,39 @@ def windows(stream: np.ndarray, size: int) -> Iterator[np.ndarray]:
         yield stream[start : start + CONTEXT + size]
 
 
+def classes_of(frequencies: np.ndarray) -> np.ndarray:
+    """Each unit's class. Equal sums of root frequencies keep the classes of common units small."""
+    order = np.argsort(-frequencies, kind="stable")
+    roots = np.cumsum(np.sqrt(frequencies[order]))
+    bins = np.ceil(roots / roots[-1] * math.isqrt(len(order)))
+    classes = np.empty(len(order), np.uint16)
+    classes[order] = np.unique(bins, return_inverse=True)[1]
+    return classes
+
+
 class Network:
     """The weights, as rows of one matrix: input vectors, output vectors and the context mixer."""
 
-    def __init__(self, weights: np.ndarray) -> None:
-        self.weights = weights
-        self.units = (len(weights) - CONTEXT * DIMENSIONS) // 2
+    def __init__(self, weights: np.ndarray, units: int) -> None:
+        self.weights, self.units = weights, units
 
     @classmethod
     def untrained(cls, units: int, rng: np.random.Generator) -> Network:
         """A network that predicts every unit by its frequency alone."""
-        weights = rng.normal(0, 0.1, (2 * units + CONTEXT * DIMENSIONS, DIMENSIONS))
-        network = cls(weights.astype(np.float32))
+        rows = 2 * units + math.isqrt(units) + CONTEXT * DIMENSIONS
+        network = cls(rng.normal(0, 0.1, (rows, DIMENSIONS)).astype(np.float32), units)
         network.outputs[:] = 0
         network.mixer[:] = np.tile(np.eye(DIMENSIONS), (CONTEXT, 1)) / 2
         return network
 
     @property
     def outputs(self) -> np.ndarray:
-        return self.weights[self.units : 2 * self.units]
+        """The output vectors of the units, and then those of the classes."""
+        return self.weights[self.units : -CONTEXT * DIMENSIONS]
 
     @property
     def mixer(self) -> np.ndarray:
-        return self.weights[2 * self.units :]
+        return self.weights[-CONTEXT * DIMENSIONS :]
 
     def predict(self, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The context vectors side by side and the prediction, for each unit after the first few.
@@ -70,47 +81,52 @@ class Network:
 
 
 class Trainer:
-    """Teaches a network to tell each true unit from noise that is drawn by frequency (AdaGrad)."""
+    """Teaches a network to tell each true unit and class from noise, by AdaGrad."""
 
     def __init__(self, network: Network, frequencies: np.ndarray, squares: np.ndarray, seed: int):
-        self.network, self.squares = Network(network.weights.copy()), squares.copy()
+        self.network, self.squares = Network(network.weights.copy(), network.units), squares.copy()
+        self._class_outputs = network.units + classes_of(frequencies).astype(np.int32)
         self._rng = np.random.default_rng(seed)
         shares = np.diff(np.round(np.cumsum(frequencies) * _NOISE_TABLE).astype(int), prepend=0)
         self._noise = np.repeat(np.arange(len(frequencies), dtype=np.int32), shares)
 
     def step(self, window: np.ndarray) -> None:
-        """One update. Each run of ``_NOISE`` units shares as many noise units."""
+        """One update. Each run of ``_NOISE`` units shares as many others, drawn by frequency."""
         network = self.network
         window = np.pad(window, (0, -(len(window) - CONTEXT) % _NOISE), constant_values=START)
         targets = window[CONTEXT:]
         noise = self._rng.choice(self._noise, len(targets))
         contexts, predicted = network.predict(window)
-        true, false = (network.outputs.take(units, axis=0) for units in (targets, noise))
-        runs = (-1, _NOISE, DIMENSIONS)
         live = (targets != START).astype(np.float32)[:, None]
+        runs = (-1, _NOISE, DIMENSIONS)
 
-        pull = live * (1 - _believed(np.einsum("ij,ij->i", predicted, true)[:, None]))
-        push = _believed(predicted.reshape(runs) @ false.reshape(runs).mT)
-        push *= -live.reshape(-1, _NOISE, 1)
-        by_prediction = pull * true + (push @ false.reshape(runs)).reshape(true.shape)
+        rows, gradients, by_prediction = [], [], np.zeros_like(predicted)
+        units = np.stack([targets, noise])
+        for outputs in (units, self._class_outputs.take(units)):
+            true, false = network.outputs.take(outputs, axis=0)
+            pull = live * (1 - _believed(np.einsum("ij,ij->i", predicted, true)[:, None]))
+            push = _believed(predicted.reshape(runs) @ false.reshape(runs).mT)
+            push *= -live.reshape(-1, _NOISE, 1)
+            by_prediction += pull * true + (push @ false.reshape(runs)).reshape(true.shape)
+            rows.append(network.units + outputs.ravel())
+            gradients += [pull * predicted, (push.mT @ predicted.reshape(runs)).reshape(true.shape)]
         by_prediction[:, -1] = 0
-        by_noise = (push.mT @ predicted.reshape(runs)).reshape(true.shape)
         by_input = np.zeros((len(window) - 1, DIMENSIONS), np.float32)
         for place, mixer in enumerate(np.split(network.mixer, CONTEXT)):
             by_input[place : place + len(targets)] += by_prediction @ mixer.T
 
-        outputs = network.units + np.r_[targets, noise]
-        rows = np.r_[window[:-1], outputs, 2 * network.units : len(network.weights)]
-        gradients = [by_input, pull * predicted, by_noise, contexts.T @ by_prediction]
-        self._update(rows, np.vstack(gradients))
+        rows += [window[:-1], np.arange(-len(network.mixer), 0) + len(network.weights)]
+        gradients += [by_input, contexts.T @ by_prediction]
+        self._update(np.concatenate(rows), np.vstack(gradients))
 
     def _update(self, rows: np.ndarray, gradients: np.ndarray) -> None:
         place = np.bincount(rows)
         touched = np.flatnonzero(place)
         place[touched] = np.arange(len(touched))
-        cells = place[rows][:, None] * DIMENSIONS + np.arange(DIMENSIONS)
+        # Read as complex numbers, two weights are added at once.
+        cells = place[rows][:, None] * (DIMENSIONS // 2) + np.arange(DIMENSIONS // 2)
         sums = np.zeros((len(touched), DIMENSIONS), np.float32)
-        np.add.at(sums.ravel(), cells.ravel(), gradients.ravel())
+        np.add.at(sums.view("c8").ravel(), cells.ravel(), gradients.view("c8").ravel())
         self.squares[touched] += np.einsum("ij,ij->i", sums, sums) / DIMENSIONS
         rates = np.where(touched < 2 * self.network.units, _RATE, _RATE / 4).astype(np.float32)
         self.network.weights[touched] += sums * (rates / np.sqrt(self.squares[touched]))[:, None]
@@ -122,30 +138,57 @@ def _believed(scores: np.ndarray) -> np.ndarray:
 
 
 class Scorer:
-    """Exactly normalised probabilities, at a cost that does not grow with the vocabulary.
+    """Exactly normalised probabilities, each from the unit's own prediction.
 
-    A prediction is rounded to the nearest of some typical ones, the *states*. The sum over the
-    whole vocabulary is then needed only once per state.
+    A unit takes one sum over all classes and one over all units of its class, so the cost grows
+    as the root of the vocabulary.
     """
 
-    def __init__(self, network: Network, frequencies: np.ndarray, sample: list, states: int):
-        self._network = network
-        every = 1 + sum(map(len, sample)) // _STATE_SAMPLE
-        sample = sample or [np.full(CONTEXT + 1, START)]
-        predictions = np.vstack([network.predict(window)[1][::every].copy() for window in sample])
-        self._states = balanced_centres(predictions, states, np.random.default_rng(0))
-        outputs = network.outputs.astype(np.float64)
-        self._log_sums = np.log([frequencies @ np.exp(outputs @ state) for state in self._states])
-        # With this in place of the constant 1, the nearest state has the largest product.
-        self._finder = self._states.T.copy()
-        self._finder[-1] = -np.square(self._states[:, :-1]).sum(axis=1) / 2
+    def __init__(self, network: Network, frequencies: np.ndarray):
+        self._network, self._classes = network, classes_of(frequencies)
+        masses = np.bincount(self._classes, frequencies)
+        self._between = _Softmax(network.outputs[network.units :][: len(masses)], masses)
+        self._within = {
+            number: _Softmax(network.outputs[units], frequencies[units])
+            for number, units in _groups(self._classes)
+        }
 
     def log_gains(self, stream: np.ndarray) -> np.ndarray:
         """For each unit, the natural logarithm of its probability over its frequency."""
-        gains = [np.zeros(CONTEXT)]
+        network, gains = self._network, [np.zeros(CONTEXT)]
         for window in windows(stream, _SCORED_AT_ONCE):
-            state = (self._network.predict(window)[1] @ self._finder).argmax(axis=1)
-            true = self._network.outputs.take(window[CONTEXT:], axis=0)
-            scores = np.einsum("ij,ij->i", self._states.take(state, axis=0), true)
-            gains.append(scores - self._log_sums[state])
+            predicted, classes = network.predict(window)[1], self._classes.take(window[CONTEXT:])
+            true = network.outputs.take(window[CONTEXT:], axis=0)
+            true += network.outputs[network.units :].take(classes, axis=0)
+            gain = np.einsum("ij,ij->i", predicted, true) - self._between.log_sums(predicted)
+            for number, places in _groups(classes):
+                gain[places] -= self._within[number].log_sums(predicted.take(places, axis=0))
+            gains.append(gain)
         return np.where(stream == START, 0.0, np.concatenate(gains))
+
+
+class _Softmax:
+    """The normaliser of a choice among some output vectors with their frequencies."""
+
+    def __init__(self, outputs: np.ndarray, frequencies: np.ndarray) -> None:
+        self._columns = outputs.T.copy()
+        self._shares = (frequencies / frequencies.sum()).astype(np.float32)
+
+    def log_sums(self, predicted: np.ndarray) -> np.ndarray:
+        """Per prediction, the logarithm of the sum of share times exponential of the product."""
+        sums, step = np.empty(len(predicted), np.float32), max(1, _CELLS // len(self._shares))
+        with np.errstate(all="ignore"):
+            for start in range(0, len(predicted), step):
+                scores = predicted[start : start + step] @ self._columns
+                sums[start : start + step] = np.log(np.exp(scores, out=scores) @ self._shares)
+            # Sums near the ends of single precision are taken again, in logarithms throughout.
+            for row in np.flatnonzero(~(np.abs(sums) < 60)):
+                scores = predicted[row].astype(np.float64) @ self._columns
+                sums[row] = np.logaddexp.reduce(scores + np.log(self._shares))
+        return sums
+
+
+def _groups(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each class that occurs, with its places."""
+    parts = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
+    return ((number, places) for number, places in enumerate(parts) if len(places))

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from recordhub.llm import queries
+from recordhub.llm import log_bilinear, queries
 from recordhub.llm.language_model import fit_language_model, score_texts
 from recordhub.llm.log_bilinear import CONTEXT, Network, Scorer
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, lower_words, with_clashing_columns
@@ -30,12 +30,46 @@ def test_probabilities_sum_to_one_in_any_context():
     rng = np.random.default_rng(6)
     network, frequencies = Network.untrained(30, rng), np.r_[0, rng.dirichlet(np.ones(29))]
     network.weights[:] = rng.normal(0, 0.5, network.weights.shape)
-    scorer = Scorer(network, frequencies, [rng.integers(30, size=500)], 8)
+    scorer = Scorer(network, frequencies)
     for context in rng.integers(30, size=(5, CONTEXT)):
         gains = [scorer.log_gains(np.append(context, unit))[-1] for unit in range(30)]
         assert frequencies @ np.exp(gains) == pytest.approx(1, abs=1e-5) and np.std(gains) > 0.5
 
 
+@pytest.mark.parametrize("spread", [0.5, 2.0])
+def test_every_unit_gets_the_softmax_of_its_own_prediction(spread):
+    rng = np.random.default_rng(10)
+    network, frequencies = Network.untrained(60, rng), np.r_[0, rng.dirichlet(np.ones(59))]
+    network.weights[:] = rng.normal(0, spread, network.weights.shape)
+    stream = rng.integers(1, 60, size=70_000)
+    gains = Scorer(network, frequencies).log_gains(stream)[CONTEXT:]
+
+    def log_softmax(scores):
+        return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+
+    scores = network.predict(stream)[1].astype(np.float64) @ network.outputs.T
+    classes, logs = log_bilinear.classes_of(frequencies), np.full((len(scores), 60), -np.inf)
+    masses = np.bincount(classes, frequencies)
+    between = log_softmax(scores[:, 60 : 60 + len(masses)] + np.log(masses))
+    for number in range(len(masses)):
+        units = np.flatnonzero((classes == number) & (frequencies > 0))
+        within = log_softmax(scores[:, units] + np.log(frequencies[units]))
+        logs[:, units] = between[:, [number]] + within
+    targets = stream[CONTEXT:]
+    expected = logs[np.arange(len(targets)), targets] - np.log(frequencies[targets])
+    np.testing.assert_allclose(np.exp(logs).sum(axis=1), 1)
+    np.testing.assert_allclose(gains, expected, atol=1e-6 * np.abs(scores).max())
+
+
+def test_different_contexts_give_different_scores(spark):
+    rng, words = random.Random(11), [f"w{i}" for i in range(12)]
+    texts = [" ".join(rng.choices(words, k=40)) for _ in range(200)]
+    scorer = fit_language_model(documents(spark, texts)).scorer
+    contexts = {tuple(rng.choices(range(2, 14), k=CONTEXT)) for _ in range(1_000)}
+    gains = {scorer.log_gains(np.array([*context, 2]))[-1] for context in contexts}
+    assert len(gains) > 0.95 * len(contexts)
+
+
 def test_the_model_learns_word_order(spark):
     rng = random.Random(7)
 
