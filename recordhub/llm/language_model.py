@@ -1,9 +1,9 @@
 """Scoring texts with a log-bilinear language model that is trained on the corpus.
 
-Tokens are words with A-Z lower-cased, and then one end token. The commonest words are *units* of
-the network. Every other word belongs to a unit by its first and last bytes, and shares that unit's
-probability with its other words, and one unseen word, in proportion to count + 0.5. So the network
-has a bounded size, while the counts cover every word of the corpus and stay in a table.
+Tokens are words with A-Z lower-cased, and then one end token. Every word that occurs 20 times or
+more is a *unit* of the network, which so grows with the corpus. A rarer word belongs to a unit by
+its first and last bytes, and shares that unit's probability with its other words, and one unseen
+word, in proportion to count + 0.5. The counts cover every word of the corpus and stay in a table.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from recordhub.llm.words import Ragged, Words, offsets_of, owners_of
 from recordhub.operators.joins import lookup_join
 from recordhub.scratch import stage
 
-NETWORK_WORDS = 16_384
 BROADCAST_WORDS = 200_000
 WARM_UP_TOKENS = 1_000_000
 
@@ -86,7 +85,6 @@ class LanguageModel:
 
 def fit_language_model(
     docs: DataFrame,
-    network_words: int = NETWORK_WORDS,
     broadcast_words: int = BROADCAST_WORDS,
     warm_up_tokens: int = WARM_UP_TOKENS,
 ) -> LanguageModel:
@@ -94,7 +92,8 @@ def fit_language_model(
 
     The network starts on a sample of ``warm_up_tokens``. Each task then trains a copy on its whole
     partition, and the copies are averaged, so the weights depend slightly on the partitioning.
-    Counts of ``broadcast_words`` words travel with the network; the others are joined.
+    The counts of the network's words travel with it, and those of rarer ones up to a total of
+    ``broadcast_words``; the others are joined.
     """
     texts = docs.select("text")
     counted = map_batches(texts, _count_words, "word STRING, n LONG")
@@ -103,7 +102,7 @@ def fit_language_model(
         "coalesce(max(if(word = '', n, 0)), 0)", "coalesce(sum(n), 0)", "count(*)"
     ).first()
     counts = counts.where("word != ''")
-    lexicon = _lexicon(counts, tokens, network_words, broadcast_words)
+    lexicon = _lexicon(counts, tokens, broadcast_words)
     masses = _masses(counts, lexicon, documents)
     frequencies = masses / masses.sum()
 
@@ -184,16 +183,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield [""], [len(chunk)]
 
 
-def _lexicon(counts: DataFrame, tokens: int, network_words: int, broadcast_words: int) -> Lexicon:
+def _lexicon(counts: DataFrame, tokens: int, broadcast_words: int) -> Lexicon:
     """The words above a count, found from a histogram: a top-k would merge k rows per partition."""
-    short = counts.where(f"n > 1 AND octet_length(word) <= {_LONGEST_BROADCAST}")
+    is_unit = F.col("n") >= _LEAST_COUNT
+    fit = counts.where(is_unit | F.expr(f"n > 1 AND octet_length(word) <= {_LONGEST_BROADCAST}"))
     grade = F.floor(16 * F.log2("n"))
-    sizes = sorted(short.groupBy(grade).count().collect(), reverse=True)
+    sizes = sorted(fit.groupBy(grade).count().collect(), reverse=True)
     totals = accumulate(size for _, size in sizes)
     too_rare = max([0, *(row[0] for row, total in zip(sizes, totals) if total > broadcast_words)])
-    common = short.where(grade > too_rare).toArrow().sort_by("word").sort_by([("n", "descending")])
+    common = fit.where(is_unit | (grade > too_rare)).toArrow()
+    common = common.sort_by("word").sort_by([("n", "descending")])
     words, n = common["word"].combine_chunks().cast(pa.large_string()), common["n"].to_numpy()
-    own = min(network_words, int((n >= _LEAST_COUNT).sum()))
+    own = int((n >= _LEAST_COUNT).sum())
     return Lexicon(words, n, own, min(_MOST_SHAPES, tokens // 100 | 1))
 
 

@@ -22,7 +22,7 @@ START = 0
 
 _NOISE = 16
 _RATE = 0.15
-_NOISE_TABLE = 1 << 22
+_NOISE_AT_ONCE = 1 << 20
 _SCORED_AT_ONCE = 1 << 16
 _CELLS = 1 << 17
 
@@ -87,15 +87,15 @@ class Trainer:
         self.network, self.squares = Network(network.weights.copy(), network.units), squares.copy()
         self._class_outputs = network.units + classes_of(frequencies).astype(np.int32)
         self._rng = np.random.default_rng(seed)
-        shares = np.diff(np.round(np.cumsum(frequencies) * _NOISE_TABLE).astype(int), prepend=0)
-        self._noise = np.repeat(np.arange(len(frequencies), dtype=np.int32), shares)
+        self._frequencies, self._noise = frequencies, np.empty(0, np.int32)
+        self._places = np.empty(len(network.weights), np.int64)
 
     def step(self, window: np.ndarray) -> None:
         """One update. Each run of ``_NOISE`` units shares as many others, drawn by frequency."""
         network = self.network
         window = np.pad(window, (0, -(len(window) - CONTEXT) % _NOISE), constant_values=START)
         targets = window[CONTEXT:]
-        noise = self._rng.choice(self._noise, len(targets))
+        noise = self._draw_noise(len(targets))
         contexts, predicted = network.predict(window)
         live = (targets != START).astype(np.float32)[:, None]
         runs = (-1, _NOISE, DIMENSIONS)
@@ -119,9 +119,19 @@ class Trainer:
         gradients += [by_input, contexts.T @ by_prediction]
         self._update(np.concatenate(rows), np.vstack(gradients))
 
+    def _draw_noise(self, count: int) -> np.ndarray:
+        """Fresh draws, since a fixed table would lack the rare units of a large vocabulary."""
+        if len(self._noise) < count:
+            draws = self._rng.multinomial(max(count, _NOISE_AT_ONCE), self._frequencies)
+            self._noise = self._rng.permutation(np.arange(len(draws), dtype=np.int32).repeat(draws))
+        noise, self._noise = self._noise[:count], self._noise[count:]
+        return noise
+
     def _update(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        place = np.bincount(rows)
-        touched = np.flatnonzero(place)
+        # One mention of each row keeps its mark, so no step has to pass over the whole vocabulary.
+        place, mentions = self._places, np.arange(len(rows))
+        place[rows] = mentions
+        touched = rows[place[rows] == mentions]
         place[touched] = np.arange(len(touched))
         # Read as complex numbers, two weights are added at once.
         cells = place[rows][:, None] * (DIMENSIONS // 2) + np.arange(DIMENSIONS // 2)

@@ -70,6 +70,13 @@ def test_different_contexts_give_different_scores(spark):
     assert len(gains) > 0.95 * len(contexts)
 
 
+def test_every_frequent_word_has_vectors_of_its_own(spark):
+    words = [*(f"w{i}" for i in range(17_000)), "x" * 100]
+    docs = documents(spark, [" ".join(words)] * 20 + ["rare"] * 19)
+    lexicon = fit_language_model(docs, broadcast_words=100).lexicon
+    assert lexicon.own == len(words) and set(lexicon.words[: lexicon.own].to_pylist()) == set(words)
+
+
 def test_the_model_learns_word_order(spark):
     rng = random.Random(7)
 
