@@ -3,12 +3,13 @@
 The writer is a noisy channel that swaps letters for look-alikes, puts separators between them and
 repeats them. Every reading of a stretch of text is a path through a lattice, and the Viterbi
 algorithm finds the path that is likeliest under the channel and a character model of the corpus.
-Plain words have only one path, so array operations first find the stretches that have more.
+Most words are best read as they stand, so array operations first find the stretches that may not
+be. A second pass joins the fragments of words that spaces have cut, such as ``id iot``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -45,6 +46,9 @@ SEPARATORS = " .-_*"
 # and for shortening a run of two or of more characters.
 _SWAP, _JOIN, _UNDOUBLE, _SHORTEN = 1.0, 0.5, 6.0, 0.5
 
+# Nearly every space is meant, so words are taken for fragments only if joining saves so many nats.
+_MEND = _UNDOUBLE
+
 # The character model's symbols: a to z, then these. Other letters share the last three.
 _BREAK, _DIGIT, _SIGN, _FOREIGN, _SYMBOLS = 26, 27, 28, 29, 32
 _ORDER = 4
@@ -98,10 +102,13 @@ class Restorer:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with each doubtful stretch in its likeliest reading."""
-        # The line break keeps each text's last word apart from the next text's first.
         lower = pc.utf8_lower(texts.cast(pa.string())).fill_null("")
-        words = Words(pc.binary_join_element_wise(lower, "", "\n"))
-        starts, ends = _doubtful(words)
+        return self._rewritten(self._rewritten(lower, _doubtful), _fragments)
+
+    def _rewritten(self, texts: pa.Array, find: Callable[..., tuple[np.ndarray, ...]]) -> pa.Array:
+        # The line break keeps each text's last word apart from the next text's first.
+        words = Words(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))
+        starts, ends = find(words, self._costs)
         data, parts, done, growth = words.data.tobytes(), [], 0, [0]
         for start, end in zip(starts.tolist(), ends.tolist()):
             parts += [data[done:start], self._remembered(data[start:end])]
@@ -160,7 +167,7 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
         yield [*arcs, ("", _JOIN * length)] if character in SEPARATORS else arcs
 
 
-def _doubtful(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _doubtful(words: Words, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The byte ranges of the words, and runs of spaced-out letters, that may be disguised."""
     data = np.pad(words.data, (1, 5))
     letter, sign = _LETTER.take(data), _LOOK_ALIKE.take(data)
@@ -175,16 +182,16 @@ def _doubtful(words: Words) -> tuple[np.ndarray, np.ndarray]:
     stretched = at[letter[at] & (once[at] | (data[at] >= 0xC0))]
 
     doubtful = np.zeros(len(words.starts), bool)
-    places = np.concatenate([swapped, split, stretched]) - 1
+    places = np.concatenate([swapped - 1, split - 1, stretched - 1, _doubled(words, costs)])
     doubtful[np.searchsorted(words.starts, places, "right") - 1] = True
 
-    # Three or more single characters, a space apart, are one stretch if any is a letter.
+    # Three or more single characters, however far apart, are one stretch if any is a letter.
     first = words.starts + 1
     single = words.ends - words.starts == 1 + (data[first] >= 0xC0)
     single &= letter[first] | sign[first]
     closing = single | (words.ends - words.starts == 2) & letter[first] & ~letter[first + 1]
     spaced = np.zeros(len(first) + 1, bool)
-    spaced[1:-1] = single[:-1] & closing[1:] & (words.starts[1:] - words.ends[:-1] == 1)
+    spaced[1:-1] = single[:-1] & closing[1:]
     spaced[words.offsets] = False
     spaced[1:-1] &= spaced[:-2] | spaced[2:]
     stretch = np.cumsum(~spaced[:-1])
@@ -193,6 +200,57 @@ def _doubtful(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.starts[doubtful & ~spaced[:-1]], words.ends[doubtful & ~spaced[1:]]
 
 
+def _doubled(words: Words, costs: np.ndarray) -> np.ndarray:
+    """The places of the doubled letters that the likeliest reading may have only once.
+
+    Those near enough to share a gram cannot be judged one by one, and are left to the decoder.
+    """
+    places, symbols = _characters(words.data)
+    last = words.data.take(places)
+    at = np.flatnonzero(last[1:] == last[:-1])
+    at = at[_LETTER[last[at]]]
+    crowded = np.diff(at, append=len(last) + _ORDER) <= _ORDER
+    return places[at[crowded | (_saving(costs, symbols, at + 1, at + 2) >= _UNDOUBLE)]]
+
+
+def _fragments(words: Words, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte ranges of the runs of words that are far likelier without the spaces between."""
+    places, symbols = _characters(words.data)
+    edges = np.diff(words.data.take(places) == ord(" "), prepend=False, append=False)
+    starts, ends = np.flatnonzero(edges).reshape(-1, 2).T
+    cut = _saving(costs, symbols, starts, ends) >= _MEND
+    starts, ends = places[starts[cut]], places[ends[cut] - 1] + 1
+
+    after = np.searchsorted(words.starts, ends)
+    between = (np.r_[-1, words.ends][after] == starts) & (np.r_[words.starts, -1][after] == ends)
+    joined = np.zeros(len(words.starts) + 1, bool)
+    joined[after[between]] = True
+    return words.starts[joined[1:] & ~joined[:-1]], words.ends[joined[:-1] & ~joined[1:]]
+
+
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each character's last byte, and the symbols with a gram of breaks around."""
+    places = np.flatnonzero(np.roll(data, -1) >> 6 != 2)
+    symbols = _SYMBOL_OF_BYTE.take(data.take(places))
+    return places, np.pad(symbols, _ORDER, constant_values=_BREAK)
+
+
+def _saving(
+    costs: np.ndarray, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Per range of equal characters, how much less the text costs with none of them than one."""
+    without = np.zeros(len(starts), np.int32)
+    for step in range(1, _ORDER):
+        without = without * _SYMBOLS + symbols[step:].take(starts)
+    kept = without * _SYMBOLS + symbols[_ORDER:].take(starts)
+    saving = costs.take(kept)
+    for step in range(_ORDER - 1):
+        symbol = symbols[_ORDER + step :].take(ends)
+        kept, without = ((gram & _STATES - 1) * _SYMBOLS + symbol for gram in (kept, without))
+        saving += costs.take(kept) - costs.take(without)
+    return saving
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
     for chunk in text_chunks(batches):

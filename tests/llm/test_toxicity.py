@@ -44,6 +44,24 @@ def test_disguises_are_undone_and_plain_text_is_left(model):
     assert restored.to_pylist() == [*DISGUISES.values(), "", *plain]
 
 
+@pytest.mark.parametrize(
+    ("disguise", "word"),
+    [
+        ("stuupid", "stupid"),
+        ("iiddiioott", "idiot"),
+        ("blööd", "blöd"),
+        ("id iot", "idiot"),
+        ("1d 10t", "idiot"),
+        ("st up  id", "stupid"),
+        ("i  d  i   o  t", "idiot"),
+    ],
+)
+def test_doubled_letters_fragments_and_wide_gaps_are_undone(model, disguise, word):
+    restored = model.restorer.restore(pa.array([disguise, f" the good 😀 {disguise} is there "]))
+    assert restored.to_pylist() == [word, f" the good 😀 {word} is there "]
+    assert model.probability(model.evidence(restored)).min() >= 0.5
+
+
 @pytest.mark.parametrize("stretch", ["1d10t", "g00d-b00k", "s e e 1 t", "t*bl333"])
 def test_viterbi_finds_the_best_of_all_paths(model, stretch):
     def cost(path):
