@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordhub.llm.batches import Columns, group_starts, map_batches, share
@@ -158,35 +158,48 @@ def search(index: Index, queries: DataFrame, k: int, ratio: float) -> DataFrame:
                 query = np.repeat(owners_of(list(map(len, routes))), shards)
                 yield np.repeat(lists, shards), places_of(shards), *batch[rows].take(query).columns
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """A shard's postings come first and are held; its queries stream past them."""
-        held, shard = [], None
-        for batch in batches:
-            edges = np.flatnonzero(group_starts(batch, ["list", "shard", "asks"]))
-            for run in (batch[start:stop] for start, stop in pairwise([*edges, len(batch)])):
-                if shard != (shard := (run["list"][0], run["shard"][0])):
-                    held = []
-                if not run["asks"][0].as_py():
-                    held.append(run)
-                elif held:
-                    yield from _nearest(run, pa.concat_batches(held), dimensions, k)
-
     asked = _usable(queries).where(F.size("vector") == dimensions)
     probes = map_batches(asked, route, f"list INT, shard INT, {_columns(asked)}")
     shards = F.lit(index.centroids.shards.astype(np.int32))[F.col("list")]
-    stored = index.postings.select("list", F.pmod(F.hash("id"), shards), "id", "vector", F.lit(0))
-    both = probes.withColumn("asks", F.lit(1)).union(stored)
-    met = both.repartition("list", "shard").sortWithinPartitions("list", "shard", "asks")
-    return _ranked(map_batches(met, scan, _PAIRS), k)
+    stored = index.postings.select("list", F.pmod(F.hash("id"), shards), "id", "vector")
+    return _scanned(probes, stored, dimensions, k)
+
+
+def exact_search(
+    index: Index, queries: DataFrame, k: int, block_vectors: int = SHARD_VECTORS
+) -> DataFrame:
+    """The rows of ``search`` by brute force: each block of queries meets each block of vectors."""
+
+    def block(count: int) -> Column:
+        return F.pmod(F.hash("id"), F.lit(count // block_vectors + 1))
+
+    def every_block(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count // block_vectors)))
+
+    asked = _usable(queries).where(F.size("vector") == index.dimensions)
+    askers, vectors = asked.count(), int(index.centroids.homes.sum())
+    probes = asked.select(block(askers), every_block(vectors), "id", "vector")
+    stored = index.postings.where("replica = 0")
+    stored = stored.select(every_block(askers), block(vectors), "id", "vector")
+    return _scanned(probes.toDF("list", "shard", "id", "vector"), stored, index.dimensions, k)
+
+
+def measure_recall(found: DataFrame, exact: DataFrame) -> float:
+    """The share of the ``exact`` neighbours that are among those ``found``; 1 if there are none."""
+    pair = ["query_id", "vec_id"]
+    marked = exact.join(found.select(*pair, F.lit(1).alias("hit")), pair, "left")
+    hits, total = marked.agg(F.count("hit"), F.count("*")).first()
+    return hits / total if total else 1.0
 
 
 def tune_ratio(
     index: Index, queries: DataFrame, k: int, recall: float = 0.97, sample: int = TUNING_QUERIES
 ) -> tuple[float, float]:
-    """The least pruning ratio that reaches ``recall``, and the recall that was measured with it.
+    """The least pruning ratio that reaches ``recall``, and the recall of the sample with it.
 
     ``sample`` queries are compared with every indexed vector, in one pass. A true neighbour counts
-    as found if the query is routed to any of its lists.
+    as found if the query is routed to any of its lists. The ratio is fitted to this sample, so
+    judge a search by ``measure_recall`` instead.
     """
     spark, dimensions = queries.sparkSession, index.dimensions
     asked = _usable(queries).where(F.size("vector") == dimensions)
@@ -215,6 +228,27 @@ def tune_ratio(
     return 1 + high, measure(high)
 
 
+def _scanned(probes: DataFrame, stored: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """Each query's best ``k`` in the shards it probes. Both have rows (list, shard, id, vector)."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """A shard's postings come first and are held; its queries stream past them."""
+        held, shard = [], None
+        for batch in batches:
+            edges = np.flatnonzero(group_starts(batch, ["list", "shard", "asks"]))
+            for run in (batch[start:stop] for start, stop in pairwise([*edges, len(batch)])):
+                if shard != (shard := (run["list"][0], run["shard"][0])):
+                    held = []
+                if not run["asks"][0].as_py():
+                    held.append(run)
+                elif held:
+                    yield from _nearest(run, pa.concat_batches(held), dimensions, k)
+
+    both = probes.withColumn("asks", F.lit(1)).union(stored.withColumn("asks", F.lit(0)))
+    met = both.repartition("list", "shard").sortWithinPartitions("list", "shard", "asks")
+    return _ranked(map_batches(met, scan, _PAIRS), k)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     single = vectors.schema["embedding"].dataType.elementType.typeName() == "float"
     vector = F.col("embedding").cast("array<float>" if single else "array<double>")

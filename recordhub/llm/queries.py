@@ -13,6 +13,7 @@ from recordhub.llm.near_duplicates import find_near_duplicates
 from recordhub.llm.passages import remove_repeated_passages
 from recordhub.llm.token_counts import Vocabulary, count_tokens
 from recordhub.operators.joins import spread
+from recordhub.scratch import stage
 from recordhub.sources.tables import read_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -97,8 +98,10 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 nearest vectors of every twentieth, and the recall measured against brute force."""
+    """The 20 nearest vectors of every twentieth, and the recall of all against brute force."""
     vectors = read_table(spark, data_dir, "embeddings")
     index, asked = neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")
-    ratio, recall = neighbours.tune_ratio(index, asked, 20)
-    return neighbours.search(index, asked, 20, ratio).withColumn("measured_recall", F.lit(recall))
+    ratio, _ = neighbours.tune_ratio(index, asked, 20)
+    found = stage(neighbours.search(index, asked, 20, ratio))
+    recall = neighbours.measure_recall(found, neighbours.exact_search(index, asked, 20))
+    return found.withColumn("measured_recall", F.lit(recall))

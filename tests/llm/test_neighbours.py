@@ -67,6 +67,22 @@ def test_an_empty_table_has_no_neighbours(spark):
     assert neighbours.search(index, table, 5, ratio).count() == 0
 
 
+def test_exact_search_meets_every_pair_of_blocks(spark):
+    vectors = np.random.default_rng(12).normal(size=(300, 6))
+    table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    exact = neighbours.exact_search(neighbours.build_index(table), table, 5, block_vectors=70)
+    assert recall(exact, vectors, range(300), 5) == 1
+
+
+def test_the_reported_recall_is_that_of_all_returned_rows(spark, tmp_path):
+    vectors = np.random.default_rng(13).normal(size=(12_000, 8))
+    table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.nearest_neighbours(spark, str(tmp_path))
+    [(reported,)] = found.select("measured_recall").distinct().collect()
+    assert reported == pytest.approx(recall(found, vectors, range(0, 12_000, 20), 20), abs=1e-9)
+
+
 def test_the_query_reaches_its_recall(spark):
     rows = sorted(table_rows(sample_data("sf0.1"), "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
