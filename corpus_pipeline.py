@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordhub.llm import mixing, queries
+from recordhub.llm import mixing, packing, queries
 from recordhub.llm.batches import boxed, unboxed
 from recordhub.llm.near_duplicates import drop_near_duplicates
 from recordhub.llm.passages import remove_repeated_passages
@@ -59,9 +59,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 2,048 tokens."""
+    """Give every piece of every row, with its token ``ids``, a place in a sequence of 2,048 tokens."""
     _configure(spark)
-    return queries.packing_plan(docs)
+    return packing.pack(packing.token_pieces(docs, queries.tokenizer_file("word_bpe_49k.json")))
 
 
 STAGES = [

@@ -2,11 +2,14 @@
 
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from recordhub.llm import packing, queries
 from recordhub.scratch import stage
-from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import arrow_table, bag, empty_tables, frame
 
 SCHEMA = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
@@ -45,5 +48,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(packed) == set(mixed) and bag(r[:1] for r in results[4] if r.piece == 0) == mixed
 
 
+def test_the_last_stage_returns_the_tokens_of_its_sequences(spark, data_dir):
+    texts = ["A short text.", "many more words " * 1_000, None]
+    packed = stage(corpus_pipeline.pack(spark, documents(spark, texts), data_dir))
+    rows = packing.sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in rows}
+    rebuilt = [[] for _ in texts]
+    for row in packed.orderBy("start").collect():
+        rebuilt[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
+    encode = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json")).encode
+    assert rebuilt == [[*encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+
+
 def test_an_empty_corpus_stays_empty(spark, data_dir, tmp_path):
     assert corpus_pipeline.run(spark, empty_tables(data_dir, tmp_path)).count() == 0
