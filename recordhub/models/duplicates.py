@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordhub.operators.joins import lookup_join
+from recordhub.scratch import scratch_path
 
 # What is compared, with formatting that sources disagree on taken out.
 _COMPARED = {
@@ -56,7 +57,12 @@ def train(judged: DataFrame) -> LogisticRegressionModel:
     )
     examples = judged.selectExpr("double(same_person) AS label", "features").union(prior)
     learner = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
-    return learner.fit(examples.withColumn("features", array_to_vector("features")))
+    fitted = learner.fit(examples.withColumn("features", array_to_vector("features")))
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has
+    # observed any metrics. A saved model has no summary.
+    path = scratch_path(judged.sparkSession, "fitted-model")
+    fitted.save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def score(model: LogisticRegressionModel, featured: DataFrame) -> DataFrame:

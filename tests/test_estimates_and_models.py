@@ -8,6 +8,8 @@ from statistics import mean, median
 
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from recordhub.models import abuse, charsets, duplicates
 from recordhub.operators import profiling
@@ -107,6 +109,18 @@ def test_a_saved_duplicate_model_scores_alike(spark, data_dir, tmp_path):
     assert_rows(duplicates.score(loaded, featured), duplicates.score(model, featured))
 
 
+def test_pairs_are_scored_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    fields = (f"string(id div 2) AS {name}" for name in "name email phone dob company city".split())
+    feed = spark.range(41).selectExpr("id AS row_id", *fields)
+    pairs = spark.range(40).selectExpr(
+        "id AS left_row_id", "id + 1 AS right_row_id", "id % 2 = 0 AS same_person"
+    )
+    featured = duplicates.pair_features(pairs, feed)
+    scored = duplicates.score(duplicates.train(featured), featured)
+    assert_rows(scored.select("left_row_id", "is_match"), [(i, i % 2 == 0) for i in range(40)])
+
+
 def test_column_roles_are_recognized_in_later_files(spark, data_dir):
     held_out = dicts(models.column_role_model(spark, data_dir).where("held_out"))
     assert len(held_out) >= 30
