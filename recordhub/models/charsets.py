@@ -9,10 +9,13 @@ little to go by.
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, filterfalse
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +76,9 @@ _NON_ASCII_RUN = re.compile(r"[^\x00-\x7f]+")
 # No candidate has a byte below "0" inside a character, so words can be cut out before decoding.
 _WORD_BREAKS = bytes.maketrans(bytes(range(0x30)), b" " * 0x30)
 
+# Words take many times their length as Python objects, so only this many exist at a time.
+_CHUNK_BYTES, _WORDS_AT_ONCE = 1 << 18, 1 << 14
+
 _READING_SCHEMA = (
     "file_name STRING, offset BIGINT, given STRING, encoding STRING, rank INT, "
     "pairs MAP<STRING, INT>"
@@ -144,28 +150,51 @@ def _readings(raw: RawFolder, candidates: Sequence[str]) -> DataFrame:
     """
     location, step = raw.location, raw.range_bytes
 
-    def read(file_name: str, encoding: str | None, offset: int) -> Iterator[tuple]:
+    def read(file_name: str, encoding: str | None, offset: int) -> Iterator:
         with location.open(file_name) as stream:
             file = Outline(stream)
             if (start := file.line_start(offset, offset + step)) is None:
                 return
-            content = file.read(start, file.line_start(offset + step, file.size) or file.size)
-        ranks = {name: rank for rank, name in enumerate(["utf-8", *candidates], -1)}
-        if file.marked:
-            content = content.decode(encodings.codec(file.marked), "replace").encode()
-            ranks = {"utf-8": -1}
-        distinct = set(content.translate(_WORD_BREAKS).split())
-        words = b" ".join(word for word in distinct if not word.isascii())
+            end = file.line_start(offset + step, file.size) or file.size
+            words = _non_ascii_words(_chunks(file, start, end))
         yield file_name, offset, encoding, None, None, None
-        for name, rank in ranks.items():
-            if encodings.fits([words], name):
-                counts = Counter(_pairs(f" {words.decode(name)} "))
-                yield file_name, offset, encoding, file.marked or name, rank, list(counts.items())
+        for rank, name in enumerate(["utf-8", *(() if file.marked else candidates)], -1):
+            if all(encodings.fits([some], name) for some in words):
+                texts = (f" {some.decode(name)} " for some in words)
+                counts = Counter(chain.from_iterable(map(_pairs, texts)))
+                row = file_name, offset, encoding, file.marked or name, rank, list(counts.items())
+                yield _as_batch(row) if len(words) > 1 else row
 
     work_bytes = sum(raw.work_bytes.get(name, 0) for name in TEXT_FORMATS)
     return flat_map(raw.ranges(raw.files(*TEXT_FORMATS), work_bytes), read, _READING_SCHEMA, 256)
 
 
+def _chunks(file: Outline, start: int, end: int) -> Iterator[bytes]:
+    """A byte range in small pieces, as UTF-8 if the file has a mark."""
+    chunks = (file.read(at, min(at + _CHUNK_BYTES, end)) for at in range(start, end, _CHUNK_BYTES))
+    if not file.marked:
+        return chunks
+    return map(str.encode, codecs.iterdecode(chunks, encodings.codec(file.marked), "replace"))
+
+
+def _non_ascii_words(chunks: Iterable[bytes]) -> list[bytes]:
+    """The distinct words that are not ASCII, in lots that are joined by spaces."""
+    found, unfinished = [], b""
+    for chunk in chain(chunks, [b" "]):
+        whole, _, unfinished = (unfinished + chunk.translate(_WORD_BREAKS)).rpartition(b" ")
+        found.append(pa.array(set(filterfalse(bytes.isascii, whole.split())), pa.large_binary()))
+    words = pa.chunked_array(found).unique()
+    starts = range(0, len(words), _WORDS_AT_ONCE)
+    return [b" ".join(words.slice(start, _WORDS_AT_ONCE).to_pylist()) for start in starts]
+
+
+def _as_batch(reading: tuple) -> pa.RecordBatch:
+    """A long reading as a batch of its own, which leaves the worker without waiting for others."""
+    *values, pairs = reading
+    columns = [*([value] for value in values), pa.array([pairs], pa.map_(pa.string(), pa.int32()))]
+    return pa.record_batch(columns, ["file_name", "offset", "given", "encoding", "rank", "pairs"])
+
+
 def _pairs(text: str) -> Iterator[str]:
     """The neighbouring characters that are not both ASCII, in a text between two spaces."""
     for run in _NON_ASCII_RUN.finditer(text):

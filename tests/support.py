@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import os
+import tracemalloc
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -45,6 +46,16 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def peak_bytes(action):
+    """The most memory that Python objects and NumPy arrays take while ``action`` runs."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def arrow_table(rows, schema):
     """Rows given as tuples, or as dicts that may leave out null columns."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

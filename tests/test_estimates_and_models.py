@@ -23,6 +23,7 @@ from tests.support import (
     bag,
     dicts,
     folder_of,
+    peak_bytes,
     run_sql,
     sample_data,
     table_rows,
@@ -255,3 +256,15 @@ def test_held_out_legacy_files_get_the_keys_of_their_true_text(spark):
             records = plain_readers.read(row["file_name"], text.encode()).keyed()
             found.append({record["canonical_key"] for record in records} <= keys)
     assert len(found) > 200 and mean(found) >= 0.98
+
+
+@pytest.mark.parametrize("encoding", ["koi8-r", "utf-16"])
+def test_a_long_file_is_profiled_whole_in_little_memory(spark, tmp_path, monkeypatch, encoding):
+    content = "".join(f"{n:020},Иван{n % 20_000}\n" for n in range(300_000)).encode(encoding)
+    raw = folder_of(spark, tmp_path, {"long.csv": content})
+    readings = charsets._readings(raw, ["koi8-r"]).where("encoding IS NOT NULL")
+    assert_rows(readings.selectExpr("pairs['Ив']", "size(pairs)"), [(20_000, 14)])
+
+    monkeypatch.setattr(charsets, "flat_map", lambda work, read, *arguments: read)
+    read = charsets._readings(raw, ["koi8-r"])
+    assert peak_bytes(lambda: list(read("long.csv", None, 0))) < len(content) / 2
