@@ -113,7 +113,8 @@ def quarantine_corrupt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to mend each malformed JSON line. Those that stay broken are written to quarantine."""
     corrupt = units.corrupt_rows(json_files.read_units(drop_folder(spark, data_dir)))
-    attempts = stage(repair.repair_json(corrupt))
+    # Reading and mending in one stage would keep two Python workers per core.
+    attempts = stage(repair.repair_json(stage(corrupt)))
     empty_store(spark).commit(replace={"quarantine": repair.still_broken(attempts)})
     return attempts
 

@@ -40,7 +40,7 @@ def file_format(column: str = "file_name") -> Column:
 def list_files(spark: SparkSession, location: Folder) -> DataFrame:
     """A table (file_name, size_bytes), listed by a task. It has the empty and hidden files too."""
     once, schema = spark.range(1, numPartitions=1), "file_name STRING, size_bytes BIGINT"
-    return checkpoint(flat_map(once, lambda **row: location.sizes().items(), schema))
+    return checkpoint(flat_map(once, lambda **row: location.entries(), schema))
 
 
 @dataclass(frozen=True)

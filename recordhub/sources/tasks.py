@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_ITEMS_AT_ONCE = 64
+
 
 def flat_map(
     work: DataFrame,
@@ -26,7 +28,7 @@ def flat_map(
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for item in batch.to_pylist() for row in produce(**item))
+        rows = (row for batch in batches for item in _items(batch) for row in produce(**item))
         for are_batches, items in groupby(rows, lambda item: isinstance(item, pa.RecordBatch)):
             if are_batches:
                 yield from (batch.cast(arrow_schema) for batch in items)
@@ -35,3 +37,9 @@ def flat_map(
                 yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
     return work.mapInArrow(run, spark_schema)
+
+
+def _items(batch: pa.RecordBatch) -> Iterator[dict]:
+    """A batch's rows, converted a few at a time because each may hold a whole file."""
+    for start in range(0, len(batch), _ITEMS_AT_ONCE):
+        yield from batch.slice(start, _ITEMS_AT_ONCE).to_pylist()

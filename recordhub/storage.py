@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import io
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -64,9 +65,23 @@ class Folder:
 
     def sizes(self) -> dict[str, int]:
         """The size in bytes of each file directly in the folder, by name."""
-        entries = self.filesystem.get_file_info(fs.FileSelector(self.path))
-        files = {entry.base_name: entry.size for entry in entries if entry.is_file}
-        return {name: size for name, size in files.items() if not _UNFINISHED.fullmatch(name)}
+        return dict(self.entries())
+
+    def entries(self) -> Iterator[tuple[str, int]]:
+        """The name and size of each file. A mounted folder's listing is never held whole."""
+        return (entry for entry in self._files() if not _UNFINISHED.fullmatch(entry[0]))
+
+    def _files(self) -> Iterator[tuple[str, int]]:
+        if not isinstance(self.filesystem, fs.LocalFileSystem):
+            listed = self.filesystem.get_file_info(fs.FileSelector(self.path))
+            yield from ((entry.base_name, entry.size) for entry in listed if entry.is_file)
+            return
+        with os.scandir(self.path) as listed:
+            for entry in listed:
+                # A file may be renamed while the folder is being listed.
+                with suppress(FileNotFoundError):
+                    if entry.is_file():
+                        yield entry.name, entry.stat().st_size
 
     def open(self, name: str) -> io.BufferedReader:
         """A seekable stream over a file, whose failures are raised as ``StorageError``."""

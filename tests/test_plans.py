@@ -5,7 +5,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
 from recordhub.operators import joins, search
-from recordhub.queries import feeds, master, metering, usage
+from recordhub.queries import feeds, files, master, metering, usage
 from recordhub.sources.tables import read_table
 from tests.support import AS_IF_LARGE, bag, settings
 
@@ -87,6 +87,11 @@ def test_counting_makes_no_row_per_match(all_plans):
     assert "MapInArrow" in plan and "Generate" not in plan
 
 
+def test_mending_json_takes_one_python_worker_per_task(all_plans):
+    before, _, beneath = all_plans(files.repair_json_lines).partition("ArrowEvalPython")
+    assert "MapInArrow" in before and beneath and "MapInArrow" not in beneath
+
+
 def test_top_rows_are_picked_before_the_shuffle(spark, data_dir):
     assert "TakeOrderedAndProject" in plan_of(usage.recent_usage(spark, data_dir))
     assert "TakeOrderedAndProject" in plan_of(master.search_page(spark, data_dir))

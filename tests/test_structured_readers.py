@@ -10,11 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from recordhub.sources import parquet_files, units, workbooks, xml_files
+from recordhub.sources import folder, parquet_files, units, workbooks, xml_files
 from recordhub.sources.folder import RawFolder, unpack_files
 from recordhub.storage import Folder, StorageError
 from tests import plain_readers
-from tests.support import assert_rows, bag, dicts, folder_of, frame
+from tests.support import assert_rows, bag, dicts, folder_of, frame, peak_bytes
 
 
 def parquet_bytes(columns, **options):
@@ -76,6 +76,16 @@ def test_every_file_is_listed_under_its_exact_name(spark, tmp_path):
     assert_rows(RawFolder.list(spark, str(tmp_path)).manifest, expected)
 
 
+def test_a_listing_is_not_held_whole(spark, tmp_path, monkeypatch):
+    for number in range(5_000):
+        (tmp_path / f"{number}.csv").write_bytes(b"x")
+    monkeypatch.setattr(folder, "flat_map", lambda work, produce, schema: produce)
+    monkeypatch.setattr(folder, "checkpoint", lambda produce: produce)
+    produce, totals = folder.list_files(spark, Folder.at(spark, str(tmp_path))), []
+    assert peak_bytes(lambda: totals.append(sum(size for _, size in produce()))) < 50_000
+    assert totals == [5_000]
+
+
 @pytest.mark.parametrize("name", ["../escape.csv", "a/b.csv", "..", ""])
 def test_a_file_name_cannot_leave_its_folder(spark, tmp_path, name):
     with pytest.raises(ValueError):
