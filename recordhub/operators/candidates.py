@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -21,6 +22,11 @@ from recordhub.functions.calls import SEARCHED_COLUMNS
 
 # Filters are tried on about this many records in all at a time, to bound a worker's memory.
 _TRIALS_AT_ONCE = 1_000_000
+_CHARACTERS_AT_ONCE = 4_000_000
+_COMPILED_AT_ONCE = 32_768
+
+# An automaton takes some 60 bytes per character, so it knows only this many of each literal.
+_HEAD = 8
 
 
 class FilterMatcher:
@@ -32,30 +38,26 @@ class FilterMatcher:
 
     def __init__(self, filters: pa.RecordBatch) -> None:
         self.ids = filters["filter_id"]
-        self._automata = [ahocorasick.Automaton(ahocorasick.STORE_INTS) for _ in SEARCHED_COLUMNS]
-        self._regexes: dict[int, list[tuple[int, str]]] = defaultdict(list)
+        terms = [filters[name] for name in SEARCHED_COLUMNS]
+        self._finders, owners, literals = [], [], []
+        self._n_literals = 0
+        for term in terms:
+            listed = term.field("literals").flatten().dictionary_encode()
+            owners.append(term.field("literals").value_parent_indices().to_numpy())
+            literals.append(listed.indices.to_numpy() + self._n_literals)
+            self._finders.append(_Finder(listed.dictionary, self._n_literals))
+            self._n_literals += len(listed.dictionary)
+        width = max(self._n_literals, 1)
+        cells = np.unique(np.concatenate(owners) * width + np.concatenate(literals))
+        self._literals = cells % width
+        self._anchored, self._sizes = np.unique(cells // width, return_counts=True)
+
+        self._regexes = [term.field("regex") for term in terms]
+        self._has_regex = np.any([np.array(regex.is_valid()) for regex in self._regexes], axis=0)
         self._by_lengths: dict[tuple[int, ...], list[int]] = defaultdict(list)
-        lengths, per_filter = [], {}
-        terms = zip(*(filters[name].to_pylist() for name in SEARCHED_COLUMNS))
-        for number, own in enumerate(terms):
-            for column, (automaton, term) in enumerate(zip(self._automata, own)):
-                for literal in term["literals"]:
-                    if literal not in automaton:
-                        automaton.add_word(literal, len(lengths))
-                        lengths.append(len(literal))
-                    per_filter.setdefault(number, set()).add(automaton.get(literal))
-                if term["regex"]:
-                    self._regexes[number].append((column, term["regex"]))
-            if number not in per_filter:
-                self._by_lengths[tuple(term["length"] for term in own)].append(number)
-        for automaton in self._automata:
-            automaton.make_automaton()
-
-        self._lengths = np.array(lengths, np.int64)
-        self._anchored = np.fromiter(per_filter, np.int64)
-        self._literals = np.fromiter(chain.from_iterable(per_filter.values()), np.int64)
-        self._sizes = np.fromiter(map(len, per_filter.values()), np.int64)
-        self._has_regex = np.isin(np.arange(len(filters)), list(self._regexes))
+        least = np.column_stack([term.field("length") for term in terms])
+        for number in np.delete(np.arange(len(filters)), self._anchored).tolist():
+            self._by_lengths[tuple(least[number].tolist())].append(number)
 
         self._buckets = self._wanted = None
         if not filters["buckets"].null_count:
@@ -104,17 +106,15 @@ class FilterMatcher:
         n_rows = len(records)
         if not n_rows or not len(self._anchored):
             return
-        columns = zip(self._automata, SEARCHED_COLUMNS)
-        hits = np.sort(np.concatenate([self._hits(a, records[c]) for a, c in columns if len(a)]))
+        found = (finder.hits(records[c]) for finder, c in zip(self._finders, SEARCHED_COLUMNS))
+        hits = np.sort(np.concatenate(list(chain.from_iterable(found))))
         hits = hits[np.diff(hits, prepend=-1) != 0]
-        counts = np.bincount(hits // n_rows, minlength=len(self._lengths))
+        counts = np.bincount(hits // n_rows, minlength=self._n_literals)
         firsts = _starts(self._sizes)
         by_rarity = counts[self._literals] * len(counts) + self._literals
         trials, anchors = np.divmod(np.minimum.reduceat(by_rarity, firsts), len(counts))
 
-        hopeful = np.flatnonzero(trials)
-        turns = _starts((trials * self._sizes)[hopeful]) // _TRIALS_AT_ONCE
-        for some in np.split(hopeful, np.flatnonzero(np.diff(turns)) + 1):
+        for some in _turns(trials * self._sizes, _TRIALS_AT_ONCE):
             # Hits are sorted by literal, so the rows with a filter's anchor are one run of them.
             tried = np.repeat(some, trials[some])
             rows = hits[_runs(_starts(counts)[anchors[some]], trials[some])] % n_rows
@@ -125,15 +125,6 @@ class FilterMatcher:
             failed = trial[~_among(needed, hits)]
             yield self._anchored[np.delete(tried, failed)], np.delete(rows, failed)
 
-    def _hits(self, automaton: ahocorasick.Automaton, column: pa.Array) -> np.ndarray:
-        """``literal * n_rows + row`` for each occurrence of a literal within one value."""
-        values = column.to_numpy(zero_copy_only=False)
-        found = np.fromiter(chain.from_iterable(automaton.iter("".join(values))), np.int64)
-        ends, literals = found[::2], found[1::2]
-        starts = _starts(pc.utf8_length(column))
-        rows = np.searchsorted(starts, ends, "right") - 1
-        return (literals * len(values) + rows)[ends + 1 - self._lengths[literals] >= starts[rows]]
-
     def _confirmed(self, records: pa.RecordBatch, numbers: np.ndarray, rows: np.ndarray) -> tuple:
         """The pairs that also have their literals where the filter's wildcards want them."""
         kept = ~self._has_regex[numbers]
@@ -141,11 +132,77 @@ class FilterMatcher:
         for number in np.unique(numbers[~kept]):
             own = slice(*np.searchsorted(numbers, [number, number + 1]))
             kept[own] = True
-            for column, regex in self._regexes[number]:
-                found = map(re.compile(regex).match, values[column][rows[own]])
-                kept[own] &= np.fromiter(found, bool)
+            for column, regexes in zip(values, self._regexes):
+                if regex := regexes[number].as_py():
+                    found = map(self._compile(regex).match, column[rows[own]])
+                    kept[own] &= np.fromiter(found, bool)
         return numbers[kept], rows[kept]
 
+    @cached_property
+    def _compile(self) -> Callable[[str], re.Pattern]:
+        """The module's own cache is too small to carry the patterns from one batch to the next."""
+        return lru_cache(_COMPILED_AT_ONCE)(re.compile)
+
+
+class _Finder:
+    """Finds distinct ``literals``, numbered from ``first``, in the values of one column.
+
+    An automaton finds their *heads*. What follows a head is looked up once per length that its
+    literals have, however many of them there are.
+    """
+
+    def __init__(self, literals: pa.Array, first: int) -> None:
+        self._literals, self._first = literals, first
+        listed = pc.utf8_slice_codeunits(literals, 0, _HEAD).dictionary_encode()
+        self._heads = listed.dictionary
+        self._as_literal = pc.index_in(self._heads, literals)
+        lengths = np.array(pc.utf8_length(literals))
+        longer = np.stack([listed.indices.to_numpy(), lengths])[:, lengths > _HEAD]
+        heads, self._lengths = np.unique(longer, axis=1)
+        self._n_lengths = np.bincount(heads, minlength=len(self._heads))
+        self._characters = np.bincount(heads, self._lengths, len(self._heads))
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        """Built where it is used: storing or loading one takes several times its memory."""
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, head in enumerate(self._heads):
+            automaton.add_word(head.as_py(), number)
+        automaton.make_automaton()
+        return automaton
+
+    def hits(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """``literal * n_rows + row`` for each occurrence of a literal within one value."""
+        if not len(self._literals):
+            return
+        text = "".join(column.to_numpy(zero_copy_only=False))
+        found = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64)
+        ends, heads = found[::2] + 1, found[1::2]
+        starts = ends - np.array(pc.utf8_length(self._heads))[heads]
+        row_ends = np.array(pc.utf8_length(column), np.int64).cumsum()
+        rows = np.searchsorted(row_ends, starts, "right")
+
+        def coded(literals: pa.Array, at: np.ndarray) -> np.ndarray:
+            numbers = np.array(literals.drop_null(), np.int64) + self._first
+            return numbers * len(column) + rows[at][np.array(literals.is_valid(), bool)]
+
+        within = ends <= row_ends[rows]
+        yield coded(self._as_literal.take(heads[within]), within)
+        for some in _turns(self._characters[heads], _CHARACTERS_AT_ONCE):
+            counts = self._n_lengths[heads[some]]
+            at = np.repeat(some, counts)
+            ends = starts[at] + self._lengths[_runs(_starts(self._n_lengths)[heads[some]], counts)]
+            within = ends <= row_ends[rows[at]]
+            spans = zip(starts[at[within]], ends[within])
+            pieces = pa.array([text[start:end] for start, end in spans], self._literals.type)
+            yield coded(pc.index_in(pieces, self._literals), at[within])
+
+
+def _turns(costs: np.ndarray, at_once: int) -> list[np.ndarray]:
+    """The places of the costs above 0, in runs whose costs add up to about ``at_once``."""
+    places = np.flatnonzero(costs)
+    return np.split(places, np.flatnonzero(np.diff(_starts(costs[places]) // at_once)) + 1)
+
 
 def _starts(sizes: Sequence[int]) -> np.ndarray:
     sizes = np.asarray(sizes, np.int64)

@@ -28,7 +28,7 @@ from recordhub.operators.joins import spread
 from recordhub.scratch import checkpoint, scratch_path
 from recordhub.storage import Folder
 
-# A shard's index takes about this much memory, for half a million ordinary filters. Each shard
+# A shard's index takes this much memory at most, for half a million ordinary filters. Each shard
 # costs a scan of the records.
 SHARD_BYTES = 256 << 20
 _BYTES_PER_FILTER = 100

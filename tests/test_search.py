@@ -89,6 +89,14 @@ def test_pages_equal_sorting_all_matches(
         assert_rows(found.searches.select(*paging.SEARCH_COLUMNS, "total_records"), totals)
 
 
+def test_a_stored_index_is_about_as_small_as_its_filters(spark):
+    filters = spark.range(5_000).selectExpr("md5(string(id)) AS name_like", "'' AS email_like")
+    index = matching.FilterIndex.build(filters)
+    assert sum(index.folder.sizes().values()) < 5_000 * 150
+    records = filters.selectExpr("concat('x', name_like) AS name", "'' AS email", "'' AS bucket")
+    assert bag(index.counts(records).select("count")) == {(1,): 5_000}
+
+
 def test_estimates_from_a_sample_stay_within_their_bound(spark):
     size = 3 * matching.ESTIMATE_ROWS
     master = spark.range(size).selectExpr(
