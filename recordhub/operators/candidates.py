@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import ahocorasick
 import numpy as np
@@ -30,10 +30,11 @@ _HEAD = 8
 
 
 class FilterMatcher:
-    """An index of filters, given as a table of ``filter_id``, ``buckets`` and a term per column.
+    """An index of filters, given as a table of ``filter_id``, ``spans`` and a term per column.
 
     A term is a struct of its ``literals``, its ``length`` and, if it has wildcards, its ``regex``.
-    A filter is matched only in its ``buckets``, or in all if that is null.
+    Only ``match`` needs ``spans``. Each asks for the filter's matches in a ``bucket`` from place
+    ``low`` up to ``high``, where the bucket's first match has the place ``first``. None overlap.
     """
 
     def __init__(self, filters: pa.RecordBatch) -> None:
@@ -59,15 +60,22 @@ class FilterMatcher:
         for number in np.delete(np.arange(len(filters)), self._anchored).tolist():
             self._by_lengths[tuple(least[number].tolist())].append(number)
 
-        self._buckets = self._wanted = None
-        if not filters["buckets"].null_count:
-            listed = filters["buckets"].flatten().dictionary_encode()
-            owners = filters["buckets"].value_parent_indices().to_numpy()
-            self._buckets = listed.dictionary
-            self._wanted = np.unique(owners * len(self._buckets) + listed.indices.to_numpy())
+        self._spans = filters["spans"].flatten()
+        self._span_owners = filters["spans"].value_parent_indices().to_numpy()
 
-    def count(self, records: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+    def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         """Columns (filter_id, bucket, n): how many of the records match, by their ``bucket``."""
+        return chain.from_iterable(map(self._count, batches))
+
+    def match(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Columns (filter_id, place, record_no) of the matches that their filter's spans ask for.
+
+        Each bucket must come whole, in order and in batches of its own.
+        """
+        for bucket, run in groupby(filter(len, batches), lambda batch: batch["bucket"][0].as_py()):
+            yield from self._match(bucket, run)
+
+    def _count(self, records: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
         buckets = records["bucket"].dictionary_encode()
         codes, width = buckets.indices.to_numpy(), len(buckets.dictionary)
 
@@ -82,18 +90,35 @@ class FilterMatcher:
             numbers, rows = self._confirmed(records, numbers, rows)
             yield named(*np.unique(numbers * width + codes[rows], return_counts=True))
 
-    def match(self, records: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
-        """Columns (filter_id, record) of the matches that lie in their filter's ``buckets``."""
-        codes, width = pc.index_in(records["bucket"], self._buckets), len(self._buckets)
-        records, codes = records.filter(codes.is_valid()), codes.drop_null().to_numpy()
+    def _match(self, bucket: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        own = np.array(self._spans.field("bucket")) == bucket
+        owners = self._span_owners[own]
+        first, low, high = (np.array(self._spans.field(n))[own] for n in ("first", "low", "high"))
+        next_place, last_high = np.zeros((2, len(self.ids)), np.int64)
+        next_place[owners] = first
+        np.maximum.at(last_high, owners, high)
+        # With all filters' spans on one line, a place lies in one if an odd number of ends precede.
+        origins = _starts(last_high)
+        ends = np.sort(np.concatenate([origins[owners] + low, origins[owners] + high]))
+        for records in batches:
+            for numbers, rows in self._pairs(records, next_place < last_high):
+                places = next_place[numbers] + np.arange(len(rows)) - numbers.searchsorted(numbers)
+                np.add.at(next_place, numbers, 1)
+                in_span = ends.searchsorted(origins[numbers] + places, "right") % 2 == 1
+                asked = np.flatnonzero(in_span & (places < last_high[numbers]))
+                record_numbers = records["record_no"].take(rows[asked])
+                yield self.ids.take(numbers[asked]), places[asked], record_numbers
+
+    def _pairs(self, records: pa.RecordBatch, is_open: np.ndarray) -> Iterator[tuple]:
+        """The numbers of the open filters and the rows that they match, both ascending."""
+        if not is_open.any():
+            return
         for numbers, long_enough in self._long_enough(records):
-            for number in numbers:
-                rows = np.flatnonzero(long_enough & _among(number * width + codes, self._wanted))
-                yield pa.repeat(self.ids[number], len(rows)), records["record"].take(rows)
-        for numbers, rows in self._with_literals(records):
-            wanted = _among(numbers * width + codes[rows], self._wanted)
-            numbers, rows = self._confirmed(records, numbers[wanted], rows[wanted])
-            yield self.ids.take(numbers), records["record"].take(rows)
+            rows = np.flatnonzero(long_enough)
+            for number in numbers[is_open[numbers]]:
+                yield np.full(len(rows), number), rows
+        for numbers, rows in self._with_literals(records, is_open):
+            yield self._confirmed(records, numbers, rows)
 
     def _long_enough(self, records: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The filters without a literal that ask for the same lengths, and the rows with those."""
@@ -101,7 +126,9 @@ class FilterMatcher:
         for least, numbers in self._by_lengths.items():
             yield np.array(numbers), (lengths >= least).all(axis=1)
 
-    def _with_literals(self, records: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _with_literals(
+        self, records: pa.RecordBatch, is_open: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The filter numbers and rows such that the row holds all the filter's literals."""
         n_rows = len(records)
         if not n_rows or not len(self._anchored):
@@ -113,6 +140,8 @@ class FilterMatcher:
         firsts = _starts(self._sizes)
         by_rarity = counts[self._literals] * len(counts) + self._literals
         trials, anchors = np.divmod(np.minimum.reduceat(by_rarity, firsts), len(counts))
+        if is_open is not None:
+            trials *= is_open[self._anchored]
 
         for some in _turns(trials * self._sizes, _TRIALS_AT_ONCE):
             # Hits are sorted by literal, so the rows with a filter's anchor are one run of them.

@@ -33,7 +33,9 @@ from recordhub.storage import Folder
 SHARD_BYTES = 256 << 20
 _BYTES_PER_FILTER = 100
 _BYTES_PER_CHARACTER = 40
-_BYTES_PER_BUCKET = 20
+_BYTES_PER_SPAN = 40
+
+_SPANS = "ARRAY<STRUCT<bucket: INT, first: BIGINT, low: BIGINT, high: BIGINT>>"
 
 # With this many sampled records, an estimate is off by more than both 20% of the count and 0.2% of
 # the table with a probability below 1e-15 (Chernoff bound; the worst case is a 1% filter).
@@ -46,10 +48,10 @@ def filter_id() -> Column:
     return F.expr(f"unhex(left(sha2({spelled}, 256), 32)) AS filter_id")
 
 
-def index_bytes(n_buckets: str) -> Column:
-    """An aggregate: the memory for indexing a filter per row, each with so many buckets."""
+def _index_bytes() -> Column:
+    """An aggregate: the memory for indexing a filter per row."""
     characters = f"length(concat(name_like, email_like)) * {_BYTES_PER_CHARACTER}L"
-    size = f"{characters} + {n_buckets} * {_BYTES_PER_BUCKET}L + {_BYTES_PER_FILTER}"
+    size = f"{characters} + size(spans) * {_BYTES_PER_SPAN}L + {_BYTES_PER_FILTER}"
     return F.expr(f"coalesce(sum({size}), 0)")
 
 
@@ -61,19 +63,13 @@ class FilterIndex:
     shards: list[str]
 
     @classmethod
-    def build(
-        cls, filters: DataFrame, shard_bytes: int = SHARD_BYTES, total_bytes: int | None = None
-    ) -> FilterIndex:
-        """Index distinct rows (name_like, email_like), with the ``buckets`` to look in, if any.
-
-        ``total_bytes`` is a bound on their ``index_bytes``, if the caller has one.
-        """
+    def build(cls, filters: DataFrame, shard_bytes: int = SHARD_BYTES) -> FilterIndex:
+        """Index distinct rows (name_like, email_like), with the ``spans`` to fetch, if any."""
         spark = filters.sparkSession
         folder = Folder.at(spark, scratch_path(spark, "filters")).create()
-        if "buckets" not in filters.columns:
-            filters = filters.selectExpr("*", "cast(NULL AS ARRAY<STRING>) AS buckets")
-        if total_bytes is None:
-            [total_bytes] = filters.select(index_bytes("nvl(array_size(buckets), 0)")).first()
+        if "spans" not in filters.columns:
+            filters = filters.selectExpr("*", f"cast(array() AS {_SPANS}) AS spans")
+        [total_bytes] = filters.select(_index_bytes()).first()
         n_shards = math.ceil((total_bytes or 1) / shard_bytes)
 
         def index(shard: pa.Table) -> pa.Table:
@@ -82,29 +78,34 @@ class FilterIndex:
             return pa.table({"name": [name]})
 
         shard = F.pmod(F.hash(*FILTER_COLUMNS), F.lit(n_shards)).alias("shard")
-        terms = filters.select(shard, filter_id(), "buckets", *map(_term, SEARCHED_COLUMNS))
+        terms = filters.select(shard, filter_id(), "spans", *map(_term, SEARCHED_COLUMNS))
         written = terms.groupBy("shard").applyInArrow(index, "name STRING")
         return cls(folder, [row.name for row in written.collect()])
 
     def counts(self, records: DataFrame) -> DataFrame:
         """Rows (filter_id, bucket, count): the matches among records that have a ``bucket``."""
-        schema = StructType.fromDDL("filter_id BINARY, bucket STRING, n BIGINT")
+        schema = StructType().add("filter_id", "binary").add(records.schema["bucket"])
+        schema = schema.add("n", "long")
         found = self._scan(records.select(*SEARCHED_COLUMNS, "bucket"), FilterMatcher.count, schema)
         return found.groupBy("filter_id", "bucket").agg(F.sum("n").alias("count"))
 
     def matches(self, records: DataFrame) -> DataFrame:
-        """Rows (filter_id, record): the matches whose ``bucket`` is one of their filter's."""
-        schema = StructType().add("filter_id", "binary").add(records.schema["record"])
-        return self._scan(records, FilterMatcher.match, schema)
+        """Rows (filter_id, place, record_no): the matches that their filter's ``spans`` ask for.
+
+        Each ``bucket`` of the records must be one partition, in the order that places count in.
+        """
+        schema = StructType.fromDDL("filter_id BINARY, place BIGINT, record_no BIGINT")
+        narrow = records.select(*SEARCHED_COLUMNS, "bucket", "record_no")
+        return self._scan(narrow, FilterMatcher.match, schema)
 
     def _scan(self, records: DataFrame, step: Callable, schema: StructType) -> DataFrame:
         folder, arrow_schema = self.folder, to_arrow_schema(schema)
-        records = spread(records.dropna(subset=[*SEARCHED_COLUMNS, "bucket"]))
+        records = records.dropna(subset=[*SEARCHED_COLUMNS, "bucket"])
 
         def scan(shard: str) -> DataFrame:
             def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 matcher = pickle.loads(folder.read(shard))
-                for columns in (found for batch in batches for found in step(matcher, batch)):
+                for columns in step(matcher, batches):
                     yield pa.record_batch(list(columns), schema=arrow_schema)
 
             return records.mapInArrow(run, schema)
@@ -129,7 +130,7 @@ def count_matches(
     """The exact ``total_records`` of each distinct (name_like, email_like); null is empty."""
     terms = (or_empty(name).alias(name) for name in FILTER_COLUMNS)
     filters = checkpoint(searches.select(*terms).distinct())
-    records = master.select(*SEARCHED_COLUMNS, F.lit("").alias("bucket"))
+    records = spread(master.select(*SEARCHED_COLUMNS, F.lit("").alias("bucket")))
     counts = FilterIndex.build(filters, shard_bytes).counts(records)
     counted = filters.select("*", filter_id()).join(counts, "filter_id", "left")
     return counted.selectExpr(*FILTER_COLUMNS, "coalesce(count, 0) AS total_records")

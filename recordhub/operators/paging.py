@@ -1,8 +1,10 @@
 """The result pages of a whole table of searches, without sorting all of their matches.
 
 A broad filter matches a large part of the table, yet its page needs a thousand rows at most. So
-the first pass only counts each filter's matches per *bucket*, a range of keys. The running counts
-tell which few buckets a page touches, however deep it lies, and the second pass ranks only those.
+the table is sorted once into *buckets*, one per task, and the first pass only counts each filter's
+matches per bucket. The running counts tell at which place each bucket starts, so the second pass
+counts on from there and emits only the matches that lie on a page, however deep. They travel as
+numbers, and meet their records last.
 """
 
 from __future__ import annotations
@@ -18,17 +20,14 @@ from recordhub.functions.calls import FILTER_COLUMNS, SEARCHED_COLUMNS
 from recordhub.functions.identity import KEY
 from recordhub.functions.text import quoted
 from recordhub.operators.joins import lookup_join
-from recordhub.operators.matching import SHARD_BYTES, FilterIndex, filter_id, index_bytes
-from recordhub.operators.ordering import total_before
+from recordhub.operators.matching import SHARD_BYTES, FilterIndex, filter_id
 from recordhub.operators.search import as_record, page_order
 from recordhub.scratch import checkpoint, stage
 
 SEARCH_COLUMNS = (*FILTER_COLUMNS, "page_limit", "page_offset")
 
+# The fewest records that are worth a bucket, and about the most that one task ranks.
 BUCKET_ROWS = 2_000
-_MAX_BUCKET_DIGITS = 5
-
-# One task ranks a bucket of up to this many matches. A hot key's bucket is cut into slices.
 WINDOW_ROWS = 1_000_000
 
 # Pages and rows are joined by the stretch of this many places that they lie in, which makes the
@@ -41,10 +40,12 @@ class SearchResults:
     """``searches`` has one row per distinct search, with its ``total_records``.
 
     ``rows`` has one row per place on a page: the search, ``row_no`` from 1 and the ``record``.
+    ``outer_rows`` has only the first and the last of each page.
     """
 
     searches: DataFrame
     rows: DataFrame
+    outer_rows: DataFrame
 
 
 def run_searches(
@@ -64,9 +65,8 @@ def run_searches(
     distinct = checkpoint(requests.groupBy(*SEARCH_COLUMNS).agg(named, *labels))
     described = distinct.drop("filter_id").columns
     returned = master.select(*map(quoted, columns)) if columns else master
-    bucket = F.substring(f"record.{KEY}", 1, _bucket_digits(master.count(), bucket_rows))
     records = master.select(*SEARCHED_COLUMNS, as_record(page_order(returned)))
-    records = records.withColumn("bucket", bucket)
+    records = _in_buckets(records, bucket_rows)
 
     so_far = Window.partitionBy("filter_id").orderBy("bucket")
     buckets = stage(
@@ -77,7 +77,7 @@ def run_searches(
         .selectExpr("filter_id", "bucket", "high - count AS low", "high", "is_last")
     )
     totals = buckets.where("is_last").selectExpr("filter_id", "high AS total_records")
-    searches = lookup_join(distinct, totals, "filter_id").fillna({"total_records": 0})
+    searches = stage(lookup_join(distinct, totals, "filter_id").fillna({"total_records": 0}))
 
     pages = _by_stretch(
         searches.selectExpr(
@@ -86,25 +86,46 @@ def run_searches(
             "least(bigint(page_offset) + page_limit, total_records) AS high",
         )
     ).withColumnsRenamed({"low": "page_low", "high": "page_high"})
-    touched = _touched_buckets(buckets, pages)
-    wanted = touched.groupBy(*FILTER_COLUMNS).agg(F.collect_list("bucket").alias("buckets"))
-    size, fullest = touched.select(index_bytes("1"), F.expr("nvl(max(n_matches), 0)")).first()
-    matches = FilterIndex.build(wanted, shard_bytes, size).matches(records)
-    ranked = _rank(matches.withColumn("bucket", bucket), touched.drop(*FILTER_COLUMNS), fullest)
-    rows = (
-        pages.join(_by_stretch(ranked), ["filter_id", "stretch"])
-        .where("low < page_high AND high > page_low")
+    matches = FilterIndex.build(_wanted_spans(buckets, pages), shard_bytes).matches(records)
+    places = stage(
+        matches.selectExpr("*", f"place div {_STRETCH} AS stretch")
+        .join(pages, ["filter_id", "stretch"])
+        .where("place >= page_low AND place < page_high")
         .selectExpr(
-            "*", "explode(sequence(greatest(low, page_low), least(high, page_high) - 1)) AS place"
+            *described,
+            "int(place - page_offset + 1) AS row_no",
+            "least(page_limit, total_records - page_offset) AS n_rows",
+            "record_no",
         )
-        .selectExpr(*described, "int(place - page_offset + 1) AS row_no", "record")
     )
-    return SearchResults(searches.select(*described, "total_records"), rows)
+
+    def with_records(chosen: DataFrame) -> DataFrame:
+        found = lookup_join(chosen, records.select("record_no", "record"), "record_no", "inner")
+        return found.select(*described, "row_no", "record")
+
+    return SearchResults(
+        searches.select(*described, "total_records"),
+        with_records(places),
+        with_records(places.where("row_no IN (1, n_rows)")),
+    )
 
 
-def _bucket_digits(table_rows: int, bucket_rows: int) -> int:
-    """How many leading digits of a key name its bucket. Keys are hex hashes, so evenly spread."""
-    return min(_MAX_BUCKET_DIGITS, math.ceil(math.log(max(table_rows / bucket_rows, 1), 16)))
+def _in_buckets(records: DataFrame, bucket_rows: int) -> DataFrame:
+    """The records that can match, in page order, each with its ``bucket`` and a ``record_no``."""
+    key, cores = F.col("record")[KEY], records.sparkSession.sparkContext.defaultParallelism
+    n_rows = max(records.count(), 1)
+    n_buckets = max(min(math.ceil(n_rows / bucket_rows), cores), math.ceil(n_rows / WINDOW_ROWS))
+    return checkpoint(
+        records.dropna(subset=list(SEARCHED_COLUMNS))
+        .where(key.isNotNull())
+        # A row's place in the scan tells exact copies apart, so a mass of them is spread too.
+        .withColumn("copy", F.monotonically_increasing_id())
+        .repartitionByRange(n_buckets, "record", "copy")
+        .sortWithinPartitions(key, "record")
+        .drop("copy")
+        .withColumn("bucket", F.spark_partition_id())
+        .withColumn("record_no", F.monotonically_increasing_id())
+    )
 
 
 def _by_stretch(spans: DataFrame) -> DataFrame:
@@ -122,32 +143,20 @@ def _by_stretch(spans: DataFrame) -> DataFrame:
     )
 
 
-def _touched_buckets(buckets: DataFrame, pages: DataFrame) -> DataFrame:
-    """The buckets of each filter that some page overlaps, with the places wanted from them."""
+def _wanted_spans(buckets: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each filter with the ``spans`` of places that its pages need, one per bucket and stretch."""
     wanted = pages.groupBy("filter_id", *FILTER_COLUMNS, "stretch").agg(
         F.min("page_low").alias("page_low"), F.max("page_high").alias("page_high")
     )
+    span = "struct(bucket, first, greatest(low, page_low) AS low, least(high, page_high) AS high)"
+    deepest = wanted.groupBy("filter_id").agg(F.max("page_high").alias("deepest"))
+    reached = buckets.join(deepest, "filter_id").selectExpr(
+        "filter_id", "bucket", "low AS first", "low", "least(high, deepest) AS high"
+    )
     return stage(
-        _by_stretch(buckets.selectExpr("*", "low AS bucket_low", "high - low AS n_matches"))
+        _by_stretch(reached)
         .join(wanted, ["filter_id", "stretch"])
         .where("low < page_high AND high > page_low")
-        .groupBy("filter_id", *FILTER_COLUMNS, "bucket", "bucket_low", "n_matches")
-        .agg(F.min("page_low").alias("wanted_low"), F.max("page_high").alias("wanted_high"))
-    )
-
-
-def _rank(matches: DataFrame, touched: DataFrame, fullest: int) -> DataFrame:
-    """The matches in the touched buckets, each with the places that it or its copies take."""
-    keys = ["filter_id", "bucket"]
-    if fullest <= WINDOW_ROWS:
-        before = F.row_number().over(Window.partitionBy(keys).orderBy("record")) - 1
-        copies = matches.withColumns({"count": F.lit(1), "before": before}).join(touched, keys)
-    else:
-        copies = matches.groupBy(*keys, "record").count().join(touched, keys)
-        copies = total_before(copies, keys, ["record"], "count", "before")
-    return copies.selectExpr(
-        "filter_id",
-        "record",
-        "greatest(bucket_low + before, wanted_low) AS low",
-        "least(bucket_low + before + count, wanted_high) AS high",
+        .groupBy(*FILTER_COLUMNS)
+        .agg(F.expr(f"collect_list({span}) AS spans"))
     )

@@ -89,6 +89,25 @@ def test_pages_equal_sorting_all_matches(
         assert_rows(found.searches.select(*paging.SEARCH_COLUMNS, "total_records"), totals)
 
 
+def test_only_matches_on_a_page_leave_their_task(spark, stored, records, monkeypatch):
+    emitted, matches = [], matching.FilterIndex.matches
+
+    def recording(index, rows):
+        emitted.append(matches(index, rows))
+        return emitted[-1]
+
+    monkeypatch.setattr(matching.FilterIndex, "matches", recording)
+    asked = [("a", "", 7, 0), ("a", "", 5, 900), ("", "", 1, 3)]
+    found = paging.run_searches(frame(spark, asked, SEARCHES), stored)
+    assert emitted[0].count() == 13 and "record" not in emitted[0].columns
+    outer = [
+        (*terms, limit, offset, row_no, matches_of(records, *terms)[offset + row_no - 1])
+        for *terms, limit, offset in asked
+        for row_no in {1, limit}
+    ]
+    assert_rows(found.outer_rows, outer)
+
+
 def test_a_stored_index_is_about_as_small_as_its_filters(spark):
     filters = spark.range(5_000).selectExpr("md5(string(id)) AS name_like", "'' AS email_like")
     index = matching.FilterIndex.build(filters)
