@@ -7,7 +7,8 @@ from pyspark.sql.readwriter import DataFrameWriter
 from recordhub.operators import joins, search
 from recordhub.queries import feeds, files, master, metering, usage
 from recordhub.sources.tables import read_table
-from tests.support import AS_IF_LARGE, bag, settings
+from tests.odd_tables import odd_tables
+from tests.support import AS_IF_LARGE, bag, settings, write_tables
 
 
 def plan_of(frame, run=False):
@@ -39,6 +40,20 @@ def test_lookups_are_served_without_python(all_plans):
     assert "rangepartitioning" in plans and "Arrow" not in plans and "Python" not in plans
 
 
+def test_served_records_are_written_once(spark, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        written.append(writer._df.columns)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    metering.metered_search(spark, write_tables(tmp_path, **odd_tables(seed=3)))
+    assert [columns for columns in written if "record" in columns] == [
+        ["page_id", "row_no", "record"]
+    ]
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     table = read_table(spark, data_dir, "master_records")
     filtered = plan_of(search.filter_records(table, {"dob": "x", "name_like": "ra"}))
