@@ -79,7 +79,9 @@ def load_folder(
         .select(F.substring_index("path", "/", -1), "length")
         .toDF("file_name", "size_bytes")
     )
-    return arrivals.writeStream.foreachBatch(lambda batch, batch_id: load(batch))
+    # Spark plans a task for every few files, as if they were to be opened.
+    cores = spark.sparkContext.defaultParallelism
+    return arrivals.writeStream.foreachBatch(lambda batch, batch_id: load(batch.coalesce(cores)))
 
 
 def _append_new_keys(rows: DataFrame, table: ServingTable) -> None:

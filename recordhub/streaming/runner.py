@@ -9,6 +9,7 @@ batch that is run again after a stop then finds its own rows there and adds noth
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from recordhub.session import DEFAULT_SETTINGS
+
 DELIVERIES = 3
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch_table(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, as a stream."""
@@ -29,11 +34,29 @@ def catch_up(writer: DataStreamWriter, checkpoint_path: str) -> None:
 
     To run continuously instead, give the writer a ``checkpointLocation`` and start it.
     """
-    query = writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
+    writer = writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True)
+    with _few_listing_tasks(SparkSession.active()):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Unless the session has chosen a number, do not start a task per new file to get its size.
+
+    A file source takes this from its session at every batch; it has no option for it.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, DEFAULT_SETTINGS[_LISTING_TASKS])
     try:
-        query.awaitTermination()
+        yield
     finally:
-        query.stop()
+        spark.conf.unset(_LISTING_TASKS)
 
 
 def deliveries(table: DataFrame, position: Column, count: int = DELIVERIES) -> Iterator[DataFrame]:

@@ -11,7 +11,7 @@ from recordhub.sinks.serving_table import ServingTable
 from recordhub.sources.tables import read_table
 from recordhub.streaming import accounts, loading, monitoring, runner
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, folder_of, run_sql, write_tables
+from tests.support import assert_rows, folder_of, run_sql, settings, write_tables
 
 
 @pytest.fixture
@@ -98,3 +98,26 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, store):
     statuses = [("accepted",)] * 3 + [("corrupt_csv",)]
     assert_rows(store.read("files").select("status"), statuses)
     assert_rows(store.read("quarantine"), [("a 50%20 [1].csv", "too_many_cells", "1,2,3")])
+
+
+def test_arriving_files_do_not_cost_a_task_each(spark, tmp_path, store, monkeypatch):
+    table = ServingTable(spark, f"master_{uuid.uuid4().hex}", str(tmp_path / "table"))
+    inbox, context, groups = tmp_path / "inbox", spark.sparkContext, []
+    folder_of(spark, inbox, {f"{n}.csv": f"name,email\nn{n},{n}@x\n" for n in range(400)})
+    commit = store.commit
+
+    def recording(**tables):
+        groups.append(context.getLocalProperty("spark.jobGroup.id"))
+        commit(**tables)
+
+    monkeypatch.setattr(store, "commit", recording)
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with settings(spark, {listing_tasks: "1", "spark.sql.files.maxPartitionBytes": "4m"}):
+        spark.conf.unset(listing_tasks)
+        runner.catch_up(loading.load_folder(str(inbox), table, store), str(tmp_path / "progress"))
+        assert spark.conf.get(listing_tasks, None) is None
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(groups[0]))
+    stages = (tracker.getStageInfo(number) for job in jobs for number in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < 200
+    assert table.read().count() == 400
