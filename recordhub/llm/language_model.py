@@ -38,6 +38,9 @@ _WARM_UP_STEP, _STEP = 512, 8_192
 _ROWS_PER_BLOCK = 1_024
 _COPIES_PER_SUM = 1_000
 
+# A copy of the network that has learned from this many tokens per row costs a byte a token to send.
+_TOKENS_PER_ROW = 4 * (DIMENSIONS + 1)
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -91,7 +94,8 @@ def fit_language_model(
     """Count and train on every token of ``docs``. Each row counts, also a repeated or empty one.
 
     The network starts on a sample of ``warm_up_tokens``. Each task then trains a copy on its whole
-    partition, and the copies are averaged, so the weights depend slightly on the partitioning.
+    share, and the copies are averaged, so the weights depend slightly on the partitioning. There
+    is a copy per core, and more only if each gets text in proportion to the network's size.
     The counts of the network's words travel with it, and those of rarer ones up to a total of
     ``broadcast_words``; the others are joined.
     """
@@ -111,7 +115,9 @@ def fit_language_model(
     trainer = Trainer(network, frequencies, np.full(len(network.weights), 1, np.float32), 0)
     for window in sample:
         trainer.step(window)
-    network = _train(texts, lexicon, frequencies, trainer)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    copies = max(cores, tokens // (_TOKENS_PER_ROW * len(network.weights)))
+    network = _train(texts.coalesce(copies), lexicon, frequencies, trainer)
     scorer = Scorer(network, frequencies)
     return LanguageModel(counts, documents, tokens, distinct, masses.sum(), lexicon, scorer)
 
@@ -252,9 +258,10 @@ def _train(texts: DataFrame, lexicon: Lexicon, frequencies: np.ndarray, warm: Tr
         if uses.any():
             say = np.full((len(trainer.squares), 1), uses.sum(), np.float32)
             say[: len(uses), 0] = uses
-            rows = np.hstack([trainer.network.weights * say, say])
-            blocks = np.split(rows, range(_ROWS_PER_BLOCK, len(rows), _ROWS_PER_BLOCK))
-            yield np.arange(len(blocks)), [block.tobytes() for block in blocks]
+            for block, start in enumerate(range(0, len(say), _ROWS_PER_BLOCK)):
+                some = slice(start, start + _ROWS_PER_BLOCK)
+                rows = np.hstack([trainer.network.weights[some] * say[some], say[some]])
+                yield [block], [rows.tobytes()]
 
     schema = "block INT, rows BINARY"
     # Two levels of sums keep any one task from adding up the copies of all the others.

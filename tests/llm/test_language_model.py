@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from recordhub.llm import log_bilinear, queries
+from recordhub.llm import language_model, log_bilinear, queries
 from recordhub.llm.language_model import fit_language_model, score_texts
 from recordhub.llm.log_bilinear import CONTEXT, Network, Scorer
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, lower_words, with_clashing_columns
@@ -77,6 +77,23 @@ def test_every_frequent_word_has_vectors_of_its_own(spark):
     assert lexicon.own == len(words) and set(lexicon.words[: lexicon.own].to_pylist()) == set(words)
 
 
+def test_small_partitions_share_a_copy_of_the_network(spark, monkeypatch):
+    copies, map_batches = [], language_model.map_batches
+
+    def recording(rows, produce, schema):
+        result = map_batches(rows, produce, schema)
+        if produce.__name__ == "train":
+            copies.extend(np.frombuffer(row.rows, np.float32) for row in result.collect())
+        return result
+
+    monkeypatch.setattr(language_model, "map_batches", recording)
+    cores = spark.sparkContext.defaultParallelism
+    fit_language_model(spark.range(0, 30 * cores, 1, 3 * cores).selectExpr("'a b c' AS text"))
+    assert len(copies) == cores
+    # A copy's last number is the length of the stream that it has learned from.
+    assert sum(copy[-1] for copy in copies) == 30 * cores * (CONTEXT + 4)
+
+
 def test_the_model_learns_word_order(spark):
     rng = random.Random(7)
 
