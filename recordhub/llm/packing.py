@@ -128,7 +128,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     The results replace columns of their names, and an empty table stays empty.
     """
     spark = pieces.sparkSession
-    stored = stage(boxed(pieces, F.expr("coalesce(length, 0) AS length"), "doc_id", "piece"))
+    stored = boxed(pieces, F.expr("coalesce(length, 0) AS length"), "doc_id", "piece")
+    stored = stage(stored.withColumn("line", F.monotonically_increasing_id()))
     waiting = _histogram(stored, "length", capacity)
     next_turn = offsets_of(waiting)[:-1]
     gaps = spark.range(0).selectExpr("id AS sequence_id", "0 AS free")
@@ -150,7 +151,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         taken = sweep.high - sweep.low
         waiting, next_turn = waiting - taken, next_turn + taken
 
-    packed = number_rows(stored, ["length", "doc_id", "piece"], "turn").join(placed, "turn")
+    # Pieces are ranked without their tokens, which then move once, to meet their places.
+    turns = number_rows(stored.drop("row"), ["length", "doc_id", "piece", "line"], "turn")
+    places = turns.join(placed, "turn").select("line", "sequence_id", "offset")
+    packed = stored.select("line", "row").join(places, "line")
     return unboxed(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 

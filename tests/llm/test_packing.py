@@ -70,6 +70,21 @@ def test_sequences_hold_their_pieces_at_their_offsets(spark):
         assert built[row["sequence_id"]][4 * row["offset"] :].startswith(row["ids"])
 
 
+def test_tokens_are_not_copied_to_rank_their_pieces(spark, monkeypatch):
+    ranked, number_rows = [], packing.number_rows
+
+    def recording(rows, *arguments):
+        ranked.append(rows.schema.simpleString())
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr(packing, "number_rows", recording)
+    rows = [(None, 0, 2, bytes([i]) * 8) for i in range(6)]
+    packed = dicts(packing.pack(frame(spark, rows, f"{PIECES}, ids BINARY"), 4))
+    assert ranked and not any("binary" in schema for schema in ranked)
+    assert_rows([list(row.values())[:4] for row in packed], rows)
+    assert_packed(packed, 4, 1)
+
+
 def test_no_pieces_and_impossible_pieces(spark):
     assert packing.pack(frame(spark, [], PIECES)).count() == 0
     with pytest.raises(ValueError, match="2 rows have a length outside"):
