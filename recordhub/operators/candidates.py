@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cached_property, lru_cache
 from itertools import chain, groupby
 
@@ -24,17 +24,22 @@ from recordhub.functions.calls import SEARCHED_COLUMNS
 _TRIALS_AT_ONCE = 1_000_000
 _CHARACTERS_AT_ONCE = 4_000_000
 _COMPILED_AT_ONCE = 32_768
+_PAGE_ROWS_AT_ONCE = 10_000
+
+# The size of the table that tells which records of a batch hold which of the most tried literals.
+_TABLE_CELLS = 8_000_000
 
 # An automaton takes some 60 bytes per character, so it knows only this many of each literal.
 _HEAD = 8
 
 
 class FilterMatcher:
-    """An index of filters, given as a table of ``filter_id``, ``spans`` and a term per column.
+    """An index of filters: a table of ``filter_id``, ``spans``, ``pages`` and a term per column.
 
     A term is a struct of its ``literals``, its ``length`` and, if it has wildcards, its ``regex``.
-    Only ``match`` needs ``spans``. Each asks for the filter's matches in a ``bucket`` from place
-    ``low`` up to ``high``, where the bucket's first match has the place ``first``. None overlap.
+    Only ``match`` needs the two lists. A page asks, for a ``search``, for the filter's matches from
+    place ``low`` up to ``high``. A span names a ``bucket`` to look in, the place of its ``first``
+    match, and the places, again from ``low`` up to ``high``, that the pages can take from it.
     """
 
     def __init__(self, filters: pa.RecordBatch) -> None:
@@ -52,9 +57,10 @@ class FilterMatcher:
         cells = np.unique(np.concatenate(owners) * width + np.concatenate(literals))
         self._literals = cells % width
         self._anchored, self._sizes = np.unique(cells // width, return_counts=True)
+        self._firsts = _starts(self._sizes)
 
         self._regexes = [term.field("regex") for term in terms]
-        self._has_regex = np.any([np.array(regex.is_valid()) for regex in self._regexes], axis=0)
+        self._has_regex = [np.array(regex.is_valid()) for regex in self._regexes]
         self._by_lengths: dict[tuple[int, ...], list[int]] = defaultdict(list)
         least = np.column_stack([term.field("length") for term in terms])
         for number in np.delete(np.arange(len(filters)), self._anchored).tolist():
@@ -62,18 +68,23 @@ class FilterMatcher:
 
         self._spans = filters["spans"].flatten()
         self._span_owners = filters["spans"].value_parent_indices().to_numpy()
+        self._pages = filters["pages"].flatten()
+        self._page_owners = filters["pages"].value_parent_indices().to_numpy()
 
     def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         """Columns (filter_id, bucket, n): how many of the records match, by their ``bucket``."""
         return chain.from_iterable(map(self._count, batches))
 
-    def match(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        """Columns (filter_id, place, record_no) of the matches that their filter's spans ask for.
+    def match(
+        self, batches: Iterable[pa.RecordBatch], shares: Mapping[int, int], share: int
+    ) -> Iterator[tuple]:
+        """Columns (search, place, the records' further ones) of each page's matches.
 
-        Each bucket must come whole, in order and in batches of its own.
+        Each bucket must come whole, in order and in batches of its own. Its pages are cut into as
+        many parts as ``shares`` names for it, one by default, and only part ``share`` is answered.
         """
         for bucket, run in groupby(filter(len, batches), lambda batch: batch["bucket"][0].as_py()):
-            yield from self._match(bucket, run)
+            yield from self._match(run, *self._asked_of(bucket, share, shares.get(bucket, 1)))
 
     def _count(self, records: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
         buckets = records["bucket"].dictionary_encode()
@@ -90,24 +101,49 @@ class FilterMatcher:
             numbers, rows = self._confirmed(records, numbers, rows)
             yield named(*np.unique(numbers * width + codes[rows], return_counts=True))
 
-    def _match(self, bucket: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def _asked_of(self, bucket: int, share: int, n_shares: int) -> tuple[np.ndarray, ...]:
+        """Each filter's first place in a bucket, and each page's places that fall to one share."""
         own = np.array(self._spans.field("bucket")) == bucket
-        owners = self._span_owners[own]
-        first, low, high = (np.array(self._spans.field(n))[own] for n in ("first", "low", "high"))
-        next_place, last_high = np.zeros((2, len(self.ids)), np.int64)
-        next_place[owners] = first
-        np.maximum.at(last_high, owners, high)
-        # With all filters' spans on one line, a place lies in one if an odd number of ends precede.
-        origins = _starts(last_high)
-        ends = np.sort(np.concatenate([origins[owners] + low, origins[owners] + high]))
+        first, end = np.zeros((2, len(self.ids)), np.int64)
+        first[self._span_owners[own]] = self._spans.field("first").to_numpy()[own]
+        end[self._span_owners[own]] = self._spans.field("high").to_numpy()[own]
+        least, most = first[self._page_owners], end[self._page_owners]
+        low, high = (self._pages.field(n).to_numpy().clip(least, most) for n in ("low", "high"))
+        # The pages that end early in the bucket go together, so most shares soon stop matching.
+        by_end = np.argsort((high - least) / np.maximum(most - least, 1), stable=True)
+        sizes = (high - low)[by_end]
+        others = by_end[_starts(sizes) * n_shares // max(sizes.sum(), 1) != share]
+        low[others] = high[others] = 0
+        return first, low, high
+
+    def _match(
+        self,
+        batches: Iterable[pa.RecordBatch],
+        next_place: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
+    ) -> Iterator[tuple]:
+        n_pages = np.bincount(self._page_owners, minlength=len(self.ids))
+        first_pages, last_high = _starts(n_pages), np.zeros_like(next_place)
+        np.maximum.at(last_high, self._page_owners, high * (low < high))
         for records in batches:
+            carried = records.drop_columns([*SEARCHED_COLUMNS, "bucket"])
             for numbers, rows in self._pairs(records, next_place < last_high):
-                places = next_place[numbers] + np.arange(len(rows)) - numbers.searchsorted(numbers)
-                np.add.at(next_place, numbers, 1)
-                in_span = ends.searchsorted(origins[numbers] + places, "right") % 2 == 1
-                asked = np.flatnonzero(in_span & (places < last_high[numbers]))
-                record_numbers = records["record_no"].take(rows[asked])
-                yield self.ids.take(numbers[asked]), places[asked], record_numbers
+                # A filter's matches are one run of the rows, and each of its pages a part of that.
+                found, starts, counts = np.unique(numbers, return_index=True, return_counts=True)
+                pages = _runs(first_pages[found], n_pages[found])
+                start, count, first = (
+                    np.repeat(values, n_pages[found])
+                    for values in (starts, counts, next_place[found])
+                )
+                next_place[found] += counts
+                skipped = np.clip(low[pages] - first, 0, count)
+                sizes = np.clip(high[pages] - first, 0, count) - skipped
+                for some in filter(len, _turns(sizes, _PAGE_ROWS_AT_ONCE)):
+                    searches = self._pages.field("search").take(np.repeat(pages[some], sizes[some]))
+                    places = _runs(first[some] + skipped[some], sizes[some])
+                    chosen = rows[_runs(start[some] + skipped[some], sizes[some])]
+                    yield searches, places, *carried.take(chosen).columns
 
     def _pairs(self, records: pa.RecordBatch, is_open: np.ndarray) -> Iterator[tuple]:
         """The numbers of the open filters and the rows that they match, both ascending."""
@@ -136,35 +172,51 @@ class FilterMatcher:
         found = (finder.hits(records[c]) for finder, c in zip(self._finders, SEARCHED_COLUMNS))
         hits = np.sort(np.concatenate(list(chain.from_iterable(found))))
         hits = hits[np.diff(hits, prepend=-1) != 0]
-        counts = np.bincount(hits // n_rows, minlength=self._n_literals)
-        firsts = _starts(self._sizes)
-        by_rarity = counts[self._literals] * len(counts) + self._literals
-        trials, anchors = np.divmod(np.minimum.reduceat(by_rarity, firsts), len(counts))
-        if is_open is not None:
-            trials *= is_open[self._anchored]
-
-        for some in _turns(trials * self._sizes, _TRIALS_AT_ONCE):
-            # Hits are sorted by literal, so the rows with a filter's anchor are one run of them.
-            tried = np.repeat(some, trials[some])
-            rows = hits[_runs(_starts(counts)[anchors[some]], trials[some])] % n_rows
-            several = np.flatnonzero(self._sizes[tried] > 1)
-            sizes = self._sizes[tried[several]]
-            trial = np.repeat(several, sizes)
-            needed = self._literals[_runs(firsts[tried[several]], sizes)] * n_rows + rows[trial]
+        counts, hit_rows = np.bincount(hits // n_rows, minlength=self._n_literals), hits % n_rows
+        first_hits = _starts(counts)
+
+        def rows_with(literals: np.ndarray) -> np.ndarray:
+            # Hits are sorted by literal, so the rows with a literal are one run of them.
+            return hit_rows[_runs(first_hits[literals], counts[literals])]
+
+        # The more filters there are, the smaller the share that a batch holds any literal of.
+        is_live = counts[self._literals[self._firsts]] > 0
+        live = np.flatnonzero(is_live if is_open is None else is_live & is_open[self._anchored])
+        firsts, sizes = self._firsts[live], self._sizes[live]
+        literals = self._literals[_runs(firsts, sizes)]
+        by_rarity = counts[literals] * len(counts) + literals
+        trials, anchors = np.divmod(np.minimum.reduceat(by_rarity, _starts(sizes)), len(counts))
+        others = np.maximum.reduceat(by_rarity, _starts(sizes)) % len(counts)
+
+        # Most trials fail at a second literal, which a table tells much faster than a search.
+        # Its line 0 lets everything pass, for the literals that have none of their own.
+        uses = np.bincount(others, trials * (sizes > 1), len(counts))
+        used = np.flatnonzero(uses)
+        listed = used[np.argsort(-uses[used])[: _TABLE_CELLS // n_rows]]
+        lines, holds = np.zeros_like(counts), np.zeros((len(listed) + 1, n_rows), bool)
+        lines[listed] = np.arange(1, len(holds))
+        holds[0] = holds[np.repeat(lines[listed], counts[listed]), rows_with(listed)] = True
+
+        for some in _turns(trials * sizes, _TRIALS_AT_ONCE):
+            rows = rows_with(anchors[some])
+            passed = np.flatnonzero(holds[np.repeat(lines[others[some]], trials[some]), rows])
+            tried, rows = np.repeat(some, trials[some])[passed], rows[passed]
+            several = np.flatnonzero(sizes[tried] > 1)
+            n_needed = sizes[tried[several]]
+            trial = np.repeat(several, n_needed)
+            needed = self._literals[_runs(firsts[tried[several]], n_needed)] * n_rows + rows[trial]
             failed = trial[~_among(needed, hits)]
-            yield self._anchored[np.delete(tried, failed)], np.delete(rows, failed)
+            yield self._anchored[live[np.delete(tried, failed)]], np.delete(rows, failed)
 
     def _confirmed(self, records: pa.RecordBatch, numbers: np.ndarray, rows: np.ndarray) -> tuple:
         """The pairs that also have their literals where the filter's wildcards want them."""
-        kept = ~self._has_regex[numbers]
-        values = [records[name].to_numpy(zero_copy_only=False) for name in SEARCHED_COLUMNS]
-        for number in np.unique(numbers[~kept]):
-            own = slice(*np.searchsorted(numbers, [number, number + 1]))
-            kept[own] = True
-            for column, regexes in zip(values, self._regexes):
-                if regex := regexes[number].as_py():
-                    found = map(self._compile(regex).match, column[rows[own]])
-                    kept[own] &= np.fromiter(found, bool)
+        kept = np.ones(len(numbers), bool)
+        for name, regexes, has_regex in zip(SEARCHED_COLUMNS, self._regexes, self._has_regex):
+            tried = np.flatnonzero(has_regex[numbers] & kept)
+            distinct, repeats = np.unique(numbers[tried], return_counts=True)
+            patterns = np.fromiter(map(self._compile, regexes.take(distinct).to_pylist()), object)
+            values = records[name].to_numpy(zero_copy_only=False)[rows[tried]]
+            kept[tried] = np.fromiter(map(re.Pattern.match, patterns.repeat(repeats), values), bool)
         return numbers[kept], rows[kept]
 
     @cached_property
@@ -183,10 +235,11 @@ class _Finder:
     def __init__(self, literals: pa.Array, first: int) -> None:
         self._literals, self._first = literals, first
         listed = pc.utf8_slice_codeunits(literals, 0, _HEAD).dictionary_encode()
-        self._heads = listed.dictionary
+        self._heads, self._head_of = listed.dictionary, listed.indices.to_numpy()
+        self._head_lengths = np.array(pc.utf8_length(self._heads), np.int8)
         self._as_literal = pc.index_in(self._heads, literals)
         lengths = np.array(pc.utf8_length(literals))
-        longer = np.stack([listed.indices.to_numpy(), lengths])[:, lengths > _HEAD]
+        longer = np.stack([self._head_of, lengths])[:, lengths > _HEAD]
         heads, self._lengths = np.unique(longer, axis=1)
         self._n_lengths = np.bincount(heads, minlength=len(self._heads))
         self._characters = np.bincount(heads, self._lengths, len(self._heads))
@@ -207,7 +260,7 @@ class _Finder:
         text = "".join(column.to_numpy(zero_copy_only=False))
         found = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64)
         ends, heads = found[::2] + 1, found[1::2]
-        starts = ends - np.array(pc.utf8_length(self._heads))[heads]
+        starts = ends - self._head_lengths[heads]
         row_ends = np.array(pc.utf8_length(column), np.int64).cumsum()
         rows = np.searchsorted(row_ends, starts, "right")
 
@@ -224,7 +277,10 @@ class _Finder:
             within = ends <= row_ends[rows[at]]
             spans = zip(starts[at[within]], ends[within])
             pieces = pa.array([text[start:end] for start, end in spans], self._literals.type)
-            yield coded(pc.index_in(pieces, self._literals), at[within])
+            # A lookup hashes all that it looks among, so it gets only the literals of these heads.
+            possible = pa.array(np.flatnonzero(np.isin(self._head_of, heads[some], kind="table")))
+            among_possible = pc.index_in(pieces, self._literals.take(possible))
+            yield coded(possible.take(among_possible), at[within])
 
 
 def _turns(costs: np.ndarray, at_once: int) -> list[np.ndarray]:

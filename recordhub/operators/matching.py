@@ -11,14 +11,14 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from recordhub.functions import wildcards
 from recordhub.functions.calls import FILTER_COLUMNS, SEARCHED_COLUMNS
@@ -34,8 +34,13 @@ SHARD_BYTES = 256 << 20
 _BYTES_PER_FILTER = 100
 _BYTES_PER_CHARACTER = 40
 _BYTES_PER_SPAN = 40
+_BYTES_PER_PAGE = 100
+
+# The fewest rows of pages for which it pays to let one more task read their bucket.
+SHARE_ROWS = 250_000
 
 _SPANS = "ARRAY<STRUCT<bucket: INT, first: BIGINT, low: BIGINT, high: BIGINT>>"
+_PAGES = "ARRAY<STRUCT<low: BIGINT, high: BIGINT, search: INT>>"
 
 # With this many sampled records, an estimate is off by more than both 20% of the count and 0.2% of
 # the table with a probability below 1e-15 (Chernoff bound; the worst case is a 1% filter).
@@ -51,24 +56,53 @@ def filter_id() -> Column:
 def _index_bytes() -> Column:
     """An aggregate: the memory for indexing a filter per row."""
     characters = f"length(concat(name_like, email_like)) * {_BYTES_PER_CHARACTER}L"
-    size = f"{characters} + size(spans) * {_BYTES_PER_SPAN}L + {_BYTES_PER_FILTER}"
+    pages = f"size(pages) * (octet_length(concat(name_like, email_like)) + {_BYTES_PER_PAGE}L)"
+    size = f"{characters} + {pages} + size(spans) * {_BYTES_PER_SPAN}L + {_BYTES_PER_FILTER}"
     return F.expr(f"coalesce(sum({size}), 0)")
 
 
+def _shares(filters: DataFrame) -> dict[int, int]:
+    """The buckets that hold several tasks' worth of page rows, with that number of tasks."""
+    overlap = "greatest(least(page.high, high) - greatest(page.low, low), 0)"
+    loads = dict(
+        filters.selectExpr("pages", "inline(spans)")
+        .groupBy("bucket")
+        .agg(F.expr(f"sum(aggregate(pages, 0L, (total, page) -> total + {overlap}))"))
+        .collect()
+    )
+    n_tasks = max(len(loads), filters.sparkSession.sparkContext.defaultParallelism)
+    fair = max(sum(loads.values()) / n_tasks, SHARE_ROWS)
+    return {bucket: n for bucket, load in loads.items() if (n := round(load / fair)) > 1}
+
+
 @dataclass(frozen=True)
 class FilterIndex:
-    """The files in which the ``shards`` of some filters are indexed."""
+    """The files in which the ``shards`` of some filters are indexed.
+
+    ``search`` is the field that names a page. Most pages lie in the first buckets, so those are
+    read by several tasks, as many as ``shares`` tells, which each answer a part of the pages.
+    """
 
     folder: Folder
     shards: list[str]
+    search: StructField
+    shares: dict[int, int]
 
     @classmethod
     def build(cls, filters: DataFrame, shard_bytes: int = SHARD_BYTES) -> FilterIndex:
-        """Index distinct rows (name_like, email_like), with the ``spans`` to fetch, if any."""
+        """Index rows (name_like, email_like), which must be distinct for ``counts``.
+
+        For ``matches`` they also have the ``spans`` and ``pages`` that ``FilterMatcher`` describes.
+        """
         spark = filters.sparkSession
         folder = Folder.at(spark, scratch_path(spark, "filters")).create()
-        if "spans" not in filters.columns:
-            filters = filters.selectExpr("*", f"cast(array() AS {_SPANS}) AS spans")
+        shares = {}
+        if "pages" in filters.columns:
+            shares = _shares(filters)
+        else:
+            filters = filters.selectExpr(
+                "*", f"cast(array() AS {_SPANS}) AS spans", f"cast(array() AS {_PAGES}) AS pages"
+            )
         [total_bytes] = filters.select(_index_bytes()).first()
         n_shards = math.ceil((total_bytes or 1) / shard_bytes)
 
@@ -77,10 +111,13 @@ class FilterIndex:
             folder.write(name, [cloudpickle.dumps(FilterMatcher(rows))])
             return pa.table({"name": [name]})
 
-        shard = F.pmod(F.hash(*FILTER_COLUMNS), F.lit(n_shards)).alias("shard")
-        terms = filters.select(shard, filter_id(), "spans", *map(_term, SEARCHED_COLUMNS))
+        # The rows of one filter differ in their places, so its pages do not pile up in one shard.
+        dealt = F.hash(*FILTER_COLUMNS, F.array_min("pages.low"))
+        shard = F.pmod(dealt, F.lit(n_shards)).alias("shard")
+        terms = filters.select(shard, filter_id(), "spans", "pages", *map(_term, SEARCHED_COLUMNS))
         written = terms.groupBy("shard").applyInArrow(index, "name STRING")
-        return cls(folder, [row.name for row in written.collect()])
+        search = filters.schema["pages"].dataType.elementType["search"]
+        return cls(folder, [row.name for row in written.collect()], search, shares)
 
     def counts(self, records: DataFrame) -> DataFrame:
         """Rows (filter_id, bucket, count): the matches among records that have a ``bucket``."""
@@ -90,13 +127,21 @@ class FilterIndex:
         return found.groupBy("filter_id", "bucket").agg(F.sum("n").alias("count"))
 
     def matches(self, records: DataFrame) -> DataFrame:
-        """Rows (filter_id, place, record_no): the matches that their filter's ``spans`` ask for.
+        """A row per page and match on it: ``search``, ``place`` and the record's further columns.
 
         Each ``bucket`` of the records must be one partition, in the order that places count in.
         """
-        schema = StructType.fromDDL("filter_id BINARY, place BIGINT, record_no BIGINT")
-        narrow = records.select(*SEARCHED_COLUMNS, "bucket", "record_no")
-        return self._scan(narrow, FilterMatcher.match, schema)
+        carried = records.drop(*SEARCHED_COLUMNS, "bucket").schema
+        schema = StructType([self.search, *StructType.fromDDL("place BIGINT"), *carried])
+        reads = [(records, 0)]
+        if self.shares:
+            busy = checkpoint(records.where(F.col("bucket").isin(*self.shares)))
+            for bucket, n_shares in self.shares.items():
+                own = busy.where(F.col("bucket") == bucket).coalesce(1)
+                reads += [(own, share) for share in range(1, n_shares)]
+        match = partial(FilterMatcher.match, shares=self.shares)
+        scans = (self._scan(rows, partial(match, share=share), schema) for rows, share in reads)
+        return reduce(DataFrame.union, scans)
 
     def _scan(self, records: DataFrame, step: Callable, schema: StructType) -> DataFrame:
         folder, arrow_schema = self.folder, to_arrow_schema(schema)

@@ -3,8 +3,8 @@
 A broad filter matches a large part of the table, yet its page needs a thousand rows at most. So
 the table is sorted once into *buckets*, one per task, and the first pass only counts each filter's
 matches per bucket. The running counts tell at which place each bucket starts, so the second pass
-counts on from there and emits only the matches that lie on a page, however deep. They travel as
-numbers, and meet their records last.
+counts on from there and emits only the matches that lie on a page, however deep. The pages go to
+the tasks that hold the records, so their rows, which far outnumber both, are never shuffled.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ SEARCH_COLUMNS = (*FILTER_COLUMNS, "page_limit", "page_offset")
 BUCKET_ROWS = 2_000
 WINDOW_ROWS = 1_000_000
 
-# Pages and rows are joined by the stretch of this many places that they lie in, which makes the
-# overlap test an equi-join in which a page meets a bounded number of rows.
-_STRETCH = 256
+# Pages and buckets are joined by the stretch of this many places that they lie in. That makes the
+# overlap test an equi-join, and spreads the pages of a filter that is read to its end over tasks.
+_STRETCH = 16_384
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,7 @@ def run_searches(
     A record holds the master's ``columns``, all of them by default; they must include the key and
     the load time. ``labels`` are aggregates over the requests of a search, which both results get.
     """
-    named = F.first(filter_id()).alias("filter_id")
-    distinct = checkpoint(requests.groupBy(*SEARCH_COLUMNS).agg(named, *labels))
+    distinct = checkpoint(requests.groupBy(*SEARCH_COLUMNS).agg(filter_id(), *labels))
     described = distinct.drop("filter_id").columns
     returned = master.select(*map(quoted, columns)) if columns else master
     records = master.select(*SEARCHED_COLUMNS, as_record(page_order(returned)))
@@ -82,31 +81,25 @@ def run_searches(
     pages = _by_stretch(
         searches.selectExpr(
             "*",
+            "least(page_limit, total_records - page_offset) AS n_rows",
             "bigint(page_offset) AS low",
             "least(bigint(page_offset) + page_limit, total_records) AS high",
         )
-    ).withColumnsRenamed({"low": "page_low", "high": "page_high"})
-    matches = FilterIndex.build(_wanted_spans(buckets, pages), shard_bytes).matches(records)
-    places = stage(
-        matches.selectExpr("*", f"place div {_STRETCH} AS stretch")
-        .join(pages, ["filter_id", "stretch"])
-        .where("place >= page_low AND place < page_high")
-        .selectExpr(
-            *described,
-            "int(place - page_offset + 1) AS row_no",
-            "least(page_limit, total_records - page_offset) AS n_rows",
-            "record_no",
-        )
     )
+    index = FilterIndex.build(_wanted_spans(buckets, pages, [*described, "n_rows"]), shard_bytes)
 
-    def with_records(chosen: DataFrame) -> DataFrame:
-        found = lookup_join(chosen, records.select("record_no", "record"), "record_no", "inner")
-        return found.select(*described, "row_no", "record")
+    def page_rows(carried: str) -> DataFrame:
+        matches = index.matches(records.select(*SEARCHED_COLUMNS, "bucket", carried))
+        row_no = "int(place - search.page_offset + 1) AS row_no"
+        return matches.selectExpr("search.*", row_no, carried)
 
+    # Few rows are outer ones, so they are picked by number and meet their records last.
+    outer = page_rows("record_no").where("row_no IN (1, n_rows)")
+    outer = lookup_join(outer, records.select("record_no", "record"), "record_no", "inner")
     return SearchResults(
         searches.select(*described, "total_records"),
-        with_records(places),
-        with_records(places.where("row_no IN (1, n_rows)")),
+        page_rows("record").select(*described, "row_no", "record"),
+        outer.select(*described, "row_no", "record"),
     )
 
 
@@ -143,20 +136,19 @@ def _by_stretch(spans: DataFrame) -> DataFrame:
     )
 
 
-def _wanted_spans(buckets: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each filter with the ``spans`` of places that its pages need, one per bucket and stretch."""
-    wanted = pages.groupBy("filter_id", *FILTER_COLUMNS, "stretch").agg(
-        F.min("page_low").alias("page_low"), F.max("page_high").alias("page_high")
+def _wanted_spans(buckets: DataFrame, pages: DataFrame, described: Sequence[str]) -> DataFrame:
+    """A row per filter and stretch: its ``pages``, and the ``spans`` of the buckets they need."""
+    page = F.struct("low", "high", F.struct(*described).alias("search"))
+    wanted = pages.groupBy("filter_id", "stretch").agg(
+        *(F.first(name).alias(name) for name in FILTER_COLUMNS),
+        F.collect_list(page).alias("pages"),
     )
-    span = "struct(bucket, first, greatest(low, page_low) AS low, least(high, page_high) AS high)"
-    deepest = wanted.groupBy("filter_id").agg(F.max("page_high").alias("deepest"))
-    reached = buckets.join(deepest, "filter_id").selectExpr(
-        "filter_id", "bucket", "low AS first", "low", "least(high, deepest) AS high"
+    held = (
+        _by_stretch(buckets.withColumn("first", F.col("low")))
+        .groupBy("filter_id", "stretch")
+        .agg(F.expr("collect_list(struct(bucket, first, low, high)) AS spans"))
     )
+    needed = "filter(spans, s -> exists(pages, p -> s.low < p.high AND s.high > p.low)) AS spans"
     return stage(
-        _by_stretch(reached)
-        .join(wanted, ["filter_id", "stretch"])
-        .where("low < page_high AND high > page_low")
-        .groupBy(*FILTER_COLUMNS)
-        .agg(F.expr(f"collect_list({span}) AS spans"))
+        wanted.join(held, ["filter_id", "stretch"]).selectExpr(*FILTER_COLUMNS, needed, "pages")
     )

@@ -4,7 +4,7 @@ from functools import cache
 
 import pytest
 
-from recordhub.operators import matching, paging, search
+from recordhub.operators import candidates, matching, paging, search
 from tests.plain_readers import sha256
 from tests.support import AS_IF_LARGE, assert_rows, bag, dicts, frame, settings
 
@@ -108,6 +108,63 @@ def test_only_matches_on_a_page_leave_their_task(spark, stored, records, monkeyp
     assert_rows(found.outer_rows, outer)
 
 
+def test_the_rows_of_pages_are_never_shuffled(spark, stored, searches):
+    with settings(spark, AS_IF_LARGE):
+        rows = paging.run_searches(frame(spark, searches, SEARCHES), stored).rows
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan and "Join" not in plan
+
+
+def test_the_pages_of_the_first_bucket_are_shared_by_tasks(spark, stored, records, monkeypatch):
+    monkeypatch.setattr(paging, "WINDOW_ROWS", 200)
+    monkeypatch.setattr(matching, "SHARE_ROWS", 1)
+    asked = [("", "", limit, 0) for limit in [*range(1, 150), len(records)]]
+    with settings(spark, AS_IF_LARGE):
+        rows = paging.run_searches(frame(spark, asked, SEARCHES), stored).rows.checkpoint()
+    numbered = list(enumerate(sorted(records), 1))
+    assert_rows(rows, [(*search, *row) for search in asked for row in numbered[: search[2]]])
+    rows_per_task = bag(rows.selectExpr("spark_partition_id()"))
+    assert max(rows_per_task.values()) < rows_per_task.total() / 4
+
+
+def test_a_filter_is_paged_to_its_end_past_nulls_and_copies(spark, records, monkeypatch):
+    monkeypatch.setattr(paging, "_STRETCH", 100)
+    monkeypatch.setattr(matching, "SHARE_ROWS", 1)
+    whole = records[-1]
+    with_nulls = [(*whole[:n], None, *whole[n + 1 :]) for n in range(len(whole))]
+    can_match = [*records, with_nulls[1], with_nulls[4]]
+    in_order = sorted(can_match, key=lambda record: [(v is not None, v) for v in record])
+    matches = {t: [r for r in in_order if starts_with(r[2], f"%{t}")] for t in ("", "a", "a%a")}
+    asked = [(term, "", 70, offset) for term in matches for offset in range(0, 1_700, 45)]
+    expected = [
+        (term, "", limit, offset, row_no, record)
+        for term, _, limit, offset in asked
+        for row_no, record in enumerate(matches[term][offset : offset + limit], 1)
+    ]
+    with settings(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        master = frame(spark, records + with_nulls, MASTER)
+        found = paging.run_searches(frame(spark, asked * 2, SEARCHES), master, None, 500, 12_000)
+        assert_rows(found.rows, expected)
+
+
+@pytest.mark.parametrize(("n_searches", "n_records"), [(0, 9), (9, 0)])
+def test_no_searches_or_no_records_give_no_rows(spark, records, searches, n_searches, n_records):
+    asked = frame(spark, searches[:n_searches], SEARCHES)
+    found = paging.run_searches(asked, frame(spark, records[:n_records], MASTER))
+    assert found.rows.columns == [*paging.SEARCH_COLUMNS, "row_no", "record"]
+    assert found.rows.isEmpty() and found.outer_rows.isEmpty()
+
+
+@pytest.mark.parametrize("table_cells", [0, 5_000])
+def test_counts_hold_for_literals_beyond_the_table(
+    spark, stored, records, searches, table_cells, monkeypatch
+):
+    monkeypatch.setattr(candidates, "_TABLE_CELLS", table_cells)
+    counts = matching.count_matches(frame(spark, searches, SEARCHES), stored)
+    filters = {search[:2] for search in searches}
+    assert_rows(counts, [(*terms, len(matches_of(records, *terms))) for terms in filters])
+
+
 def test_a_stored_index_is_about_as_small_as_its_filters(spark):
     filters = spark.range(5_000).selectExpr("md5(string(id)) AS name_like", "'' AS email_like")
     index = matching.FilterIndex.build(filters)
