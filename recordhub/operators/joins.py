settle_and_log_usage: drop repeated requests in the key join's shuffle

Symptom: Settling a period shuffled three times its input, 134 MB for 43 MB.
Evidence: Whole requests were shuffled twice before the ledger: 26.7 MB to drop repeated deliveries, then 25.5 MB to meet their API keys.
Fix: Requests are dealt out once, by key and salt, and copies are dropped in the sort that the join needs anyway. Busy keys get salts in proportion to their rows, and a flood of copies of one request is reduced before the shuffle. All jobs that attribute requests share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 666 -> 612 s, shuffle 1.38 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.35 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 144 -> 144 MB; at 6 GB of input CPU 4136 -> 2716 s, shuffle 8.02 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 3.11 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 403 -> 310 MB; with hot keys, at 1 GB of input CPU 631 -> 658 s, shuffle 1.28 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.34 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 151 -> 144 MB.

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordhub.functions.text import quoted
+
 _HOT_SHARE = 0.01
 _SALTS_PER_PARTITION = 8
 
@@ -43,6 +45,43 @@ def salted_join(
     return lookup_join(salted, copied, [key, "_salt"], how).drop("_salt")
 
 
+def distinct_lookup_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A left ``lookup_join`` of the distinct rows of stored facts, which are shuffled only once.
+
+    Copies meet in the join's own shuffle and are dropped in its sort. Adaptive execution cannot
+    split such a join, so the facts are first counted in a few cells per partition. The keys of a
+    cell with n times the mean are spread over n salts by ``row_id``, which about doubles the
+    lookup side at worst.
+    """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_cells = _SALTS_PER_PARTITION * partitions
+
+    def cell(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(n_cells))
+
+    def loads(column: str) -> list[int]:
+        counts = dict(facts.groupBy(cell(column)).count().collect())
+        mean = sum(counts.values()) // n_cells + 1
+        return [max(counts.get(number, 0) // mean, 1) for number in range(n_cells)]
+
+    # No salt spreads a flood of copies of one row, so those are reduced ahead of the shuffle.
+    if flooded := [n for n, load in enumerate(loads(row_id)) if load >= _SALTS_PER_PARTITION]:
+        in_flood = cell(row_id).isin(flooded)
+        facts = facts.where(~in_flood).union(facts.where(in_flood).distinct())
+
+    salts = F.expr(f"array({', '.join(map(str, loads(key)))})")[cell(key)]
+    others = [quoted(name) for name in facts.columns if name != key]
+    copies = Window.partitionBy(key, "_salt", *others).orderBy(row_id)
+    distinct = (
+        facts.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+        .repartition(key, "_salt")
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+    )
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup_join(distinct, copied, [key, "_salt"]).drop("_salt", "_copy")
+
+
 def not_yet_in(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of a batch with distinct keys whose key a much larger table lacks.
 

@@ -15,7 +15,7 @@ from recordhub.functions.calls import (
 )
 from recordhub.operators.accounts import Accounts
 from recordhub.operators.dedup import first_per_key
-from recordhub.operators.joins import lookup_join
+from recordhub.operators.joins import distinct_lookup_join, lookup_join
 
 
 def of_endpoint(calls: DataFrame, *endpoints: str) -> DataFrame:
@@ -52,7 +52,8 @@ def attribute(requests: DataFrame, api_keys: DataFrame, users: DataFrame) -> Dat
         "CASE WHEN key_hash IS NULL THEN 'missing_key' WHEN user_id IS NULL THEN 'invalid_key' "
         "ELSE 'ok' END"
     )
-    owned = lookup_join(hide_keys(requests).distinct(), key_owners(api_keys, users), "key_hash")
+    owners = key_owners(api_keys, users)
+    owned = distinct_lookup_join(hide_keys(requests), owners, "key_hash", "request_id")
     return owned.withColumn("status", status).drop("key_hash")
 
 

@@ -1,5 +1,7 @@
 """Properties of the physical plans that matter on large tables."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
@@ -8,7 +10,7 @@ from recordhub.operators import joins, search
 from recordhub.queries import feeds, files, master, metering, usage
 from recordhub.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import AS_IF_LARGE, bag, settings, write_tables
+from tests.support import AS_IF_LARGE, bag, frame, settings, write_tables
 
 
 def plan_of(frame, run=False):
@@ -119,6 +121,48 @@ def test_plain_api_keys_are_never_shuffled(spark, data_dir):
     assert shuffles and not any("api_key" in line for line in shuffles)
 
 
+def test_requests_are_shuffled_once_on_the_way_to_their_keys(spark, data_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(metering.attribute_requests(spark, data_dir))
+    above_requests, found, _ = plan.partition("api_requests.parquet")
+    assert found and above_requests.count("Exchange") == above_requests.count("Sort [") == 1
+
+
+@pytest.mark.parametrize(
+    ("row_id", "key"),
+    [
+        ("id", "if(id % 3 = 0, 0, id)"),
+        ("id", "if(id % 3 = 0, NULL, id)"),
+        ("if(id % 3 = 0, 0, id)", "if(id % 3 = 0, 0, id)"),
+    ],
+    ids=["hot key", "null key", "flood of copies"],
+)
+def test_dropping_copies_in_a_join_overloads_no_task(spark, monkeypatch, row_id, key):
+    dealt, repartition = [], DataFrame.repartition
+
+    def recording(rows, *columns):
+        dealt.append(repartition(rows, *columns))
+        return dealt[-1]
+
+    monkeypatch.setattr(DataFrame, "repartition", recording)
+    facts = spark.range(30_000).selectExpr(f"{row_id} AS id", f"{key} AS k")
+    lookup = spark.range(20_000).selectExpr("id AS k", "-id AS v")
+    with settings(spark, AS_IF_LARGE):
+        joined = joins.distinct_lookup_join(facts, lookup, "k", "id")
+        assert bag(joined) == bag(facts.distinct().join(lookup, "k", "left"))
+        assert max(bag(dealt[0].selectExpr("spark_partition_id()")).values()) < 30_000 / 4
+
+
+@pytest.mark.parametrize("n_copies", [0, 1, 3])
+def test_only_whole_copies_are_dropped_in_a_join(spark, n_copies):
+    rows = list(product([None, 1, 2], [None, "", "a"], [None, "x"]))
+    facts = frame(spark, rows * n_copies, "id BIGINT, k STRING, `n.b` STRING")
+    lookup = frame(spark, [("a", 1), (None, 2)], "k STRING, v INT")
+    with settings(spark, AS_IF_LARGE):
+        joined = bag(joins.distinct_lookup_join(facts, lookup, "k", "id"))
+    assert joined == {(k, n, text, 1 if k == "a" else None): 1 for n, k, text in rows * n_copies}
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_hot_key_is_split_even_against_an_aggregated_side(spark, how):
     facts = spark.range(0, 120_000, 1, 16).selectExpr(
