@@ -24,7 +24,8 @@ from recordhub.functions.calls import SEARCHED_COLUMNS
 _TRIALS_AT_ONCE = 1_000_000
 _CHARACTERS_AT_ONCE = 4_000_000
 _COMPILED_AT_ONCE = 32_768
-_PAGE_ROWS_AT_ONCE = 10_000
+_PAGE_ROWS_AT_ONCE = 250_000
+_RECORDS_AT_ONCE = 10_000
 
 # The size of the table that tells which records of a batch hold which of the most tried literals.
 _TABLE_CELLS = 8_000_000
@@ -139,11 +140,21 @@ class FilterMatcher:
                 next_place[found] += counts
                 skipped = np.clip(low[pages] - first, 0, count)
                 sizes = np.clip(high[pages] - first, 0, count) - skipped
-                for some in filter(len, _turns(sizes, _PAGE_ROWS_AT_ONCE)):
-                    searches = self._pages.field("search").take(np.repeat(pages[some], sizes[some]))
+                for some in _turns(sizes, _PAGE_ROWS_AT_ONCE):
+                    on_page = np.repeat(pages[some], sizes[some])
                     places = _runs(first[some] + skipped[some], sizes[some])
                     chosen = rows[_runs(start[some] + skipped[some], sizes[some])]
-                    yield searches, places, *carried.take(chosen).columns
+                    yield from self._by_record(on_page, places, chosen, carried)
+
+    def _by_record(
+        self, pages: np.ndarray, places: np.ndarray, rows: np.ndarray, records: pa.RecordBatch
+    ) -> Iterator[tuple]:
+        """The columns of page rows, with the copies of a record together so that they compress."""
+        order = np.argsort(rows, stable=True)
+        for start in range(0, len(order), _RECORDS_AT_ONCE):
+            some = order[start : start + _RECORDS_AT_ONCE]
+            searches = self._pages.field("search").take(pages[some])
+            yield searches, places[some], *records.take(rows[some]).columns
 
     def _pairs(self, records: pa.RecordBatch, is_open: np.ndarray) -> Iterator[tuple]:
         """The numbers of the open filters and the rows that they match, both ascending."""

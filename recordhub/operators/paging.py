@@ -55,11 +55,13 @@ def run_searches(
     bucket_rows: int = BUCKET_ROWS,
     shard_bytes: int = SHARD_BYTES,
     labels: Sequence[Column] = (),
+    outer_columns: Sequence[str] = (),
 ) -> SearchResults:
     """Answer valid searches, given as the non-null ``SEARCH_COLUMNS`` of ``requests``.
 
     A record holds the master's ``columns``, all of them by default; they must include the key and
     the load time. ``labels`` are aggregates over the requests of a search, which both results get.
+    ``outer_columns`` narrows the records of the outer rows, which then need no shuffle either.
     """
     distinct = checkpoint(requests.groupBy(*SEARCH_COLUMNS).agg(filter_id(), *labels))
     described = distinct.drop("filter_id").columns
@@ -88,14 +90,19 @@ def run_searches(
     )
     index = FilterIndex.build(_wanted_spans(buckets, pages, [*described, "n_rows"]), shard_bytes)
 
-    def page_rows(carried: str) -> DataFrame:
+    def page_rows(carried: Column | str) -> DataFrame:
         matches = index.matches(records.select(*SEARCHED_COLUMNS, "bucket", carried))
         row_no = "int(place - search.page_offset + 1) AS row_no"
-        return matches.selectExpr("search.*", row_no, carried)
-
-    # Few rows are outer ones, so they are picked by number and meet their records last.
-    outer = page_rows("record_no").where("row_no IN (1, n_rows)")
-    outer = lookup_join(outer, records.select("record_no", "record"), "record_no", "inner")
+        return matches.selectExpr("search.*", row_no, "* EXCEPT (search, place)")
+
+    is_outer = "row_no IN (1, n_rows)"
+    if outer_columns:
+        fields = (F.col("record")[name].alias(name) for name in outer_columns)
+        outer = page_rows(F.struct(*fields).alias("record")).where(is_outer)
+    else:
+        # Few rows are outer ones, so they are picked by number and meet their whole records last.
+        outer = page_rows("record_no").where(is_outer)
+        outer = lookup_join(outer, records.select("record_no", "record"), "record_no", "inner")
     return SearchResults(
         searches.select(*described, "total_records"),
         page_rows("record").select(*described, "row_no", "record"),
@@ -108,9 +115,11 @@ def _in_buckets(records: DataFrame, bucket_rows: int) -> DataFrame:
     key, cores = F.col("record")[KEY], records.sparkSession.sparkContext.defaultParallelism
     n_rows = max(records.count(), 1)
     n_buckets = max(min(math.ceil(n_rows / bucket_rows), cores), math.ceil(n_rows / WINDOW_ROWS))
-    return checkpoint(
+    in_record = [name for name in SEARCHED_COLUMNS if name in records.select("record.*").columns]
+    in_order = checkpoint(
         records.dropna(subset=list(SEARCHED_COLUMNS))
         .where(key.isNotNull())
+        .drop(*in_record)
         # A row's place in the scan tells exact copies apart, so a mass of them is spread too.
         .withColumn("copy", F.monotonically_increasing_id())
         .repartitionByRange(n_buckets, "record", "copy")
@@ -119,6 +128,7 @@ def _in_buckets(records: DataFrame, bucket_rows: int) -> DataFrame:
         .withColumn("bucket", F.spark_partition_id())
         .withColumn("record_no", F.monotonically_increasing_id())
     )
+    return in_order.select("*", *(f"record.{name}" for name in in_record))
 
 
 def _by_stretch(spans: DataFrame) -> DataFrame:

@@ -172,7 +172,8 @@ def _settle(
 
 def _answer_searches(paid: DataFrame, master: DataFrame) -> tuple[DataFrame, DataFrame]:
     paid = request_rules.as_searches(paid)
-    found = paging.run_searches(paid, master, labels=[F.min("request_id").alias("page_id")])
+    page_id = F.min("request_id").alias("page_id")
+    found = paging.run_searches(paid, master, labels=[page_id], outer_columns=[KEY])
     pages = found.rows.select("page_id", "row_no", "record")
     key_ranges = found.outer_rows.groupBy("page_id").agg(
         F.min(f"record.{KEY}").alias("first_key"), F.max(f"record.{KEY}").alias("last_key")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
-from recordhub.operators import joins, search
+from recordhub.operators import joins, paging, search
 from recordhub.queries import feeds, files, master, metering, usage
 from recordhub.sources.tables import read_table
 from tests.odd_tables import odd_tables
@@ -56,6 +56,16 @@ def test_served_records_are_written_once(spark, tmp_path, monkeypatch):
     ]
 
 
+def test_served_searches_shuffle_the_records_only_to_sort_them(spark, all_plans, monkeypatch):
+    monkeypatch.setattr(paging, "WINDOW_ROWS", 1_000)
+    with settings(spark, AS_IF_LARGE):
+        plans = all_plans(metering.serve_mixed_requests)
+    assert "hashpartitioning(record_no" not in plans
+    [sort] = plans.split("Exchange rangepartitioning(record#")[1:]
+    shuffled = sort.splitlines()[1]
+    assert "Project [record#" in shuffled or "Project [struct(" in shuffled
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     table = read_table(spark, data_dir, "master_records")
     filtered = plan_of(search.filter_records(table, {"dob": "x", "name_like": "ra"}))

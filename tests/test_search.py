@@ -143,8 +143,13 @@ def test_a_filter_is_paged_to_its_end_past_nulls_and_copies(spark, records, monk
     ]
     with settings(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
         master = frame(spark, records + with_nulls, MASTER)
-        found = paging.run_searches(frame(spark, asked * 2, SEARCHES), master, None, 500, 12_000)
+        requests = frame(spark, asked * 2, SEARCHES)
+        narrow = ["canonical_key", "n.b"]
+        found = paging.run_searches(requests, master, None, 500, 12_000, outer_columns=narrow)
         assert_rows(found.rows, expected)
+        last = {row[:4]: row[4] for row in expected}
+        outer = [row for row in expected if row[4] in (1, last[row[:4]])]
+        assert_rows(found.outer_rows, [(*row, (record[0], record[4])) for *row, record in outer])
 
 
 @pytest.mark.parametrize(("n_searches", "n_records"), [(0, 9), (9, 0)])
